@@ -1,0 +1,22 @@
+"""Checking incoming batches without loading them."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tallyhouse.operators import ads
+from tallyhouse.plans.loads import read_ad_records
+from tallyhouse.session import checkpointed
+from tallyhouse.settings import Run
+from tallyhouse.sources.ad_networks import META
+from tallyhouse.sources.landing import Landing
+from tallyhouse.warehouse.catalog import META_CAMPAIGNS, quarantine_of
+from tallyhouse.warehouse.table import Warehouse
+from tallyhouse.warehouse.validation import refused
+
+
+def check_campaign_batches(landing: Landing, warehouse: Warehouse, run: Run) -> DataFrame:
+    """A verdict on every Meta campaign record and its batch. What is refused goes to the quarantine."""
+    checked = ads.flag_repeated_keys(checkpointed(read_ad_records(landing, run, [META])))
+    warehouse[quarantine_of(META_CAMPAIGNS)].upsert(refused(checked, "response_id"), run.started_at)
+    return ads.batch_verdicts(checked)
