@@ -50,12 +50,12 @@ def micros_between(start: str, end: str) -> str:
 
 def utc_timestamp(text: str) -> str:
     """The instant written exactly like ``2025-03-09T14:30:00Z``, or null."""
-    return _clock_time(text, rf"^({_TO_THE_SECOND})Z\z")
+    return _in_utc(captured(text, rf"^({_TO_THE_SECOND})Z\z"))
 
 
 def offset_timestamp(text: str) -> str:
     """The instant written like ``2025-03-09T14:30:00-0700``, or null."""
-    clock_time = _clock_time(text, rf"^({_TO_THE_SECOND})[+-]{_HOUR}{_SIXTY}\z")
+    clock_time = _in_utc(captured(text, rf"^({_TO_THE_SECOND})[+-]{_HOUR}{_SIXTY}\z"))
     offset = f"concat(substr({text}, 20, 3), ':', substr({text}, 23))"
     return f"({clock_time} - try_cast({offset} AS INTERVAL HOUR TO MINUTE))"
 
@@ -76,12 +76,12 @@ def loose_timestamp(text: str) -> str:
         rf"(?U)^\s*+({_DAY}[T ]{_HOUR}:{_SIXTY}(?::{_SIXTY}(?:\.[0-9]++)?)?)"
         rf"(?:Z|([+-]{_HOUR}:{_SIXTY}))?\s*+(?:\(|\z)"
     )
+    with_seconds = f"regexp_replace({captured(text, full)}, '^.{{16}}$', '$0:00')"
     offset = f"CAST(coalesce({captured(text, full, 2)}, '0:0') AS INTERVAL HOUR TO MINUTE)"
-    midnight = _clock_time(text, rf"(?U)^\s*+({_DAY})")
-    return f"coalesce({_clock_time(text, full)} - {offset}, {midnight})"
+    day = captured(text, rf"(?U)^\s*+({_DAY})")
+    midnight = f"concat({day}, 'T00:00:00')"
+    return f"coalesce({_in_utc(with_seconds)} - {offset}, {_in_utc(midnight)})"
 
 
-def _clock_time(text: str, pattern: str) -> str:
-    """The date and time in the first group of ``pattern``, read as UTC."""
-    unzoned = f"try_cast({captured(text, pattern)} AS TIMESTAMP_NTZ)"
-    return f"timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {unzoned}))"
+def _in_utc(clock_time: str) -> str:
+    return f"try_cast(concat({clock_time}, 'Z') AS TIMESTAMP)"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.sql import by_case, literal, named, one_of, rows_of
-from tallyhouse.functions.times import MICROS_PER_SECOND
+from tallyhouse.functions.times import MICROS_PER_SECOND, day_of_micros
 from tallyhouse.operators.behavior import MILESTONES
 from tallyhouse.operators.events import SESSION_START, USER, distinct_events, of_known_users
 from tallyhouse.operators.sequences import SLICE_SECONDS, time_slice, with_next
@@ -118,20 +118,18 @@ def steps_to_goal(events: DataFrame, goal: str, slice_seconds: int = SLICE_SECON
 
     A path is ordered by time, then name. ``next_name`` is null where it ends, as it does at the goal.
     """
-    order = ("event_timestamp", "event_name")
-    arrivals = (
-        of_known_users(events)
-        .where(f"event_name = {literal(goal)}")
-        .groupBy(USER)
-        .agg(*named(arrived="min(event_timestamp)"))
+    sent = of_known_users(events).select("*", *named(day=day_of_micros("event_timestamp")))
+    # Each of a user's days learns when the goal was reached, so that the join is spread over the days.
+    days_on_path = (
+        sent.groupBy(USER, "day")
+        .agg(*named(arrived=f"min(IF(event_name = {literal(goal)}, event_timestamp, NULL))"))
+        .selectExpr(USER, "day", f"min(arrived) OVER (PARTITION BY {USER}) AS arrived")
+        .where(f"arrived IS NULL OR day <= {day_of_micros('arrived')}")
     )
-    # The join has one row per user on its right side and nothing depends on its partitioning, so adaptive
-    # execution is free to split a busy device's side of it.
-    before_goal = of_known_users(events).join(arrivals, USER, "left")
-    before_goal = before_goal.where(
+    on_path = sent.join(days_on_path, [USER, "day"]).where(
         "arrived IS NULL OR event_timestamp < arrived"
         f" OR (event_timestamp = arrived AND event_name <= {literal(goal)})"
     )
-    slice_no = time_slice("event_timestamp", slice_seconds)
-    paths = with_next(distinct_events(before_goal), USER, order, slice_no, ["event_name"])
+    order, slice_no = ("event_timestamp", "event_name"), time_slice("event_timestamp", slice_seconds)
+    paths = with_next(distinct_events(on_path), USER, order, slice_no, ["event_name"])
     return paths.groupBy("event_name", *named(next_name="next.event_name")).agg(*named(steps="count(*)"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import hashlib
 from dataclasses import asdict
 
-from tallyhouse.files import Folder
 from tallyhouse.settings import Run
 from tallyhouse.warehouse.table import Warehouse
 
@@ -20,7 +19,7 @@ class Progress:
     def __init__(self, warehouse: Warehouse, job: str, run: Run, resume: bool):
         settings = {name: value for name, value in asdict(run).items() if name != "started_at"}
         fingerprint = hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
-        attempts = Folder(warehouse.spark, warehouse.root) / f"_progress/{job}-{run.target_date}-{fingerprint}"
+        attempts = warehouse.folder / f"_progress/{job}-{run.target_date}-{fingerprint}"
         last = max((int(number) for (number,) in attempts.find("*")), default=0)
         self._folder = attempts / str(last if resume else last + 1)
         self._folder.create()

@@ -1,15 +1,9 @@
-"""Keyed tables in plain Parquet folders.
-
-A write never touches an existing file. It adds ``<table>/version=<n>``, which holds the whole table or,
-for a dated table, the whole of each period that the batch touched. A version counts once Spark has
-left its ``_SUCCESS`` marker, and readers take each period from the newest version that has it. A job
-that is stopped at any point therefore leaves the table as it was. Each table has one writer at a time.
-"""
+"""Keyed tables in plain Parquet folders: read them, and merge checked batches into them."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -20,13 +14,14 @@ from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.rows import literal_rows
 from tallyhouse.session import cached
 from tallyhouse.settings import ALL_DAYS, DateRange
+from tallyhouse.warehouse import versions
 from tallyhouse.warehouse.merge import merge
 from tallyhouse.warehouse.spec import TableSpec
 from tallyhouse.warehouse.validation import DUPLICATE_KEY, REJECT_REASON, ROW_FAULTS, conform
+from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE
 
-# A period is named by the start of its dates: "2025-03" or "2025-03-09". An undated table is one period, "".
+# A period is named by what its dates start with: "2025-03" or "2025-03-09".
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
-WHOLE_TABLE = ""
 
 
 class BatchRefused(ValueError):
@@ -62,8 +57,17 @@ class Warehouse:
         if self.period not in PERIOD_LENGTHS:
             raise ValueError(f"period must be one of {sorted(PERIOD_LENGTHS)}, not {self.period!r}")
 
+    @property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.root)
+
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(Folder(self.spark, self.root) / spec.name, spec, self.period)
+        return Table(self.folder / spec.name, spec, self.period)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that later writes have replaced. A retention job may remove them once older reads end."""
+        tables = (self.folder / name for (name,) in self.folder.find("*"))
+        return [path for table in tables for path in versions.superseded_folders(table)]
 
 
 class Table:
@@ -76,18 +80,19 @@ class Table:
 
     def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
         """The rows as they are now, unaffected by later writes. Only the periods of ``days`` are opened."""
-        current = self._current_folders()
+        current = versions.current_folders(self.folder)
         if days == ALL_DAYS:
-            return self._scan(list(current.values()))
+            return self._scan(current.values())
         if not self.spec.dated_by:
             raise ValueError(f"{self.spec.name} is not split by date; filter its rows instead")
         first, last = str(days.start or date.min), str(days.end or date.max)
-        folders = [path for period, path in current.items() if first[: len(period)] <= period <= last]
+        folders = (path for period, path in current.items() if first[: len(period)] <= period <= last)
         return self._scan(folders).where(days.covers(self.spec.dated_by))
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """All rows of the periods that a write reported."""
-        return self._scan([path for period, path in self._current_folders().items() if period in periods])
+        current = versions.current_folders(self.folder)
+        return self._scan(path for period, path in current.items() if period in periods)
 
     def fetch(
         self, where: Column | str = "true", order: Sequence[Column | str] = (), limit: int | None = None
@@ -111,13 +116,13 @@ class Table:
             BatchRefused: A column is unknown, a required value is missing, a value does not fit its type,
                 or a key is repeated.
         """
-        current = self._current_folders()
+        current = versions.current_folders(self.folder)
         period = self._period_of_row(current)
         with cached(self._conform(batch, unsent_if_null)) as rows:
             written = self._audit(rows, period)
             if written.rows:
-                stored = self._scan([current[touched] for touched in written.periods & current.keys()])
-                self._publish(merge(stored, rows, self.spec, written_at, unsent_if_null, newer_by), period)
+                stored = self._scan(current[touched] for touched in written.periods & current.keys())
+                self._write(merge(stored, rows, self.spec, written_at, unsent_if_null, newer_by), period)
         return written
 
     def replace(self, batch: DataFrame, written_at: datetime) -> Written:
@@ -128,15 +133,9 @@ class Table:
         with cached(self._conform(batch, ())) as rows:
             written = self._audit(rows, period)
             staying = self.read().join(rows, list(self.spec.key), "left_semi")
-            self._publish(merge(staying, rows, self.spec, written_at), period)
+            self._write(merge(staying, rows, self.spec, written_at), period)
         return written
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new read will open. A retention job may remove them once older reads are over."""
-        folders = self._finished_folders()
-        current = set(dict(folders).values())
-        return [path for _, path in folders if path not in current]
-
     def _conform(self, batch: DataFrame, unsent_if_null: Collection[str]) -> DataFrame:
         sent = set(batch.columns)
         needed = {field.name for field in self.spec.fields if field.default is None and not field.nullable}
@@ -157,45 +156,24 @@ class Table:
             raise BatchRefused(self.spec.name, dict(faults))
         return Written(sum(row["size"] for row in periods), frozenset(row["_period"] for row in periods))
 
-    def _publish(self, rows: DataFrame, period: str) -> None:
+    def _write(self, rows: DataFrame, period: str) -> None:
         if self.spec.dated_by:
-            rows = rows.select("*", *named(period=period)).hint("rebalance", "period")
-            writer = rows.sortWithinPartitions("period", self.spec.dated_by).write.partitionBy("period")
+            rows = rows.select("*", *named(**{PERIOD: period})).hint("rebalance", PERIOD)
+            writer = rows.sortWithinPartitions(PERIOD, self.spec.dated_by).write.partitionBy(PERIOD)
         else:
             writer = rows.write
-        # Unfinished versions keep their numbers, so nothing is ever written over.
-        version = 1 + max((int(_value(name)) for (name,) in self.folder.find("version=*")), default=0)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.path}/version={version}", mode="errorifexists")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        spark, fields = self.folder.spark, self.spec.stored_fields
-        if not folders:
+        versions.write_version(self.folder, writer)
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        spark, fields, paths = self.folder.spark, self.spec.stored_fields, sorted(folders)
+        if not paths:
             return literal_rows(spark, {field.name: field.type for field in fields}, [])
-        schema = ", ".join(f"{field.name} {field.type}" for field in fields)
-        rows = spark.read.schema(schema).parquet(*folders)
+        rows = spark.read.schema(", ".join(f"{field.name} {field.type}" for field in fields)).parquet(*paths)
         defaults = {field.name: field.default for field in fields if field.added and not field.nullable}
         return rows.fillna(defaults) if defaults else rows
 
-    def _period_of_row(self, current: dict[str, str]) -> str:
+    def _period_of_row(self, stored_periods: Collection[str]) -> str:
         if not self.spec.dated_by:
             return literal(WHOLE_TABLE)
-        length = len(next(iter(current))) if current else PERIOD_LENGTHS[self._period]
+        length = max(map(len, stored_periods), default=PERIOD_LENGTHS[self._period])
         return f"left(CAST({self.spec.dated_by} AS STRING), {length})"
-
-    def _current_folders(self) -> dict[str, str]:
-        return dict(self._finished_folders())
-
-    def _finished_folders(self) -> list[tuple[str, str]]:
-        """The period and path of every completely written folder, oldest version first."""
-        finished = {version: int(_value(version)) for version, _ in self.folder.find("version=*/_SUCCESS")}
-        if finished and self.spec.dated_by:
-            parts = self.folder.find("version=*/period=*")
-            found = [(finished[v], _value(period), f"{v}/{period}") for v, period in parts if v in finished]
-        else:
-            found = [(number, WHOLE_TABLE, version) for version, number in finished.items()]
-        return [(period, f"{self.folder.path}/{path}") for _, period, path in sorted(found)]
-
-
-def _value(folder_name: str) -> str:
-    return folder_name.partition("=")[2]
