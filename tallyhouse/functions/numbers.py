@@ -7,12 +7,16 @@ No value passes through binary floating point.
 
 from tallyhouse.functions.sql import literal
 
-_NUMBER = literal(r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z")
+_MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_NUMBER = literal(rf"(?U)^\s*+{_MANTISSA}(?:[eE][+-]?[0-9]++)?\s*+\z")
 # What nearly all cells look like; these can be cast as they are.
 _PLAIN = literal(r"^\s*+[+-]?[0-9]{1,18}+(?:\.[0-9]*+)?\s*+\z")
-# Zero with any exponent, and anything with an exponent below -999: the decimal cast refuses the first
-# and takes minutes over the second.
-_VANISHING = literal(r"^[+-]?[0.]++[eE].*|^.*[eE]-0*+[1-9][0-9]{3,}")
+# The groups spell a number such that the decimal cast copes: zero loses its exponent, which the cast would
+# refuse, and other exponents end after four digits, as longer ones take it minutes. Junk leaves nothing.
+_CASTABLE = literal(
+    r"(?Us)^\s*+(?:[+-]?(0++\.?0*+|\.0++)[eE][+-]?[0-9]++"
+    rf"|({_MANTISSA})(?:([eE][+-]?)0*([0-9]{{1,4}}+)[0-9]*+)?+)\s*+\z|^.++"
+)
 
 
 def is_number(text: str) -> str:
@@ -22,20 +26,17 @@ def is_number(text: str) -> str:
 
 def decimal_number(text: str, decimal_type: str) -> str:
     """``text`` rounded half up to ``decimal_type``; null if it is no number or too large."""
-    readable = f"CASE WHEN {text} RLIKE {_PLAIN} THEN {text} WHEN {is_number(text)} THEN {_tidied(text)} END"
-    return f"try_cast({readable} AS {decimal_type})"
+    return f"try_cast(IF({text} RLIKE {_PLAIN}, {text}, {_castable(text)}) AS {decimal_type})"
 
 
 def whole_number(text: str) -> str:
     """``text`` truncated toward zero to a bigint; null if it is no number or too large."""
-    return (
-        f"CASE WHEN {text} RLIKE {_PLAIN} THEN CAST(substring_index({text}, '.', 1) AS BIGINT) "
-        f"WHEN {is_number(text)} THEN try_cast(try_cast({_tidied(text)} AS DECIMAL(38,19)) AS BIGINT) END"
-    )
+    unusual = f"try_cast(try_cast({_castable(text)} AS DECIMAL(38,19)) AS BIGINT)"
+    return f"IF({text} RLIKE {_PLAIN}, CAST(substring_index({text}, '.', 1) AS BIGINT), {unusual})"
 
 
-def _tidied(number: str) -> str:
-    return f"regexp_replace(regexp_extract({number}, {_NUMBER}, 1), {_VANISHING}, '0')"
+def _castable(text: str) -> str:
+    return f"regexp_replace({text}, {_CASTABLE}, '$1$2$3$4')"
 
 
 def ratio(dividend: str, divisor: str) -> str:

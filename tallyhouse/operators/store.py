@@ -127,16 +127,17 @@ def select_report(instances: DataFrame) -> DataFrame:
     """The one report that serves each role, and its first instance on each processing date.
 
     Among several matching reports the preferred text wins, then the position in the store's list, then
-    the name.
+    the name. The window sees tallies of instances, a few per day however many segments there are.
     """
     roles = rows_of({"role": literal(role), "preference": _preference(role)} for role in REPORT_ROLES)
-    best = "min(struct(preference, report_position, report_name)).report_name"
-    candidates = instances.select("report_name", "report_position", roles).where("preference IS NOT NULL")
-    one_per_role = candidates.groupBy("role").agg(*named(report_name=best))
+    best = "first(report_name) OVER (PARTITION BY role ORDER BY preference, report_position, report_name)"
     return (
-        instances.groupBy(*INSTANCE)
+        instances.select("*", roles)
+        .where("preference IS NOT NULL")
+        .select("*", *named(best=best))
+        .where("report_name = best")
+        .groupBy("role", *INSTANCE)
         .agg(*named(segments="sum(segments)"))
-        .join(F.broadcast(one_per_role), "report_name")
         .groupBy("role", "processing_date", "report_name")
         .agg(*named(instance_no="min(instance_no)", segments="min_by(segments, instance_no)"))
     )
@@ -176,10 +177,15 @@ def download_tallies(segments: DataFrame, app_id: str | None) -> DataFrame:
     return _download_lines(segments, app_id).groupBy(*INSTANCE, "date").agg(*totals)
 
 
+def _by_processing_date(tallies: DataFrame) -> DataFrame:
+    """One shuffle that serves all later steps, up to the join of downloads and engagement."""
+    return tallies.repartition("processing_date")
+
+
 def first_time_downloads(tallies: DataFrame) -> DataFrame:
     """Each instance's downloads on its newest data day; no row if that day has no column of units."""
     totals = named(downloads="sum(downloads)", has_units="bool_or(has_units)")
-    days = tallies.groupBy(*INSTANCE, "date").agg(*totals)
+    days = _by_processing_date(tallies).groupBy(*INSTANCE, "date").agg(*totals)
     return last_per_key(days, INSTANCE, ["date"]).where("has_units").drop("has_units")
 
 
@@ -247,7 +253,8 @@ def engagement_totals(tallies: DataFrame) -> DataFrame:
     """
     junk = "IF(has_junk, shiftleft(1L, alias_no), 0L)"
     sums = (
-        tallies.select("*", *named(spoiled=f"bit_or({junk}) OVER (PARTITION BY {', '.join(INSTANCE)})"))
+        _by_processing_date(tallies)
+        .select("*", *named(spoiled=f"bit_or({junk}) OVER (PARTITION BY {', '.join(INSTANCE)})"))
         .groupBy(*INSTANCE, "layout", "alias_no", "spoiled")
         .agg(*named(total="sum(total)"))
     )

@@ -14,15 +14,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-SESSION_DEFAULTS = {
-    "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+# What the jobs need of any session that they run in; see :func:`apply_defaults`.
+SQL_DEFAULTS = {
+    # Valid JSON may repeat a key, and the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # The JVM interprets longer methods, which halves the speed of the wide parsing projections.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Batches are cached between their check and their write; let those plans adapt too.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Compressed report bodies cost far more to parse than to read, so even a small file is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+# What a session made by :func:`build_session` gets besides.
+START_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
     # A nightly run generates several hundred classes, and the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -30,12 +40,21 @@ SESSION_DEFAULTS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with :data:`SESSION_DEFAULTS`, overridden by ``settings``.
+    """A session with the library's defaults, overridden by ``settings``.
 
     Leave ``master`` out under ``spark-submit``. The library works on any other session too.
     """
-    builder = SparkSession.builder.appName("tallyhouse").config(map={**SESSION_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tallyhouse").config(map={**START_DEFAULTS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_defaults(spark)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAULTS) -> None:
+    """Set those of ``defaults`` that the session's owner has not chosen a value for."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

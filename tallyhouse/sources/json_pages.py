@@ -27,8 +27,6 @@ def with_content(responses: DataFrame, path: str, layout: str) -> DataFrame:
         path: SQL expression for the dotted path, so it may differ from row to row.
         layout: The SQL type of the content. Whatever does not have that shape is null.
     """
-    # Valid JSON may repeat a key, and the last one counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     marked = f"""concat('[', body, ',"{_END_MARK}"]')"""
     parsed = responses.selectExpr("*", f"IF(http_status = 200, try_parse_json({marked}), NULL) AS _json")
     whole = f"try_variant_get(_json, '$[1]', 'string') <=> {literal(_END_MARK)}"

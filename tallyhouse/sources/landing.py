@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.files import Folder
+from tallyhouse.session import apply_defaults
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.sources.delimited import read_segment_files, read_studio_files
 from tallyhouse.sources.schemas import SCHEMAS
@@ -32,6 +33,9 @@ class Landing:
     spark: SparkSession
     root: str
 
+    def __post_init__(self) -> None:
+        apply_defaults(self.spark)
+
     def path(self, name: str) -> str:
         """Where the input's Parquet data lies."""
         return self._table(name).path

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -35,22 +36,23 @@ def conform(rows: DataFrame, fields: Sequence[Field], refuse: Collection[str] =
     given = dict(rows.dtypes)
     sent = [field for field in fields if field.name in given]
     converted = [field for field in sent if given[field.name] != field.type]
-    typed = rows.select("*", *named(**{_typed(f): _convert(f, given[f.name]) for f in converted}))
-
     values = {name: f"`{name}`" for name in given}
-    values.update({field.name: _typed_or_default(field, given[field.name]) for field in converted})
-    faults = [fault for field in converted for fault in _conversion_faults(field, given[field.name])]
-    faults += [(MISSING_VALUE, f"{values[field.name]} IS NULL") for field in sent if not field.nullable]
-    rules = {
-        reason: any_of(test for fault, test in faults if fault == reason and reason in refuse)
-        for reason in ROW_FAULTS
-    }
-    return typed.select(*named(**{**values, REJECT_REASON: first_label(rules)}))
+    values |= {field.name: _or_default(_typed(field), field, given[field.name]) for field in converted}
+    faults = _conversion_faults(converted, given)
+    faults[MISSING_VALUE] = [f"{values[field.name]} IS NULL" for field in sent if not field.nullable]
+    reason = first_label({fault: any_of(faults[fault]) for fault in ROW_FAULTS if fault in refuse})
+    typed = rows.selectExpr("*", *(f"{_convert(f, given[f.name])} AS {_typed(f)}" for f in converted))
+    return typed.select(*named(**values, **{REJECT_REASON: reason}))
 
 
 def clean_columns(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Like :func:`conform`, but no row is refused: what cannot be read becomes the column's default."""
-    return conform(rows, fields, refuse=()).drop(REJECT_REASON)
+    given = dict(rows.dtypes)
+    values = {name: f"`{name}`" for name in given}
+    for field in fields:
+        if given.get(field.name, field.type) != field.type:
+            values[field.name] = _or_default(_convert(field, given[field.name]), field, given[field.name])
+    return rows.select(*named(**values))
 
 
 def accepted(rows: DataFrame) -> DataFrame:
@@ -95,20 +97,23 @@ def _convert(field: Field, given_type: str) -> str:
     return f"try_cast({field.name} AS {field.type})"
 
 
-def _typed_or_default(field: Field, given_type: str) -> str:
+def _or_default(value: str, field: Field, given_type: str) -> str:
     if given_type == "string" and field.default is not None:
-        return f"coalesce({_typed(field)}, CAST({literal(field.default)} AS {field.type}))"
-    return _typed(field)
-
-
-def _conversion_faults(field: Field, given_type: str) -> Iterator[tuple[str, str]]:
-    lost = f"{_typed(field)} IS NULL AND {field.name} IS NOT NULL"
-    if field.type == "date":
-        yield BAD_DATE, lost
-    elif not field.is_numeric:
-        yield BAD_TYPE, lost
-    elif given_type == "string":
-        yield BAD_NUMBER, f"{lost} AND {is_filled(field.name)} AND NOT {is_number(field.name)}"
-        yield OVERFLOW, f"{lost} AND {is_number(field.name)}"
-    else:
-        yield OVERFLOW, lost
+        return f"coalesce({value}, CAST({literal(field.default)} AS {field.type}))"
+    return value
+
+
+def _conversion_faults(converted: Sequence[Field], given: Mapping[str, str]) -> dict[str, list[str]]:
+    """For each fault, the conditions that show it."""
+    faults, unread_numbers = defaultdict(list), []
+    for field in converted:
+        if field.is_numeric and given[field.name] == "string":
+            unread_numbers.append(f"IF({_typed(field)} IS NULL, {field.name}, NULL)")
+        else:
+            fault = BAD_DATE if field.type == "date" else OVERFLOW if field.is_numeric else BAD_TYPE
+            faults[fault].append(f"{_typed(field)} IS NULL AND {field.name} IS NOT NULL")
+    if unread_numbers:
+        texts = f"array({', '.join(unread_numbers)})"
+        faults[BAD_NUMBER].append(f"exists({texts}, text -> {is_filled('text')} AND NOT {is_number('text')})")
+        faults[OVERFLOW].append(f"exists({texts}, text -> {is_number('text')})")
+    return faults
