@@ -52,7 +52,7 @@ def rounded_ratio(dividend: str, divisor: str, precision: int, places: int) -> s
     """
     shift = 10 ** (places + 1)
     truncated = f"(({dividend}) * {shift}BD) DIV nullif({divisor}, 0)"
-    return f"CAST(({truncated}) / {shift}BD AS DECIMAL({precision},{places}))"
+    return f"try_cast(({truncated}) / {shift}BD AS DECIMAL({precision},{places}))"
 
 
 def money(amount: str) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money, rounded_ratio
 from tallyhouse.functions.sql import by_case, literal, named, one_of
-from tallyhouse.operators.rows import top_per_group
+from tallyhouse.operators.rows import top_per_group, with_lookup
 from tallyhouse.sources.ad_networks import AD_RECORD, NETWORKS, REDDIT, Network, fields_ddl
 from tallyhouse.sources.json_pages import FAILED, UNREADABLE, read_json_pages, with_content
 from tallyhouse.warehouse.validation import accepted, conform, flag_duplicates
@@ -35,10 +35,10 @@ def rows_of_parents(pages: DataFrame, parents: DataFrame) -> DataFrame:
     """
     reddit_account = "coalesce(nullif(id, ''), nullif(account_id, ''))"
     parent_id = by_case("network", {REDDIT.name: reddit_account}, otherwise="id")
-    listing = parents.select("network", *named(parent_id=parent_id, _listed="true")).distinct()
+    listing = parents.select("network", *named(parent_id=parent_id))
     needs_listing = one_of("network", (network.name for network in NETWORKS if network.listed_parents_only))
-    marked = pages.join(listing, ["network", "parent_id"], "left")
-    return marked.where(f"_listed OR NOT {needs_listing}").drop("_listed")
+    listed = pages.where(needs_listing).join(listing, ["network", "parent_id"], "left_semi")
+    return pages.where(f"NOT {needs_listing}").unionByName(listed)
 
 
 def ad_records(pages: DataFrame, networks: Sequence[Network] = NETWORKS) -> DataFrame:
@@ -146,15 +146,15 @@ def flag_repeated_keys(records: DataFrame) -> DataFrame:
 def batch_verdicts(checked: DataFrame) -> DataFrame:
     """Each campaign record with its reject reason, and whether its whole batch is sound."""
     records = checked.where("record_no > 0")
-    verdicts = records.groupBy(*_BATCH).agg(*named(batch_ok="count(reject_reason) = 0"))
-    return records.join(verdicts, list(_BATCH)).selectExpr(
+    unsound = records.where("reject_reason IS NOT NULL").groupBy(*_BATCH).agg(*named(refusals="count(*)"))
+    return with_lookup(records, unsound, _BATCH).selectExpr(
         "response_id",
         "record_no",
         "date",
         "item AS campaign",
         "IF(reject_reason IS NULL, spend, NULL) AS spend",
         "reject_reason",
-        "batch_ok",
+        "refusals IS NULL AS batch_ok",
     )
 
 

@@ -34,6 +34,16 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Left-join ``lookup``, which has one row per key, to ``rows``, in which a key may be very hot.
+
+    Adaptive execution splits a hot key only if both sides come straight from the join's own shuffle, and a
+    lookup that was just aggregated by the key needs none. Joining on the key as one struct gives it one.
+    """
+    keyed = lookup.selectExpr(f"{struct_of(key)} AS _key", f"* EXCEPT ({', '.join(key)})")
+    return rows.join(keyed, F.expr(f"{struct_of(key)} = _key"), "left").drop("_key")
+
+
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the whole row that is greatest in ``order``.
 

@@ -51,7 +51,9 @@ def heavy_users(events: DataFrame, share: float = 0.002) -> DataFrame:
     pass counts only those, so the counts are in fact exact.
     """
     users = of_known_users(events).select(USER)
-    found = users.stat.freqItems([USER], share / 2)
+    # All sketches meet in one task, so there is one per core instead of one per input split.
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    found = users.coalesce(cores).stat.freqItems([USER], share / 2)
     candidates = found.selectExpr(f"explode({USER}_freqItems) AS candidate")
     return (
         users.join(F.broadcast(candidates), F.expr(f"{USER} = candidate"), "left")

@@ -114,13 +114,16 @@ def video_window_snapshot(
     """
     window = ["channel_id", "window_end"]
     rankings = last_per_key(_of_kind(reports, "top_videos").select(*_REPORT), window, _REPORT_ORDER)
-    titles = (
+    leaders = (
         top_videos(reports, "top_videos", titled)
         .join(rankings.select("response_id"), "response_id", "left_semi")
-        .join(latest_snippets(snippets), "video_id")
-        .select(*window, "video_id", "title")
+        .selectExpr(*window, "video_id", "true AS leads")
     )
+    # From here on a video has one row per date, so no join below has a hot key.
     totals = last_per_key(top_videos(reports, "video_window", k), ["video_id", "window_end"], _REPORT_ORDER)
-    return totals.join(titles, [*window, "video_id"], "left").selectExpr(
-        "window_end AS date", "channel_id", "coalesce(title, '') AS title", *_HEADERS["video_window"]
+    title = "coalesce(IF(leads, title, NULL), '') AS title"
+    return (
+        totals.join(leaders, [*window, "video_id"], "left")
+        .join(latest_snippets(snippets), "video_id", "left")
+        .selectExpr("window_end AS date", "channel_id", title, *_HEADERS["video_window"])
     )

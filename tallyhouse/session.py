@@ -57,6 +57,11 @@ def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = SQL_DEFAUL
             spark.conf.set(key, value)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which all executors reach and which outlives them.
 
@@ -65,7 +70,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tallyhouse-")
     if not context.getCheckpointDir():
@@ -96,6 +101,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Submit independent Spark jobs side by side, so that one's short stages leave no executors idle."""
+
+    def in_session(job: Callable[[], T]) -> T:
+        # A new thread has no active session. Spark would read some settings at their defaults there, and
+        # so fail to recognise cached plans.
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+        return job()
+
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), job) for job in jobs]
     return [future.result() for future in futures]

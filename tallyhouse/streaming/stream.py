@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.files import Folder
-from tallyhouse.session import scratch_folder
+from tallyhouse.session import apply_defaults, is_local, scratch_folder
 from tallyhouse.settings import Run
 from tallyhouse.sources.landing import Landing
 from tallyhouse.sources.schemas import SCHEMAS
@@ -24,6 +24,22 @@ from tallyhouse.warehouse.table import Warehouse, Written
 
 FILES_PER_BATCH = 1000
 
+# On a cluster, state outgrows the heap and belongs in RocksDB.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+# On a local disk, the default way of saving progress starts several processes per file, and checksums
+# files that the file system has checksummed already.
+LOCAL_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -73,6 +89,7 @@ class Stream:
             every: How often to look for new files, like ``"5 minutes"``. Without it the query ends once
                 it has caught up.
         """
+        apply_defaults(landing.spark, LOCAL_DEFAULTS if is_local(landing.spark) else CLUSTER_DEFAULTS)
         reader = landing.spark.readStream.schema(SCHEMAS[self.input])
         rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox or landing.path(self.input))
         return (

@@ -37,7 +37,7 @@ def merge(
     def merged(field: Field) -> str:
         if field.name in spec.key:
             return field.name
-        kept = f"IF(old._present, old.{field.name}, CAST({literal(field.default)} AS {field.type}))"
+        kept = f"IF(old._present, old.{field.name}, {_default(field)})"
         if field.name not in sent:
             return kept
         is_sent = f" AND new.{field.name} IS NOT NULL" if field.name in unsent_if_null else ""
@@ -48,3 +48,20 @@ def merge(
     columns = {field.name: merged(field) for field in spec.fields}
     columns[CREATED_AT] = f"coalesce(old.{CREATED_AT}, {literal(written_at)})"
     return old_rows.join(new_rows, list(spec.key), "full").select(*named(**columns))
+
+
+def insert(batch: DataFrame, spec: TableSpec, written_at: datetime) -> DataFrame:
+    """What :func:`merge` gives where nothing is stored yet, without its join."""
+    sent = set(batch.columns)
+
+    def inserted(field: Field) -> str:
+        if field.name not in sent:
+            return _default(field)
+        return field.name if field.nullable else f"coalesce({field.name}, {_default(field)})"
+
+    columns = {field.name: inserted(field) for field in spec.fields} | {CREATED_AT: literal(written_at)}
+    return batch.select(*named(**columns))
+
+
+def _default(field: Field) -> str:
+    return f"CAST({literal(field.default)} AS {field.type})"

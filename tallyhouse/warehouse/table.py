@@ -15,7 +15,7 @@ from tallyhouse.operators.rows import literal_rows
 from tallyhouse.session import cached
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import versions
-from tallyhouse.warehouse.merge import merge
+from tallyhouse.warehouse.merge import insert, merge
 from tallyhouse.warehouse.spec import TableSpec
 from tallyhouse.warehouse.validation import DUPLICATE_KEY, REJECT_REASON, ROW_FAULTS, conform
 from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE
@@ -120,9 +120,11 @@ class Table:
         period = self._period_of_row(current)
         with cached(self._conform(batch, unsent_if_null)) as rows:
             written = self._audit(rows, period)
-            if written.rows:
-                stored = self._scan(current[touched] for touched in written.periods & current.keys())
+            if touched := written.periods & current.keys():
+                stored = self._scan(current[name] for name in touched)
                 self._write(merge(stored, rows, self.spec, written_at, unsent_if_null, newer_by), period)
+            elif written.rows:
+                self._write(insert(rows, self.spec, written_at), period)
         return written
 
     def replace(self, batch: DataFrame, written_at: datetime) -> Written:

@@ -11,7 +11,7 @@ from tallyhouse.functions.numbers import decimal_number, is_number, whole_number
 from tallyhouse.functions.sql import any_of, first_label, literal, named
 from tallyhouse.functions.text import is_filled
 from tallyhouse.functions.times import iso_date, utc_day
-from tallyhouse.operators.rows import where_computed
+from tallyhouse.operators.rows import where_computed, with_lookup
 from tallyhouse.warehouse.spec import Field
 
 REJECT_REASON = "reject_reason"
@@ -79,7 +79,7 @@ def flag_duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     repeated = accepted(rows).groupBy(*key).agg(*named(_copies="count(*)")).where("_copies > 1")
     reason = f"coalesce({REJECT_REASON}, IF(_copies > 1, {literal(DUPLICATE_KEY)}, NULL))"
     others = [name for name in rows.columns if name != REJECT_REASON]
-    return rows.join(repeated, list(key), "left").select(*others, *named(**{REJECT_REASON: reason}))
+    return with_lookup(rows, repeated, key).select(*others, *named(**{REJECT_REASON: reason}))
 
 
 def _typed(field: Field) -> str:

@@ -6,10 +6,13 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse import Landing
+from tallyhouse.operators.ads import rows_of_parents
 from tallyhouse.plans import loads
+from tallyhouse.plans.checks import check_campaign_batches
 from tallyhouse.queries import ads, events, store, users, video
-from tallyhouse.queries.sample import LAST_NIGHT
-from tallyhouse.session import scratch_folder, shared_folder
+from tallyhouse.queries.sample import LAST_NIGHT, new_warehouse
+from tallyhouse.session import cached, in_parallel, scratch_folder, shared_folder
+from tests.builders import ad_page
 from tests.support import plan_of
 
 
@@ -62,6 +65,42 @@ def test_all_networks_share_one_pass_and_restated_records_are_dropped_before_the
     assert re.search(r"WindowGroupLimit .*, 1, Partial", text)
 
 
+def test_parallel_jobs_find_what_was_cached_instead_of_parsing_again(spark, data_root):
+    load, landing = loads.search_keywords, Landing(spark, str(data_root / "sf0.001"))
+
+    def caches_in_use():
+        with cached(load.read(landing, LAST_NIGHT)) as records, cached(load.to_batch(records)) as batch:
+            return plan_of(batch.select("keyword")).count("InMemoryRelation")
+
+    assert [in_parallel(spark, [caches_in_use]) for _ in range(3)] == [[2]] * 3
+
+
+def listed_pages(landing):
+    return rows_of_parents(landing.read("ad_pages"), landing.read("ad_parents"))
+
+
+def checked_batches(landing):
+    return check_campaign_batches(landing, new_warehouse(landing.spark), LAST_NIGHT)
+
+
+@pytest.mark.parametrize("join", [listed_pages, checked_batches])
+def test_joins_split_a_hot_parent(spark, land, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100")
+    for _ in range(4):
+        pages = [ad_page(network, [{"campaign_name": "hot"}]) for network in ["apple", "meta"] * 50]
+        root = land(ad_pages=pages, ad_parents=[{"network": "apple", "id": "p1"}]).root
+
+    joined = join(Landing(session, root))
+    assert len(joined.collect()) >= 200
+    executed = plan_of(joined).partition("Initial Plan")[0]
+    assert executed.count("SortMergeJoin") == executed.count("SortMergeJoin(skew=true)") > 0
+
+
 def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 
