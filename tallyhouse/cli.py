@@ -1,4 +1,4 @@
-"""The command line: ``refresh``, ``backfill``, ``stream``, ``report`` and ``superseded``."""
+"""The command line. Each command is one function, whose first docstring line is its help."""
 
 from __future__ import annotations
 
@@ -7,7 +7,10 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import DataFrame
+
 from tallyhouse.plans import reports
+from tallyhouse.plans.analyses import ANALYSES
 from tallyhouse.plans.backfill import backfill_event_counts
 from tallyhouse.plans.loads import LOADS
 from tallyhouse.plans.nightly import FAILED, refresh
@@ -15,9 +18,12 @@ from tallyhouse.session import build_session
 from tallyhouse.settings import DateRange, Exclusions, Run
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming import STREAMS
+from tallyhouse.warehouse.catalog import quarantine_of
 from tallyhouse.warehouse.table import PERIOD_LENGTHS, Warehouse
 
-_TABLES = {job.spec.name: job.spec for job in (*LOADS, *STREAMS.values())}
+_TABLES = {
+    spec.name: spec for job in (*LOADS, *STREAMS.values()) for spec in (job.spec, quarantine_of(job.spec))
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -61,7 +67,17 @@ def _report(options: Namespace, warehouse: Warehouse) -> int:
     elif options.name in reports.VIEWS:
         rows = reports.VIEWS[options.name](warehouse)
     else:
-        rows = reports.source_freshness(warehouse, options.target_date)
+        rows = reports.DATED_REPORTS[options.name](warehouse, options.target_date)
+    return _deliver(rows, options)
+
+
+def _analyse(options: Namespace, warehouse: Warehouse) -> int:
+    """Show or export an analysis of the raw exports."""
+    landing = Landing(warehouse.spark, options.landing)
+    return _deliver(ANALYSES[options.name](landing, warehouse, _run(options)), options)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> int:
     rows = rows.where(options.where)
     if options.output:
         rows.write.format(options.format).option("header", True).save(options.output)
@@ -123,12 +139,13 @@ def _parser() -> ArgumentParser:
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes'")
 
-    report = command(_report, shared)
-    report.add_argument("name", choices=[*reports.VIEWS, "source_freshness", *_TABLES], metavar="NAME")
-    report.add_argument("--where", default="true", help="a SQL condition on the rows")
-    report.add_argument("--rows", type=int, default=100, help="how many rows to show")
-    report.add_argument("--output", help="write all rows to this new folder instead")
-    report.add_argument("--format", choices=("json", "csv", "parquet"), default="json")
+    report, analyse = command(_report, shared), command(_analyse, loading)
+    for reading, names in ((report, [*reports.VIEWS, *reports.DATED_REPORTS, *_TABLES]), (analyse, ANALYSES)):
+        reading.add_argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
+        reading.add_argument("--where", default="true", help="a SQL condition on the rows")
+        reading.add_argument("--rows", type=int, default=100, help="how many rows to show")
+        reading.add_argument("--output", help="write all rows to this new folder instead")
+        reading.add_argument("--format", choices=("json", "csv", "parquet"), default="json")
 
     command(_superseded, shared)
     return parser

@@ -8,7 +8,6 @@ segments keep their meaning from run to run, and it can only improve on that sim
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -16,8 +15,7 @@ from tallyhouse.functions.sql import by_case, literal, named, one_of
 from tallyhouse.operators.events import USER, of_known_users
 from tallyhouse.operators.rows import literal_rows
 from tallyhouse.session import cached, checkpointed
-from tallyhouse.warehouse.spec import TableSpec, required
-from tallyhouse.warehouse.table import Warehouse
+from tallyhouse.warehouse.spec import TableSpec, required, types_of
 
 FEATURES = ("peak_flow_card", "symptoms_card", "sleep_card", "treatment_sheet", "progress")
 # The segments are final once at most this share of users is nearer to another segment's mean.
@@ -37,19 +35,18 @@ def feature_mixes(events: DataFrame) -> DataFrame:
     return used.groupBy(USER).agg(*named(feature_events="count(*)", **shares))
 
 
-def segment_users(events: DataFrame, warehouse: Warehouse, written_at: datetime) -> DataFrame:
-    """Each user's ``segment`` and squared ``distance`` from its mean mix. The means are stored."""
+def learn_segments(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's ``segment`` and squared ``distance`` from its mean mix, and the table of those means."""
     users = checkpointed(feature_mixes(events))
     with cached(users.groupBy(*FEATURES).agg(*named(users="count(*)"))) as mixes:
         centres, means = _fit(mixes)
-    types = {field.name: field.type for field in SEGMENT_MEANS.fields}
-    stored = literal_rows(warehouse.spark, types, [(segment, *mean) for segment, mean in means.items()])
-    warehouse[SEGMENT_MEANS].replace(stored, written_at)
 
     distances = {segment: _squared_distance(mean) for segment, mean in (means or centres).items()}
-    return users.select("*", *named(segment=_nearest(centres))).select(
+    segmented = users.select("*", *named(segment=_nearest(centres))).select(
         USER, "feature_events", "segment", *named(distance=by_case("segment", distances))
     )
+    mean_rows = [(segment, *mean) for segment, mean in means.items()]
+    return segmented, literal_rows(events.sparkSession, types_of(SEGMENT_MEANS.fields), mean_rows)
 
 
 def _fit(mixes: DataFrame) -> tuple[Centres, Centres]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import money, rounded_ratio
-from tallyhouse.functions.sql import by_case, literal, named, one_of
+from tallyhouse.functions.sql import by_case, literal, named, one_of, struct_of
 from tallyhouse.operators.rows import top_per_group, with_lookup
 from tallyhouse.sources.ad_networks import AD_RECORD, NETWORKS, REDDIT, Network, fields_ddl
 from tallyhouse.sources.json_pages import FAILED, UNREADABLE, read_json_pages, with_content
@@ -24,6 +24,9 @@ RESTATED = ("channel", "date", "scope", "item")
 FETCH_ORDER = ("fetched_at", "response_id")
 KEYWORDS_PER_CAMPAIGN = 1000
 
+_ADDS_UP = one_of("channel", (network.name for network in NETWORKS if network.adds_up))
+# Orders the versions of an item. Where figures add up, all records of one page are one version.
+_VERSION = (*FETCH_ORDER, f"IF({_ADDS_UP}, 0, record_no)")
 _BATCH = ("parent_id", "request_date", "fetched_at")
 
 
@@ -35,10 +38,10 @@ def rows_of_parents(pages: DataFrame, parents: DataFrame) -> DataFrame:
     """
     reddit_account = "coalesce(nullif(id, ''), nullif(account_id, ''))"
     parent_id = by_case("network", {REDDIT.name: reddit_account}, otherwise="id")
-    listing = parents.select("network", *named(parent_id=parent_id))
+    listing = parents.select("network", *named(parent_id=parent_id, _listed="true")).distinct()
     needs_listing = one_of("network", (network.name for network in NETWORKS if network.listed_parents_only))
-    listed = pages.where(needs_listing).join(listing, ["network", "parent_id"], "left_semi")
-    return pages.where(f"NOT {needs_listing}").unionByName(listed)
+    marked = with_lookup(pages, listing, ["network", "parent_id"])
+    return marked.where(f"_listed OR NOT {needs_listing}").drop("_listed")
 
 
 def ad_records(pages: DataFrame, networks: Sequence[Network] = NETWORKS) -> DataFrame:
@@ -76,15 +79,30 @@ def ad_records(pages: DataFrame, networks: Sequence[Network] = NETWORKS) -> Data
 def current_records(records: DataFrame) -> DataFrame:
     """The accepted :func:`ad_records` that no later fetch has restated.
 
-    Where figures add up, all of an item's records on the latest page that has any stay; elsewhere only
-    the last one. Spark drops the outranked records in each task before it shuffles.
+    Spark drops the outranked records in each task before it shuffles, so an item may be as hot as it likes.
     """
-    adds_up = one_of("channel", (network.name for network in NETWORKS if network.adds_up))
-    newest_first = ", ".join(f"{part} DESC" for part in (*FETCH_ORDER, f"IF({adds_up}, 0, record_no)"))
+    newest_first = ", ".join(f"{part} DESC" for part in _VERSION)
     age = f"rank() OVER (PARTITION BY {', '.join(RESTATED)} ORDER BY {newest_first})"
     return accepted(records).drop("payload").select("*", *named(_age=age)).where("_age = 1").drop("_age")
 
 
+def restatements(records: DataFrame) -> DataFrame:
+    """Per date and channel: how many keywords or campaigns a later fetch has changed, and the spend moved.
+
+    This shows how long a day's figures stay provisional, and so for how long they are worth fetching again.
+    """
+    figures = named(figures="struct(sum(impressions), sum(clicks), sum(spend) AS spend)")
+    versions = accepted(records).groupBy(*RESTATED, *named(version=struct_of(_VERSION))).agg(*figures)
+    ends = named(first="min_by(figures, version)", latest="max_by(figures, version)")
+    totals = named(
+        items="count(*)",
+        restated_items="count_if(first != latest)",
+        first_spend=money("sum(first.spend)"),
+        latest_spend=money("sum(latest.spend)"),
+    )
+    return versions.groupBy(*RESTATED).agg(*ends).groupBy("date", "channel").agg(*totals)
+
+
 def search_keywords(current: DataFrame) -> DataFrame:
     """One row per date and keyword over all campaigns. Cost per tap is recomputed where records are added."""
     recomputed = rounded_ratio("sum(spend)", "sum(clicks)", 18, 2)

@@ -1,6 +1,6 @@
 """Daily counts and quality checks over the event log.
 
-Distinct users are counted with one ``count(DISTINCT …)`` per aggregation. Spark first reduces to one row
+Distinct users are counted with one ``count(DISTINCT ...)`` per aggregation. Spark first reduces to one row
 per group and user inside each task and shuffles on both, so neither a busy day nor a busy device is hot.
 """
 
@@ -11,10 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.numbers import ratio
 from tallyhouse.functions.sql import any_of, first_label, named, one_of
-from tallyhouse.functions.times import compact_date
+from tallyhouse.functions.times import compact_date, utc_day
 from tallyhouse.operators.rows import where_computed
-from tallyhouse.settings import Exclusions
+from tallyhouse.settings import NIGHTLY_START, Exclusions
 from tallyhouse.sources.event_shards import FINAL, INTRADAY, SHARD
 
 USER = "user_pseudo_id"
@@ -124,6 +125,22 @@ def shard_inventory(events: DataFrame) -> DataFrame:
     )
 
 
+def lookback_needed() -> str:
+    """The shortest look-back with which a nightly run sees the row after it has landed."""
+    last_start_missed = utc_day(f"landed_at - INTERVAL {NIGHTLY_START.hour} HOURS")
+    return f"greatest(datediff({last_start_missed}, shard_date) + 1, 1)"
+
+
+def landing_delays(events: DataFrame) -> DataFrame:
+    """How many rows need each length of look-back, and the share of all rows that this length covers.
+
+    The running total is taken over one row per number of days.
+    """
+    delays = events.groupBy(*named(lookback_days=lookback_needed())).agg(*named(event_count="count(*)"))
+    covered = ratio("sum(event_count) OVER (ORDER BY lookback_days)", "sum(event_count) OVER ()")
+    return delays.select("*", *named(share_covered=covered))
+
+
 def reconcile_shards(events: DataFrame) -> DataFrame:
     """Per day, how far the intraday and the final shard hold the same events.
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import named
 from tallyhouse.functions.text import first_non_empty
 from tallyhouse.operators.rows import last_per_key
 from tallyhouse.operators.social import CAPTION_LENGTH

@@ -118,6 +118,21 @@ def report_rows(segments: DataFrame, app_id: str | None) -> DataFrame:
     return resolve_aliases(tsv_tables(segments), ["segment_id"], list(HEADER_ALIASES), app_id).drop("cells")
 
 
+def header_drift(segments: DataFrame) -> DataFrame:
+    """When each report has used each header name, and the column that it ``feeds``; null if none.
+
+    A known name that ends where an unknown one begins is a renamed column that the load no longer finds.
+    """
+    feeds = first_label({column: one_of("header", aliases) for column, aliases in HEADER_ALIASES.items()})
+    return (
+        tsv_tables(segments)
+        .selectExpr("report_name", "processing_date", "explode(array_distinct(header)) AS header")
+        .groupBy("report_name", "header")
+        .agg(*named(first_date="min(processing_date)", last_date="max(processing_date)", segments="count(*)"))
+        .select("*", *named(feeds=feeds))
+    )
+
+
 def instance_tallies(segments: DataFrame) -> DataFrame:
     """Each instance's number of ``segments`` and best ``report_position``. No body is read."""
     return segments.groupBy(*INSTANCE).agg(*named(report_position="min(report_position)", segments="count(*)"))

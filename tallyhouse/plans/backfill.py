@@ -43,7 +43,7 @@ def backfill_event_counts(
     Returns:
         The number of chunks that are still to do.
     """
-    final = shards(visible_events(landing, run), FINAL, run.shard_days)
+    final = shards(visible_events(landing, run), FINAL, run.recent_days)
     progress = Progress(warehouse, "backfill", run, resume)
     chunks = {f"{chunk.start}..{chunk.end}": chunk for chunk in _chunks(run, chunk_days)}
     pending = [step for step in chunks if not progress.is_done(step)]
@@ -59,7 +59,7 @@ def _chunks(run: Run, chunk_days: int) -> list[DateRange]:
     if chunk_days < 1:
         raise ValueError(f"chunk_days must be at least 1, not {chunk_days}")
     offsets = range(chunk_days, run.lookback_days or 0, chunk_days)
-    cuts = [run.shard_days.start + timedelta(days=offset) for offset in offsets]
+    cuts = [run.recent_days.start + timedelta(days=offset) for offset in offsets]
     return [DateRange(start, end and end - ONE_DAY) for start, end in zip([None, *cuts], [*cuts, None])]
 
 

@@ -79,7 +79,7 @@ def visible_events(landing: Landing, run: Run) -> DataFrame:
 def counted_events(landing: Landing, run: Run) -> DataFrame:
     """The look-back's final shards or, for a look-back of one day, the newest shard of either kind."""
     log = visible_events(landing, run)
-    return latest_shard(log, run.target_date) if run.lookback_days == 1 else shards(log, FINAL, run.shard_days)
+    return latest_shard(log, run.target_date) if run.lookback_days == 1 else shards(log, FINAL, run.recent_days)
 
 
 def _property_groups(landing: Landing, run: Run) -> DataFrame:

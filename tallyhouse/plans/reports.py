@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import named
-from tallyhouse.operators import content, dashboard, overview, paid, short_video, studio
+from tallyhouse.models.response import download_response
+from tallyhouse.operators import behavior, content, dashboard, overview, paid, short_video, studio
 from tallyhouse.operators.events import activity_from_counts
+from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import catalog
 from tallyhouse.warehouse.spec import TableSpec
 from tallyhouse.warehouse.table import Warehouse
@@ -45,16 +47,18 @@ daily_summary = _report(
 )
 
 
-def dashboard_series(warehouse: Warehouse, newest: bool = False, limit: int = 90) -> DataFrame:
-    """The main chart over the store's ``limit`` oldest days, or its newest.
+def dashboard_series(
+    warehouse: Warehouse, newest: bool = False, limit: int = 90, days: DateRange = ALL_DAYS
+) -> DataFrame:
+    """The main chart over the store's ``limit`` oldest days, or its newest, within ``days``.
 
     Video views come from as many of the channel table's own oldest or newest days.
     """
     order = [F.desc("date") if newest else F.asc("date")]
-    views = warehouse[catalog.CHANNEL_DAILY].read().groupBy("date").agg(*named(video_views="sum(views)"))
+    views = warehouse[catalog.CHANNEL_DAILY].read(days).groupBy("date").agg(*named(video_views="sum(views)"))
     return dashboard.chart_series(
-        warehouse[catalog.STORE_DAILY].fetch(order=order, limit=limit),
-        daily_activity(warehouse),
+        warehouse[catalog.STORE_DAILY].fetch(days.covers("date"), order, limit),
+        activity_from_counts(warehouse[catalog.EVENT_COUNTS].read(days)),
         views.orderBy(*order).limit(limit),
     )
 
@@ -88,6 +92,15 @@ def source_freshness(warehouse: Warehouse, target_date: date) -> DataFrame:
     return overview.freshness(tables, paid_rows(warehouse), target_date)
 
 
+def churn_by_funnel_stage(warehouse: Warehouse, target_date: date, active_days: int = 7) -> DataFrame:
+    """The stored profiles per funnel stage; active are those seen in the ``active_days`` up to the target."""
+    since = DateRange.trailing(target_date, active_days).start
+    return behavior.churn_by_stage(warehouse[catalog.USER_BEHAVIOR].read(), since)
+
+
+# Reports that also depend on the day as of which they are read.
+DATED_REPORTS = {"source_freshness": source_freshness, "churn_by_funnel_stage": churn_by_funnel_stage}
+
 VIEWS: dict[str, Report] = {
     "daily_summary": daily_summary,
     "daily_activity": daily_activity,
@@ -104,6 +117,7 @@ VIEWS: dict[str, Report] = {
     "acquisition_funnel": _report(
         overview.acquisition_funnel, paid_rows, catalog.STORE_DAILY, daily_activity, catalog.USER_BEHAVIOR
     ),
+    "download_response_model": _report(download_response, catalog.STORE_DAILY, paid_rows),
     "video_ctr_tiers": _report(studio.video_ctr_tiers, catalog.STUDIO_VIDEO_STATS),
     "studio_reconciliation": _report(studio.reconcile_exports, catalog.STUDIO_TOTALS, catalog.STUDIO_CHART),
     "short_video_gains": _report(short_video.snapshot_gains, catalog.SHORT_VIDEO_INSIGHTS),

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import ads, paid
-from tallyhouse.plans import loads
-from tallyhouse.plans.checks import check_campaign_batches
-from tallyhouse.queries.sample import LAST_NIGHT, batch_of, current_ad_records, loaded, new_warehouse, read
+from tallyhouse.plans import analyses, loads
+from tallyhouse.queries.sample import LAST_NIGHT, analysed, batch_of, current_ad_records, loaded, read
 from tallyhouse.sources.ad_networks import APPLE, GOOGLE, META, REDDIT
 from tallyhouse.sources.landing import Landing
 
@@ -42,9 +41,14 @@ def ad_page_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return ads.page_audit(read(spark, data_dir, "ad_pages"))
 
 
+def ad_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far later fetches have moved each channel's daily figures from what was first reported."""
+    return ads.restatements(loads.read_ad_records(Landing(spark, data_dir), LAST_NIGHT))
+
+
 def campaign_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say why each bad Meta record is refused and which batches are sound; refusals go to quarantine."""
-    return check_campaign_batches(Landing(spark, data_dir), new_warehouse(spark), LAST_NIGHT)
+    return analysed(spark, data_dir, analyses.check_campaign_batches)
 
 
 def daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

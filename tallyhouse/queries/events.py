@@ -93,6 +93,11 @@ def intraday_final_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return events.reconcile_shards(read(spark, data_dir, "app_events"))
 
 
+def event_landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What share of the final rows each length of nightly look-back picks up."""
+    return events.landing_delays(final_events(spark, data_dir))
+
+
 def event_shard_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the log with one folder per shard, export its newest final shard again, and list the result."""
     log, archive = read(spark, data_dir, "app_events"), scratch_folder(spark, "event-archive")

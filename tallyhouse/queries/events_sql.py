@@ -110,3 +110,14 @@ EVENT_SHARD_ARCHIVE = f"""
         make_timestamp(max(event_timestamp)) AS last_event_at
     FROM app_events GROUP BY ALL
 """
+
+EVENT_LANDING_DELAYS = f"""
+    SELECT *, sum(event_count) OVER (ORDER BY lookback_days) / sum(event_count) OVER () AS share_covered
+    FROM (
+        SELECT greatest(floor(late / 86400e6) + 1, 1)::INT AS lookback_days, count(*) AS event_count
+        FROM (
+            SELECT epoch_us(landed_at) - epoch_us(shard_date + INTERVAL 2 HOUR) AS late
+            FROM app_events WHERE {_FINAL}
+        ) GROUP BY lookback_days
+    )
+"""

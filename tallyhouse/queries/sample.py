@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.ads import current_records
+from tallyhouse.plans.analyses import Analysis
 from tallyhouse.plans.loads import Load, read_ad_records
 from tallyhouse.session import in_parallel, scratch_folder
 from tallyhouse.settings import Exclusions, Run
@@ -62,3 +63,8 @@ def batch_of(spark: SparkSession, data_dir: str, load: Load) -> DataFrame:
 def current_ad_records(spark: SparkSession, data_dir: str, *networks: Network) -> DataFrame:
     """The ad records that no later fetch has restated, of ``networks`` or else of all."""
     return current_records(read_ad_records(Landing(spark, data_dir), LAST_NIGHT, networks or NETWORKS))
+
+
+def analysed(spark: SparkSession, data_dir: str, analysis: Analysis, run: Run = LAST_NIGHT) -> DataFrame:
+    """The result of an analysis that stores something on its way, in a new warehouse."""
+    return analysis(Landing(spark, data_dir), new_warehouse(spark), run)

@@ -39,3 +39,8 @@ def store_instance_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_download_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download types on each instance's newest day, and whether they are counted."""
     return store.download_types(read(spark, data_dir, "store_segments"), LAST_NIGHT.app_id)
+
+
+def store_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header names that each report has used, when, and which of them the load recognises."""
+    return store.header_drift(read(spark, data_dir, "store_segments"))

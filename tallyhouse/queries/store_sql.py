@@ -22,18 +22,21 @@ def _engagement_total(metric: str) -> str:
     return f"{total(typed(cell('header', 'cells', alias)))} AS {metric}"
 
 
+_SEGMENTS = f"""
+    SELECT *, list_transform(string_split(lines[1], chr(9)), lambda name: {trim("name")}) AS header
+    FROM (
+        SELECT *, list_filter(string_split(body, chr(10)), lambda line: NOT {is_blank("line")}) AS lines
+        FROM store_segments
+    )
+"""
+
 _LINES = f"""
     SELECT *, coalesce(app_id, '') IN ('', '70042') AS own_app FROM (
         SELECT *, {", ".join(f"{_under(_first_present(column))} AS {column}" for column in HEADER_ALIASES)}
         FROM (
-            SELECT segment_id, {_INSTANCE},
-                list_transform(string_split(lines[1], chr(9)), lambda name: {trim("name")}) AS header,
-                string_split(unnest(lines[2:]), chr(9)) AS cells,
+            SELECT segment_id, {_INSTANCE}, header, string_split(unnest(lines[2:]), chr(9)) AS cells,
                 generate_subscripts(lines[2:], 1)::INT AS row_no
-            FROM (
-                SELECT *, list_filter(string_split(body, chr(10)), lambda l: NOT {is_blank("l")}) AS lines
-                FROM store_segments
-            )
+            FROM ({_SEGMENTS})
         )
     )
 """
@@ -102,3 +105,11 @@ STORE_DAILY_LOAD = f"""
         arg_max(downloads, processing_date) AS downloads, 0::BIGINT AS redownloads
     FROM downloads LEFT JOIN engagement USING (processing_date) GROUP BY date
 """
+
+STORE_HEADER_DRIFT = f"""
+    SELECT report_name, name AS header, min(processing_date) AS first_date, max(processing_date) AS last_date,
+        count(DISTINCT segment_id) AS segments,
+        CASE {" ".join(f"WHEN name IN {list(names)} THEN '{fed}'" for fed, names in HEADER_ALIASES.items())}
+        END AS feeds
+    FROM (SELECT *, unnest(header) AS name FROM ({_SEGMENTS})) GROUP BY report_name, name
+"""

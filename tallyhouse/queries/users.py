@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models import activation, churn, segments
-from tallyhouse.operators import behavior, paths, retention, sketches
-from tallyhouse.plans import loads
-from tallyhouse.queries.sample import LAST_NIGHT, batch_of, final_events, loaded, new_warehouse, read
-from tallyhouse.session import scratch_folder
+from tallyhouse.models import activation, churn
+from tallyhouse.operators import behavior, paths, retention
+from tallyhouse.plans import analyses, loads
+from tallyhouse.queries.sample import (
+    LAST_NIGHT,
+    WHOLE_HISTORY,
+    analysed,
+    batch_of,
+    final_events,
+    loaded,
+    new_warehouse,
+    read,
+)
 from tallyhouse.sources.landing import Landing
-from tallyhouse.warehouse.catalog import DAILY_USER_SKETCHES, USER_BEHAVIOR
+from tallyhouse.warehouse.catalog import USER_BEHAVIOR
 from tallyhouse.warehouse.spec import CREATED_AT
 
 
@@ -51,9 +60,7 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch of users per day, and estimate the trailing 1, 7 and 30 days from those alone."""
-    table = new_warehouse(spark)[DAILY_USER_SKETCHES]
-    table.upsert(sketches.daily_user_sketches(read(spark, data_dir, "app_events")), LAST_NIGHT.started_at)
-    return sketches.approx_rolling_users(table.read())
+    return analysed(spark, data_dir, analyses.estimate_rolling_users, WHOLE_HISTORY)
 
 
 def ordered_activation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +80,10 @@ def activation_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def behavior_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort users into up to five segments by the mix of features that they use."""
-    return segments.segment_users(final_events(spark, data_dir), new_warehouse(spark), LAST_NIGHT.started_at)
+    return analysed(spark, data_dir, analyses.segment_users)
 
 
 def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the users of the latest cut-off whose outcome is known, with a model blind to that outcome."""
-    log, model_path = read(spark, data_dir, "app_events"), scratch_folder(spark, "churn-model")
     cutoff = LAST_NIGHT.target_date - timedelta(days=churn.HORIZON_DAYS)
-    churn.train_churn_model(log, cutoff, model_path)
-    return churn.score_churn(log, cutoff, model_path)
+    return analysed(spark, data_dir, analyses.predict_churn, replace(LAST_NIGHT, target_date=cutoff))

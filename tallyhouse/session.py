@@ -99,7 +99,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
+def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that one's short stages leave no executors idle."""
 
     def in_session(job: Callable[[], T]) -> T:
@@ -108,6 +108,6 @@ def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]], at_once: i
         getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
         return job()
 
-    with ThreadPoolExecutor(at_once) as pool:
+    with ThreadPoolExecutor(len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(in_session), job) for job in jobs]
     return [future.result() for future in futures]

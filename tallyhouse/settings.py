@@ -92,8 +92,8 @@ class Run:
         return self.target_date + ONE_DAY
 
     @property
-    def shard_days(self) -> DateRange:
-        """The event shards from which daily counts are recomputed."""
+    def recent_days(self) -> DateRange:
+        """The days of the look-back, up to the target date."""
         if self.lookback_days is None:
             return ALL_DAYS
         return DateRange.trailing(self.target_date, self.lookback_days)

@@ -48,7 +48,7 @@ def _texts(*names: str) -> dict[str, str]:
 
 
 def fields_ddl(layout: Mapping[str, str]) -> str:
-    """A layout as the inside of a ``struct<…>`` type."""
+    """A layout as the inside of a ``struct<...>`` type."""
     return ", ".join(f"{name}: {sql_type}" for name, sql_type in layout.items())
 
 

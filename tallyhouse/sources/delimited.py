@@ -28,7 +28,7 @@ _CSV_CELL = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)[^,]*+,'
 def read_segment_files(spark: SparkSession, folder: str) -> DataFrame:
     """Store report segments from gzip or plain files, as rows of ``store_segments``.
 
-    Files lie in ``report_name=…/report_position=…/processing_date=…/instance_no=…/``.
+    Files lie in ``report_name=.../report_position=.../processing_date=.../instance_no=.../``.
     """
     layout = "value string, report_name string, report_position int, processing_date date, instance_no int"
     files = spark.read.schema(layout).text(folder, wholetext=True)
@@ -36,7 +36,7 @@ def read_segment_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_studio_files(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV exports from ``channel_id=…/<file name>``, as rows of ``studio_files``.
+    """CSV exports from ``channel_id=.../<file name>``, as rows of ``studio_files``.
 
     A file counts as uploaded when it was last modified.
     """

@@ -24,6 +24,7 @@ _REPORT_DAYS = {
     "social_insights": "run_date",
     "short_video_pages": "snapshot_date",
 }
+_UNDATED_UPDATES = ("journey_records", "studio_files")
 
 
 @dataclass(frozen=True)
@@ -45,10 +46,16 @@ class Landing:
         return self._table(name).exists() or self._has_files(name)
 
     def read(self, name: str, report_days: DateRange = ALL_DAYS) -> DataFrame:
-        """The input's rows. ``report_days`` narrows the inputs that are requested day by day."""
+        """The input's rows.
+
+        ``report_days`` keeps the reports requested for those days and, of updates that are for no day in
+        particular, those fetched since the first of them. Events, playbacks and listings are not narrowed.
+        """
         rows = self._read_all(name)
         if name in _REPORT_DAYS and report_days != ALL_DAYS:
             return rows.where(report_days.covers(_REPORT_DAYS[name]))
+        if name in _UNDATED_UPDATES and report_days.start:
+            return rows.where(DateRange(report_days.start).covers_time("fetched_at"))
         return rows
 
     def _read_all(self, name: str) -> DataFrame:

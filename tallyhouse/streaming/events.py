@@ -1,7 +1,7 @@
 """Live event counts and user profiles, from Spark's own streaming state.
 
 Neither stream has a watermark: files may arrive in any order, and a watermark would make the result depend
-on that order. State therefore grows with the users, and belongs in RocksDB on a cluster.
+on that order. State therefore grows with the users, and is kept in RocksDB on a cluster.
 """
 
 from __future__ import annotations
@@ -11,10 +11,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
-from tallyhouse.functions.times import utc_day
 from tallyhouse.operators import behavior
-from tallyhouse.operators.events import USER, exclude_traffic, of_known_users, with_valid_date
-from tallyhouse.settings import NIGHTLY_START, Run
+from tallyhouse.operators.events import (
+    USER,
+    exclude_traffic,
+    lookback_needed,
+    of_known_users,
+    with_valid_date,
+)
+from tallyhouse.settings import Run
 from tallyhouse.sources.event_shards import FINAL, INTRADAY, shards
 from tallyhouse.streaming.stream import Batch, Stream
 from tallyhouse.warehouse.catalog import EVENT_COUNTS, USER_BEHAVIOR
@@ -35,8 +40,7 @@ def running_event_counts(events: DataFrame, run: Run) -> DataFrame:
     """
     final = shards(events, FINAL)
     if run.lookback_days is not None:
-        last_run_before_landing = utc_day(f"landed_at - INTERVAL {NIGHTLY_START.hour} HOURS")
-        final = final.where(f"datediff({last_run_before_landing}, shard_date) < {run.lookback_days}")
+        final = final.where(f"{lookback_needed()} <= {run.lookback_days}")
     group = ("event_date", "event_name")
     rows = final.select(*group, USER)
     sightings = of_known_users(rows).dropDuplicates().selectExpr(*group, "true AS is_user")

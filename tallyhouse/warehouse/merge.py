@@ -1,4 +1,9 @@
-"""The keyed merge of a batch into stored rows, as one join."""
+"""The keyed merge of a batch into stored rows: the rows that it writes, and the rows that it leaves alone.
+
+Keys are unique on both sides, so no join has a hot key. Stored rows only meet the batch in a semi and an
+anti join. While the batch's keys are small enough to broadcast, a large table is therefore never shuffled,
+which a single full outer join could not avoid.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +16,7 @@ from tallyhouse.functions.sql import literal, named, struct_of
 from tallyhouse.warehouse.spec import CREATED_AT, Field, TableSpec
 
 
-def merge(
+def upserted_rows(
     stored: DataFrame,
     batch: DataFrame,
     spec: TableSpec,
@@ -19,39 +24,43 @@ def merge(
     unsent_if_null: Collection[str] = (),
     newer_by: Sequence[str] = (),
 ) -> DataFrame:
-    """``stored`` with ``batch`` upserted. Keys must be unique on both sides, so the join has no hot key.
+    """The new state of every key in ``batch``.
 
     On a known key the columns that the batch has overwrite, nulls included, and the others stay. On a new
-    key the others get their defaults and ``created_at`` is ``written_at``. Nothing is deleted.
+    key the others get their defaults and ``created_at`` is ``written_at``.
 
     Args:
         unsent_if_null: Columns in which null means that this row does not send them.
         newer_by: Columns that order the versions of a row. An older row does not replace a newer one.
     """
-    sent = set(batch.columns)
-    applies = "new._present IS NOT NULL"
+    sent, is_known = set(batch.columns), f"old.{CREATED_AT} IS NOT NULL"
+    applies = "true"
     if newer_by:
         new, old = (struct_of(f"{side}.{name}" for name in newer_by) for side in ("new", "old"))
-        applies += f" AND (old._present IS NULL OR {new} >= {old})"
+        applies = f"(NOT {is_known} OR {new} >= {old})"
 
     def merged(field: Field) -> str:
         if field.name in spec.key:
             return field.name
-        kept = f"IF(old._present, old.{field.name}, {_default(field)})"
+        kept = f"IF({is_known}, old.{field.name}, {_default(field)})"
         if field.name not in sent:
             return kept
-        is_sent = f" AND new.{field.name} IS NOT NULL" if field.name in unsent_if_null else ""
-        return f"IF({applies}{is_sent}, new.{field.name}, {kept})"
+        is_sent = f"new.{field.name} IS NOT NULL" if field.name in unsent_if_null else "true"
+        return f"IF({applies} AND {is_sent}, new.{field.name}, {kept})"
 
-    old_rows = stored.selectExpr("*", "true AS _present").alias("old")
-    new_rows = batch.selectExpr("*", "true AS _present").alias("new")
     columns = {field.name: merged(field) for field in spec.fields}
     columns[CREATED_AT] = f"coalesce(old.{CREATED_AT}, {literal(written_at)})"
-    return old_rows.join(new_rows, list(spec.key), "full").select(*named(**columns))
+    known = stored.join(batch, list(spec.key), "left_semi")
+    return batch.alias("new").join(known.alias("old"), list(spec.key), "left").select(*named(**columns))
+
+
+def untouched_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored rows whose key is not in ``batch``."""
+    return stored.join(batch, list(spec.key), "left_anti")
 
 
-def insert(batch: DataFrame, spec: TableSpec, written_at: datetime) -> DataFrame:
-    """What :func:`merge` gives where nothing is stored yet, without its join."""
+def inserted_rows(batch: DataFrame, spec: TableSpec, written_at: datetime) -> DataFrame:
+    """What :func:`upserted_rows` gives where nothing is stored yet, without its joins."""
     sent = set(batch.columns)
 
     def inserted(field: Field) -> str:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 
 CREATED_AT = "created_at"
@@ -38,6 +38,11 @@ def metrics(sql_type: str, *names: str) -> tuple[Field, ...]:
     return required(sql_type, *names, default=0)
 
 
+def types_of(fields: Iterable[Field]) -> dict[str, str]:
+    """Each field's type by its name."""
+    return {field.name: field.type for field in fields}
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration. Stored rows also carry ``created_at``, the time they were first written.

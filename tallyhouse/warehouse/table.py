@@ -15,8 +15,8 @@ from tallyhouse.operators.rows import literal_rows
 from tallyhouse.session import cached
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import versions
-from tallyhouse.warehouse.merge import insert, merge
-from tallyhouse.warehouse.spec import TableSpec
+from tallyhouse.warehouse.merge import inserted_rows, untouched_rows, upserted_rows
+from tallyhouse.warehouse.spec import TableSpec, types_of
 from tallyhouse.warehouse.validation import DUPLICATE_KEY, REJECT_REASON, ROW_FAULTS, conform
 from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE
 
@@ -110,7 +110,9 @@ class Table:
         unsent_if_null: Collection[str] = (),
         newer_by: Sequence[str] = (),
     ) -> Written:
-        """Check ``batch`` and :func:`~.merge.merge` it by key. An empty batch writes nothing.
+        """Check ``batch`` and merge it by key as :func:`~.merge.upserted_rows` describes.
+
+        Nothing is deleted, and an empty batch writes nothing.
 
         Raises:
             BatchRefused: A column is unknown, a required value is missing, a value does not fit its type,
@@ -122,9 +124,10 @@ class Table:
             written = self._audit(rows, period)
             if touched := written.periods & current.keys():
                 stored = self._scan(current[name] for name in touched)
-                self._write(merge(stored, rows, self.spec, written_at, unsent_if_null, newer_by), period)
+                changed = upserted_rows(stored, rows, self.spec, written_at, unsent_if_null, newer_by)
+                self._write(changed.unionByName(untouched_rows(stored, rows, self.spec)), period)
             elif written.rows:
-                self._write(insert(rows, self.spec, written_at), period)
+                self._write(inserted_rows(rows, self.spec, written_at), period)
         return written
 
     def replace(self, batch: DataFrame, written_at: datetime) -> Written:
@@ -134,8 +137,7 @@ class Table:
         period = literal(WHOLE_TABLE)
         with cached(self._conform(batch, ())) as rows:
             written = self._audit(rows, period)
-            staying = self.read().join(rows, list(self.spec.key), "left_semi")
-            self._write(merge(staying, rows, self.spec, written_at), period)
+            self._write(upserted_rows(self.read(), rows, self.spec, written_at), period)
         return written
 
     def _conform(self, batch: DataFrame, unsent_if_null: Collection[str]) -> DataFrame:
@@ -169,7 +171,7 @@ class Table:
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         spark, fields, paths = self.folder.spark, self.spec.stored_fields, sorted(folders)
         if not paths:
-            return literal_rows(spark, {field.name: field.type for field in fields}, [])
+            return literal_rows(spark, types_of(fields), [])
         rows = spark.read.schema(", ".join(f"{field.name} {field.type}" for field in fields)).parquet(*paths)
         defaults = {field.name: field.default for field in fields if field.added and not field.nullable}
         return rows.fillna(defaults) if defaults else rows

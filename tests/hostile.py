@@ -17,10 +17,10 @@ from tallyhouse.operators.behavior import EVENT_COUNTERS
 from tests import builders
 from tests.builders import day, moment
 
-ODD_NUMBERS = ["", " ", "n/a", "1,234", "12d", "NaN", "--", "٣", " 7\t", "+4", "-2.9", "3.", ".5", "2.675"]
+ODD_NUMBERS = ["", " ", "n/a", "1,234", "12d", "NaN", "--", "\u0663", " 7\t", "+4", "-2.9", "3.", ".5", "2.675"]
 ODD_NUMBERS += ["1e3", "25E-1", "99999999.995", "1234567890123", "9223372036854775808", "1e30"]
 ODD_DATES = ["", "2025-02-30", "2025-4-1", "20250401", " 2025-04-01", "2025-04-01T00:00", "0000-01-01", "soon"]
-NAMES = ["tea", "Tea", "tea ", "", "café", "café", "\U0001f33f", "～", 'a "b", c', "it's\na\\b"]
+NAMES = ["tea", "Tea", "tea ", "", "caf\u00e9", "cafe\u0301", "\U0001f33f", "\uff5e", 'a "b", c', "it's\na\\b"]
 DAYS = ["01-31", "02-20", "03-01", "04-28", "04-29", "04-30"]
 FETCHES = ["02-21 02:00", "03-15 02:00", "05-01 02:00", "05-01 02:00:01"]
 TIMES = [None, "", "(never)", "2025", "10:30", "2025-02-30", "2025-02-30T10:00:00Z", "2025-01-05 (26d ago)"]
@@ -261,7 +261,7 @@ class Hostile(random.Random):
             style = {"lineterminator": "\r\n", "quoting": self.mostly(csv.QUOTE_MINIMAL, csv.QUOTE_ALL)}
             records = self.some(8, lambda: [*map(cell, header), "extra"][: self.mostly(99, 0, 1, 4)])
             csv.writer(text, **style).writerows([header, *records])
-            body = self.choice(["﻿", "", "﻿\n"]) + text.getvalue().replace("\r", self.choice(["\r", ""]))
+            body = self.choice(["\ufeff", "", "\ufeff\n"]) + text.getvalue().replace("\r", self.choice(["\r", ""]))
             body = self.mostly(body, "", body.removesuffix("\n").removesuffix("\r"))
             return builders.studio_file(name, body, self.choice("abcd"), self.choice(FETCHES))
 

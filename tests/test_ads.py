@@ -3,8 +3,9 @@
 from decimal import Decimal
 
 from tallyhouse import DateRange, Run
+from tallyhouse.operators import ads
 from tallyhouse.plans import loads
-from tallyhouse.plans.checks import check_campaign_batches
+from tallyhouse.plans.analyses import check_campaign_batches
 from tallyhouse.warehouse.catalog import META_CAMPAIGNS, quarantine_of
 from tests.builders import ad_page, day, keyword
 from tests.support import rows
@@ -82,6 +83,23 @@ def test_a_run_can_be_limited_to_one_request_date(land):
     assert rows(loads.meta_campaigns.batch(landing, run), "date") == [(day("04-20"),)]
 
 
+def test_restatements_compare_an_items_first_and_latest_figures(land):
+    landing = land(
+        ad_parents=[{"network": "apple", "id": "p1"}],
+        ad_pages=[
+            ad_page("meta", [campaign("moved", "7"), campaign("same", "1")], fetched="04-23 02:00"),
+            ad_page("meta", [campaign("moved", "5"), campaign("same", "1"), campaign("once", "10")]),
+            ad_page("meta", [campaign("moved", "n/a")], fetched="04-24 02:00"),
+            ad_page("apple", [keyword("tea", spend="1"), keyword("tea", spend="2")]),
+            ad_page("apple", [keyword("tea", spend="3")], fetched="04-22 02:00"),
+        ],
+    )
+    assert rows(ads.restatements(loads.read_ad_records(landing, Run())).drop("date")) == [
+        ("apple", 1, 0, 3, 3),
+        ("meta", 3, 1, 16, 18),
+    ]
+
+
 def test_batch_check_marks_all_sound_twins_of_one_fetch(land, warehouse):
     pages = [
         ad_page("meta", [campaign("twin"), campaign("single"), campaign("single", "n/a")]),

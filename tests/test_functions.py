@@ -102,7 +102,7 @@ def test_a_day_starts_at_midnight_utc_before_1970_too(evaluate):
 
 
 def test_trimming_keeps_inner_white_space(evaluate):
-    texts = ["", " ", "a", "\t a\nb \r\n", "\xa0\U0001f33f ", " " * 50_000 + "x" + " " * 50_000 + "y"]
+    texts = ["", " ", "a", "\t a\nb \r\n", "\xa0\U0001f33f\u2003", " " * 50_000 + "x" + " " * 50_000 + "y"]
     assert evaluate(text.trimmed("x"), texts) == {x: x.strip() for x in texts}
 
 
@@ -114,7 +114,7 @@ def test_any_text_survives_as_a_literal(spark):
 
 def test_a_runs_windows():
     run = Run(target_date=day("04-30"))
-    assert run.shard_days == DateRange(day("04-01"), day("04-30"))
+    assert run.recent_days == DateRange(day("04-01"), day("04-30"))
     assert run.profile_days == DateRange(day("03-31"), day("04-30"))
     with pytest.raises(ValueError, match="at least 1"):
         Run(lookback_days=0)

@@ -8,9 +8,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tallyhouse import Landing
+from tallyhouse import Landing, Run
 from tallyhouse.models import churn, segments
 from tallyhouse.models.activation import activation_probability
+from tallyhouse.plans.analyses import segment_users
 from tallyhouse.queries import ads_sql, overview, store_sql, users
 from tallyhouse.sources.schemas import SCHEMAS
 from tests.builders import day, event, micros, moment
@@ -48,9 +49,9 @@ def test_segments_are_settled_and_beat_the_most_used_feature(land, warehouse):
         taste = draw.choice([(5, 4, 1, 0, 0), (0, 1, 5, 5, 1), (1, 1, 1, 1, 1), (0, 0, 0, 1, 9)])
         counts[f"u{user:03}"].update(draw.choices(segments.FEATURES, taste, k=draw.randint(1, 12)))
     sent = [event(user, name) for user in counts for name in counts[user].elements()]
-    log = land(app_events=[*sent, event(None, "progress"), event("other", "Progress")]).read("app_events")
+    landing = land(app_events=[*sent, event(None, "progress"), event("other", "Progress")])
 
-    names, totals, found, distances = zip(*rows(segments.segment_users(log, warehouse, moment("05-01"))))
+    names, totals, found, distances = zip(*rows(segment_users(landing, warehouse, Run())))
     assert (names, totals) == (tuple(counts), tuple(used.total() for used in counts.values()))
     mixes = pd.DataFrame([[used[f] / used.total() for f in segments.FEATURES] for used in counts.values()])
 

@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse import Landing, Run, Warehouse, cli
 from tallyhouse.plans import reports
+from tallyhouse.plans.analyses import ANALYSES
 from tallyhouse.plans.loads import LOADS
 from tallyhouse.plans.nightly import refresh, select_loads
 from tallyhouse.queries.sample import LAST_NIGHT, WHOLE_HISTORY
@@ -39,15 +40,21 @@ def test_a_second_run_changes_nothing(sample, filled):
     assert [outcome.stored_rows for outcome in outcomes] == list(map(len, before))
 
 
-@pytest.mark.parametrize("name", reports.VIEWS)
+@pytest.mark.parametrize("name", sorted(reports.VIEWS.keys() & QUERIES.keys()))
 def test_views_over_stored_tables_match_the_sql(spark, sample, filled, name):
     reports.create_views(filled, [name])
     assert_same_rows(spark.sql(f"SELECT * FROM {name}"), duck(sample.root), QUERIES[name][1])
 
 
-def test_freshness_of_stored_tables(sample, filled):
-    report = reports.source_freshness(filled, LAST_NIGHT.target_date)
-    assert_same_rows(report, duck(sample.root), QUERIES["source_freshness"][1])
+@pytest.mark.parametrize("name", reports.DATED_REPORTS)
+def test_dated_reports_match_the_sql(sample, filled, name):
+    report = reports.DATED_REPORTS[name](filled, LAST_NIGHT.target_date)
+    assert_same_rows(report, duck(sample.root), QUERIES[name][1])
+
+
+@pytest.mark.parametrize("name", sorted(ANALYSES.keys() & QUERIES.keys()))
+def test_analyses_match_the_sql(sample, filled, name):
+    assert_same_rows(ANALYSES[name](sample, filled, LAST_NIGHT), duck(sample.root), QUERIES[name][1])
 
 
 def test_the_summary_is_sorted_and_the_chart_can_show_the_newest_days(filled):

@@ -8,7 +8,7 @@ import pytest
 from tallyhouse import Landing
 from tallyhouse.operators.ads import rows_of_parents
 from tallyhouse.plans import loads
-from tallyhouse.plans.checks import check_campaign_batches
+from tallyhouse.plans.analyses import check_campaign_batches
 from tallyhouse.queries import ads, events, store, users, video
 from tallyhouse.queries.sample import LAST_NIGHT, new_warehouse
 from tallyhouse.session import cached, in_parallel, scratch_folder, shared_folder

@@ -41,7 +41,7 @@ def test_csv_round_trip(land):
     records.append(['say ""' * 50_000, "long"])
     written = io.StringIO()
     csv.writer(written).writerows([["Y, really", "X"], *records])
-    files = land(studio_files=[studio_file("any.csv", "﻿" + written.getvalue())]).read("studio_files")
+    files = land(studio_files=[studio_file("any.csv", "\ufeff" + written.getvalue())]).read("studio_files")
     read = csv_records(files, [], {"x": "X", "y": "Y, really", "z": "Absent"})
     expected = [(no, x.strip() or None, y.strip() or None, None) for no, (y, x) in enumerate(records, 1)]
     assert rows(read, "record_no", "x", "y", "z") == expected
@@ -65,7 +65,7 @@ def test_gzip_files_and_table_rows_form_one_instance(land, tmp_path):
     instance = "report_name=App Downloads/report_position=1/processing_date=2025-04-21/instance_no=1"
     folder = tmp_path / "landing" / "store_segments" / instance
     folder.mkdir(parents=True)
-    (folder / "a.tsv.gz").write_bytes(gzip.compress("Date\tCity\tUnits\n2025-04-20\tZoë\t20\n".encode()))
+    (folder / "a.tsv.gz").write_bytes(gzip.compress("Date\tCity\tUnits\n2025-04-20\tZo\u00eb\t20\n".encode()))
     (folder / "b.tsv.gz").write_bytes(gzip.compress(b"Counts\tDate\r\n300\t2025-04-20\r\n"))
     assert rows(loads.store_daily.batch(landing, Run()), "date", "downloads") == [(day("04-20"), 321)]
 
