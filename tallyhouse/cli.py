@@ -13,7 +13,7 @@ from tallyhouse.plans import reports
 from tallyhouse.plans.analyses import ANALYSES
 from tallyhouse.plans.backfill import backfill_event_counts
 from tallyhouse.plans.loads import LOADS
-from tallyhouse.plans.nightly import FAILED, refresh
+from tallyhouse.plans.nightly import FAILED, SELECTABLE, refresh
 from tallyhouse.session import build_session
 from tallyhouse.settings import DateRange, Exclusions, Run
 from tallyhouse.sources.landing import Landing
@@ -130,7 +130,7 @@ def _parser() -> ArgumentParser:
         return added
 
     nightly, backfill = command(_refresh, loading), command(_backfill, loading)
-    nightly.add_argument("--only", nargs="+", default=[], metavar="NAME", help="sources or single loads")
+    nightly.add_argument("--only", nargs="+", default=[], choices=SELECTABLE, metavar="NAME", help="%(choices)s")
     backfill.add_argument("--max-chunks", type=int, help="stop after this many chunks")
     for resumable in (nightly, backfill):
         resumable.add_argument("--resume", action="store_true", help="skip what the last attempt finished")

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that may not exist yet."""
+    """A place that may not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -21,6 +21,10 @@ class Folder:
         system, path = self._resolve(self.path)
         return system.exists(path)
 
+    def is_file(self) -> bool:
+        system, path = self._resolve(self.path)
+        return system.isFile(path)
+
     def create(self) -> None:
         system, path = self._resolve(self.path)
         if not system.mkdirs(path):

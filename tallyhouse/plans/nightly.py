@@ -19,6 +19,8 @@ DONE_EARLIER = "done_earlier"
 NO_INPUT = "no_input"
 FAILED = "failed"
 
+SELECTABLE = sorted({name for load in LOADS for name in (load.source, load.name)})
+
 log = logging.getLogger(__name__)
 
 
@@ -34,9 +36,8 @@ class Outcome:
 
 def select_loads(only: Collection[str] = ()) -> list[Load]:
     """The loads that ``only`` names, by their own name or their source's; all if it is empty."""
-    known = {name for load in LOADS for name in (load.name, load.source)}
-    if unknown := set(only) - known:
-        raise ValueError(f"unknown sources or loads {sorted(unknown)}; choose from {sorted(known)}")
+    if unknown := set(only) - set(SELECTABLE):
+        raise ValueError(f"unknown sources or loads {sorted(unknown)}; choose from {SELECTABLE}")
     return [load for load in LOADS if not only or load.name in only or load.source in only]
 
 

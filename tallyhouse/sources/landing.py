@@ -37,10 +37,6 @@ class Landing:
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
 
-    def path(self, name: str) -> str:
-        """Where the input's Parquet data lies."""
-        return self._table(name).path
-
     def has(self, name: str) -> bool:
         """Whether anything has arrived for the input."""
         return self._table(name).exists() or self._has_files(name)
@@ -58,6 +54,14 @@ class Landing:
             return rows.where(DateRange(report_days.start).covers_time("fetched_at"))
         return rows
 
+    def stream(self, name: str, files_per_batch: int, inbox: str | None = None) -> DataFrame:
+        """The input's Parquet files as they land: in its own folder, or else in ``inbox``."""
+        table = self._table(name)
+        # Spark streams from a single file only if it is named by a pattern.
+        own = f"{self.root}/{{{name}.parquet}}" if table.is_file() else table.path
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(inbox or own)
+
     def _read_all(self, name: str) -> DataFrame:
         if not self._has_files(name):
             return self._read_table(name)
@@ -65,7 +69,7 @@ class Landing:
         return self._read_table(name).unionByName(files) if self._table(name).exists() else files
 
     def _read_table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self._table(name).path)
 
     def _has_files(self, name: str) -> bool:
         return name in _FILE_READERS and self._files(name).exists()

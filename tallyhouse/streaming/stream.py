@@ -18,7 +18,6 @@ from tallyhouse.files import Folder
 from tallyhouse.session import apply_defaults, is_local, scratch_folder
 from tallyhouse.settings import Run
 from tallyhouse.sources.landing import Landing
-from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.warehouse.spec import TableSpec
 from tallyhouse.warehouse.table import Warehouse, Written
 
@@ -90,8 +89,7 @@ class Stream:
                 it has caught up.
         """
         apply_defaults(landing.spark, LOCAL_DEFAULTS if is_local(landing.spark) else CLUSTER_DEFAULTS)
-        reader = landing.spark.readStream.schema(SCHEMAS[self.input])
-        rows = reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox or landing.path(self.input))
+        rows = landing.stream(self.input, files_per_batch, inbox)
         return (
             self.prepare(rows, run)
             .writeStream.outputMode("update")

@@ -71,7 +71,7 @@ def test_a_failing_source_stops_no_other_and_is_retried_on_resume(land, warehous
         return [(outcome.status, outcome.stored_rows, bool(outcome.error)) for outcome in outcomes]
 
     landing = land(app_events=[event("a")], journey_records=[])
-    (export,) = Path(landing.path("journey_records")).iterdir()
+    (export,) = Path(landing.root, "journey_records.parquet").iterdir()
     sound = export.read_bytes()
     # A corrupted file, made up for the test.
     export.write_bytes(b"not Parquet")

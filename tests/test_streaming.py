@@ -5,11 +5,13 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tallyhouse import Run
+from tallyhouse import Landing, Run
+from tallyhouse.queries.streams_sql import STREAM_USER_JOURNEY
+from tallyhouse.sources.event_shards import write_event_shards
 from tallyhouse.streaming import ads, events, journey, store
 from tallyhouse.warehouse.catalog import quarantine_of
 from tests.builders import ad_page, day, event, journey_record, keyword, moment, segment
-from tests.support import rows
+from tests.support import assert_same_rows, duck, rows
 
 
 @pytest.fixture
@@ -48,6 +50,25 @@ def test_event_counts(deliver):
     assert deliver(events.event_counts, later, *shown, twice=True) == [(day("01-01"), 1, 1), (day("04-20"), 4, 2)]
 
 
+def test_an_archive_streams_file_by_file_with_the_settings_of_a_cluster(spark, land, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.stream.is_local", lambda session: False)
+    sent = [event("a"), event("a", shard_date=day("04-21")), event("b", kind="intraday")]
+    write_event_shards(land(app_events=sent).read("app_events"), f"{tmp_path}/archive/app_events.parquet")
+    archive = Landing(spark.newSession(), f"{tmp_path}/archive")
+
+    query = events.event_counts.start(archive, warehouse, Run(), files_per_batch=1)
+    query.awaitTermination()
+    assert rows(warehouse[events.LIVE_EVENT_COUNTS].read(), "event_count", "unique_users") == [(2, 1)]
+    assert query.lastProgress["batchId"] == 2 and "rocksdb" in query.lastProgress.json
+
+
+def test_a_single_file_can_be_streamed(spark, data_root, warehouse):
+    landing = Landing(spark, str(data_root / "sf0.001"))
+    journey.user_journey.start(landing, warehouse, Run()).awaitTermination()
+    stored = warehouse[journey.LIVE_USER_JOURNEY].read().drop("created_at")
+    assert_same_rows(stored, duck(landing.root), STREAM_USER_JOURNEY)
+
+
 def test_user_behavior(deliver):
     def sent(name, at):
         return event("a", name, at, kind="intraday")
