@@ -100,6 +100,7 @@ def _run(options: Namespace) -> Run:
         report_days=DateRange(options.reports_from, options.reports_to),
         app_id=options.app_id,
         exclusions=Exclusions(tuple(options.cities), tuple(options.countries), tuple(options.users)),
+        event_pattern=options.event_pattern,
     )
 
 
@@ -118,6 +119,7 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--reports-from", **day, help="load only reports requested for this day or later")
     loading.add_argument("--reports-to", **day, help="load only reports requested for this day or earlier")
     loading.add_argument("--app-id", help="the app's id in store reports")
+    loading.add_argument("--event-pattern", default=defaults.event_pattern, help="for profiles, like 'app_{}_ios'")
     for kind in ("cities", "countries", "users"):
         loading.add_argument(f"--exclude-{kind}", dest=kind, nargs="+", default=[], help="test traffic")
 

@@ -40,6 +40,11 @@ STAGE_LADDER = {
 MILESTONES = tuple(EVENT_COUNTERS[counter] for counter in STAGE_LADDER.values())
 
 
+def spelled_as(pattern: str) -> dict[str, str]:
+    """:data:`EVENT_COUNTERS` for an app that names its own events by ``pattern``, such as ``"app_{}_ios"``."""
+    return {name: event if event == SESSION_START else pattern.format(event) for name, event in EVENT_COUNTERS.items()}
+
+
 def user_behavior(events: DataFrame, counters: Mapping[str, str] = EVENT_COUNTERS) -> DataFrame:
     """One profile per user: the place of their latest event, their active UTC days and their event counts.
 

@@ -90,7 +90,8 @@ def _property_groups(landing: Landing, run: Run) -> DataFrame:
 def _profiles(landing: Landing, run: Run) -> DataFrame:
     intraday = shards(visible_events(landing, run), INTRADAY)
     recent = intraday.where(run.profile_days.covers_micros("event_timestamp"))
-    profiles = behavior.user_behavior(events.exclude_traffic(recent, run.exclusions))
+    real = events.exclude_traffic(recent, run.exclusions)
+    profiles = behavior.user_behavior(real, behavior.spelled_as(run.event_pattern))
     return behavior.churn_status(behavior.funnel_stage(profiles), active_since=run.profile_days.start)
 
 

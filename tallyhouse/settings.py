@@ -70,6 +70,7 @@ class Run:
         report_days: The request, processing or snapshot dates of the reports to load; all by default.
         app_id: The app's id in store reports. Without it the lines of every app count.
         exclusions: The test traffic that user profiles leave out.
+        event_pattern: How the app spells the events that profiles count, with ``{}`` for the plain name.
         started_at: Stamped on the rows that this run inserts.
         landed_before: Hides events that landed at or after this time, to reproduce an earlier run.
     """
@@ -79,6 +80,7 @@ class Run:
     report_days: DateRange = ALL_DAYS
     app_id: str | None = None
     exclusions: Exclusions = Exclusions()
+    event_pattern: str = "{}"
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     landed_before: datetime | None = None
 

@@ -1,7 +1,7 @@
 """Live event counts and user profiles, from Spark's own streaming state.
 
 Neither stream has a watermark: files may arrive in any order, and a watermark would make the result depend
-on that order. State therefore grows with the users, and is kept in RocksDB on a cluster.
+on that order. State therefore grows with the users, and is kept in RocksDB.
 """
 
 from __future__ import annotations
@@ -52,7 +52,7 @@ def running_event_counts(events: DataFrame, run: Run) -> DataFrame:
 def running_profiles(events: DataFrame, run: Run) -> DataFrame:
     """Each real user's profile and funnel stage over all their intraday events."""
     real = exclude_traffic(shards(events, INTRADAY), run.exclusions)
-    return behavior.funnel_stage(behavior.user_behavior(real))
+    return behavior.funnel_stage(behavior.user_behavior(real, behavior.spelled_as(run.event_pattern)))
 
 
 def _store_counts(batch: Batch) -> None:

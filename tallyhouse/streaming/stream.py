@@ -9,13 +9,14 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.files import Folder
-from tallyhouse.session import apply_defaults, is_local, scratch_folder
+from tallyhouse.session import apply_defaults, in_parallel, is_local, scratch_folder
 from tallyhouse.settings import Run
 from tallyhouse.sources.landing import Landing
 from tallyhouse.warehouse.spec import TableSpec
@@ -23,8 +24,8 @@ from tallyhouse.warehouse.table import Warehouse, Written
 
 FILES_PER_BATCH = 1000
 
-# On a cluster, state outgrows the heap and belongs in RocksDB.
-CLUSTER_DEFAULTS = {
+# State grows with the users and soon outgrows the heap, where Spark keeps it by default.
+STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -88,7 +89,9 @@ class Stream:
             every: How often to look for new files, like ``"5 minutes"``. Without it the query ends once
                 it has caught up.
         """
-        apply_defaults(landing.spark, LOCAL_DEFAULTS if is_local(landing.spark) else CLUSTER_DEFAULTS)
+        apply_defaults(landing.spark, STATE_DEFAULTS)
+        if is_local(landing.spark):
+            apply_defaults(landing.spark, LOCAL_DEFAULTS)
         rows = landing.stream(self.input, files_per_batch, inbox)
         return (
             self.prepare(rows, run)
@@ -106,11 +109,11 @@ class Stream:
         resumes from its saved progress, as it would under a scheduler.
         """
         scratch = Folder(landing.spark, scratch_folder(landing.spark, "replay"))
-        waiting, inbox = scratch / "waiting", scratch / "inbox"
-        history = landing.read(self.input)
+        history, inbox = landing.read(self.input), scratch / "inbox"
         wave = F.pmod(F.xxhash64(*(name for name, kind in history.dtypes if kind == "bigint")), waves)
-        history.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
+        parts = {f"wave-{number}": history.where(wave == number) for number in range(waves)}
+        in_parallel(landing.spark, [partial(parts[name].write.parquet, (scratch / name).path) for name in parts])
         inbox.create()
-        for number, (name,) in enumerate(waiting.find("wave=*")):
-            (waiting / name).move_to(inbox / str(number))
+        for name in parts:
+            (scratch / name).move_to(inbox / name)
             self.start(landing, warehouse, run, inbox=f"{inbox.path}/*").awaitTermination()

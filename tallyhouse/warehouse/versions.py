@@ -27,23 +27,27 @@ def write_version(table: Folder, writer: DataFrameWriter) -> None:
 
 def current_folders(table: Folder) -> dict[str, str]:
     """The folder to read for each period."""
-    return dict(_finished_folders(table))
+    return {period: path for parts in _finished_versions(table).values() for period, path in parts.items()}
 
 
 def superseded_folders(table: Folder) -> list[str]:
-    """The finished folders that no new read will open."""
-    folders = _finished_folders(table)
-    current = set(dict(folders).values())
-    return [path for _, path in folders if path not in current]
+    """The finished folders that no new read will open: whole versions, or single periods of a version."""
+    superseded, rewritten = [], set()
+    for version, parts in reversed(_finished_versions(table).items()):
+        stale = [path for period, path in parts.items() if period in rewritten]
+        superseded += [version] if len(stale) == len(parts) else stale
+        rewritten.update(parts)
+    return sorted(superseded)
 
 
-def _finished_folders(table: Folder) -> list[tuple[str, str]]:
-    """The period and path of every completely written folder, oldest version first."""
+def _finished_versions(table: Folder) -> dict[str, dict[str, str]]:
+    """For the path of each completely written version, oldest first, the path of each of its periods."""
     finished = sorted((name for name, _ in table.find("version=*/_SUCCESS")), key=lambda v: int(_value(v)))
-    periods = defaultdict(list)
+    parts = defaultdict(dict)
     for version, name in table.find(f"version=*/{PERIOD}=*") if finished else ():
-        periods[version].append((_value(name), f"{table.path}/{version}/{name}"))
-    return [found for v in finished for found in periods[v] or [(WHOLE_TABLE, f"{table.path}/{v}")]]
+        parts[version][_value(name)] = f"{table.path}/{version}/{name}"
+    paths = {version: f"{table.path}/{version}" for version in finished}
+    return {path: parts[version] or {WHOLE_TABLE: path} for version, path in paths.items()}
 
 
 def _value(folder_name: str) -> str:

@@ -68,6 +68,12 @@ def test_profiles(land):
     ]
 
 
+def test_profiles_follow_the_apps_own_spelling_of_events(land):
+    landing = land(app_events=[event("a", name, kind="intraday") for name in ("session_start", "x_login", "otp")])
+    profiles = loads.user_behavior.batch(landing, replace(RUN, event_pattern="x_{}"))
+    assert rows(profiles, "total_sessions", "journey_stage") == [(1, "Reached Login")]
+
+
 def test_a_late_row_counts_only_if_a_later_run_covers_its_shard(land, warehouse):
     late = moment("04-12")
     landing = land(

@@ -1,10 +1,10 @@
 """Journey stages, tenure and status."""
 
-from tallyhouse import Run
+from tallyhouse import DateRange, Run
 from tallyhouse.operators import journey
 from tallyhouse.plans import loads
 from tallyhouse.warehouse.catalog import USER_JOURNEY, quarantine_of
-from tests.builders import journey_record
+from tests.builders import day, journey_record
 from tests.hostile import Hostile
 from tests.support import rows
 
@@ -63,6 +63,12 @@ def test_the_load_takes_the_latest_record_whole_and_quarantines_ownerless_ones(l
     assert refused == [(ownerless["record_id"], "missing_user_id")]
 
 
+def test_an_incremental_run_reads_only_records_fetched_since_its_first_day(land):
+    landing = land(journey_records=[journey_record("old", "04-19 23:59"), journey_record("new", "04-21 02:00")])
+    run = Run(report_days=DateRange(day("04-20"), day("04-20")))
+    assert rows(loads.user_journey.batch(landing, run), "user_id") == [("new",)]
+
+
 def test_transitions_do_not_depend_on_the_slices(land):
     records = land(journey_records=Hostile(2).journey_records()).read("journey_records")
     sliced, whole = (journey.stage_transitions(records, seconds).drop("mean_days") for seconds in (1, 10**10))

@@ -50,11 +50,10 @@ def test_event_counts(deliver):
     assert deliver(events.event_counts, later, *shown, twice=True) == [(day("01-01"), 1, 1), (day("04-20"), 4, 2)]
 
 
-def test_an_archive_streams_file_by_file_with_the_settings_of_a_cluster(spark, land, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr("tallyhouse.streaming.stream.is_local", lambda session: False)
+def test_an_archive_streams_file_by_file_with_its_state_off_the_heap(spark, land, warehouse, tmp_path):
     sent = [event("a"), event("a", shard_date=day("04-21")), event("b", kind="intraday")]
     write_event_shards(land(app_events=sent).read("app_events"), f"{tmp_path}/archive/app_events.parquet")
-    archive = Landing(spark.newSession(), f"{tmp_path}/archive")
+    archive = Landing(spark, f"{tmp_path}/archive")
 
     query = events.event_counts.start(archive, warehouse, Run(), files_per_batch=1)
     query.awaitTermination()

@@ -1,6 +1,7 @@
 """Keyed tables: merging, refusing, surviving a stop, and growing new columns."""
 
 import random
+import shutil
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
@@ -129,6 +130,20 @@ def test_only_touched_periods_are_rewritten_or_read(warehouse, batch):
     assert warehouse.superseded_folders() == [f"{table.folder.path}/version=1/period=2025-04"]
 
 
+def test_a_table_is_whole_without_its_superseded_folders(warehouse, batch):
+    table = warehouse[SPEC]
+    table.upsert(batch("hits", (MARCH, "a", 1), (APRIL, "a", 2)), FIRST)
+    for page in "bc":
+        table.upsert(batch("hits", (APRIL, page, 3)), SECOND)
+    before, superseded = rows(table.read()), warehouse.superseded_folders()
+
+    assert superseded == [f"{table.folder.path}/{part}" for part in ("version=1/period=2025-04", "version=2")]
+    for folder in superseded:
+        shutil.rmtree(folder)
+    assert rows(table.read()) == before
+    assert warehouse.superseded_folders() == []
+
+
 def test_a_table_keeps_the_period_that_it_has(warehouse, batch):
     replace(warehouse, period="day")[SPEC].upsert(batch("hits", (APRIL, "a", 1)), FIRST)
     assert warehouse[SPEC].upsert(batch("hits", (APRIL, "a", 2)), SECOND).periods == {"2025-04-01"}
