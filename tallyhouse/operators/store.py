@@ -20,6 +20,7 @@ from tallyhouse.functions.times import leading_date
 from tallyhouse.operators.rows import last_per_key, where_computed
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.sources.delimited import tsv_cells, tsv_tables
+from tallyhouse.sources.header_rows import split_rows
 
 INSTANCE = ("report_name", "processing_date", "instance_no")
 
@@ -90,20 +91,15 @@ def resolve_aliases(
     as the own app's.
     """
     columns = list(dict.fromkeys([*columns, "app_id"]))
-    places = (
-        f"coalesce({', '.join(last_place('header', alias) for alias in HEADER_ALIASES[name])}) AS {name}"
+    places = {
+        name: f"coalesce({', '.join(last_place('header', alias) for alias in HEADER_ALIASES[name])})"
         for name in columns
-    )
-    values = (
-        f"IF({name} IS NULL, NULL, coalesce({trimmed(f'get(cells, {name})')}, '')) AS {name}"
-        for name in columns
-    )
+    }
+    values = (f"IF({name} IS NULL, NULL, coalesce({trimmed(f'get(cells, {name})')}, '')) AS {name}" for name in columns)
     own_app = "true" if app_id is None else one_of("coalesce(app_id, '')", ("", app_id))
     return (
-        tables.selectExpr(*context, "rows", *places)
-        .selectExpr(*context, *columns, "posexplode(rows) AS (place, line)")
-        .selectExpr("*", f"{tsv_cells('line')} AS cells")
-        .selectExpr(*context, "place + 1 AS row_no", "cells", *values)
+        split_rows(tables, context, places, tsv_cells("row"))
+        .selectExpr(*context, "record_no AS row_no", "cells", *values)
         .selectExpr("*", f"{own_app} AS own_app")
     )
 

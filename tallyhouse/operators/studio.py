@@ -98,7 +98,7 @@ def studio_video_stats(records: DataFrame) -> DataFrame:
 def video_ctr_tiers(video_stats: DataFrame) -> DataFrame:
     """Videos, views and impressions per channel and click-rate tier, without the exports' total records."""
     return (
-        video_stats.where(f"NOT {one_of('video_id', TOTAL_IDS)}")
+        where_computed(video_stats, f"NOT {one_of('video_id', TOTAL_IDS)}")
         .groupBy("channel_id", *named(ctr_tier=ctr_tier("impressions_ctr_pct")))
         .agg(
             *named(

@@ -23,12 +23,20 @@ def decode_header_rows(
         columns: The header name of each text column to produce.
         cells: SQL expression that splits ``row`` into an array, if it is not one yet.
     """
-    places = [f"{last_place('header', header)} AS {name}" for name, header in columns.items()]
+    places = {name: last_place("header", header) for name, header in columns.items()}
+    found = (f"get(cells, {name}) AS {name}" for name in columns)
+    return split_rows(reports, context, places, cells).selectExpr(*context, "record_no", "row", *found)
+
+
+def split_rows(reports: DataFrame, context: Sequence[str], places: Mapping[str, str], cells: str) -> DataFrame:
+    """Each ``row`` with its ``record_no`` and ``cells``, and the ``places`` worked out from its header.
+
+    The explode is an outer one because Catalyst guards an inner one with a test for empty lists, which it
+    pushes down to the scan by splitting every file several times more.
+    """
     return (
-        reports.selectExpr(*context, "rows", *places)
-        .selectExpr(*context, *columns, "posexplode(rows) AS (place, row)")
-        .selectExpr("*", f"{cells} AS cells")
-        .selectExpr(
-            *context, "place + 1 AS record_no", "row", *(f"get(cells, {name}) AS {name}" for name in columns)
-        )
+        reports.selectExpr(*context, "rows", *(f"{place} AS {name}" for name, place in places.items()))
+        .selectExpr(*context, *places, "posexplode_outer(rows) AS (_index, row)")
+        .where("_index IS NOT NULL")
+        .selectExpr(*context, *places, "_index + 1 AS record_no", "row", f"{cells} AS cells")
     )

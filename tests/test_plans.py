@@ -36,6 +36,7 @@ def test_loads_stay_in_the_jvm_and_parse_each_body_once(large, load):
     text = plan_of(load.batch(large, LAST_NIGHT))
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", text)
     assert text.count("parseJson(") <= text.count("FileScan")
+    assert not re.search(r"Filter .*(regexp_extract|parseJson)", text)
     # Only the choice of store instances, one row per day, is broadcast without a look at its size.
     assert "BroadcastExchange" not in text or load is loads.store_daily
 
