@@ -1,4 +1,4 @@
-"""The command line. Each command is one function, whose first docstring line is its help."""
+"""The command line. Each command is one function, whose docstring is its help."""
 
 from __future__ import annotations
 
@@ -28,8 +28,9 @@ _TABLES = {
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
-    logging.basicConfig(level=logging.WARNING)
     options = _parser().parse_args(arguments)
+    logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tallyhouse").setLevel(logging.INFO)
     warehouse = Warehouse(build_session(options.master), options.warehouse, options.period)
     return options.command(options, warehouse)
 

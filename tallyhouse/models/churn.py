@@ -74,7 +74,10 @@ def train_churn_model(events: DataFrame, cutoff: date, model_path: str) -> None:
 
 
 def score_churn(events: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """The stored model's ``churn_probability`` for each recently active user, beside what happened."""
+    """The stored model's ``churn_probability`` for each recently active user.
+
+    ``churned`` says that no event has followed so far; it is final once a whole horizon has passed.
+    """
     scored = LogisticRegressionModel.load(model_path).transform(_with_features(user_traits(events, cutoff)))
     chance = vector_to_array("probability")[1].alias("churn_probability")
     return scored.select(USER, "days_idle", "churned", chance)

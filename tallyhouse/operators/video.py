@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal, named
-from tallyhouse.functions.times import utc_timestamp
+from tallyhouse.functions.times import iso_date, utc_timestamp
 from tallyhouse.operators.rows import last_per_key, top_per_group, where_computed
 from tallyhouse.sources.header_rows import decode_header_rows
 from tallyhouse.warehouse.catalog import CHANNEL_DAILY, VIDEO_SNAPSHOTS
@@ -19,18 +19,19 @@ SNAPSHOT_VIDEOS = 50
 _REPORT = ("channel_id", "window_end", "fetched_at", "response_id")
 _REPORT_ORDER = ("fetched_at", "response_id")
 _ROW_ORDER = (*_REPORT_ORDER, "record_no")
+_WINDOW_DAY = ["channel_id", "window_end", "day"]
 
 # For each kind of report, the header of each column.
 _HEADERS = {
     "channel": {
-        "date": "day",
+        "day": "day",
         "views": "views",
         "watch_time_min": "estimatedMinutesWatched",
         "gained": "subscribersGained",
         "lost": "subscribersLost",
     },
     "impressions": {
-        "date": "day",
+        "day": "day",
         "impressions": "videoThumbnailImpressions",
         "click_rate": "videoThumbnailImpressionsClickRate",
     },
@@ -58,28 +59,29 @@ def _report_rows(reports: DataFrame, kind: str) -> DataFrame:
     return decode_header_rows(tables, _REPORT, _HEADERS[kind]).drop("row")
 
 
-def _day_rows(reports: DataFrame, kind: str) -> DataFrame:
-    return where_computed(clean_columns(_report_rows(reports, kind), _DAY_FIELDS), "date IS NOT NULL")
+def _latest_days(reports: DataFrame, kind: str, key: list[str]) -> DataFrame:
+    """Windows overlap, so most rows are restated; only the last ones are typed."""
+    return clean_columns(last_per_key(_report_rows(reports, kind), key, _ROW_ORDER), _DAY_FIELDS)
 
 
 def channel_daily(reports: DataFrame) -> DataFrame:
-    """Views, watch time and net new subscribers per channel and day, from the latest row that has the day."""
-    latest = last_per_key(_day_rows(reports, "channel"), ["channel_id", "date"], _ROW_ORDER)
+    """Views, watch time and net new subscribers per channel and ``day`` as written, from its latest row."""
     subscribers = "coalesce(try_subtract(gained, lost), 0) AS subscribers"
-    return latest.selectExpr("channel_id", "date", "window_end", "views", "watch_time_min", subscribers)
+    latest = _latest_days(reports, "channel", ["channel_id", "day"])
+    return latest.selectExpr(*_WINDOW_DAY, "views", "watch_time_min", subscribers)
 
 
 def channel_impressions(reports: DataFrame) -> DataFrame:
-    """Thumbnail impressions and click rate in percent per channel, day and report window."""
-    key = ["channel_id", "date", "window_end"]
-    latest = last_per_key(_day_rows(reports, "impressions"), key, _ROW_ORDER)
-    return latest.selectExpr(*key, "impressions", "CAST(click_rate * 100 AS DECIMAL(6,2)) AS ctr")
+    """Thumbnail impressions and click rate in percent per channel, report window and ``day`` as written."""
+    latest = _latest_days(reports, "impressions", _WINDOW_DAY)
+    return latest.selectExpr(*_WINDOW_DAY, "impressions", "CAST(click_rate * 100 AS DECIMAL(6,2)) AS ctr")
 
 
 def channel_with_impressions(reports: DataFrame) -> DataFrame:
-    """:func:`channel_daily` with the impressions of the same window, or zeros if that window has none."""
-    days = channel_daily(reports).join(channel_impressions(reports), ["channel_id", "date", "window_end"], "left")
-    return days.fillna(0, ["impressions", "ctr"]).drop("window_end")
+    """The valid dates of :func:`channel_daily`, with the same window's impressions or else zeros."""
+    days = channel_daily(reports).join(channel_impressions(reports), _WINDOW_DAY, "left")
+    dated = days.selectExpr(f"{iso_date('day')} AS date", "* EXCEPT (day, window_end)")
+    return where_computed(dated, "date IS NOT NULL").fillna(0, ["impressions", "ctr"])
 
 
 def top_videos(reports: DataFrame, kind: str, k: int) -> DataFrame:

@@ -147,7 +147,7 @@ user_journey = Load(
     "journey",
     catalog.USER_JOURNEY,
     ("journey_records",),
-    lambda landing, run: landing.read("journey_records"),
+    lambda landing, run: landing.read("journey_records", run.report_days),
     to_batch=journey.flatten_journey,
     to_quarantine=journey.ownerless_records,
 )

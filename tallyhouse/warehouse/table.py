@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallyhouse.files import Folder
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.rows import literal_rows
-from tallyhouse.session import cached
+from tallyhouse.session import apply_defaults, cached
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import versions
 from tallyhouse.warehouse.merge import inserted_rows, untouched_rows, upserted_rows
@@ -23,6 +24,8 @@ from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE
 # A period is named by what its dates start with: "2025-03" or "2025-03-09".
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
+log = logging.getLogger(__name__)
+
 
 class BatchRefused(ValueError):
     """A batch broke its table's declaration, and none of it was written."""
@@ -56,6 +59,7 @@ class Warehouse:
     def __post_init__(self) -> None:
         if self.period not in PERIOD_LENGTHS:
             raise ValueError(f"period must be one of {sorted(PERIOD_LENGTHS)}, not {self.period!r}")
+        apply_defaults(self.spark)
 
     @property
     def folder(self) -> Folder:
@@ -128,6 +132,7 @@ class Table:
                 self._write(changed.unionByName(untouched_rows(stored, rows, self.spec)), period)
             elif written.rows:
                 self._write(inserted_rows(rows, self.spec, written_at), period)
+        log.info("%s: merged %d rows", self.spec.name, written.rows)
         return written
 
     def replace(self, batch: DataFrame, written_at: datetime) -> Written:
