@@ -12,13 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import named
 from tallyhouse.operators import behavior
-from tallyhouse.operators.events import (
-    USER,
-    exclude_traffic,
-    lookback_needed,
-    of_known_users,
-    with_valid_date,
-)
+from tallyhouse.operators.events import USER, exclude_traffic, lookback_needed, with_valid_date
 from tallyhouse.settings import Run
 from tallyhouse.sources.event_shards import FINAL, INTRADAY, shards
 from tallyhouse.streaming.stream import Batch, Stream
@@ -32,21 +26,20 @@ LIVE_USER_BEHAVIOR = replace(
 )
 
 
-def running_event_counts(events: DataFrame, run: Run) -> DataFrame:
-    """Rows and exact distinct users per date and event name, over final rows that landed in time.
+def running_tallies(events: DataFrame, run: Run) -> DataFrame:
+    """Tally the final rows that landed in time: per date and event name, and per user within those.
 
-    A row is in time until the last nightly run whose look-back covers its shard. Users are counted by
-    their first sighting, so state holds one small entry per group and user, never a set of users.
+    A row is in time until the last nightly run whose look-back covers its shard. State holds one small entry
+    per tally, never a set of users, and each task adds up its own rows before the shuffle. A user's tally
+    ``is_new`` as long as all its rows came with one batch; in a stream, the current time is the batch's.
     """
     final = shards(events, FINAL)
     if run.lookback_days is not None:
         final = final.where(f"{lookback_needed()} <= {run.lookback_days}")
-    group = ("event_date", "event_name")
-    rows = final.select(*group, USER)
-    sightings = of_known_users(rows).dropDuplicates().selectExpr(*group, "true AS is_user")
-    totals = named(event_count="count_if(NOT is_user)", unique_users="count_if(is_user)")
-    marks = rows.selectExpr(*group, "false AS is_user").union(sightings)
-    return with_valid_date(marks.groupBy(*group).agg(*totals))
+    per_event, per_user = ["event_date", "event_name"], ["event_date", "event_name", USER]
+    tallies = named(is_total=f"grouping({USER}) = 1", row_count="count(*)", is_new="min(batch) = max(batch)")
+    stamped = final.selectExpr(*per_user, "current_timestamp() AS batch")
+    return stamped.groupingSets([per_event, per_user], *per_user).agg(*tallies)
 
 
 def running_profiles(events: DataFrame, run: Run) -> DataFrame:
@@ -56,12 +49,24 @@ def running_profiles(events: DataFrame, run: Run) -> DataFrame:
 
 
 def _store_counts(batch: Batch) -> None:
-    batch.upsert(LIVE_EVENT_COUNTS, batch.rows)
+    """Add the batch's new users to the stored ones.
+
+    Every batch raises the event count of each key that it touches. A stored row that has the new count
+    already was written by an earlier delivery of this batch, and is left alone.
+    """
+    changes = batch.rows.groupBy("event_date", "event_name").agg(
+        *named(event_count="max(IF(is_total, row_count, 0))", new_users=f"count_if(is_new AND {USER} IS NOT NULL)")
+    )
+    key = list(LIVE_EVENT_COUNTS.key)
+    stored = batch.warehouse[LIVE_EVENT_COUNTS].read().selectExpr(*key, "event_count AS counted", "unique_users")
+    pending = with_valid_date(changes).join(stored, key, "left").where("NOT counted <=> event_count")
+    users = "coalesce(unique_users, 0) + new_users AS unique_users"
+    batch.upsert(LIVE_EVENT_COUNTS, pending.selectExpr(*key, "event_count", users))
 
 
 def _store_profiles(batch: Batch) -> None:
     batch.upsert(LIVE_USER_BEHAVIOR, batch.rows)
 
 
-event_counts = Stream("app_events", LIVE_EVENT_COUNTS, _store_counts, running_event_counts)
+event_counts = Stream("app_events", LIVE_EVENT_COUNTS, _store_counts, running_tallies)
 user_behavior = Stream("app_events", LIVE_USER_BEHAVIOR, _store_profiles, running_profiles)

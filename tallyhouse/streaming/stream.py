@@ -1,7 +1,7 @@
 """What all streams share: reading an inbox, saving progress, and handing each batch to the tables.
 
-Spark may deliver a batch again after a stop. Every stream therefore writes absolute values by key, never
-increments, so that applying a batch twice changes nothing.
+Spark may deliver a batch again after a stop, so every stream stores a batch such that storing it a second
+time changes nothing.
 """
 
 from __future__ import annotations
