@@ -108,6 +108,6 @@ def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]
         getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
         return job()
 
-    with ThreadPoolExecutor(len(jobs)) as pool:
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(in_session), job) for job in jobs]
     return [future.result() for future in futures]

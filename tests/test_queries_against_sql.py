@@ -39,7 +39,7 @@ def comparisons(request, spark, data_root, tmp_path_factory):
         assert_same_rows(query(spark, str(data_dir)), duck(data_dir), sql)
 
     wanted = {getattr(item, "callspec", None) and item.callspec.id for item in request.session.items}
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {name: pool.submit(compare, *QUERIES[name]) for name in QUERIES if f"{request.param}-{name}" in wanted}
     pool.shutdown(cancel_futures=True)
 
