@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -35,6 +38,16 @@ class Folder:
         if not system.rename(path, self._resolve(target.path)[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    @contextmanager
+    def temporary(self, purpose: str) -> Iterator[Folder]:
+        """A new folder inside this one that is removed again at the end of the block."""
+        made = self / f"{purpose}-{uuid.uuid4().hex}"
+        try:
+            yield made
+        finally:
+            system, path = self._resolve(made.path)
+            system.delete(path, True)
+
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The entries that match a glob ``pattern``, each as the parts of its path below this folder."""
         escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import by_case, literal, named, one_of
 from tallyhouse.operators.events import USER, of_known_users
 from tallyhouse.operators.rows import literal_rows
-from tallyhouse.session import cached, checkpointed
+from tallyhouse.session import checkpointed, staged
 from tallyhouse.warehouse.spec import TableSpec, required, types_of
 
 FEATURES = ("peak_flow_card", "symptoms_card", "sleep_card", "treatment_sheet", "progress")
@@ -38,7 +38,7 @@ def feature_mixes(events: DataFrame) -> DataFrame:
 def learn_segments(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each user's ``segment`` and squared ``distance`` from its mean mix, and the table of those means."""
     users = checkpointed(feature_mixes(events))
-    with cached(users.groupBy(*FEATURES).agg(*named(users="count(*)"))) as mixes:
+    with staged(events.sparkSession, users.groupBy(*FEATURES).agg(*named(users="count(*)"))) as mixes:
         centres, means = _fit(mixes)
 
     distances = {segment: _squared_distance(mean) for segment, mean in (means or centres).items()}

@@ -6,6 +6,7 @@ All of them are idempotent: repeating a load, or restarting it after a stop, lea
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal
 from tallyhouse.operators import ads, behavior, events, journey, short_video, social, store, studio, video
-from tallyhouse.session import cached, in_parallel
+from tallyhouse.session import in_parallel, staged
 from tallyhouse.settings import Run
 from tallyhouse.sources.ad_networks import APPLE, GOOGLE, META, NETWORKS, REDDIT, Network
 from tallyhouse.sources.event_shards import FINAL, INTRADAY, latest_shard, shards
@@ -38,6 +39,7 @@ class Load:
         read: Gives the records that the run covers.
         to_batch: Reduces the records to the table's rows, if they are not that already.
         to_quarantine: Picks the records that cannot be loaded, for sources that have such.
+        stage_records: Whether to read the records only once for both, as is worth it for parsed ones.
         unsent_if_null: Columns in which null leaves the stored value alone.
     """
 
@@ -47,6 +49,7 @@ class Load:
     read: Callable[[Landing, Run], DataFrame]
     to_batch: Callable[[DataFrame], DataFrame] = lambda records: records
     to_quarantine: Callable[[DataFrame], DataFrame] | None = None
+    stage_records: bool = True
     unsent_if_null: tuple[str, ...] = ()
 
     @property
@@ -62,7 +65,8 @@ class Load:
         if not self.to_quarantine:
             return upsert(self.batch(landing, run), run.started_at)
         quarantine = warehouse[catalog.quarantine_of(self.spec)]
-        with cached(self.read(landing, run)) as records:
+        read = self.read(landing, run)
+        with staged(warehouse.spark, read) if self.stage_records else nullcontext(read) as records:
             writes = [
                 lambda: upsert(self.to_batch(records), run.started_at),
                 lambda: quarantine.upsert(self.to_quarantine(records), run.started_at),
@@ -150,6 +154,7 @@ user_journey = Load(
     lambda landing, run: landing.read("journey_records", run.report_days),
     to_batch=journey.flatten_journey,
     to_quarantine=journey.ownerless_records,
+    stage_records=False,
 )
 store_daily = Load(
     "store", catalog.STORE_DAILY, ("store_segments",), _store_days, unsent_if_null=store.ENGAGEMENT_METRICS

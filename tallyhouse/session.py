@@ -12,6 +12,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.files import Folder
+
 T = TypeVar("T")
 
 # What the jobs need of any session that they run in; see :func:`apply_defaults`.
@@ -22,8 +24,6 @@ SQL_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Split a hot join key even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Batches are cached between their check and their write; let those plans adapt too.
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Compressed report bodies cost far more to parse than to read, so even a small file is worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -35,6 +35,8 @@ START_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # A nightly run generates several hundred classes, and the default cache holds 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the call site of each column expression takes ten calls into the JVM.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -84,19 +86,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, so that later steps never go back to their inputs."""
+    """Compute ``rows`` once into the shared folder, for a result that outlives the job; see :func:`staged`."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of the block; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Write ``rows`` to the shared folder and read them from there for the length of the block.
+
+    They are computed once, survive the loss of any executor, and have a size that Spark knows exactly.
+    Unlike releasing a cache, leaving the block never waits for other jobs of the session.
+    """
+    with Folder(spark, shared_folder(spark)).temporary("staged") as folder:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:

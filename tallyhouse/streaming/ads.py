@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.numbers import money
 from tallyhouse.functions.sql import named
 from tallyhouse.operators import ads, paid
-from tallyhouse.session import cached, in_parallel
+from tallyhouse.session import in_parallel, staged
 from tallyhouse.streaming.stream import Batch, Stream
 from tallyhouse.warehouse.catalog import quarantine_of
 from tallyhouse.warehouse.spec import TableSpec, metrics, optional, required
@@ -46,7 +46,7 @@ LIVE_DAILY_METRICS = TableSpec(
 
 def _store(batch: Batch) -> None:
     listed = ads.rows_of_parents(batch.rows, batch.landing.read("ad_parents"))
-    with cached(ads.ad_records(listed)) as records:
+    with staged(batch.warehouse.spark, ads.ad_records(listed)) as records:
         writes = [
             lambda: _store_totals(records, batch),
             lambda: batch.upsert(quarantine_of(LIVE_DAILY_METRICS), refused(records, "response_id")),

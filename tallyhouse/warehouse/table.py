@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tallyhouse.files import Folder
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.rows import literal_rows
-from tallyhouse.session import apply_defaults, cached
+from tallyhouse.session import apply_defaults, staged
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import versions
 from tallyhouse.warehouse.merge import inserted_rows, untouched_rows, upserted_rows
@@ -124,7 +124,7 @@ class Table:
         """
         current = versions.current_folders(self.folder)
         period = self._period_of_row(current)
-        with cached(self._conform(batch, unsent_if_null)) as rows:
+        with staged(self.folder.spark, self._conform(batch, unsent_if_null)) as rows:
             written = self._audit(rows, period)
             if touched := written.periods & current.keys():
                 stored = self._scan(current[name] for name in touched)
@@ -140,7 +140,7 @@ class Table:
         if self.spec.dated_by:
             raise ValueError(f"{self.spec.name} is split by date and cannot be replaced as a whole")
         period = literal(WHOLE_TABLE)
-        with cached(self._conform(batch, ())) as rows:
+        with staged(self.folder.spark, self._conform(batch, ())) as rows:
             written = self._audit(rows, period)
             self._write(upserted_rows(self.read(), rows, self.spec, written_at), period)
         return written

@@ -1,6 +1,7 @@
 """What keeps the jobs fast on a cluster shows in their plans."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +12,9 @@ from tallyhouse.plans import loads
 from tallyhouse.plans.analyses import check_campaign_batches
 from tallyhouse.queries import ads, events, store, users, video
 from tallyhouse.queries.sample import LAST_NIGHT, new_warehouse
-from tallyhouse.session import cached, in_parallel, scratch_folder, shared_folder
+from tallyhouse.session import in_parallel, scratch_folder, shared_folder, staged
+from tallyhouse.warehouse.merge import untouched_rows, upserted_rows
+from tallyhouse.warehouse.spec import TableSpec, required
 from tests.builders import ad_page
 from tests.support import plan_of
 
@@ -70,8 +73,10 @@ def test_parallel_jobs_find_what_was_cached_instead_of_parsing_again(spark, data
     load, landing = loads.search_keywords, Landing(spark, str(data_root / "sf0.001"))
 
     def caches_in_use():
-        with cached(load.read(landing, LAST_NIGHT)) as records, cached(load.to_batch(records)) as batch:
-            return plan_of(batch.select("keyword")).count("InMemoryRelation")
+        batch = load.to_batch(load.read(landing, LAST_NIGHT).persist()).persist()
+        text = plan_of(batch.select("keyword"))
+        spark.catalog.clearCache()
+        return text.count("InMemoryRelation")
 
     assert [in_parallel(spark, [caches_in_use]) for _ in range(3)] == [[2]] * 3
 
@@ -106,6 +111,23 @@ def test_scratch_space_is_the_folder_that_the_session_names(spark):
     assert scratch_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
+    with pytest.raises(KeyboardInterrupt), staged(spark, spark.range(1, numPartitions=1)) as kept:
+        (file,) = (Path(uri.removeprefix("file://")) for uri in kept.inputFiles())
+        assert file.is_relative_to(shared_folder(spark))
+        raise KeyboardInterrupt
+    assert not file.parent.exists() and file.parent.parent.exists()
+
+
+def test_a_small_batch_is_merged_without_shuffling_the_table(spark):
+    spec = TableSpec("large", ("id",), required("bigint", "id"))
+    stored = spark.range(10**12).selectExpr("xxhash64(id) AS id", "current_timestamp() AS created_at")
+    with staged(spark, spark.range(100)) as batch:
+        assert "Exchange hashpartitioning" not in plan_of(untouched_rows(stored, batch, spec))
+        changed = plan_of(upserted_rows(stored, batch, spec, LAST_NIGHT.started_at))
+        assert re.search("BroadcastHashJoin .* LeftSemi", changed)
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
