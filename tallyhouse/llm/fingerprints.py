@@ -65,7 +65,8 @@ def likeness(left: Column | str, right: Column | str) -> Column:
 
 def digests(texts: Sequence[bytes]) -> list[bytes]:
     """The digest of each text."""
-    buffer, starts = joined([text.ljust(WINDOW_BYTES, _FILLER) for text in texts], _GAP * WINDOW_BYTES)
+    padded = [text.replace(_GAP, _FILLER).ljust(WINDOW_BYTES, _FILLER) for text in texts]
+    buffer, starts = joined(padded, _GAP * WINDOW_BYTES)
     places = _feature_places(buffer)
     hashes, loads = np.zeros(len(places), np.uint64), eight_bytes(buffer)
     for offset in range(0, WINDOW_BYTES, 8):
