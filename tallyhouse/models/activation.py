@@ -1,11 +1,19 @@
-"""The chance of reaching full activation from each event, as an absorbing Markov chain."""
+"""The chance of reaching full activation from each event, as an absorbing Markov chain.
+
+The chain is solved by state elimination, in passes. A pass deals the event names out to blocks of bounded size.
+Each block works out, in a task of its own, where walks from its names leave it, and steps into those names are
+redirected there. When no name is left, the chances follow from the last pass back to the first.
+
+Nothing is iterated to a tolerance, so a cycle that walks hardly ever leave costs no more than any other.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.behavior import MILESTONES
@@ -13,59 +21,94 @@ from tallyhouse.operators.paths import steps_to_goal
 from tallyhouse.operators.rows import literal_rows
 from tallyhouse.session import checkpointed
 
-# Up to this many event names the equations are solved directly; their matrix then takes at most 2 MB.
-DIRECT_NAMES = 500
-TOLERANCE = 1e-10
-
-_COLUMNS = {"event_name": "string", "visits": "bigint", "probability": "double"}
+# The matrix of a block of this many names takes 16 MB.
+BLOCK_NAMES = 1000
 
 
-def activation_probability(
-    events: DataFrame, goal: str = MILESTONES[-1], direct_names: int = DIRECT_NAMES
-) -> DataFrame:
-    """For each event name, the chance that a walk along observed steps reaches ``goal`` before it ends.
+def activation_probability(events: DataFrame, goal: str = MILESTONES[-1], block_names: int = BLOCK_NAMES) -> DataFrame:
+    """For each event name, its ``visits`` and the ``probability`` that a walk along observed steps reaches ``goal``.
 
-    Counting the steps is what grows with the events. The equations have one unknown per event name; an
-    app with more than ``direct_names`` of them has them solved by iteration in Spark.
+    A name that cannot reach the goal gets exactly 0. ``block_names`` changes the cost, not the result.
     """
     steps = checkpointed(steps_to_goal(events, goal))
-    if steps.select("event_name").distinct().count() > direct_names:
-        return _solve_by_iteration(steps, goal)
-    return literal_rows(events.sparkSession, _COLUMNS, _solve_directly(steps.collect(), goal))
-
-
-def _solve_directly(steps: Sequence[Row], goal: str) -> list[tuple[str, int, float]]:
-    names = sorted({step.event_name for step in steps})
-    place = {name: no for no, name in enumerate([*names, None])}
-    counts = np.zeros((len(names), len(place)), dtype=np.int64)
-    for step in steps:
-        counts[place[step.event_name], place[step.next_name]] = step.steps
-    visits = counts.sum(axis=1)
-    shares = counts[:, :-1] / visits[:, None]
-    is_goal = np.array([name == goal for name in names], dtype=bool)
-
-    # Names that cannot reach the goal stay out of the system, so that they get exactly 0.
-    able, found = np.zeros_like(is_goal), is_goal
-    while found.any():
-        able |= found
-        found = shares[:, found].any(axis=1) & ~able
-    chances = np.zeros(len(names))
-    chances[able] = np.linalg.solve(np.eye(able.sum()) - shares[np.ix_(able, able)], is_goal[able])
-    return list(zip(names, visits.tolist(), chances.clip(0, 1).tolist()))
-
-
-def _solve_by_iteration(steps: DataFrame, goal: str) -> DataFrame:
-    """Tighten a lower and an upper bound on every chance until they meet.
-
-    Repeating an event does not change where a walk ends, so those steps are left out; they would only slow
-    the bounds down.
-    """
-    moves = steps.where("NOT event_name <=> next_name")
-    is_goal = f"event_name = {literal(goal)}"
+    wins = f"double(IF(event_name = {literal(goal)}, steps, 0))"
+    moves = steps.select("event_name", "next_name", *named(weight="double(steps)", wins=wins))
     visits = steps.groupBy("event_name").agg(*named(visits="sum(steps)"))
-    bounds = visits.select("event_name", *named(low=f"double({is_goal})", high="1D"))
-    means = {end: f"IF({is_goal}, 1D, sum(steps * coalesce({end}, 0D)) / sum(steps))" for end in ("low", "high")}
-    while not bounds.where(f"high - low > {TOLERANCE}").isEmpty():
-        targets = moves.join(bounds.withColumnRenamed("event_name", "next_name"), "next_name", "left")
-        bounds = checkpointed(targets.groupBy("event_name").agg(*named(**means)))
-    return visits.join(bounds.selectExpr("event_name", "low AS probability"), "event_name")
+    return visits.join(_chances(moves, block_names), "event_name")
+
+
+def _chances(moves: DataFrame, block_names: int) -> DataFrame:
+    """Solve a chain of weighted moves. One without a ``next_name`` ends the walk, and ``wins`` with that weight."""
+    passes = []
+    while n_names := moves.select("event_name").distinct().count():
+        n_blocks = math.ceil(n_names / block_names)
+        passes.append(checkpointed(_ways_out(moves, _independent_blocks(moves, n_blocks, seed=len(passes)))))
+        if n_blocks == 1:
+            break
+        moves = checkpointed(_redirected(moves, passes[-1]))
+
+    chances = literal_rows(moves.sparkSession, {"event_name": "string", "probability": "double"}, [])
+    chance = named(probability="least(sum(wins + weight * coalesce(probability, 0)), 1D)")
+    while passes:
+        onward = passes.pop().join(chances.withColumnRenamed("event_name", "next_name"), "next_name", "left")
+        chances = chances.union(onward.groupBy("event_name").agg(*chance))
+        chances = checkpointed(chances) if passes else chances
+    return chances
+
+
+def _independent_blocks(moves: DataFrame, n_blocks: int, seed: int) -> DataFrame:
+    """The names to eliminate, each with its ``block``, such that no move links two blocks.
+
+    Of two linked names in different blocks one waits: the busier by orders of magnitude, else that of the higher
+    block. So rare names go first, which adds few moves, and even among equally busy names a whole block goes.
+    """
+    own, other = (f"pmod(xxhash64({name}, {seed}), {n_blocks})" for name in ("event_name", "next_name"))
+    crossing = moves.where(f"next_name IS NOT NULL AND {own} != {other}")
+    ends = crossing.selectExpr("explode(array(event_name, next_name)) AS name")
+    busy = ends.groupBy("name").agg(*named(busy="floor(log(8, count(*)))"))
+    waiting = (
+        crossing.join(busy.toDF("event_name", "own_busy"), "event_name")
+        .join(busy.toDF("next_name", "other_busy"), "next_name")
+        .selectExpr(f"IF(array(own_busy, {own}) > array(other_busy, {other}), event_name, next_name) AS event_name")
+    )
+    return moves.select("event_name", *named(block=own)).distinct().join(waiting.distinct(), "event_name", "left_anti")
+
+
+def _ways_out(moves: DataFrame, blocks: DataFrame) -> DataFrame:
+    """For each name of ``blocks``, moves that lead straight out of its block, with weights that add up to 1."""
+
+    def last_names(block: pa.Table) -> pa.Table:
+        """The ``share`` of walks from each name for which each name is the last one inside the block.
+
+        This is Gauss-Jordan elimination without subtractions, which loses no precision and keeps zeros exact.
+        """
+        names = block["event_name"].unique()
+        place, size = {name: no for no, name in enumerate(names.to_pylist())}, len(names)
+        shares = np.zeros((size, 2 * size))
+        for name, inner, weight in zip(*block.select(["event_name", "inner_name", "weight"]).to_pydict().values()):
+            shares[place[name], place.get(inner, size + place[name])] = weight
+        for no in range(size):
+            shares[no, no] = 0
+            shares[no] /= shares[no].sum()
+            sources, targets = np.flatnonzero(shares[:, no]), np.flatnonzero(shares[no])
+            shares[np.ix_(sources, targets)] += np.outer(shares[sources, no], shares[no, targets])
+            shares[sources, no] = 0
+        starts, lasts = np.nonzero(shares[:, size:])
+        columns = {"start": names.take(starts), "event_name": names.take(lasts), "share": shares[starts, size + lasts]}
+        return pa.table(columns)
+
+    inner = blocks.selectExpr("event_name AS next_name", "event_name AS inner_name")
+    own = moves.join(blocks, "event_name").join(inner, "next_name", "left")
+    summed = own.groupBy("block", "event_name", "inner_name").agg(*named(weight="sum(weight)"))
+    lasts = summed.groupBy("block").applyInArrow(last_names, "start string, event_name string, share double")
+    leaving = own.where("inner_name IS NULL").select("*", *named(total="sum(weight) OVER (PARTITION BY event_name)"))
+    weights = named(weight="sum(share * weight / total)", wins="sum(share * wins / total)")
+    return lasts.join(leaving, "event_name").groupBy(*named(event_name="start"), "next_name").agg(*weights)
+
+
+def _redirected(moves: DataFrame, ways_out: DataFrame) -> DataFrame:
+    """The moves of the names that are left, with those into an eliminated name replaced by its ways out."""
+    left = moves.join(ways_out.select("event_name").distinct(), "event_name", "left_anti")
+    detours = left.join(ways_out.toDF("next_name", "beyond", "share", "share_won"), "next_name", "left")
+    weights = named(weight="sum(weight * coalesce(share, 1))", wins="sum(wins + weight * coalesce(share_won, 0))")
+    return detours.groupBy("event_name", *named(next_name="IF(share IS NULL, next_name, beyond)")).agg(*weights)

@@ -18,42 +18,38 @@ from tallyhouse.settings import DateRange
 
 # A user is recently active, or churns, by what they do in this many days before or after a cut-off.
 HORIZON_DAYS = 30
-# Behaviour is described by this many days up to the cut-off, the same for training and scoring.
-HISTORY_DAYS = 60
-
-_TRAITS = ("days_idle", "days_known", "days_active", "milestone")
-_FEATURES = (
-    "log1p(days_idle)",
-    "log1p(days_known)",
-    "log1p(days_active)",
+
+# Rounded, so that users fall into a bounded number of kinds however long the history is.
+_FEATURES = {
+    "idle": "round(log1p(days_idle), 1)",
+    "known": "round(log1p(days_known), 1)",
+    "active": "round(log1p(days_active), 1)",
     # The current pause, measured in the user's usual pauses.
-    "log1p(days_idle * days_active / (days_known - days_idle + 1))",
-    f"double(milestone = {len(MILESTONES)})",
-)
+    "overdue": "round(log1p(days_idle * days_active / (days_known - days_idle + 1)), 1)",
+    "activated": f"double(milestone = {len(MILESTONES)})",
+}
 
 
 def user_traits(events: DataFrame, cutoff: date) -> DataFrame:
-    """For each user recently active at ``cutoff``: their behaviour until then, and whether they churned.
-
-    A user's active days are the bits of one integer, so the aggregation keeps a few bytes per user.
-    """
-    span = DateRange.trailing(cutoff + timedelta(days=HORIZON_DAYS), HISTORY_DAYS + HORIZON_DAYS)
+    """For each user recently active at ``cutoff``: their behaviour in all events until then, and if they churned."""
+    known = DateRange(end=cutoff + timedelta(days=HORIZON_DAYS))
     milestone = by_case("event_name", {name: literal(no) for no, name in enumerate(MILESTONES, 1)}, "0")
     return (
         of_known_users(events)
-        .where(span.covers_micros("event_timestamp"))
+        .where(known.covers_micros("event_timestamp"))
         .select("*", *named(ago=f"datediff({literal(cutoff)}, {day_of_micros('event_timestamp')})"))
         .groupBy(USER)
         .agg(
             *named(
                 days_idle="min(IF(ago >= 0, ago, NULL))",
                 days_known="max(ago)",
-                days_active="bit_count(bit_or(IF(ago >= 0, shiftleft(1L, ago), 0L)))",
+                days_active="size(collect_set(IF(ago >= 0, ago, NULL)))",
                 milestone=f"max(IF(ago >= 0, {milestone}, 0))",
                 churned="min(ago) >= 0",
             )
         )
         .where(f"days_idle < {HORIZON_DAYS}")
+        .select("*", *named(**_FEATURES))
     )
 
 
@@ -61,13 +57,13 @@ def train_churn_model(events: DataFrame, cutoff: date, model_path: str) -> None:
     """Fit and store a logistic regression that knows nothing after ``cutoff``.
 
     Its examples are the users of one horizon earlier, whose outcome is known by ``cutoff``. Users with
-    equal traits become one weighted example. Traits are small counts of days, so the number of examples
-    is bounded whatever the audience, and in one sorted partition the fit repeats to the last bit.
+    equal features become one weighted example, so the number of examples is bounded whatever the audience,
+    and in one sorted partition the fit repeats to the last bit.
     """
     users = user_traits(events, cutoff - timedelta(days=HORIZON_DAYS))
-    seen = users.groupBy(*_TRAITS, *named(label="double(churned)")).agg(*named(weight="double(count(*))"))
+    seen = users.groupBy(*_FEATURES, *named(label="double(churned)")).agg(*named(weight="double(count(*))"))
     # Half a user of each outcome keeps the fit defined when the history shows only one outcome, or none.
-    prior = literal_rows(events.sparkSession, dict(seen.dtypes), [(0, 0, 1, 0, y, 0.5) for y in (0, 1)])
+    prior = literal_rows(events.sparkSession, dict(seen.dtypes), [(*[0] * len(_FEATURES), y, 0.5) for y in (0, 1)])
     examples = seen.union(prior).repartition(1).sortWithinPartitions(*seen.columns)
     learner = LogisticRegression(weightCol="weight", regParam=0.005, tol=1e-4, family="binomial")
     learner.fit(_with_features(examples)).save(model_path)

@@ -18,12 +18,12 @@ from tests.builders import day, event, micros, moment
 from tests.support import duck, rows
 
 
-@pytest.mark.parametrize("direct_names", [500, 0])
-def test_activation_chances_worked_out_by_hand(land, direct_names):
+@pytest.mark.parametrize("block_names", [1000, 1])
+def test_activation_chances_worked_out_by_hand(land, block_names):
     journeys = {"u1": "a a b today_tab c", "u2": "a b", "u3": "a c c", "u4": "b today_tab", None: "c today_tab"}
     sent = [event(u, name, f"04-20 10:0{n}") for u in journeys for n, name in enumerate(journeys[u].split())]
     log = land(app_events=sent * 2).read("app_events")
-    assert rows(activation_probability(log, direct_names=direct_names)) == [
+    assert rows(activation_probability(log, block_names=block_names)) == [
         ("a", 4, pytest.approx(4 / 9)),
         ("b", 3, pytest.approx(2 / 3)),
         ("c", 2, 0),
@@ -31,16 +31,42 @@ def test_activation_chances_worked_out_by_hand(land, direct_names):
     ]
 
 
-def test_both_activation_solvers_agree_on_a_cycle(land):
-    journeys = ["a b a", *["a b today_tab"] * 20, *["a"] * 20]
-    sent = [event(str(u), x, f"04-20 10:0{n}") for u, j in enumerate(journeys) for n, x in enumerate(j.split())]
-    log = land(app_events=sent).read("app_events")
-    direct, iterated = (
-        dict(rows(activation_probability(log, direct_names=limit), "event_name", "probability"))
-        for limit in (500, 0)
-    )
-    assert direct["a"] == pytest.approx(20 / 41)
-    assert iterated == pytest.approx(direct, abs=1e-9)
+def walked(land, journeys):
+    start = moment("04-20")
+    sent = [
+        event(str(user), name, start + timedelta(seconds=place))
+        for user, journey in enumerate(journeys)
+        for place, name in enumerate(journey)
+    ]
+    return land(app_events=sent).read("app_events")
+
+
+def test_activation_chances_on_a_cycle(land):
+    log = walked(land, [journey.split() for journey in ["a b a", *["a b today_tab"] * 20, *["a"] * 20]])
+    chances = dict(rows(activation_probability(log), "event_name", "probability"))
+    assert chances == pytest.approx({"a": 20 / 41, "b": 40 / 41, "today_tab": 1}, abs=1e-12)
+
+
+@pytest.mark.parametrize("block_names", [1000, 300])
+def test_activation_of_many_names_with_a_slow_cycle_solves_the_equations(land, block_names):
+    draw, ring, hubs = random.Random(4), [f"ring{n}" for n in range(400)], [f"hub{n}" for n in range(12)]
+    journeys = [ring * 20 + ["hub0", "today_tab"], ring * 20, ["lost", "lost too"] * 50]
+    for n in range(300):
+        journeys.append([*draw.choices(hubs, k=3), f"rare{n}", *draw.choices(hubs, k=2), *["today_tab"][: n % 2]])
+
+    names = sorted({name for journey in journeys for name in journey})
+    place = {name: no for no, name in enumerate([*names, None])}
+    steps = np.zeros((len(names), len(place)))
+    for journey in journeys:
+        for name, following in zip(journey, [*journey[1:], None]):
+            steps[place[name], place[following]] += 1
+    shares = steps[:, :-1] / steps.sum(axis=1, keepdims=True)
+    expected = np.linalg.solve(np.eye(len(names)) - shares, np.array(names) == "today_tab")
+
+    solved = activation_probability(walked(land, journeys), block_names=block_names)
+    chances = dict(rows(solved, "event_name", "probability"))
+    assert chances == pytest.approx(dict(zip(names, expected)), abs=1e-10)
+    assert (chances["lost"], chances["today_tab"]) == (0, 1)
 
 
 def test_segments_are_settled_and_beat_the_most_used_feature(land, warehouse):
@@ -93,6 +119,14 @@ def test_churn_scores_beat_idle_days_and_know_nothing_of_the_future(spark, data_
     assert [row[3] for row in blind] == list(table.chance)
 
 
+def test_churn_traits_use_the_whole_history(land):
+    cutoff = moment("03-31")
+    sent = [event("old", "today_tab", cutoff - timedelta(days=400))]
+    sent += [event("old", at=cutoff - timedelta(days=ago)) for ago in (2, 66, 66, 130, -31)]
+    traits = churn.user_traits(land(app_events=sent).read("app_events"), cutoff.date())
+    assert rows(traits, "days_idle", "days_known", "days_active", "milestone", "churned") == [(2, 400, 4, 5, True)]
+
+
 def test_churn_scores_exist_without_anything_to_learn_from(spark, land):
     landing = land(app_events=[event("new", at=moment("03-31") - timedelta(days=29)), event(None)])
     assert rows(users.churn_prediction(spark, landing.root)) == [("new", 29, True, 0.5)]
