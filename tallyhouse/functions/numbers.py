@@ -17,6 +17,8 @@ _CASTABLE = literal(
     r"(?Us)^\s*+(?:[+-]?(0++\.?0*+|\.0++)[eE][+-]?[0-9]++"
     rf"|({_MANTISSA})(?:([eE][+-]?)0*([0-9]{{1,4}}+)[0-9]*+)?+)\s*+\z|^.++"
 )
+# Each digit after the nineteenth significant one. Those cannot reach a bigint's units, but could round them up.
+_EXCESS_DIGIT = literal(r"(^[+-]?[0.]*+(?:[0-9]\.?){19}|\G(?!^)\.?)[0-9]")
 
 
 def is_number(text: str) -> str:
@@ -31,7 +33,8 @@ def decimal_number(text: str, decimal_type: str) -> str:
 
 def whole_number(text: str) -> str:
     """``text`` truncated toward zero to a bigint; null if it is no number or too large."""
-    unusual = f"try_cast(try_cast({_castable(text)} AS DECIMAL(38,19)) AS BIGINT)"
+    zeroed = f"regexp_replace({_castable(text)}, {_EXCESS_DIGIT}, '$1' '0')"
+    unusual = f"try_cast(try_cast({zeroed} AS DECIMAL(38,19)) AS BIGINT)"
     return f"IF({text} RLIKE {_PLAIN}, CAST(substring_index({text}, '.', 1) AS BIGINT), {unusual})"
 
 
@@ -39,6 +42,11 @@ def _castable(text: str) -> str:
     return f"regexp_replace({text}, {_CASTABLE}, '$1$2$3$4')"
 
 
+def widened(count: str) -> str:
+    """A bigint in a type whose sums, of up to a billion of the largest, do not overflow."""
+    return f"CAST({count} AS DECIMAL(19,0))"
+
+
 def ratio(dividend: str, divisor: str) -> str:
     """The unrounded quotient as a double; null if the divisor is zero."""
     return f"try_divide(CAST({dividend} AS DOUBLE), {divisor})"
@@ -61,5 +69,5 @@ def money(amount: str) -> str:
 
 
 def map_total(counts: str) -> str:
-    """The sum of all values of a map of counts; null values and a null map count 0."""
-    return f"coalesce(aggregate(map_values({counts}), 0L, (total, n) -> total + coalesce(n, 0)), 0L)"
+    """The sum of all values of a map of counts; null values, a null map and a sum beyond bigint count 0."""
+    return f"coalesce(aggregate(map_values({counts}), 0L, (total, n) -> try_add(total, coalesce(n, 0))), 0L)"

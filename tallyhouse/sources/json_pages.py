@@ -1,8 +1,8 @@
 """Landed API responses: rows with an ``http_status`` and a JSON ``body``.
 
 Each body is parsed once, into a variant, and then cast to a declared layout. Unlike ``from_json``, that
-keeps every digit of a decimal, never yields half of a cut-off body, and turns a value of the wrong shape
-into null without losing its neighbours.
+never yields half of a cut-off body, and turns a value of the wrong shape into null without losing its
+neighbours. Numbers keep every digit: those that a variant would hold as a double are passed on as text.
 """
 
 from __future__ import annotations
@@ -18,6 +18,13 @@ UNREADABLE = "unreadable"
 # The parser stops after the first complete value. Parsing ``[<body>,"<mark>"]`` and finding the mark in
 # second place proves that the body is one value with nothing after it.
 _END_MARK = "tallyhouse:end-of-body"
+# The first group runs up to the next number that has an exponent or is too long for a decimal, the second group.
+_INEXACT_NUMBER = literal(
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9.]{1,38}+(?![0-9.eE]))*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
+)
+# A variant holds 128 MiB, which no body below this size can reach.
+_LARGE_BODY_BYTES = 16 << 20
 
 
 def with_content(responses: DataFrame, path: str, layout: str) -> DataFrame:
@@ -26,9 +33,17 @@ def with_content(responses: DataFrame, path: str, layout: str) -> DataFrame:
     Args:
         path: SQL expression for the dotted path, so it may differ from row to row.
         layout: The SQL type of the content. Whatever does not have that shape is null.
+
+    A valid body that is too large for Spark to parse fails the job: it must not pass for an unreadable one.
     """
     marked = f"""concat('[', body, ',"{_END_MARK}"]')"""
-    parsed = responses.selectExpr("*", f"IF(http_status = 200, try_parse_json({marked}), NULL) AS _json")
+    exact = f"""regexp_replace({marked}, {_INEXACT_NUMBER}, '$1"$2"')"""
+    too_large = (
+        f"IF(octet_length(body) > {_LARGE_BODY_BYTES} AND json_array_length({marked}) = 2,"
+        " raise_error('a valid response of ' || octet_length(body) || ' bytes is too large to parse'), NULL)"
+    )
+    variant = f"IF(http_status = 200, coalesce(try_parse_json({exact}), {too_large}), NULL)"
+    parsed = responses.select("*", *named(_json=variant))
     whole = f"try_variant_get(_json, '$[1]', 'string') <=> {literal(_END_MARK)}"
     return parsed.select(
         "*",

@@ -32,6 +32,7 @@ def number_like_texts():
     pieces = ["0", "00", "1", "5", "99", "004", "123456789", ".", ".", "-", "+", "e", "E-", " ", "\xa0", "x"]
     drawn = {"".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(2500)}
     edges = {"9223372036854775807.9", "-9223372036854775808", "0." + "9" * 40, "2.674" + "9" * 40, "0e50"}
+    edges |= {"." + "9" * 20, "9" * 25 + "e-24", "-0.000" + "9" * 30 + "e22", "922337203685477580.7" + "9" * 25 + "e1"}
     return sorted({x for x in drawn if not re.search("[eE]-?[0-9]{10}", x)} | edges | set(ODD_NUMBERS))
 
 

@@ -5,12 +5,15 @@ import gzip
 import io
 import random
 
+import pytest
+from pyspark.errors import SparkRuntimeException
+
 from tallyhouse import DateRange, Landing, Run
 from tallyhouse.operators import store
 from tallyhouse.plans import loads
 from tallyhouse.sources.delimited import csv_records
 from tallyhouse.sources.event_shards import latest_shard, read_event_shards, shards, write_event_shards
-from tallyhouse.sources.json_pages import read_json_pages
+from tallyhouse.sources.json_pages import read_json_pages, usable_content
 from tests.builders import ad_page, day, event, segment, studio_file
 from tests.support import plan_of, rows
 
@@ -34,6 +37,13 @@ def test_a_value_of_the_wrong_shape_spares_its_neighbours(land):
     ]
 
 
+def test_a_valid_body_that_is_too_large_fails_loudly(spark):
+    body = """'{"data":[' || repeat('"' || repeat('x', 10000000 + int(id)) || '",', 14) || '0]}'"""
+    page = spark.range(1, numPartitions=1).selectExpr("200 AS http_status", f"{body} AS body")
+    with pytest.raises(SparkRuntimeException, match="too large to parse"):
+        usable_content(page, "'data'", "array<string>").count()
+
+
 def test_csv_round_trip(land):
     draw = random.Random(2)
     pieces = ["a", '"', '""', ",", "\n", "\r\n", " ", "\U0001f33f"]
