@@ -47,18 +47,9 @@ def approx_rolling_users(sketches: DataFrame, windows: Sequence[int] = ROLLING_W
 def heavy_users(events: DataFrame, share: float = 0.002) -> DataFrame:
     """The devices that send more than ``share`` of all events: candidates for the exclusion list.
 
-    A frequent-items sketch names at most ``2 / share`` candidates and cannot miss a heavy device. A second
-    pass counts only those, so the counts are in fact exact.
+    The counts are exact. Each task adds up its own rows first, so a heavy device is one row per task in the
+    shuffle, and the total is taken from that same shuffle.
     """
-    users = of_known_users(events).select(USER)
-    # All sketches meet in one task, so there is one per core instead of one per input split.
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    found = users.coalesce(cores).stat.freqItems([USER], share / 2)
-    candidates = found.selectExpr(f"explode({USER}_freqItems) AS candidate")
-    return (
-        users.join(F.broadcast(candidates), F.expr(f"{USER} = candidate"), "left")
-        .groupBy(*named(**{USER: "candidate"}))
-        .agg(*named(approx_events="count(*)"))
-        .selectExpr("*", "sum(approx_events) OVER () AS total_events")
-        .where(f"{USER} IS NOT NULL AND approx_events > {share} * total_events")
-    )
+    counts = of_known_users(events).groupBy(USER).agg(*named(approx_events="count(*)"))
+    total = counts.agg(F.sum("approx_events")).scalar()
+    return counts.withColumn("total_events", total).where(f"approx_events > {share} * total_events")
