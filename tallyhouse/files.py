@@ -20,6 +20,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     def exists(self) -> bool:
         system, path = self._resolve(self.path)
         return system.exists(path)
@@ -28,6 +32,11 @@ class Folder:
         system, path = self._resolve(self.path)
         return system.isFile(path)
 
+    def size(self) -> int:
+        """The bytes of all files below."""
+        system, path = self._resolve(self.path)
+        return system.getContentSummary(path).getLength()
+
     def create(self) -> None:
         system, path = self._resolve(self.path)
         if not system.mkdirs(path):
@@ -38,6 +47,11 @@ class Folder:
         if not system.rename(path, self._resolve(target.path)[1]):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Only for a folder that the caller made in this run."""
+        system, path = self._resolve(self.path)
+        system.delete(path, True)
+
     @contextmanager
     def temporary(self, purpose: str) -> Iterator[Folder]:
         """A new folder inside this one that is removed again at the end of the block."""
@@ -45,16 +59,19 @@ class Folder:
         try:
             yield made
         finally:
-            system, path = self._resolve(made.path)
-            system.delete(path, True)
+            made.remove()
 
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The entries that match a glob ``pattern``, each as the parts of its path below this folder."""
         escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
         system, path = self._resolve(f"{escaped}/{pattern}")
-        depth = pattern.count("/") + 1
-        matches = system.globStatus(path) or ()
-        return [tuple(match.getPath().toString().split("/")[-depth:]) for match in matches]
+        matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(path))
+        if not matches:
+            return []
+        # Fetched as one text, "{first,second}", since each entry by itself would take three calls into the JVM.
+        listing = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(matches)
+        root = matches[0].toString().rsplit("/", pattern.count("/") + 1)[0]
+        return [tuple(match.split("/")) for match in f",{listing[1:-1]}".split(f",{root}/")[1:]]
 
     def _resolve(self, location: str):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -1,6 +1,14 @@
 """The stored tables. Loads take their types, defaults and keys from here and nowhere else."""
 
-from tallyhouse.warehouse.spec import TableSpec, metrics, optional, required
+from dataclasses import replace
+
+from tallyhouse.warehouse.spec import Precedence, TableSpec, metrics, optional, required
+
+
+def _latest_fetch(source_id: str) -> Precedence:
+    """The row that was fetched last holds, and of one fetch that with the higher id."""
+    return Precedence((*optional("timestamp", "fetched_at"), *optional("bigint", source_id)))
+
 
 EVENT_COUNTS = TableSpec(
     "event_counts",
@@ -27,6 +35,8 @@ USER_PROPERTIES = TableSpec(
 USER_BEHAVIOR = TableSpec(
     "user_behavior",
     key=("user_pseudo_id",),
+    precedence=(Precedence(optional("date", "target_date")),),
+    unlogged=("city", "region", "country"),
     fields=(
         *required("string", "user_pseudo_id"),
         *optional("string", "city", "region", "country"),
@@ -42,6 +52,7 @@ USER_BEHAVIOR = TableSpec(
 USER_JOURNEY = TableSpec(
     "user_journey",
     key=("user_id",),
+    precedence=(_latest_fetch("record_id"),),
     fields=(
         *required("string", "user_id"),
         *optional("timestamp", "signed_up_at", "first_log_at", "last_log_at"),
@@ -62,12 +73,18 @@ USER_JOURNEY = TableSpec(
     ),
 )
 
+_ENGAGEMENT = ("impressions", "impressions_unique", "page_views", "page_views_unique")
+
 STORE_DAILY = TableSpec(
     "store_daily",
     key=("date",),
+    precedence=(
+        Precedence(optional("date", "downloads_processed")),
+        Precedence(optional("date", "engagement_processed"), decides=_ENGAGEMENT),
+    ),
     fields=(
         *required("date", "date"),
-        *metrics("bigint", "impressions", "impressions_unique", "page_views", "page_views_unique"),
+        *metrics("bigint", *_ENGAGEMENT),
         *metrics("bigint", "downloads", "redownloads"),
     ),
 )
@@ -100,6 +117,7 @@ GOOGLE_CAMPAIGNS = TableSpec(
 META_CAMPAIGNS = TableSpec(
     "meta_campaigns",
     key=("date", "campaign"),
+    precedence=(_latest_fetch("response_id"),),
     dated_by="date",
     fields=(
         *required("date", "date"),
@@ -114,6 +132,7 @@ META_CAMPAIGNS = TableSpec(
 REDDIT_CAMPAIGNS = TableSpec(
     "reddit_campaigns",
     key=("date", "campaign_id"),
+    precedence=(_latest_fetch("response_id"),),
     dated_by="date",
     fields=(
         *required("date", "date"),
@@ -128,6 +147,7 @@ REDDIT_CAMPAIGNS = TableSpec(
 CHANNEL_DAILY = TableSpec(
     "channel_daily",
     key=("channel_id", "date"),
+    precedence=(_latest_fetch("response_id"),),
     dated_by="date",
     fields=(
         *required("string", "channel_id"),
@@ -142,6 +162,8 @@ CHANNEL_DAILY = TableSpec(
 VIDEO_CATALOG = TableSpec(
     "video_catalog",
     key=("video_id",),
+    # Every run reads all descriptions, so its titles are never older than the stored ones.
+    precedence=(replace(_latest_fetch("response_id"), decides=("channel_id", "views")),),
     fields=(
         *required("string", "video_id", "channel_id"),
         *optional("string", "title"),
@@ -185,6 +207,15 @@ PAGE_DAILY = TableSpec(
 POST_INSIGHTS = TableSpec(
     "post_insights",
     key=("post_id", "date"),
+    precedence=(
+        Precedence(
+            (*_latest_fetch("record_id").fields, *optional("date", "run_date")),
+            new_wins="""IF(
+                new.platform = old.platform,
+                (new.fetched_at, new.record_id) >= (old.fetched_at, old.record_id),
+                (new.run_date, new.platform) > (old.run_date, old.platform))""",
+        ),
+    ),
     dated_by="date",
     fields=(
         *required("string", "post_id", "platform"),
@@ -224,12 +255,14 @@ SHORT_VIDEO_INSIGHTS = TableSpec(
 STUDIO_TOTALS = TableSpec(
     "studio_totals",
     key=("channel_id", "period"),
+    precedence=(_latest_fetch("file_id"),),
     fields=(*required("string", "channel_id", "period"), *metrics("bigint", "engaged_views")),
 )
 
 STUDIO_CHART = TableSpec(
     "studio_chart",
     key=("channel_id", "period", "video_id"),
+    precedence=(_latest_fetch("file_id"),),
     fields=(
         *required("string", "channel_id", "period", "video_id"),
         *optional("string", "video_title", "publish_time"),
@@ -241,6 +274,7 @@ STUDIO_CHART = TableSpec(
 STUDIO_VIDEO_STATS = TableSpec(
     "studio_video_stats",
     key=("channel_id", "video_id"),
+    precedence=(_latest_fetch("file_id"),),
     fields=(
         *required("string", "channel_id", "video_id"),
         *optional("string", "video_title", "publish_time"),
@@ -265,6 +299,44 @@ DAILY_USER_SKETCHES = TableSpec(
     "daily_user_sketches", key=("date",), fields=(*required("date", "date"), *required("binary", "sketch"))
 )
 
+# The stored results of analyses, each named after its analysis and replaced whole by the next run.
+ACTIVATION_FUNNEL = TableSpec(
+    "ordered_activation_funnel",
+    key=("step_no",),
+    fields=(
+        *required("int", "step_no"),
+        *required("string", "event_name"),
+        *required("bigint", "users"),
+        *optional("double", "conversion", "mean_seconds"),
+    ),
+)
+ACTIVATION_PROBABILITY = TableSpec(
+    "activation_probability",
+    key=("event_name",),
+    fields=(*required("string", "event_name"), *required("bigint", "visits"), *required("double", "probability")),
+)
+BEHAVIOR_SEGMENTS = TableSpec(
+    "behavior_segments",
+    key=("user_pseudo_id",),
+    fields=(
+        *required("string", "user_pseudo_id"),
+        *required("bigint", "feature_events"),
+        *required("int", "segment"),
+        *required("double", "distance"),
+    ),
+)
+CHURN_PREDICTION = TableSpec(
+    "churn_prediction",
+    key=("user_pseudo_id",),
+    fields=(
+        *required("string", "user_pseudo_id"),
+        *required("int", "days_idle"),
+        *required("boolean", "churned"),
+        *required("double", "churn_probability"),
+    ),
+)
+ANALYSIS_RESULTS = (ACTIVATION_FUNNEL, ACTIVATION_PROBABILITY, BEHAVIOR_SEGMENTS, CHURN_PREDICTION)
+
 
 def quarantine_of(spec: TableSpec) -> TableSpec:
     """The table of the input that was refused on its way into ``spec``.

@@ -13,6 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal, named, struct_of
+from tallyhouse.operators.rows import stack
 from tallyhouse.warehouse.spec import CREATED_AT, Field, TableSpec
 
 
@@ -31,13 +32,20 @@ def upserted_rows(
 
     Args:
         unsent_if_null: Columns in which null means that this row does not send them.
-        newer_by: Columns that order the versions of a row. An older row does not replace a newer one.
+        newer_by: Columns that order the versions of a row, in a table that declares no precedence. By either,
+            an older row does not replace a newer one.
     """
     sent, is_known = set(batch.columns), f"old.{CREATED_AT} IS NOT NULL"
-    applies = "true"
-    if newer_by:
-        new, old = (struct_of(f"{side}.{name}" for name in newer_by) for side in ("new", "old"))
-        applies = f"(NOT {is_known} OR {new} >= {old})"
+
+    def is_newer(order: Sequence[str]) -> str:
+        return " >= ".join(struct_of(f"{side}.{name}" for name in order) for side in ("new", "old"))
+
+    def new_wins(column: str) -> str:
+        naming = (rule for rule in spec.precedence if column in (*rule.decides, *rule.columns))
+        rule = next(naming, None) or next((rule for rule in spec.precedence if not rule.decides), None)
+        if rule and sent >= set(rule.columns):
+            return rule.new_wins or is_newer(rule.columns)
+        return is_newer(newer_by) if newer_by else "true"
 
     def merged(field: Field) -> str:
         if field.name in spec.key:
@@ -46,14 +54,23 @@ def upserted_rows(
         if field.name not in sent:
             return kept
         is_sent = f"new.{field.name} IS NOT NULL" if field.name in unsent_if_null else "true"
-        return f"IF({applies} AND {is_sent}, new.{field.name}, {kept})"
+        return f"IF((NOT {is_known} OR {new_wins(field.name)}) AND {is_sent}, new.{field.name}, {kept})"
 
-    columns = {field.name: merged(field) for field in spec.fields}
+    columns = {field.name: merged(field) for field in spec.batch_fields}
     columns[CREATED_AT] = f"coalesce(old.{CREATED_AT}, {literal(written_at)})"
     known = stored.join(batch, list(spec.key), "left_semi")
     return batch.alias("new").join(known.alias("old"), list(spec.key), "left").select(*named(**columns))
 
 
+def overlaid(layers: Sequence[DataFrame], spec: TableSpec) -> DataFrame:
+    """For each key, its row in the last of ``layers`` that has one."""
+    rows = layers[-1]
+    for no, layer in enumerate(layers[:-1]):
+        hidden = stack(upper.select(*spec.key) for upper in layers[no + 1 :])
+        rows = rows.unionByName(untouched_rows(layer, hidden, spec))
+    return rows
+
+
 def untouched_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """The stored rows whose key is not in ``batch``."""
     return stored.join(batch, list(spec.key), "left_anti")
@@ -68,7 +85,7 @@ def inserted_rows(batch: DataFrame, spec: TableSpec, written_at: datetime) -> Da
             return _default(field)
         return field.name if field.nullable else f"coalesce({field.name}, {_default(field)})"
 
-    columns = {field.name: inserted(field) for field in spec.fields} | {CREATED_AT: literal(written_at)}
+    columns = {field.name: inserted(field) for field in spec.batch_fields} | {CREATED_AT: literal(written_at)}
     return batch.select(*named(**columns))
 
 

@@ -43,18 +43,44 @@ def types_of(fields: Iterable[Field]) -> dict[str, str]:
     return {field.name: field.type for field in fields}
 
 
+@dataclass(frozen=True)
+class Precedence:
+    """Which of two versions of a row holds, in whatever order they are loaded.
+
+    Attributes:
+        fields: Stored with each row but hidden from readers. The greater version wins, or on a tie the new one.
+            A batch that does not send them always wins.
+        decides: The columns at stake, if not all that no other precedence names.
+        new_wins: SQL condition on ``new`` and ``old``, where comparing ``fields`` in their order is not enough.
+    """
+
+    fields: tuple[Field, ...]
+    decides: tuple[str, ...] = ()
+    new_wins: str | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration. Stored rows also carry ``created_at``, the time they were first written.
 
-    ``dated_by`` names a date in the key by which the table is split into folders, so that a merge
-    rewrites only the periods that it touches.
+    Attributes:
+        dated_by: A date in the key by which the table is split into periods; a merge opens only those it touches.
+        period: ``month`` or ``day``, for a table that does not follow its warehouse in this.
+        precedence: What keeps an older report from overwriting a newer one.
+        unlogged: Columns that are incidental, and so left out of the change log.
     """
 
     name: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     dated_by: str | None = None
+    period: str | None = None
+    precedence: tuple[Precedence, ...] = ()
+    unlogged: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if not set(self.key) <= {field.name for field in self.fields if not field.nullable}:
@@ -66,13 +92,22 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
+    @property
+    def hidden_columns(self) -> list[str]:
+        return [name for rule in self.precedence for name in rule.columns]
+
+    @property
+    def batch_fields(self) -> tuple[Field, ...]:
+        """All that a batch may send."""
+        return (*self.fields, *(field for rule in self.precedence for field in rule.fields))
+
     @property
     def stored_fields(self) -> tuple[Field, ...]:
-        return (*self.fields, Field(CREATED_AT, "timestamp"))
+        return (*self.batch_fields, Field(CREATED_AT, "timestamp"))
 
     def allowing_null(self, names: Collection[str]) -> list[Field]:
-        """The table's fields, with those in ``names`` made optional."""
-        return [replace(field, nullable=True) if field.name in names else field for field in self.fields]
+        """The batch fields, with those in ``names`` made optional."""
+        return [replace(field, nullable=True) if field.name in names else field for field in self.batch_fields]
 
     def add_columns(self, *fields: Field) -> TableSpec:
         """This table with those of ``fields`` that it lacks.

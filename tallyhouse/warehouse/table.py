@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter
-from collections.abc import Collection, Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -16,13 +17,16 @@ from tallyhouse.operators.rows import literal_rows
 from tallyhouse.session import apply_defaults, staged
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import versions
-from tallyhouse.warehouse.merge import inserted_rows, untouched_rows, upserted_rows
+from tallyhouse.warehouse.changes import change_log_of, differences
+from tallyhouse.warehouse.merge import inserted_rows, overlaid, untouched_rows, upserted_rows
 from tallyhouse.warehouse.spec import TableSpec, types_of
 from tallyhouse.warehouse.validation import DUPLICATE_KEY, REJECT_REASON, ROW_FAULTS, conform
-from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE
+from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE, Part, Retention
 
 # A period is named by what its dates start with: "2025-03" or "2025-03-09".
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
+# A merge leaves alone the layers that are more than this many times the size of what it writes anyway.
+LAYER_RATIO = 4
 
 log = logging.getLogger(__name__)
 
@@ -48,13 +52,16 @@ class Written:
 class Warehouse:
     """A folder of tables.
 
-    ``period`` is the unit in which new dated tables are rewritten: ``month``, or ``day`` where a single
-    day fills whole files. A table that exists keeps the unit that it has.
+    Attributes:
+        period: The unit in which new dated tables are split: ``month``, or ``day`` where a single day fills whole
+            files. A table that exists keeps the unit that it has.
+        retention: Removes what this run writes and then supersedes. Without it no stored file is ever removed.
     """
 
     spark: SparkSession
     root: str
     period: str = "month"
+    retention: Retention | None = None
 
     def __post_init__(self) -> None:
         if self.period not in PERIOD_LENGTHS:
@@ -66,44 +73,46 @@ class Warehouse:
         return Folder(self.spark, self.root)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.folder / spec.name, spec, self.period)
+        return Table(self.folder / spec.name, spec, spec.period or self.period, self.retention)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later writes have replaced. A retention job may remove them once older reads end."""
         tables = (self.folder / name for (name,) in self.folder.find("*"))
-        return [path for table in tables for path in versions.superseded_folders(table)]
+        return [path for table in tables for path in sorted(versions.superseded_folders(table))]
 
 
 class Table:
     """One stored table; get it as ``warehouse[spec]``."""
 
-    def __init__(self, folder: Folder, spec: TableSpec, period: str):
+    def __init__(self, folder: Folder, spec: TableSpec, period: str, retention: Retention | None = None):
         self.folder = folder
         self.spec = spec
         self._period = period
+        self._retention = retention
 
     def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
         """The rows as they are now, unaffected by later writes. Only the periods of ``days`` are opened."""
-        current = versions.current_folders(self.folder)
         if days == ALL_DAYS:
-            return self._scan(current.values())
+            return self._read(lambda period: True)
         if not self.spec.dated_by:
             raise ValueError(f"{self.spec.name} is not split by date; filter its rows instead")
         first, last = str(days.start or date.min), str(days.end or date.max)
-        folders = (path for period, path in current.items() if first[: len(period)] <= period <= last)
-        return self._scan(folders).where(days.covers(self.spec.dated_by))
+        return self._read(lambda period: first[: len(period)] <= period <= last).where(days.covers(self.spec.dated_by))
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """All rows of the periods that a write reported."""
-        current = versions.current_folders(self.folder)
-        return self._scan(path for period, path in current.items() if period in periods)
+        return self._read(lambda period: period in periods)
+
+    def read_dates(self, dates: Iterable[date]) -> DataFrame:
+        """All rows of the periods that hold any of ``dates``."""
+        return self.read_periods({str(day)[:length] for day in dates for length in PERIOD_LENGTHS.values()})
 
     def fetch(
         self, where: Column | str = "true", order: Sequence[Column | str] = (), limit: int | None = None
     ) -> DataFrame:
-        """The rows that meet ``where``, optionally sorted and cut after ``limit`` rows."""
+        """The rows that meet ``where``, optionally sorted, with ties in the order of the key, and cut at ``limit``."""
         rows = self.read().where(where)
-        rows = rows.orderBy(*order) if order else rows
+        rows = rows.orderBy(*order, *self.spec.key) if order or limit is not None else rows
         return rows if limit is None else rows.limit(limit)
 
     def upsert(
@@ -113,25 +122,36 @@ class Table:
         *,
         unsent_if_null: Collection[str] = (),
         newer_by: Sequence[str] = (),
+        log_under: date | None = None,
     ) -> Written:
         """Check ``batch`` and merge it by key as :func:`~.merge.upserted_rows` describes.
 
-        Nothing is deleted, and an empty batch writes nothing.
+        Nothing is deleted, and an empty batch writes nothing. A batch that is small beside its periods is stored
+        as a layer on top of them, and layers are combined as they grow. So a row is rewritten a logarithmic number
+        of times, and a read sees as many layers.
+
+        Args:
+            log_under: The date under which the table's change log records what the batch changes.
 
         Raises:
             BatchRefused: A column is unknown, a required value is missing, a value does not fit its type,
                 or a key is repeated.
         """
-        current = versions.current_folders(self.folder)
-        period = self._period_of_row(current)
+        current = versions.current_parts(self.folder)
+        period = self._period_of_row({part.period for part in current})
         with staged(self.folder.spark, self._conform(batch, unsent_if_null)) as rows:
             written = self._audit(rows, period)
-            if touched := written.periods & current.keys():
-                stored = self._scan(current[name] for name in touched)
-                changed = upserted_rows(stored, rows, self.spec, written_at, unsent_if_null, newer_by)
-                self._write(changed.unionByName(untouched_rows(stored, rows, self.spec)), period)
-            elif written.rows:
-                self._write(inserted_rows(rows, self.spec, written_at), period)
+            if touched := [part for part in current if part.period in written.periods]:
+                merged = upserted_rows(self._scan(touched), rows, self.spec, written_at, unsent_if_null, newer_by)
+            else:
+                merged = inserted_rows(rows, self.spec, written_at)
+            if log_under:
+                self._log(differences(self._scan(touched), merged, self.spec), current, log_under, written_at)
+            layer = self._layer_for(rows, touched) if touched else 0
+            if absorbed := [part for part in touched if part.layer >= layer]:
+                merged = merged.unionByName(untouched_rows(self._scan(absorbed), rows, self.spec))
+            if written.rows:
+                self._write(merged, period, layer)
         log.info("%s: merged %d rows", self.spec.name, written.rows)
         return written
 
@@ -139,16 +159,16 @@ class Table:
         """Like :meth:`upsert`, but keys that ``batch`` lacks leave the table. For undated tables."""
         if self.spec.dated_by:
             raise ValueError(f"{self.spec.name} is split by date and cannot be replaced as a whole")
-        period = literal(WHOLE_TABLE)
+        period, stored = literal(WHOLE_TABLE), self._scan(versions.current_parts(self.folder))
         with staged(self.folder.spark, self._conform(batch, ())) as rows:
             written = self._audit(rows, period)
-            self._write(upserted_rows(self.read(), rows, self.spec, written_at), period)
+            self._write(upserted_rows(stored, rows, self.spec, written_at), period, layer=0)
         return written
 
     def _conform(self, batch: DataFrame, unsent_if_null: Collection[str]) -> DataFrame:
-        sent = set(batch.columns)
+        sent, known = set(batch.columns), {*self.spec.columns, *self.spec.hidden_columns}
         needed = {field.name for field in self.spec.fields if field.default is None and not field.nullable}
-        faults = {f"unknown column {name}": 1 for name in sorted(sent - set(self.spec.columns))}
+        faults = {f"unknown column {name}": 1 for name in sorted(sent - known)}
         faults |= {f"missing column {name}": 1 for name in sorted((needed | set(self.spec.key)) - sent)}
         if faults:
             raise BatchRefused(self.spec.name, faults)
@@ -165,19 +185,45 @@ class Table:
             raise BatchRefused(self.spec.name, dict(faults))
         return Written(sum(row["size"] for row in periods), frozenset(row["_period"] for row in periods))
 
-    def _write(self, rows: DataFrame, period: str) -> None:
+    def _layer_for(self, staged_rows: DataFrame, touched: Sequence[Part]) -> int:
+        """The layer that a batch is written as. It takes in what its periods have from that layer upwards."""
+        spark, layer = self.folder.spark, 1 + max(part.layer for part in touched)
+        size = Folder(spark, unquote(staged_rows.inputFiles()[0])).parent.size()
+        while layer:
+            below = sum(Folder(spark, part.path).size() for part in touched if part.layer == layer - 1)
+            if below > LAYER_RATIO * size:
+                break
+            layer, size = layer - 1, size + below
+        return layer
+
+    def _log(self, entries: DataFrame, current: Sequence[Part], day: date, written_at: datetime) -> None:
+        spec, based_on = change_log_of(self.spec), max((part.number for part in current), default=0)
+        context = named(date=literal(day), table_name=literal(self.spec.name), based_on=literal(based_on))
+        change_log = Table(self.folder.parent / spec.name, spec, self._period, self._retention)
+        change_log.upsert(entries.select("*", *context), written_at)
+
+    def _write(self, rows: DataFrame, period: str, layer: int) -> None:
         if self.spec.dated_by:
             rows = rows.select("*", *named(**{PERIOD: period})).hint("rebalance", PERIOD)
             writer = rows.sortWithinPartitions(PERIOD, self.spec.dated_by).write.partitionBy(PERIOD)
         else:
             writer = rows.write
-        versions.write_version(self.folder, writer)
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        spark, fields, paths = self.folder.spark, self.spec.stored_fields, sorted(folders)
+        number = versions.write_version(self.folder, writer, layer)
+        if self._retention:
+            self._retention.after_write(self.folder, number)
+
+    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
+        parts = (part for part in versions.current_parts(self.folder) if is_wanted(part.period))
+        return self._scan(parts).drop(*self.spec.hidden_columns)
+
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        spark, fields, paths = self.folder.spark, self.spec.stored_fields, defaultdict(list)
+        for part in parts:
+            paths[part.layer].append(part.path)
         if not paths:
             return literal_rows(spark, types_of(fields), [])
-        rows = spark.read.schema(", ".join(f"{field.name} {field.type}" for field in fields)).parquet(*paths)
+        reader = spark.read.schema(", ".join(f"{field.name} {field.type}" for field in fields))
+        rows = overlaid([reader.parquet(*sorted(paths[layer])) for layer in sorted(paths)], self.spec)
         defaults = {field.name: field.default for field in fields if field.added and not field.nullable}
         return rows.fillna(defaults) if defaults else rows
 

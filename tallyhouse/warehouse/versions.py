@@ -1,14 +1,19 @@
 """Where a table's files lie, such that a job stopped at any point leaves the table as it was.
 
-A write never touches an existing file. It adds ``<table>/version=<n>``, which holds the whole table or,
-in folders ``period=<p>``, the whole of each period that it changed. A version counts once Spark has left
-its ``_SUCCESS`` marker, and readers take each period from the newest version that has it. Each table has
-one writer at a time.
+A write never touches an existing file. It adds ``<table>/version=<n>``, with a folder ``period=<p>`` for each
+period that it changed if the table is dated. A version counts once Spark has left its ``_SUCCESS`` marker.
+
+A version holds the whole of its periods, unless it is called ``version=<n>-<layer>``. Then it holds only recently
+changed rows, which hide those of the same key in lower layers. A version supersedes the older folders of its
+periods from its own layer upwards. Each table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import time
 from collections import defaultdict
+from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrameWriter
 
@@ -18,37 +23,84 @@ PERIOD = "period"
 WHOLE_TABLE = ""
 
 
-def write_version(table: Folder, writer: DataFrameWriter) -> None:
-    """Write the table's next version. Unfinished versions keep their numbers, so nothing is written over."""
-    number = 1 + max((int(_value(name)) for (name,) in table.find("version=*")), default=0)
+class Part(NamedTuple):
+    """The folder in which one version keeps one period."""
+
+    number: int
+    layer: int
+    period: str
+    path: str
+
+
+def write_version(table: Folder, writer: DataFrameWriter, layer: int = 0) -> int:
+    """Write the table's next version and give its number. Unfinished ones keep theirs: nothing is written over."""
+    number = 1 + max((_number_and_layer(name)[0] for (name,) in table.find("version=*")), default=0)
     writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(f"{table.path}/version={number}", mode="errorifexists")
+    writer.parquet(_version_path(table, number, layer), mode="errorifexists")
+    return number
+
+
+def current_parts(table: Folder) -> list[Part]:
+    """What a read opens."""
+    return _not_superseded(_finished_parts(table))
+
 
+def superseded_folders(table: Folder) -> dict[str, int]:
+    """The finished folders that no new read will open, whole versions or single periods, with their numbers."""
+    finished = _finished_parts(table)
+    current = set(_not_superseded(finished))
+    in_use = {part.number for part in current}
+    return {
+        part.path if part.number in in_use else _version_path(table, part.number, part.layer): part.number
+        for part in finished
+        if part not in current
+    }
 
-def current_folders(table: Folder) -> dict[str, str]:
-    """The folder to read for each period."""
-    return {period: path for parts in _finished_versions(table).values() for period, path in parts.items()}
 
+class Retention:
+    """Removes versions that this run wrote, once they have been superseded for longer than ``grace``.
 
-def superseded_folders(table: Folder) -> list[str]:
-    """The finished folders that no new read will open: whole versions, or single periods of a version."""
-    superseded, rewritten = [], set()
-    for version, parts in reversed(_finished_versions(table).items()):
-        stale = [path for period, path in parts.items() if period in rewritten]
-        superseded += [version] if len(stale) == len(parts) else stale
-        rewritten.update(parts)
-    return sorted(superseded)
+    That bounds what a stream leaves behind. ``grace`` must outlast the longest read, the run's own included.
+    Versions of other runs are never touched.
+    """
 
+    def __init__(self, grace: timedelta):
+        self.grace = grace
+        self._written: dict[str, set[int]] = defaultdict(set)
+        self._superseded_at: dict[str, float] = {}
 
-def _finished_versions(table: Folder) -> dict[str, dict[str, str]]:
-    """For the path of each completely written version, oldest first, the path of each of its periods."""
-    finished = sorted((name for name, _ in table.find("version=*/_SUCCESS")), key=lambda v: int(_value(v)))
-    parts = defaultdict(dict)
+    def after_write(self, table: Folder, number: int) -> None:
+        own, now = self._written[table.path], time.monotonic()
+        own.add(number)
+        for path, version in superseded_folders(table).items():
+            if version in own and now - self._superseded_at.setdefault(path, now) >= self.grace.total_seconds():
+                Folder(table.spark, path).remove()
+                del self._superseded_at[path]
+
+
+def _finished_parts(table: Folder) -> list[Part]:
+    """The parts of all completely written versions, oldest first."""
+    finished, periods = [name for name, _ in table.find("version=*/_SUCCESS")], defaultdict(dict)
     for version, name in table.find(f"version=*/{PERIOD}=*") if finished else ():
-        parts[version][_value(name)] = f"{table.path}/{version}/{name}"
-    paths = {version: f"{table.path}/{version}" for version in finished}
-    return {path: parts[version] or {WHOLE_TABLE: path} for version, path in paths.items()}
+        periods[version][name.removeprefix(f"{PERIOD}=")] = f"{table.path}/{version}/{name}"
+    return sorted(
+        Part(*_number_and_layer(version), period, path)
+        for version in finished
+        for period, path in (periods[version] or {WHOLE_TABLE: f"{table.path}/{version}"}).items()
+    )
+
+
+def _not_superseded(parts: list[Part]) -> list[Part]:
+    layers = defaultdict(list)
+    for part in parts:
+        layers[part.period] = [*(lower for lower in layers[part.period] if lower.layer < part.layer), part]
+    return [part for of_period in layers.values() for part in of_period]
+
+
+def _version_path(table: Folder, number: int, layer: int) -> str:
+    return f"{table.path}/version={number}-{layer}" if layer else f"{table.path}/version={number}"
 
 
-def _value(folder_name: str) -> str:
-    return folder_name.partition("=")[2]
+def _number_and_layer(folder_name: str) -> tuple[int, int]:
+    number, _, layer = folder_name.removeprefix("version=").partition("-")
+    return int(number), int(layer or 0)

@@ -3,14 +3,17 @@
 import random
 import shutil
 from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse import DateRange
 from tallyhouse.operators.rows import literal_rows
 from tallyhouse.warehouse import versions
+from tallyhouse.warehouse.changes import change_log_of, net_changes
 from tallyhouse.warehouse.spec import TableSpec, metrics, optional, required
 from tallyhouse.warehouse.table import BatchRefused
 from tallyhouse.warehouse.validation import conform
@@ -144,6 +147,68 @@ def test_a_table_is_whole_without_its_superseded_folders(warehouse, batch):
     assert warehouse.superseded_folders() == []
 
 
+def pages(spark, numbers, hits, date=APRIL):
+    """A batch that is large enough for the size of its files to follow its number of rows."""
+    columns = (f"DATE'{date}' AS date", "string(id) AS page", "sha2(string(id), 512) AS note", f"{hits}L AS hits")
+    return spark.range(numbers.start, numbers.stop, numPartitions=1).selectExpr(*columns)
+
+
+def rows_written(table, batch):
+    before = files_of(table)
+    table.upsert(batch, SECOND)
+    return sum(pq.read_metadata(file).num_rows for file in files_of(table) - before if file.suffix == ".parquet")
+
+
+@pytest.mark.parametrize("dated_by", ["date", None])
+def test_small_batches_leave_a_large_table_alone_until_they_add_up(spark, warehouse, dated_by):
+    table, expected, written = warehouse[replace(SPEC, dated_by=dated_by)], {}, []
+    batches = [range(20_000), range(7, 8), range(19_500, 20_500), range(19_999, 20_000), range(7, 9), range(6_000)]
+    for hits, numbers in enumerate(batches):
+        written.append(rows_written(table, pages(spark, numbers, hits)))
+        expected |= dict.fromkeys(map(str, numbers), hits)
+        assert rows(table.read(), "page", "hits") == sorted(expected.items())
+    assert written == [20_000, 1, 1_001, 1, 3, 20_500]
+    assert len(versions.current_parts(table.folder)) == 1
+
+
+def test_retention_bounds_the_versions_of_its_own_run_and_spares_all_others(warehouse, batch):
+    def versions_after_three_merges(grace):
+        table = replace(warehouse, retention=versions.Retention(grace))[SPEC]
+        for hits in range(3):
+            table.upsert(batch("hits", (APRIL, "a", hits)), SECOND)
+        assert rows(table.read(), "hits") == [(2,), (9,)]
+        return sorted(int(name.removeprefix("version=")) for (name,) in table.folder.find("version=*"))
+
+    warehouse[SPEC].upsert(batch("hits", (MARCH, "a", 9), (APRIL, "a", 9)), FIRST)
+    assert versions_after_three_merges(timedelta(hours=1)) == [1, 2, 3, 4]
+    assert versions_after_three_merges(timedelta(0)) == [1, 2, 3, 4, 7]
+
+
+def test_the_change_log_survives_a_stop_and_a_repeat(warehouse, batch, monkeypatch):
+    def stop_before_the_table(folder, writer, layer, write=versions.write_version):
+        if folder.path.endswith(SPEC.name):
+            raise KeyboardInterrupt
+        return write(folder, writer, layer)
+
+    table, change_log = warehouse[SPEC], warehouse[change_log_of(SPEC)]
+    table.upsert(batch("note", (APRIL, "same", None), (APRIL, "other", None)), FIRST)
+    night = batch("note", (APRIL, "same", None), (APRIL, "other", ""), (MARCH, "new", None))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(versions, "write_version", stop_before_the_table)
+        table.upsert(night, SECOND, log_under=APRIL)
+    for _ in range(2):
+        table.upsert(night, SECOND, log_under=APRIL)
+
+    values = '{"date":"2025-04-01","page":"other","note":%s,"hits":0}'
+    assert rows(change_log.read(), "row_key", "old_values", "new_values") == [
+        ('{"date":"2025-03-31","page":"new"}', None, '{"date":"2025-03-31","page":"new","note":null,"hits":0}'),
+        ('{"date":"2025-04-01","page":"other"}', values % "null", values % '""'),
+    ]
+    assert rows(net_changes(change_log.read())) == [("visits", 1, 1)]
+    table.upsert(batch("note", (APRIL, "other", None), (MARCH, "new", "x")), SECOND, log_under=APRIL)
+    assert (change_log.read().count(), rows(net_changes(change_log.read()))) == (4, [("visits", 1, 0)])
+
+
 def test_a_table_keeps_the_period_that_it_has(warehouse, batch):
     replace(warehouse, period="day")[SPEC].upsert(batch("hits", (APRIL, "a", 1)), FIRST)
     assert warehouse[SPEC].upsert(batch("hits", (APRIL, "a", 2)), SECOND).periods == {"2025-04-01"}
@@ -151,7 +216,7 @@ def test_a_table_keeps_the_period_that_it_has(warehouse, batch):
 
 
 def test_a_stop_during_a_merge_loses_nothing(warehouse, batch, monkeypatch):
-    def write_files_then_stop(folder, writer):
+    def write_files_then_stop(folder, writer, layer):
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(f"{folder.path}/version=2")
         raise KeyboardInterrupt
