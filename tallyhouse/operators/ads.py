@@ -12,17 +12,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import money, rounded_ratio
+from tallyhouse.functions.numbers import money, rounded_ratio, widened
 from tallyhouse.functions.sql import by_case, literal, named, one_of, struct_of
 from tallyhouse.operators.rows import top_per_group, with_lookup
 from tallyhouse.sources.ad_networks import AD_RECORD, NETWORKS, REDDIT, Network, fields_ddl
 from tallyhouse.sources.json_pages import FAILED, UNREADABLE, read_json_pages, with_content
-from tallyhouse.warehouse.validation import accepted, conform, flag_duplicates
+from tallyhouse.warehouse.validation import accepted, conform, flag_duplicates, refused
 
 # What a later fetch restates. ``scope`` is the parent where parents' figures add up, else empty text.
 RESTATED = ("channel", "date", "scope", "item")
 FETCH_ORDER = ("fetched_at", "response_id")
 KEYWORDS_PER_CAMPAIGN = 1000
+NOT_AN_OBJECT = "not_an_object"
+SUM_OVERFLOW = "sum_overflow"
+
+# The counts of records that add up. A sum is null where it is too large for a bigint.
+COUNT_SUMS = {name: f"try_sum(coalesce({name}, 0))" for name in ("impressions", "clicks", "installs")}
+SUMS_FIT = " AND ".join(f"{name} IS NOT NULL" for name in COUNT_SUMS)
 
 _ADDS_UP = one_of("channel", (network.name for network in NETWORKS if network.adds_up))
 # Orders the versions of an item. Where figures add up, all records of one page are one version.
@@ -45,7 +51,7 @@ def rows_of_parents(pages: DataFrame, parents: DataFrame) -> DataFrame:
 
 
 def ad_records(pages: DataFrame, networks: Sequence[Network] = NETWORKS) -> DataFrame:
-    """One typed row per wanted record of ``networks``, and one per unusable response.
+    """One typed row per wanted record of ``networks``, and one per unusable response or list element.
 
     Rows that cannot be loaded have a ``reject_reason`` and, as ``payload``, what arrived.
     """
@@ -63,7 +69,7 @@ def ad_records(pages: DataFrame, networks: Sequence[Network] = NETWORKS) -> Data
     )
     wanted = per_network([network.wanted for network in networks])
     columns = dict.fromkeys(name for network in networks for name in network.columns)
-    texts = records.where(f"fault IS NOT NULL OR (record IS NOT NULL AND {wanted})").selectExpr(
+    texts = records.where(f"fault IS NOT NULL OR IF(record IS NULL, record_no > 0, {wanted})").selectExpr(
         "network AS channel",
         f"IF({per_network([literal(network.adds_up) for network in networks])}, parent_id, '') AS scope",
         *(f"{per_network([n.columns.get(name) for n in networks])} AS {name}" for name in columns),
@@ -71,50 +77,67 @@ def ad_records(pages: DataFrame, networks: Sequence[Network] = NETWORKS) -> Data
     )
     return conform(texts, AD_RECORD).selectExpr(
         "* EXCEPT (fault, body, record, reject_reason)",
-        "coalesce(fault, reject_reason) AS reject_reason",
+        f"coalesce(fault, IF(record IS NULL, {literal(NOT_AN_OBJECT)}, reject_reason)) AS reject_reason",
         "coalesce(body, IF(reject_reason IS NULL, NULL, to_json(record))) AS payload",
     )
 
 
-def current_records(records: DataFrame) -> DataFrame:
-    """The accepted :func:`ad_records` that no later fetch has restated.
+def current_records(records: DataFrame, per: Sequence[str] = RESTATED) -> DataFrame:
+    """The accepted :func:`ad_records` that no later one with the same ``per`` has restated.
 
     Spark drops the outranked records in each task before it shuffles, so an item may be as hot as it likes.
     """
     newest_first = ", ".join(f"{part} DESC" for part in _VERSION)
-    age = f"rank() OVER (PARTITION BY {', '.join(RESTATED)} ORDER BY {newest_first})"
+    age = f"rank() OVER (PARTITION BY {', '.join(per)} ORDER BY {newest_first})"
     return accepted(records).drop("payload").select("*", *named(_age=age)).where("_age = 1").drop("_age")
 
 
 def restatements(records: DataFrame) -> DataFrame:
     """Per date and channel: how many keywords or campaigns a later fetch has changed, and the spend moved.
 
+    A fetch is all responses of one ``fetched_at``, and counts with the records that a load would keep of it. An
+    item is restated if any loaded figure differs between two of its fetches, even if it changed back since.
     This shows how long a day's figures stay provisional, and so for how long they are worth fetching again.
     """
-    figures = named(figures="struct(sum(impressions), sum(clicks), sum(spend) AS spend)")
-    versions = accepted(records).groupBy(*RESTATED, *named(version=struct_of(_VERSION))).agg(*figures)
-    ends = named(first="min_by(figures, version)", latest="max_by(figures, version)")
+    loaded = [field for field in AD_RECORD if field.is_numeric and field.name in records.columns]
+    sums = (f"sum({widened(f.name) if f.type == 'bigint' else f.name}) AS {f.name}" for f in loaded)
+    fetch = (*RESTATED, "fetched_at")
+    versions = current_records(records, per=fetch).groupBy(*fetch).agg(*named(figures=struct_of(sums)))
+    history = named(
+        is_restated="min(figures) != max(figures)",
+        first="min_by(figures.spend, fetched_at)",
+        latest="max_by(figures.spend, fetched_at)",
+    )
     totals = named(
         items="count(*)",
-        restated_items="count_if(first != latest)",
-        first_spend=money("sum(first.spend)"),
-        latest_spend=money("sum(latest.spend)"),
+        restated_items="count_if(is_restated)",
+        first_spend=money("sum(first)"),
+        latest_spend=money("sum(latest)"),
     )
-    return versions.groupBy(*RESTATED).agg(*ends).groupBy("date", "channel").agg(*totals)
+    return versions.groupBy(*RESTATED).agg(*history).groupBy("date", "channel").agg(*totals)
 
 
 def search_keywords(current: DataFrame) -> DataFrame:
-    """One row per date and keyword over all campaigns. Cost per tap is recomputed where records are added."""
-    recomputed = rounded_ratio("sum(spend)", "sum(clicks)", 18, 2)
-    return current.groupBy("date", *named(keyword="item")).agg(
-        *named(
-            impressions="sum(impressions)",
-            taps="sum(clicks)",
-            installs="sum(installs)",
-            spend=money("sum(spend)"),
-            cpt=money(f"IF(count(*) = 1, max(cpt), coalesce({recomputed}, 0))"),
-        )
-    )
+    """One row per date and keyword over all campaigns. Cost per tap is recomputed where records are added.
+
+    A keyword day whose counts overflow is left out; see :func:`refused_keywords`.
+    """
+    recomputed = rounded_ratio("sum(spend)", COUNT_SUMS["clicks"], 18, 2)
+    amounts = named(spend=money("sum(spend)"), cpt=money(f"IF(count(*) = 1, max(cpt), coalesce({recomputed}, 0))"))
+    totals = current.groupBy("date", *named(keyword="item")).agg(*named(**COUNT_SUMS), *amounts)
+    return totals.where(SUMS_FIT).withColumnRenamed("clicks", "taps")
+
+
+def refused_keywords(records: DataFrame) -> DataFrame:
+    """The quarantine rows of a keyword load."""
+    return refused(records, "response_id").union(overflowing(current_records(records), ["date", "item"]))
+
+
+def overflowing(current: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A quarantine row for each ``key`` whose counts add up beyond a bigint, filed under its last record."""
+    sums = current.groupBy(*key).agg(*named(**COUNT_SUMS, last=f"max({struct_of([*FETCH_ORDER, 'record_no'])})"))
+    marks = named(reject_reason=literal(SUM_OVERFLOW), payload=f"to_json({struct_of(key)})")
+    return refused(sums.where(f"NOT ({SUMS_FIT})").select("last.*", *marks), "response_id")
 
 
 def google_campaigns(current: DataFrame) -> DataFrame:
@@ -124,7 +147,8 @@ def google_campaigns(current: DataFrame) -> DataFrame:
 
 def meta_campaigns(current: DataFrame) -> DataFrame:
     """One row per date and campaign name, across accounts."""
-    return current.selectExpr("date", "item AS campaign", "impressions", "clicks", "spend", "reach", "cpm")
+    figures = ("impressions", "clicks", "spend", "reach", "cpm")
+    return current.selectExpr("date", "item AS campaign", *figures, *FETCH_ORDER)
 
 
 def reddit_campaigns(current: DataFrame) -> DataFrame:
@@ -135,6 +159,7 @@ def reddit_campaigns(current: DataFrame) -> DataFrame:
         "impressions",
         "clicks",
         *named(spend_usd="spend", cpm="ecpm", cpc="ecpc"),
+        *FETCH_ORDER,
     )
 
 
@@ -163,7 +188,7 @@ def flag_repeated_keys(records: DataFrame) -> DataFrame:
 
 def batch_verdicts(checked: DataFrame) -> DataFrame:
     """Each campaign record with its reject reason, and whether its whole batch is sound."""
-    records = checked.where("record_no > 0")
+    records = checked.where(f"record_no > 0 AND NOT reject_reason <=> {literal(NOT_AN_OBJECT)}")
     unsound = records.where("reject_reason IS NOT NULL").groupBy(*_BATCH).agg(*named(refusals="count(*)"))
     return with_lookup(records, unsound, _BATCH).selectExpr(
         "response_id",

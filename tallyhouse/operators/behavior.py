@@ -6,9 +6,10 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import ratio
-from tallyhouse.functions.sql import first_label, literal, named, one_of, rows_of
+from tallyhouse.functions.sql import by_case, first_label, literal, named, one_of, rows_of
 from tallyhouse.functions.times import day_of_micros
 from tallyhouse.operators.events import SESSION_START, USER, of_known_users
 from tallyhouse.settings import DateRange
@@ -27,6 +28,8 @@ EVENT_COUNTERS = {
     "treatment_views": "treatment_sheet",
     "progress_views": "progress",
 }
+# The five milestones and five features, which the app sends itself and may spell in its own way.
+APP_EVENTS = {counter: name for counter, name in EVENT_COUNTERS.items() if name != SESSION_START}
 
 # The funnel's stages from the bottom up, and the counter that puts a user on each.
 NO_STAGE = "Bounced"
@@ -42,35 +45,52 @@ MILESTONES = tuple(EVENT_COUNTERS[counter] for counter in STAGE_LADDER.values())
 
 def spelled_as(pattern: str) -> dict[str, str]:
     """:data:`EVENT_COUNTERS` for an app that names its own events by ``pattern``, such as ``"app_{}_ios"``."""
-    return {name: event if event == SESSION_START else pattern.format(event) for name, event in EVENT_COUNTERS.items()}
+    return EVENT_COUNTERS | {counter: pattern.format(name) for counter, name in APP_EVENTS.items()}
+
+
+def with_plain_names(events: DataFrame, pattern: str) -> DataFrame:
+    """Give the milestones and features that the app spells by ``pattern`` their plain names.
+
+    An unrelated event that happens to have a plain name takes the spelled one in exchange, so the two stay apart.
+    """
+    plain = {pattern.format(name): name for name in APP_EVENTS.values() if pattern.format(name) != name}
+    swaps = {old: literal(new) for pair in plain.items() for old, new in (pair, reversed(pair))}
+    return events.withColumn("event_name", F.expr(by_case("event_name", swaps, "event_name"))) if swaps else events
 
 
 def user_behavior(events: DataFrame, counters: Mapping[str, str] = EVENT_COUNTERS) -> DataFrame:
     """One profile per user: the place of their latest event, their active UTC days and their event counts.
 
-    A single aggregation, so it runs on a stream too. What it keeps per user does not grow with their
-    events: besides counters, one entry per calendar day and one per event name that the app has.
+    It is aggregated in two levels, so that a device's event names never meet in one set, however many it has.
     """
-    profiles = (
-        of_known_users(events)
-        .select("*", *named(day=day_of_micros("event_timestamp")))
-        .groupBy(USER)
-        .agg(
-            *named(
-                latest="max(struct(event_timestamp, geo.city, geo.region, geo.country))",
-                first_seen_date="min(day)",
-                last_seen_date="max(day)",
-                total_day_span="bigint(datediff(max(day), min(day)))",
-                days_actually_active="bigint(size(collect_set(day)))",
-                total_events="count(*)",
-                unique_features_used="bigint(size(collect_set(event_name)))",
-                **{name: f"count_if(event_name = {literal(event)})" for name, event in counters.items()},
-            )
-        )
+    return profiles_from(name_tallies(events), counters)
+
+
+def name_tallies(events: DataFrame) -> DataFrame:
+    """Per user and event name: the number of ``events``, their ``days`` and the ``latest`` one. Runs on a stream."""
+    tallies = named(
+        events="count(*)",
+        days=f"collect_set({day_of_micros('event_timestamp')})",
+        latest="max(struct(event_timestamp, geo.city, geo.region, geo.country))",
     )
-    return profiles.selectExpr(
-        USER, "latest.city", "latest.region", "latest.country", f"* EXCEPT ({USER}, latest)"
+    return of_known_users(events).groupBy(USER, "event_name").agg(*tallies)
+
+
+def profiles_from(tallies: DataFrame, counters: Mapping[str, str] = EVENT_COUNTERS) -> DataFrame:
+    """The profiles that :func:`name_tallies` add up to. A tally has a row for each day, and counts on its first."""
+    per_day = tallies.selectExpr("*", "posexplode(days) AS (place, day)")
+    totals = named(
+        latest="max(latest)",
+        first_seen_date="min(day)",
+        last_seen_date="max(day)",
+        total_day_span="bigint(datediff(max(day), min(day)))",
+        days_actually_active="bigint(size(collect_set(day)))",
+        total_events="sum(IF(place = 0, events, 0))",
+        unique_features_used="count_if(place = 0 AND event_name IS NOT NULL)",
+        **{name: f"sum(IF(place = 0 AND event_name = {literal(sent)}, events, 0))" for name, sent in counters.items()},
     )
+    profiles = per_day.groupBy(USER).agg(*totals)
+    return profiles.selectExpr(USER, "latest.city", "latest.region", "latest.country", f"* EXCEPT ({USER}, latest)")
 
 
 def funnel_stage(profiles: DataFrame, ladder: Mapping[str, str] = STAGE_LADDER) -> DataFrame:

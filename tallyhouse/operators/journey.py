@@ -92,7 +92,7 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def flatten_journey(records: DataFrame) -> DataFrame:
-    """One flat row of the journey table per user, wholly from their latest record."""
+    """One flat row of the journey table per user, wholly from their latest record, and which record that is."""
     sources = {
         name: f"{group}.{name}"
         for group in _STRUCT_GROUPS
@@ -107,7 +107,8 @@ def flatten_journey(records: DataFrame) -> DataFrame:
         *(
             f"coalesce({sources.get(field.name, field.name)}, {literal(field.default)}) AS {field.name}"
             for field in USER_JOURNEY.fields
-        )
+        ),
+        *RECORD_ORDER,
     )
 
 

@@ -2,7 +2,7 @@
 
 These reports take *paid rows*: ``channel``, ``date``, ``item`` (a keyword or campaign), ``impressions``,
 ``clicks``, ``spend`` and ``installs``. Current ad records have that shape, and :func:`paid_rows` gives it
-to the stored tables.
+to the stored tables. A total that is too large for a bigint is null.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from tallyhouse.sources.ad_networks import APPLE, CHANNELS, GOOGLE, META, NETWOR
 
 KEYWORD_OUTCOME = first_label({"Install": "installs > 0", "Taps only": "taps > 0"}, otherwise="No taps")
 
-_TOTALS = {"impressions": "sum(impressions)", "clicks": "sum(clicks)", "spend": money("sum(spend)")}
+_TOTALS = {"impressions": "try_sum(impressions)", "clicks": "try_sum(clicks)", "spend": money("sum(spend)")}
 
 
 def paid_rows(keywords: DataFrame, google: DataFrame, meta: DataFrame, reddit: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def paid_rows(keywords: DataFrame, google: DataFrame, meta: DataFrame, reddit: D
 def daily_metrics(paid: DataFrame) -> DataFrame:
     """Totals per date and channel. Installs are null for channels that report none."""
     reports_installs = one_of("channel", (n.name for n in NETWORKS if "installs" in n.columns))
-    totals = named(**_TOTALS, installs=f"sum(IF({reports_installs}, installs, NULL))")
+    totals = named(**_TOTALS, installs=f"try_sum(IF({reports_installs}, installs, NULL))")
     return paid.groupBy("date", "channel").agg(*totals)
 
 
@@ -70,7 +70,7 @@ def campaign_efficiency(paid: DataFrame) -> DataFrame:
 
 def keyword_efficiency(keywords: DataFrame) -> DataFrame:
     """Each keyword's totals over all dates of the keyword table, with rates and its outcome."""
-    counts = {name: f"sum({name})" for name in ("impressions", "taps", "installs")}
+    counts = {name: f"try_sum({name})" for name in ("impressions", "taps", "installs")}
     totals = keywords.groupBy("keyword").agg(*named(days="count(*)", **counts, spend=money("sum(spend)")))
     return totals.select(
         "*",

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal, named, struct_of
+from tallyhouse.session import checkpointed
 
 _SALT_BUCKETS = 256
 
@@ -54,6 +55,18 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return rows.groupBy(*key).agg(*named(_last=last)).selectExpr(*key, "_last.*")
 
 
+def numbered(sorted_rows: DataFrame, name: str) -> DataFrame:
+    """Add each row's place in the order that it has, from 1, without bringing the rows into one task.
+
+    Each sorted partition numbers its own rows, and goes on from the sizes of the partitions before it.
+    """
+    marks = named(_part="spark_partition_id()", _id="monotonically_increasing_id()")
+    marked = checkpointed(sorted_rows.select("*", *marks))
+    parts = marked.groupBy("_part").agg(*named(_size="count(*)", _last="max(_id)"))
+    shifts = parts.selectExpr("_part", "sum(_size) OVER (ORDER BY _part) - _last AS _shift")
+    return marked.join(shifts, "_part").select(*sorted_rows.columns, *named(**{name: "_id + _shift"}))
+
+
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1 in ``rank``.
 

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.lists import last_place
-from tallyhouse.functions.numbers import decimal_number, whole_number
+from tallyhouse.functions.numbers import decimal_number, whole_number, widened
 from tallyhouse.functions.sql import first_label, literal, named, one_of
 from tallyhouse.functions.text import first_non_empty
 from tallyhouse.functions.times import leading_date
@@ -59,6 +59,7 @@ REEL_METRICS = {
 
 _OBJECT = ("object_id", "run_date")
 _RESPONSE_ORDER = ("fetched_at", "response_id")
+LISTING_ORDER = ("fetched_at", "record_id")
 _ENTRIES = "array<struct<name: string, value: variant, values: array<struct<value: variant>>>>"
 
 
@@ -92,8 +93,8 @@ def _as_text(value: str) -> str:
 def _sum_of_object(value: str) -> str:
     """The sum, as text, of the numbers in a JSON object such as the reactions by type."""
     parts = f"map_values(try_variant_get({value}, '$', 'map<string, string>'))"
-    added = f"CAST(total + coalesce({decimal_number('part', 'DECIMAL(29,10)')}, 0) AS DECIMAL(37,10))"
-    return _as_text(f"aggregate({parts}, CAST(0 AS DECIMAL(37,10)), (total, part) -> {added})")
+    added = f"try_cast(total + coalesce({decimal_number('part', 'DECIMAL(37,18)')}, 0) AS DECIMAL(37,18))"
+    return _as_text(f"aggregate({parts}, CAST(0 AS DECIMAL(37,18)), (total, part) -> {added})")
 
 
 def page_daily(insights: DataFrame) -> DataFrame:
@@ -105,12 +106,11 @@ def page_daily(insights: DataFrame) -> DataFrame:
 
 def _listed(posts: DataFrame, platform: str, lookback_days: int | None, **columns: str) -> DataFrame:
     """Each post's latest listing by a run whose look-back reached the day of its creation."""
-    order = ("fetched_at", "record_id")
     listings = posts.where(f"platform = {literal(platform)}").select(
-        "post_id", *named(date=leading_date("created_time")), "run_date", *named(**columns), *order
+        "post_id", *named(date=leading_date("created_time")), "run_date", *named(**columns), *LISTING_ORDER
     )
     recent = "date IS NOT NULL" if lookback_days is None else f"date >= date_sub(run_date, {lookback_days})"
-    return last_per_key(where_computed(listings, recent), ["post_id", "date"], order).drop(*order)
+    return last_per_key(where_computed(listings, recent), ["post_id", "date"], LISTING_ORDER)
 
 
 def page_posts(posts: DataFrame, lookback_days: int | None) -> DataFrame:
@@ -149,7 +149,7 @@ def page_post_insights(posts: DataFrame, insights: DataFrame, lookback_days: int
     texts["likes"] = _sum_of_object(_first_value("likes"))
     metrics = _latest_metrics(_with_entries(_responses(insights, "post"), names), texts)
     return _with_metrics(page_posts(posts, lookback_days), metrics).selectExpr(
-        *("post_id", "date", "run_date", "post_type", "message"),
+        *("post_id", "date", "run_date", *LISTING_ORDER, "post_type", "message"),
         *(f"coalesce({name}, 0) AS {name}" for name in POST_METRICS),
         *(f"IF(post_type = 'video', coalesce({name}, 0), 0) AS {name}" for name in VIDEO_POST_METRICS),
     )
@@ -159,7 +159,7 @@ def media_insights(posts: DataFrame, insights: DataFrame, lookback_days: int | N
     """:func:`media_posts` with the metrics fetched by the same run.
 
     An entry has its value directly or, in the older shape, in a list. Likes and comments fall back to the
-    listing only where there is no entry, and an engagement of 0 to the sum of its parts.
+    listing only where there is no entry, and an engagement of 0 to the sum of its parts, if that fits a bigint.
     """
     names = MEDIA_METRICS | REEL_METRICS
     # A JSON null is a variant like any other, so it hides the list; only an absent key is SQL null.
@@ -169,13 +169,13 @@ def media_insights(posts: DataFrame, insights: DataFrame, lookback_days: int | N
     columns = {name: f"coalesce({name}, 0)" for name in MEDIA_METRICS}
     columns["likes"] = "coalesce(likes, listed_likes, 0)"
     columns["comments"] = "coalesce(comments, listed_comments, 0)"
-    parts = " + ".join(columns[name] for name in ("likes", "comments", "shares", "saves"))
-    columns["engagement"] = f"coalesce(nullif(engagement, 0), {parts})"
+    parts = " + ".join(widened(columns[name]) for name in ("likes", "comments", "shares", "saves"))
+    columns["engagement"] = f"coalesce(nullif(engagement, 0), try_cast({parts} AS BIGINT), 0)"
     columns["video_views"] = columns["impressions"]
     for name in REEL_METRICS:
         columns[name] = f"IF({one_of('post_type', REEL_TYPES)}, coalesce({name}, 0), 0)"
     described = _with_metrics(media_posts(posts, lookback_days), metrics)
-    return described.select("post_id", "date", "run_date", "post_type", "message", *named(**columns))
+    return described.select("post_id", "date", "run_date", *LISTING_ORDER, "post_type", "message", *named(**columns))
 
 
 def social_posts(posts: DataFrame, insights: DataFrame, lookback_days: int | None) -> DataFrame:
@@ -185,7 +185,7 @@ def social_posts(posts: DataFrame, insights: DataFrame, lookback_days: int | Non
     """
     platforms = {FACEBOOK: page_post_insights, INSTAGRAM: media_insights}
     both = stack(
-        read(posts, insights, lookback_days).select("*", *named(platform=literal(name), turn=literal(turn)))
-        for turn, (name, read) in enumerate(platforms.items())
+        read(posts, insights, lookback_days).select("*", *named(platform=literal(name)))
+        for name, read in platforms.items()
     )
-    return last_per_key(both, ["post_id", "date"], ["run_date", "turn"]).drop("run_date", "turn").fillna(0)
+    return last_per_key(both, ["post_id", "date"], ["run_date", "platform"]).fillna(0)

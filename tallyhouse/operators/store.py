@@ -13,16 +13,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import last_place
-from tallyhouse.functions.numbers import whole_number
+from tallyhouse.functions.numbers import whole_number, widened
 from tallyhouse.functions.sql import first_label, literal, named, one_of, rows_of
 from tallyhouse.functions.text import contains_ignoring_case, is_filled, trimmed
 from tallyhouse.functions.times import leading_date
-from tallyhouse.operators.rows import last_per_key, where_computed
+from tallyhouse.operators.rows import last_per_key, stack, where_computed
+from tallyhouse.session import checkpointed
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.sources.delimited import tsv_cells, tsv_tables
 from tallyhouse.sources.header_rows import split_rows
 
 INSTANCE = ("report_name", "processing_date", "instance_no")
+# Tallies cannot overflow. An instance whose total is too large for a bigint is passed over, like a missing one.
+TALLY = "decimal(29,0)"
 
 # The header names under which the store has delivered each column, the preferred one first.
 HEADER_ALIASES = {
@@ -59,6 +62,9 @@ HEADER_ALIASES = {
     "page_views_unique": ("Unique Page Views", "Page Views Unique Device", "unique_page_views"),
 }
 
+# The headers of the columns that say where traffic came from.
+SOURCE_HEADERS = {"territory": ("Territory",), "device": ("Device",), "source_type": ("Source Type",)}
+
 # The spellings of the download type that counts as a new user.
 FIRST_TIME_TYPES = (
     "First-time download",
@@ -68,6 +74,7 @@ FIRST_TIME_TYPES = (
     "first_time_download",
     "1",
 )
+_IS_COUNTED = f"download_type IS NULL OR {one_of('download_type', FIRST_TIME_TYPES)}"
 
 # What the name of a report must contain to serve in each role, the preferred text first.
 DOWNLOADS, ENGAGEMENT = "downloads", "engagement"
@@ -79,6 +86,7 @@ REPORT_ROLES = {
 ENGAGEMENT_METRICS = ("impressions", "impressions_unique", "page_views", "page_views_unique")
 # Every engagement alias has a number, its place in this list, so that a set of aliases fits in an integer.
 _METRIC_ALIASES = [(metric, alias) for metric in ENGAGEMENT_METRICS for alias in HEADER_ALIASES[metric]]
+_SPOILED_ALIASES = "bit_or(IF(has_junk, shiftleft(1L, alias_no), 0L))"
 
 
 def resolve_aliases(
@@ -90,10 +98,9 @@ def resolve_aliases(
     It is empty text on a short line and null if the header has no alias. A line that names no app counts
     as the own app's.
     """
-    columns = list(dict.fromkeys([*columns, "app_id"]))
+    columns, headers = list(dict.fromkeys([*columns, "app_id"])), HEADER_ALIASES | SOURCE_HEADERS
     places = {
-        name: f"coalesce({', '.join(last_place('header', alias) for alias in HEADER_ALIASES[name])})"
-        for name in columns
+        name: f"coalesce({', '.join(last_place('header', alias) for alias in headers[name])})" for name in columns
     }
     values = (f"IF({name} IS NULL, NULL, coalesce({trimmed(f'get(cells, {name})')}, '')) AS {name}" for name in columns)
     own_app = "true" if app_id is None else one_of("coalesce(app_id, '')", ("", app_id))
@@ -169,23 +176,22 @@ def _tables_for(segments: DataFrame, role: str) -> DataFrame:
     return tsv_tables(segments.where(f"{_preference(role)} IS NOT NULL"))
 
 
-def _download_lines(segments: DataFrame, app_id: str | None) -> DataFrame:
-    columns = ("report_date", "download_type", "units")
+def _download_lines(segments: DataFrame, app_id: str | None, *more_columns: str) -> DataFrame:
+    columns = ("report_date", "download_type", "units", *more_columns)
     lines = filter_app(resolve_aliases(_tables_for(segments, DOWNLOADS), INSTANCE, columns, app_id))
     return where_computed(lines.select("*", *named(date=leading_date("report_date"))), "date IS NOT NULL")
 
 
-def download_tallies(segments: DataFrame, app_id: str | None) -> DataFrame:
-    """Per download report instance and data day: first-time ``downloads``, and whether it ``has_units``.
+def download_tallies(segments: DataFrame, app_id: str | None, *by: str) -> DataFrame:
+    """Per download report instance, data day and ``by``: first-time ``downloads``, and whether it ``has_units``.
 
     A segment without a type column counts in full. A cell that is no number adds nothing.
     """
-    counts = f"download_type IS NULL OR {one_of('download_type', FIRST_TIME_TYPES)}"
     totals = named(
-        downloads=f"coalesce(sum(IF({counts}, {whole_number('units')}, NULL)), 0)",
+        downloads=f"coalesce(sum(IF({_IS_COUNTED}, {widened(whole_number('units'))}, NULL)), 0)",
         has_units="bool_or(units IS NOT NULL)",
     )
-    return _download_lines(segments, app_id).groupBy(*INSTANCE, "date").agg(*totals)
+    return _download_lines(segments, app_id, *by).groupBy(*INSTANCE, "date", *by).agg(*totals)
 
 
 def _by_processing_date(tallies: DataFrame) -> DataFrame:
@@ -195,9 +201,9 @@ def _by_processing_date(tallies: DataFrame) -> DataFrame:
 
 def first_time_downloads(tallies: DataFrame) -> DataFrame:
     """Each instance's downloads on its newest data day; no row if that day has no column of units."""
-    totals = named(downloads="sum(downloads)", has_units="bool_or(has_units)")
+    totals = named(downloads="try_cast(sum(downloads) AS BIGINT)", has_units="bool_or(has_units)")
     days = _by_processing_date(tallies).groupBy(*INSTANCE, "date").agg(*totals)
-    return last_per_key(days, INSTANCE, ["date"]).where("has_units").drop("has_units")
+    return last_per_key(days, INSTANCE, ["date"]).where("has_units AND downloads IS NOT NULL").drop("has_units")
 
 
 def latest_date_rows(rows: DataFrame) -> DataFrame:
@@ -226,8 +232,8 @@ def download_types(segments: DataFrame, app_id: str | None) -> DataFrame:
     )
 
 
-def engagement_tallies(segments: DataFrame, app_id: str | None) -> DataFrame:
-    """Per engagement report instance, header ``layout`` and ``alias_no``: the ``total``, and ``has_junk``.
+def engagement_tallies(segments: DataFrame, app_id: str | None, *by: str) -> DataFrame:
+    """Per engagement report instance, header ``layout``, ``alias_no`` and ``by``: the ``total``, and ``has_junk``.
 
     A layout is the set of aliases that a header has, one bit each. All of them are summed, because which
     one counts is only known once the whole instance has been seen. Lines under a header without any alias
@@ -243,12 +249,12 @@ def engagement_tallies(segments: DataFrame, app_id: str | None) -> DataFrame:
         .selectExpr("*", "aggregate(aliases, 0L, (bits, a) -> bits | shiftleft(1L, a.alias_no)) AS layout")
     )
     cells = (
-        filter_app(resolve_aliases(tables, [*INSTANCE, "layout", "aliases"], [], app_id))
-        .selectExpr(*INSTANCE, "layout", "cells", "inline_outer(aliases)")
-        .selectExpr(*INSTANCE, "layout", "coalesce(alias_no, -1) AS alias_no", "get(cells, place) AS cell")
-        .selectExpr("*", f"{whole_number('cell')} AS number")
+        filter_app(resolve_aliases(tables, [*INSTANCE, "layout", "aliases"], by, app_id))
+        .selectExpr(*INSTANCE, *by, "layout", "cells", "inline_outer(aliases)")
+        .selectExpr(*INSTANCE, *by, "layout", "coalesce(alias_no, -1) AS alias_no", "get(cells, place) AS cell")
+        .selectExpr("*", f"{widened(whole_number('cell'))} AS number")
     )
-    return cells.groupBy(*INSTANCE, "layout", "alias_no").agg(
+    return cells.groupBy(*INSTANCE, *by, "layout", "alias_no").agg(
         *named(
             total="coalesce(sum(number), 0)",
             has_junk=f"count_if(number IS NULL AND {is_filled('cell')}) > 0",
@@ -262,10 +268,9 @@ def engagement_totals(tallies: DataFrame) -> DataFrame:
     One junk cell spoils its header name for the whole instance; every segment then falls back to the
     next alias that it has.
     """
-    junk = "IF(has_junk, shiftleft(1L, alias_no), 0L)"
     sums = (
         _by_processing_date(tallies)
-        .select("*", *named(spoiled=f"bit_or({junk}) OVER (PARTITION BY {', '.join(INSTANCE)})"))
+        .select("*", *named(spoiled=f"{_SPOILED_ALIASES} OVER (PARTITION BY {', '.join(INSTANCE)})"))
         .groupBy(*INSTANCE, "layout", "alias_no", "spoiled")
         .agg(*named(total="sum(total)"))
     )
@@ -278,7 +283,8 @@ def engagement_totals(tallies: DataFrame) -> DataFrame:
         sums.groupBy(*INSTANCE, "layout")
         .agg(*named(**{metric: under_first_sound_alias(metric) for metric in ENGAGEMENT_METRICS}))
         .groupBy(*INSTANCE)
-        .agg(*named(**{metric: f"coalesce(sum({metric}), 0)" for metric in ENGAGEMENT_METRICS}))
+        .agg(*named(**{metric: f"try_cast(coalesce(sum({metric}), 0) AS BIGINT)" for metric in ENGAGEMENT_METRICS}))
+        .dropna()
     )
 
 
@@ -286,13 +292,25 @@ def pair_instances(downloads: DataFrame, engagement: DataFrame) -> DataFrame:
     """One row per data day from the chosen instances' figures, which are paired by processing date.
 
     The last processing date that gives a day wins. Engagement comes from the last one that had any, and
-    is null if none had.
+    is null if none had. Those two dates are ``downloads_processed`` and ``engagement_processed``.
     """
-    last = {"downloads": "max_by(downloads, processing_date)", "redownloads": "0L"}
-    for metric in ENGAGEMENT_METRICS:
-        last[metric] = f"max_by({metric}, IF({metric} IS NULL, NULL, processing_date))"
+    with_engagement = "IF(impressions IS NULL, NULL, processing_date)"
+    last = named(
+        downloads="max_by(downloads, processing_date)",
+        redownloads="0L",
+        **{metric: f"max_by({metric}, {with_engagement})" for metric in ENGAGEMENT_METRICS},
+        downloads_processed="max(processing_date)",
+        engagement_processed=f"max({with_engagement})",
+    )
     figures = engagement.select("processing_date", *ENGAGEMENT_METRICS)
-    return downloads.join(figures, "processing_date", "left").groupBy("date").agg(*named(**last))
+    return downloads.join(figures, "processing_date", "left").groupBy("date").agg(*last)
+
+
+def _chosen_segments(segments: DataFrame, processed: DateRange) -> tuple[DataFrame, DataFrame]:
+    """The segments that feed downloads and those that feed engagement, from one choice."""
+    choice = checkpointed(select_report(instance_tallies(segments)))
+    due = segments.where(processed.covers("processing_date"))
+    return of_chosen_instances(due, choice, DOWNLOADS), of_chosen_instances(due, choice, ENGAGEMENT)
 
 
 def store_daily(segments: DataFrame, app_id: str | None, processed: DateRange = ALL_DAYS) -> DataFrame:
@@ -301,9 +319,35 @@ def store_daily(segments: DataFrame, app_id: str | None, processed: DateRange =
     Reports are chosen over all segments, so a day on which the usual report is missing never switches to
     another one. Only the chosen instances are parsed.
     """
-    choice = select_report(instance_tallies(segments))
-    due = segments.where(processed.covers("processing_date"))
+    downloads, engagement = _chosen_segments(segments, processed)
     return pair_instances(
-        first_time_downloads(download_tallies(of_chosen_instances(due, choice, DOWNLOADS), app_id)),
-        engagement_totals(engagement_tallies(of_chosen_instances(due, choice, ENGAGEMENT), app_id)),
+        first_time_downloads(download_tallies(downloads, app_id)),
+        engagement_totals(engagement_tallies(engagement, app_id)),
     )
+
+
+def traffic_sources(segments: DataFrame, app_id: str | None) -> DataFrame:
+    """The impressions, page views and downloads of :func:`store_daily` by territory, device and source type.
+
+    Each segment is parsed once, into tallies by source. Both the winning instances and the split follow from those.
+    """
+    downloads, engagement = _chosen_segments(segments, ALL_DAYS)
+    downloads = checkpointed(download_tallies(downloads, app_id, "download_type", *SOURCE_HEADERS))
+    engagement = checkpointed(engagement_tallies(engagement, app_id, *SOURCE_HEADERS))
+    days = pair_instances(first_time_downloads(downloads), engagement_totals(engagement))
+
+    winners = days.selectExpr("date", "downloads_processed AS processing_date")
+    counted = downloads.where(_IS_COUNTED).join(winners, ["date", "processing_date"])
+    spoiled = engagement.groupBy("processing_date").agg(*named(spoiled=_SPOILED_ALIASES))
+    winners = days.selectExpr("date", "engagement_processed AS processing_date").join(spoiled, "processing_date")
+
+    def under_first_sound_alias(metric: str) -> str:
+        own = sum(1 << no for no, (owner, _) in enumerate(_METRIC_ALIASES) if owner == metric)
+        sound = f"(layout & ~spoiled & {own})"
+        return f"IF(shiftleft(1L, alias_no) = {sound} & -{sound}, total, 0)"
+
+    parts = {metric: under_first_sound_alias(metric) for metric in ("impressions", "page_views")}
+    seen = engagement.join(winners, "processing_date").select("date", *SOURCE_HEADERS, *named(**parts))
+    sources = named(**{name: f"coalesce(nullif({name}, ''), '(unknown)')" for name in SOURCE_HEADERS})
+    totals = named(**{metric: f"bigint(coalesce(sum({metric}), 0))" for metric in (*parts, "downloads")})
+    return stack([seen, counted]).groupBy("date", *sources).agg(*totals)

@@ -69,7 +69,7 @@ def _records(files: DataFrame, file_name: str) -> DataFrame:
 
 def _latest(records: DataFrame, spec: TableSpec) -> DataFrame:
     versions = records.selectExpr(*spec.columns, *_UPLOAD_ORDER)
-    return last_per_key(versions, spec.key, _UPLOAD_ORDER).drop(*_UPLOAD_ORDER)
+    return last_per_key(versions, spec.key, _UPLOAD_ORDER).drop("record_no")
 
 
 def studio_totals(files: DataFrame) -> DataFrame:

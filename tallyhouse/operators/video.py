@@ -68,7 +68,7 @@ def channel_daily(reports: DataFrame) -> DataFrame:
     """Views, watch time and net new subscribers per channel and ``day`` as written, from its latest row."""
     subscribers = "coalesce(try_subtract(gained, lost), 0) AS subscribers"
     latest = _latest_days(reports, "channel", ["channel_id", "day"])
-    return latest.selectExpr(*_WINDOW_DAY, "views", "watch_time_min", subscribers)
+    return latest.selectExpr(*_WINDOW_DAY, "views", "watch_time_min", subscribers, *_REPORT_ORDER)
 
 
 def channel_impressions(reports: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def latest_snippets(snippets: DataFrame) -> DataFrame:
 def video_catalog(reports: DataFrame, snippets: DataFrame, k: int = CATALOG_VIDEOS) -> DataFrame:
     """Every described video that made a report's top ``k``, with its views when it last did."""
     listed = last_per_key(top_videos(reports, "top_videos", k), ["video_id"], _REPORT_ORDER)
-    return listed.select("video_id", "channel_id", "views").join(latest_snippets(snippets), "video_id")
+    return listed.select("video_id", "channel_id", "views", *_REPORT_ORDER).join(latest_snippets(snippets), "video_id")
 
 
 def video_window_snapshot(

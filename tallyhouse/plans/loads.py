@@ -1,6 +1,7 @@
 """The nineteen loads. Each turns landed input into one batch and merges it into one stored table.
 
-All of them are idempotent: repeating a load, or restarting it after a stop, leaves the same table.
+All of them are idempotent: repeating a load, or restarting it after a stop, leaves the same table. Reports
+whose days overlap are merged by their tables' precedence, so ranges of days may be loaded in any order.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from tallyhouse.warehouse.spec import TableSpec
 from tallyhouse.warehouse.table import Warehouse, Written
 from tallyhouse.warehouse.validation import refused
 
-# How many of the largest user property groups a run stores, from a single shard and from a range.
+# How many of the largest user property groups a run stores by default, from a single shard and from a range.
 PROPERTY_GROUPS_PER_SHARD = 500
 PROPERTY_GROUPS_PER_RANGE = 1000
 
@@ -58,14 +59,15 @@ class Load:
 
     def batch(self, landing: Landing, run: Run) -> DataFrame:
         """The rows that the run would send to the table. Nothing is written."""
-        return self.to_batch(self.read(landing, run))
+        return self.to_batch(self.read(landing, run)).drop(*self.spec.hidden_columns)
 
     def __call__(self, landing: Landing, warehouse: Warehouse, run: Run) -> Written:
-        upsert = partial(warehouse[self.spec].upsert, unsent_if_null=self.unsent_if_null)
+        log_under = run.target_date if run.log_changes else None
+        upsert = partial(warehouse[self.spec].upsert, unsent_if_null=self.unsent_if_null, log_under=log_under)
+        read = self.read(landing, run)
         if not self.to_quarantine:
-            return upsert(self.batch(landing, run), run.started_at)
+            return upsert(self.to_batch(read), run.started_at)
         quarantine = warehouse[catalog.quarantine_of(self.spec)]
-        read = self.read(landing, run)
         with staged(warehouse.spark, read) if self.stage_records else nullcontext(read) as records:
             writes = [
                 lambda: upsert(self.to_batch(records), run.started_at),
@@ -87,7 +89,8 @@ def counted_events(landing: Landing, run: Run) -> DataFrame:
 
 
 def _property_groups(landing: Landing, run: Run) -> DataFrame:
-    limit = PROPERTY_GROUPS_PER_SHARD if run.lookback_days == 1 else PROPERTY_GROUPS_PER_RANGE
+    usual = PROPERTY_GROUPS_PER_SHARD if run.lookback_days == 1 else PROPERTY_GROUPS_PER_RANGE
+    limit = usual if run.property_groups is None else run.property_groups or None
     return events.user_property_counts(counted_events(landing, run), limit)
 
 
@@ -96,7 +99,8 @@ def _profiles(landing: Landing, run: Run) -> DataFrame:
     recent = intraday.where(run.profile_days.covers_micros("event_timestamp"))
     real = events.exclude_traffic(recent, run.exclusions)
     profiles = behavior.user_behavior(real, behavior.spelled_as(run.event_pattern))
-    return behavior.churn_status(behavior.funnel_stage(profiles), active_since=run.profile_days.start)
+    judged = behavior.churn_status(behavior.funnel_stage(profiles), active_since=run.profile_days.start)
+    return judged.selectExpr("*", f"{literal(run.target_date)} AS target_date")
 
 
 def read_ad_records(landing: Landing, run: Run, networks: Sequence[Network] = NETWORKS) -> DataFrame:
@@ -114,7 +118,7 @@ def _ad_load(spec: TableSpec, network: Network, to_table: Callable[[DataFrame],
         ("ad_pages", "ad_parents") if network.listed_parents_only else ("ad_pages",),
         partial(read_ad_records, networks=[network]),
         to_batch=lambda records: to_table(ads.current_records(records)),
-        to_quarantine=partial(refused, source_id="response_id"),
+        to_quarantine=ads.refused_keywords if network.adds_up else partial(refused, source_id="response_id"),
     )
 
 

@@ -22,13 +22,13 @@ def post_insights_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_post_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page post with its type, and its metric list as columns."""
     posts, insights = read(spark, data_dir, "social_posts"), read(spark, data_dir, "social_insights")
-    return social.page_post_insights(posts, insights, LAST_NIGHT.lookback_days)
+    return social.page_post_insights(posts, insights, LAST_NIGHT.lookback_days).drop(*social.LISTING_ORDER)
 
 
 def media_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each media item with its metric list as columns, falling back to the listing's counts."""
     posts, insights = read(spark, data_dir, "social_posts"), read(spark, data_dir, "social_insights")
-    return social.media_insights(posts, insights, LAST_NIGHT.lookback_days)
+    return social.media_insights(posts, insights, LAST_NIGHT.lookback_days).drop(*social.LISTING_ORDER)
 
 
 def short_video_accounts_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,7 +70,10 @@ class Run:
         report_days: The request, processing or snapshot dates of the reports to load; all by default.
         app_id: The app's id in store reports. Without it the lines of every app count.
         exclusions: The test traffic that user profiles leave out.
-        event_pattern: How the app spells the events that profiles count, with ``{}`` for the plain name.
+        event_pattern: How the app spells its milestones and features, with ``{}`` for the plain name.
+        property_groups: How many of the largest user property groups are stored; 0 for all of them. By default
+            1,000, or 500 for a look-back of one day.
+        log_changes: Whether loads record each inserted or changed key in ``<table>_changes``.
         started_at: Stamped on the rows that this run inserts.
         landed_before: Hides events that landed at or after this time, to reproduce an earlier run.
     """
@@ -81,12 +84,16 @@ class Run:
     app_id: str | None = None
     exclusions: Exclusions = Exclusions()
     event_pattern: str = "{}"
+    property_groups: int | None = None
+    log_changes: bool = False
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     landed_before: datetime | None = None
 
     def __post_init__(self) -> None:
         if self.lookback_days is not None and self.lookback_days < 1:
             raise ValueError(f"lookback_days must be at least 1, not {self.lookback_days}")
+        if self.event_pattern.count("{}") != 1:
+            raise ValueError(f"event_pattern needs {{}} once, for the plain name: {self.event_pattern!r}")
 
     @property
     def run_date(self) -> date:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,10 +30,14 @@ _UNDATED_UPDATES = ("journey_records", "studio_files")
 
 @dataclass(frozen=True)
 class Landing:
-    """Holds each input as ``<root>/<name>.parquet``: one file, or a folder that may be partitioned."""
+    """Holds each input as ``<root>/<name>.parquet``: one file, or a folder that may be partitioned.
+
+    ``fetched_by`` hides the reports and updates fetched after that day, to reproduce an earlier run.
+    """
 
     spark: SparkSession
     root: str
+    fetched_by: date | None = None
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
@@ -47,7 +52,11 @@ class Landing:
         ``report_days`` keeps the reports requested for those days and, of updates that are for no day in
         particular, those fetched since the first of them. Events, playbacks and listings are not narrowed.
         """
-        rows = self._read_all(name)
+        rows, seen = self._read_all(name), DateRange(end=self.fetched_by)
+        if self.fetched_by and "fetched_at" in rows.columns:
+            rows = rows.where(seen.covers_time("fetched_at"))
+        elif self.fetched_by and "processing_date" in rows.columns:
+            rows = rows.where(seen.covers("processing_date"))
         if name in _REPORT_DAYS and report_days != ALL_DAYS:
             return rows.where(report_days.covers(_REPORT_DAYS[name]))
         if name in _UNDATED_UPDATES and report_days.start:

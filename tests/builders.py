@@ -98,6 +98,15 @@ def segment(*lines, name="App Downloads", processed="04-21", instance=1, positio
     }
 
 
+def store_day(date, impressions, page_views, downloads):
+    """The two segments that report one day, processed on the next."""
+    processed = f"{day(date) + timedelta(days=1):%m-%d}"
+    return [
+        segment("Date|Counts", f"{day(date)}|{downloads}", processed=processed),
+        segment("Impressions|Page Views", f"{impressions}|{page_views}", name="App Engagement", processed=processed),
+    ]
+
+
 def journey_record(user, fetched="04-20 02:00", flags=4, logs=0, meeps=0, **timing):
     setup = ("profile_about_you", "profile_symptoms", "profile_root_causes", "profile_medication")
     return {
@@ -129,6 +138,11 @@ def snippet(video, title, fetched="04-21 02:00"):
     return {"record_id": next(_ids), "video_id": video, "fetched_at": moment(fetched), "snippet": {"title": title}}
 
 
+def playback(video="v1", at="04-20 10:00", seconds=None, length=None, **details):
+    watched = {"seconds_watched": seconds, "video_seconds": length}
+    return {"view_id": next(_ids), "video_id": video, "viewed_at": moment(at)} | watched | details
+
+
 def studio_file(name, body, channel="c1", fetched="04-21 02:00"):
     upload = {"file_id": next(_ids), "channel_id": channel, "fetched_at": moment(fetched)}
     return upload | {"file_name": name, "body": body}

@@ -2,11 +2,13 @@
 
 from decimal import Decimal
 
+import pytest
+
 from tallyhouse import DateRange, Run
 from tallyhouse.operators import ads
 from tallyhouse.plans import loads
 from tallyhouse.plans.analyses import check_campaign_batches
-from tallyhouse.warehouse.catalog import META_CAMPAIGNS, quarantine_of
+from tallyhouse.warehouse.catalog import META_CAMPAIGNS, SEARCH_KEYWORDS, quarantine_of
 from tests.builders import ad_page, day, keyword
 from tests.support import rows
 
@@ -100,6 +102,65 @@ def test_restatements_compare_an_items_first_and_latest_figures(land):
     ]
 
 
+def test_only_a_change_between_fetches_is_a_restatement(land):
+    def conversions(count):
+        result = {"campaign": {"status": "ENABLED"}, "segments": {"date": "2025-04-20"}}
+        return [result | {"metrics": {"conversions": count}}]
+
+    def fetches(network, *versions):
+        return [ad_page(network, records, fetched=f"04-2{no} 02:00") for no, records in enumerate(versions, 1)]
+
+    twins = ad_page("meta", [campaign("a", "1"), campaign("a", "9")], requested="04-18")
+    two_accounts = [ad_page("meta", [campaign("a", spend)], parent=spend, requested="04-19") for spend in "34"]
+    pages = [
+        *(twins, *two_accounts),
+        *fetches("apple", [keyword("tea", installs=1)], [keyword("tea", installs=4)]),
+        *fetches("google", conversions(1), conversions(2)),
+        *fetches("meta", *([campaign("reverted", spend)] for spend in "565")),
+    ]
+    landing = land(ad_parents=[{"network": "apple", "id": "p1"}], ad_pages=pages)
+    assert rows(ads.restatements(loads.read_ad_records(landing, Run()))) == [
+        (day("04-18"), "meta", 1, 0, 9, 9),
+        (day("04-19"), "meta", 1, 0, 4, 4),
+        (day("04-20"), "apple", 1, 1, 0, 0),
+        (day("04-20"), "google", 1, 1, 0, 0),
+        (day("04-20"), "meta", 1, 1, 5, 5),
+    ]
+
+
+@pytest.mark.parametrize("written", ["%s", '"%s"'])
+def test_every_digit_counts_in_bare_numbers_as_in_text(land, written):
+    numbers = [
+        ("clicks", "9007199254740993e0"),
+        ("spend", "2.674999999999999999e0"),
+        ("spend", "2.674" + "9" * 40),
+        ("clicks", "0.99999999999999999999"),
+        ("clicks", "199999999999999999999E-20"),
+        ("clicks", "1e400"),
+    ]
+    records = ", ".join(f'{{"campaign_name": "\\" 1e5, ", "{name}": {written % text} }}' for name, text in numbers)
+    # The second body is deliberately corrupted, made up for the test.
+    landing = land(ad_pages=[ad_page("meta", f'{{"data": [{records}]}}'), ad_page("meta", "{1e5: 1}")], ad_parents=[])
+    read = rows(loads.read_ad_records(landing, Run()), "record_no", "item", "clicks", "spend", "reject_reason")
+    assert {item for _, item, *_ in read[1:]} == {'" 1e5, '}
+    assert [row[2:] for row in read] == [
+        *((0, 0, "unreadable"), (9007199254740993, 0, None), (0, Decimal("2.67"), None), (0, Decimal("2.67"), None)),
+        *((0, 0, None), (1, 0, None), (0, 0, "overflow")),
+    ]
+
+
+def test_sound_keywords_are_stored_beside_an_overflowing_one_and_stray_elements(land, warehouse):
+    records = [keyword("huge", 2**63 - 1), keyword("huge", 1), keyword("sound", 7), None, 5]
+    landing = land(ad_pages=[ad_page("apple", records)], ad_parents=[{"network": "apple", "id": "p1"}])
+    loads.search_keywords(landing, warehouse, Run())
+    assert rows(warehouse[SEARCH_KEYWORDS].read(), "keyword", "impressions") == [("sound", 7)]
+    assert rows(warehouse[quarantine_of(SEARCH_KEYWORDS)].read(), "record_no", "reason", "payload") == [
+        (2, "sum_overflow", '{"date":"2025-04-20","item":"huge"}'),
+        (4, "not_an_object", None),
+        (5, "not_an_object", None),
+    ]
+
+
 def test_batch_check_marks_all_sound_twins_of_one_fetch(land, warehouse):
     pages = [
         ad_page("meta", [campaign("twin"), campaign("single"), campaign("single", "n/a")]),

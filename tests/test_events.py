@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from tallyhouse import Exclusions, Run
-from tallyhouse.operators import events
+from tallyhouse.operators import behavior, events
 from tallyhouse.plans import loads
 from tallyhouse.plans.backfill import backfill_event_counts, store_provisional_counts
 from tallyhouse.warehouse.catalog import EVENT_COUNTS
@@ -108,3 +108,20 @@ def test_a_backfill_ends_the_same_wherever_it_stops(land, warehouse, stop_after)
     assert left == 0
     expected = [(day("01-01"), 3, 3)] + [(sent.date(), 2, 1) for sent in days]
     assert rows(warehouse[EVENT_COUNTS].read(), "date", "event_count", "unique_users") == expected
+
+
+def test_a_device_with_very_many_event_names(spark):
+    log = spark.range(300_000).selectExpr(
+        "'hot' AS user_pseudo_id",
+        "IF(id < 3, 'login', string(id % 100000)) AS event_name",
+        "id * 1000000 AS event_timestamp",
+        "struct(string(id) AS city, '' AS region, '' AS country) AS geo",
+    )
+    shown = ("city", "days_actually_active", "total_events", "unique_features_used", "login_events")
+    assert rows(behavior.user_behavior(log), *shown) == [("299999", 4, 300_000, 100_001, 3)]
+
+
+@pytest.mark.parametrize(("property_groups", "stored"), [(None, 1000), (3, 3), (0, 1001)])
+def test_the_run_says_how_many_property_groups_are_stored(land, property_groups, stored):
+    landing = land(app_events=[event("a", properties=[("plan", str(n)) for n in range(1001)])])
+    assert loads.user_properties.batch(landing, replace(RUN, property_groups=property_groups)).count() == stored

@@ -12,7 +12,7 @@ from tallyhouse.plans import loads
 from tallyhouse.plans.analyses import check_campaign_batches
 from tallyhouse.queries import ads, events, store, users, video
 from tallyhouse.queries.sample import LAST_NIGHT, new_warehouse
-from tallyhouse.session import in_parallel, scratch_folder, shared_folder, staged
+from tallyhouse.session import scratch_folder, shared_folder, staged
 from tallyhouse.warehouse.merge import untouched_rows, upserted_rows
 from tallyhouse.warehouse.spec import TableSpec, required
 from tests.builders import ad_page
@@ -69,16 +69,18 @@ def test_all_networks_share_one_pass_and_restated_records_are_dropped_before_the
     assert re.search(r"WindowGroupLimit .*, 1, Partial", text)
 
 
-def test_parallel_jobs_find_what_was_cached_instead_of_parsing_again(spark, data_root):
-    load, landing = loads.search_keywords, Landing(spark, str(data_root / "sf0.001"))
+def test_heavy_users_are_counted_in_every_task_of_one_scan(large):
+    heavy = events.approx_heavy_users(large.spark, large.root)
+    assert heavy.collect()
+    assert "Coalesce " not in plan_of(heavy) and "ReusedExchange" in plan_of(heavy)
 
-    def caches_in_use():
-        batch = load.to_batch(load.read(landing, LAST_NIGHT).persist()).persist()
-        text = plan_of(batch.select("keyword"))
-        spark.catalog.clearCache()
-        return text.count("InMemoryRelation")
 
-    assert [in_parallel(spark, [caches_in_use]) for _ in range(3)] == [[2]] * 3
+def test_profiles_never_gather_a_devices_event_names(large):
+    assert "collect_set(event_name" not in plan_of(loads.user_behavior.batch(large, LAST_NIGHT))
+
+
+def test_store_reports_are_chosen_once_and_scanned_once_per_role(large):
+    assert plan_of(loads.store_daily.batch(large, LAST_NIGHT)).count("FileScan") == 2
 
 
 def listed_pages(landing):

@@ -81,3 +81,11 @@ def test_short_video_counters_are_chosen_field_by_field_and_gains_may_be_negativ
     assert rows(snapshots, "video_id", "views", "likes") == [("1", 10, 5), ("1", 25, 0)]
     gains = rows(short_video.snapshot_gains(snapshots), "previous_date", "views_gained", "likes_gained")
     assert gains == [(day("04-01"), 15, -5)]
+
+
+def test_sums_beyond_a_bigint_count_as_no_number_and_fractions_are_not_rounded_up(land):
+    posts = [post("instagram", "m", like_count=2**63 - 1, comments_count=1), *(post("facebook", n) for n in "fg")]
+    reactions = {"f": {"like": 9 * 10**18, "wow": 9 * 10**18}, "g": {"like": 1, "wow": 0.99999999999}}
+    insights = [insight("post", name, [listed("post_reactions_by_type_total", reactions[name])]) for name in reactions]
+    stored = rows(stored_posts(land, posts, insights), "post_id", "likes", "engagement")
+    assert stored == [("f", 0, 0), ("g", 1, 0), ("m", 2**63 - 1, 0)]

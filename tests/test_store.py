@@ -81,3 +81,14 @@ def test_loading_day_by_day_equals_loading_at_once(land, warehouse):
     for loaded in (at_once, warehouse):
         stored = rows(loaded[STORE_DAILY].read(), "date", "downloads", "impressions")
         assert stored == [(day("04-20"), 2, 50), (day("04-22"), 3, 0)]
+
+
+def test_an_instance_whose_total_overflows_is_passed_over(land):
+    huge = str(2**63 - 1)
+    segments = [
+        segment("Date|Counts", f"2025-04-19|{huge}", "2025-04-19|1", processed="04-20"),
+        segment("Date|Counts", "2025-04-20|5"),
+        engagement("Impressions", huge, "1"),
+    ]
+    batch = loads.store_daily.batch(land(store_segments=segments), RUN)
+    assert rows(batch, "date", "downloads", "impressions") == [(day("04-20"), 5, None)]
