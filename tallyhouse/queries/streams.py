@@ -13,7 +13,7 @@ from tallyhouse.warehouse.spec import CREATED_AT
 
 def stream_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily event counts and exact distinct users, accepting rows that land up to 30 days late."""
-    return _replayed(spark, data_dir, events.event_counts)
+    return _replayed(spark, data_dir, events.event_counts).drop("batch_id")
 
 
 def stream_user_behavior(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Live daily totals per paid channel.
 
 A total cannot be corrected without knowing what a fetch replaces, so the current figures of every keyword
-and campaign day are kept in a table of their own, each with the fetch that it came from.
+and campaign day are kept in a table of their own, each with the fetch that it came from. A batch opens and sums
+again only the dates that it reports on.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ LIVE_AD_ITEMS = TableSpec(
     "live_ad_items",
     key=ads.RESTATED,
     dated_by="date",
+    period="day",
     fields=(
         *required("date", "date"),
         *required("string", "channel", "scope", "item"),
@@ -37,7 +39,7 @@ LIVE_DAILY_METRICS = TableSpec(
     fields=(
         *required("date", "date"),
         *required("string", "channel"),
-        *metrics("bigint", "impressions", "clicks"),
+        *optional("bigint", "impressions", "clicks"),
         *metrics("decimal(18,2)", "spend"),
         *optional("bigint", "installs"),
     ),
@@ -47,17 +49,18 @@ LIVE_DAILY_METRICS = TableSpec(
 def _store(batch: Batch) -> None:
     listed = ads.rows_of_parents(batch.rows, batch.landing.read("ad_parents"))
     with staged(batch.warehouse.spark, ads.ad_records(listed)) as records:
+        current = ads.current_records(records)
+        unloadable = refused(records, "response_id").union(ads.overflowing(current, ads.RESTATED))
         writes = [
-            lambda: _store_totals(records, batch),
-            lambda: batch.upsert(quarantine_of(LIVE_DAILY_METRICS), refused(records, "response_id")),
+            lambda: _store_totals(current, batch),
+            lambda: batch.upsert(quarantine_of(LIVE_DAILY_METRICS), unloadable),
         ]
         in_parallel(batch.warehouse.spark, writes)
 
 
-def _store_totals(records: DataFrame, batch: Batch) -> None:
-    counts = {name: f"sum({name})" for name in ("impressions", "clicks", "installs")}
-    fetches = ads.current_records(records).groupBy(*ads.RESTATED, *ads.FETCH_ORDER)
-    items = fetches.agg(*named(**counts, spend=money("sum(spend)")))
+def _store_totals(current: DataFrame, batch: Batch) -> None:
+    fetches = current.groupBy(*ads.RESTATED, *ads.FETCH_ORDER)
+    items = fetches.agg(*named(**ads.COUNT_SUMS, spend=money("sum(spend)"))).where(ads.SUMS_FIT)
     written = batch.upsert(LIVE_AD_ITEMS, items, newer_by=ads.FETCH_ORDER)
     touched = batch.warehouse[LIVE_AD_ITEMS].read_periods(written.periods)
     batch.upsert(LIVE_DAILY_METRICS, paid.daily_metrics(touched))

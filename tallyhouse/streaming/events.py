@@ -1,7 +1,7 @@
-"""Live event counts and user profiles, from Spark's own streaming state.
+"""Live event counts and user profiles.
 
 Neither stream has a watermark: files may arrive in any order, and a watermark would make the result depend
-on that order. State therefore grows with the users, and is kept in RocksDB.
+on that order.
 """
 
 from __future__ import annotations
@@ -13,60 +13,92 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import named
 from tallyhouse.operators import behavior
 from tallyhouse.operators.events import USER, exclude_traffic, lookback_needed, with_valid_date
+from tallyhouse.operators.rows import stack
+from tallyhouse.session import in_parallel, staged
 from tallyhouse.settings import Run
 from tallyhouse.sources.event_shards import FINAL, INTRADAY, shards
 from tallyhouse.streaming.stream import Batch, Stream
 from tallyhouse.warehouse.catalog import EVENT_COUNTS, USER_BEHAVIOR
+from tallyhouse.warehouse.spec import TableSpec, required
+
+# Who has been counted for which date and event, and by which batch. It is all that exact distinct counts need.
+COUNTED_USERS = TableSpec(
+    "live_event_users",
+    key=("date", "event_name", USER),
+    dated_by="date",
+    period="day",
+    fields=(*required("date", "date"), *required("string", "event_name", USER), *required("bigint", "batch_id")),
+)
+# ``batch_id`` is the last batch that a row includes.
+LIVE_EVENT_COUNTS = replace(
+    EVENT_COUNTS, name="live_event_counts", fields=(*EVENT_COUNTS.fields, *required("bigint", "batch_id"))
+)
 
-LIVE_EVENT_COUNTS = replace(EVENT_COUNTS, name="live_event_counts")
-LIVE_USER_BEHAVIOR = replace(
-    USER_BEHAVIOR,
-    name="live_user_behavior",
-    fields=tuple(field for field in USER_BEHAVIOR.fields if field.name != "current_status"),
+LIVE_NAME_TALLIES = TableSpec(
+    "live_user_events",
+    key=(USER, "event_name"),
+    fields=(
+        *required("string", USER, "event_name"),
+        *required("bigint", "events"),
+        *required("array<date>", "days"),
+        *required("struct<event_timestamp:bigint,city:string,region:string,country:string>", "latest"),
+    ),
+)
+LIVE_USER_BEHAVIOR = TableSpec(
+    "live_user_behavior",
+    USER_BEHAVIOR.key,
+    tuple(field for field in USER_BEHAVIOR.fields if field.name != "current_status"),
 )
 
 
-def running_tallies(events: DataFrame, run: Run) -> DataFrame:
-    """Tally the final rows that landed in time: per date and event name, and per user within those.
-
-    A row is in time until the last nightly run whose look-back covers its shard. State holds one small entry
-    per tally, never a set of users, and each task adds up its own rows before the shuffle. A user's tally
-    ``is_new`` as long as all its rows came with one batch; in a stream, the current time is the batch's.
-    """
+def timely_events(events: DataFrame, run: Run) -> DataFrame:
+    """The final rows that landed before the last nightly run whose look-back covers their shard."""
     final = shards(events, FINAL)
     if run.lookback_days is not None:
         final = final.where(f"{lookback_needed()} <= {run.lookback_days}")
-    per_event, per_user = ["event_date", "event_name"], ["event_date", "event_name", USER]
-    tallies = named(is_total=f"grouping({USER}) = 1", row_count="count(*)", is_new="min(batch) = max(batch)")
-    stamped = final.selectExpr(*per_user, "current_timestamp() AS batch")
-    return stamped.groupingSets([per_event, per_user], *per_user).agg(*tallies)
+    return final.select("event_date", "event_name", USER)
 
 
-def running_profiles(events: DataFrame, run: Run) -> DataFrame:
-    """Each real user's profile and funnel stage over all their intraday events."""
-    real = exclude_traffic(shards(events, INTRADAY), run.exclusions)
-    return behavior.funnel_stage(behavior.user_behavior(real, behavior.spelled_as(run.event_pattern)))
+def running_tallies(events: DataFrame, run: Run) -> DataFrame:
+    """Each real user's intraday events by name. Spark keeps these in RocksDB, as one small entry each."""
+    return behavior.name_tallies(exclude_traffic(shards(events, INTRADAY), run.exclusions))
 
 
 def _store_counts(batch: Batch) -> None:
-    """Add the batch's new users to the stored ones.
+    """Add the batch's rows, and the users that no earlier batch had, to the counts of its dates.
 
-    Every batch raises the event count of each key that it touches. A stored row that has the new count
-    already was written by an earlier delivery of this batch, and is left alone.
+    Spark keeps no state, and only the batch's dates are opened. Either table may already hold a batch that is
+    delivered again: its users are then found new once more, and counts that include it are left alone.
     """
-    changes = batch.rows.groupBy("event_date", "event_name").agg(
-        *named(event_count="max(IF(is_total, row_count, 0))", new_users=f"count_if(is_new AND {USER} IS NOT NULL)")
-    )
-    key = list(LIVE_EVENT_COUNTS.key)
-    stored = batch.warehouse[LIVE_EVENT_COUNTS].read().selectExpr(*key, "event_count AS counted", "unique_users")
-    pending = with_valid_date(changes).join(stored, key, "left").where("NOT counted <=> event_count")
-    users = "coalesce(unique_users, 0) + new_users AS unique_users"
-    batch.upsert(LIVE_EVENT_COUNTS, pending.selectExpr(*key, "event_count", users))
+    spark, key = batch.warehouse.spark, list(LIVE_EVENT_COUNTS.key)
+    per_user = batch.rows.groupBy("event_date", "event_name", USER).agg(*named(event_count="count(*)"))
+    with staged(spark, with_valid_date(per_user)) as tallies:
+        dates = [row.date for row in tallies.select("date").distinct().collect()]
+        counted = batch.warehouse[COUNTED_USERS].read_dates(dates).where(f"batch_id < {batch.id}")
+        new_users = tallies.where(f"{USER} IS NOT NULL").join(counted, list(COUNTED_USERS.key), "left_anti")
+
+        stored = batch.warehouse[LIVE_EVENT_COUNTS].read_dates(dates)
+        sums = named(event_count="sum(event_count)", unique_users="coalesce(sum(unique_users), 0)")
+        parts = stack([stored, tallies.drop(USER), new_users.selectExpr(*key, "1L AS unique_users")])
+        is_due = f"count_if(batch_id IS NULL) > 0 AND count_if(batch_id >= {batch.id}) = 0"
+        counts = parts.groupBy(*key).agg(*sums, *named(is_due=is_due)).where("is_due").drop("is_due")
+
+        stamp = named(batch_id=f"{batch.id}L")
+        writes = [
+            lambda: batch.upsert(COUNTED_USERS, new_users.select(*COUNTED_USERS.key, *stamp)),
+            lambda: batch.upsert(LIVE_EVENT_COUNTS, counts.select("*", *stamp)),
+        ]
+        in_parallel(spark, writes)
 
 
 def _store_profiles(batch: Batch) -> None:
-    batch.upsert(LIVE_USER_BEHAVIOR, batch.rows)
+    """Store the tallies that changed, and build their users' profiles anew from all their tallies."""
+    with staged(batch.warehouse.spark, batch.rows) as changed:
+        batch.upsert(LIVE_NAME_TALLIES, changed)
+        tallies = batch.warehouse[LIVE_NAME_TALLIES].read().join(changed.select(USER).distinct(), USER, "left_semi")
+        profiles = behavior.profiles_from(tallies, behavior.spelled_as(batch.run.event_pattern))
+        batch.upsert(LIVE_USER_BEHAVIOR, behavior.funnel_stage(profiles))
 
 
-event_counts = Stream("app_events", LIVE_EVENT_COUNTS, _store_counts, running_tallies)
-user_behavior = Stream("app_events", LIVE_USER_BEHAVIOR, _store_profiles, running_profiles)
+event_counts = Stream("app_events", LIVE_EVENT_COUNTS, _store_counts, timely_events)
+user_behavior = Stream("app_events", LIVE_USER_BEHAVIOR, _store_profiles, running_tallies)

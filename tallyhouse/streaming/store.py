@@ -25,7 +25,7 @@ def _tally_table(name: str, key: tuple[Field, ...], *values: Field) -> TableSpec
         *required("int", "instance_no"),
         *key,
     )
-    return TableSpec(name, tuple(field.name for field in key), (*key, *values))
+    return TableSpec(name, tuple(field.name for field in key), (*key, *values), dated_by="processing_date")
 
 
 INSTANCE_TALLIES = _tally_table(
@@ -34,13 +34,13 @@ INSTANCE_TALLIES = _tally_table(
 DOWNLOAD_TALLIES = _tally_table(
     "live_store_downloads",
     required("date", "date"),
-    *required("bigint", "downloads"),
+    *required(store.TALLY, "downloads"),
     *required("boolean", "has_units"),
 )
 ENGAGEMENT_TALLIES = _tally_table(
     "live_store_engagement",
     (*required("bigint", "layout"), *required("int", "alias_no")),
-    *required("bigint", "total"),
+    *required(store.TALLY, "total"),
     *required("boolean", "has_junk"),
 )
 LIVE_STORE_DAILY = TableSpec("live_store_daily", STORE_DAILY.key, STORE_DAILY.fields)
@@ -64,7 +64,7 @@ def _store(batch: Batch) -> None:
         store.first_time_downloads(store.of_chosen_instances(downloads, choice, store.DOWNLOADS)),
         store.engagement_totals(store.of_chosen_instances(engagement, choice, store.ENGAGEMENT)),
     )
-    batch.warehouse[LIVE_STORE_DAILY].replace(days.fillna(0), batch.started_at)
+    batch.warehouse[LIVE_STORE_DAILY].replace(days.select(*LIVE_STORE_DAILY.columns).fillna(0), batch.started_at)
 
 
 store_daily = Stream("store_segments", LIVE_STORE_DAILY, _store)

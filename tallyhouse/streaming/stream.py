@@ -9,14 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.files import Folder
-from tallyhouse.session import apply_defaults, in_parallel, is_local, scratch_folder
+from tallyhouse.session import apply_defaults, is_local, shared_folder
 from tallyhouse.settings import Run
 from tallyhouse.sources.landing import Landing
 from tallyhouse.warehouse.spec import TableSpec
@@ -64,7 +63,7 @@ class Stream:
         input: The landed input whose Parquet files it reads.
         spec: The table that it keeps current.
         store: Merges one batch into the warehouse.
-        prepare: The part of the work that runs as a streaming plan, with Spark keeping its state.
+        prepare: The part of the work that runs as a streaming plan, where Spark keeps any state.
     """
 
     input: str
@@ -108,12 +107,12 @@ class Stream:
         The rows arrive unchanged in ``waves``, in no order of time. The stream stops after each wave and
         resumes from its saved progress, as it would under a scheduler.
         """
-        scratch = Folder(landing.spark, scratch_folder(landing.spark, "replay"))
-        history, inbox = landing.read(self.input), scratch / "inbox"
+        history = landing.read(self.input)
         wave = F.pmod(F.xxhash64(*(name for name, kind in history.dtypes if kind == "bigint")), waves)
-        parts = {f"wave-{number}": history.where(wave == number) for number in range(waves)}
-        in_parallel(landing.spark, [partial(parts[name].write.parquet, (scratch / name).path) for name in parts])
-        inbox.create()
-        for name in parts:
-            (scratch / name).move_to(inbox / name)
-            self.start(landing, warehouse, run, inbox=f"{inbox.path}/*").awaitTermination()
+        with Folder(landing.spark, shared_folder(landing.spark)).temporary("replay") as scratch:
+            waiting, inbox = scratch / "waiting", scratch / "inbox"
+            history.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
+            inbox.create()
+            for (name,) in waiting.find("wave=*"):
+                (waiting / name).move_to(inbox / name.replace("=", "-"))
+                self.start(landing, warehouse, run, inbox=f"{inbox.path}/*").awaitTermination()

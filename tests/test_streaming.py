@@ -1,6 +1,7 @@
 """Streams give the same table whatever the order of arrival, the batches and the stops."""
 
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -50,15 +51,49 @@ def test_event_counts(deliver):
     assert deliver(events.event_counts, later, *shown, twice=True) == [(day("01-01"), 1, 1), (day("04-20"), 4, 2)]
 
 
-def test_an_archive_streams_file_by_file_with_its_state_off_the_heap(spark, land, warehouse, tmp_path):
+@pytest.mark.parametrize("step", [1, -1])
+def test_copies_of_a_row_in_several_batches_count_their_user_once(deliver, step):
+    copy = event("a")
+    for twice, records in enumerate([[copy, event("b")], [copy, copy]][::step]):
+        counts = deliver(events.event_counts, records, "event_count", "unique_users", twice=twice)
+    assert counts == [(4, 2)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "state", "record"),
+    [
+        (events.event_counts, events.COUNTED_USERS, lambda date: event("a", at=f"{date} 10:00")),
+        (ads.daily_metrics, ads.LIVE_AD_ITEMS, lambda date: ad_page("meta", [{"clicks": 1}], requested=date)),
+    ],
+)
+def test_a_batch_opens_only_the_dates_that_it_touches(deliver, land, warehouse, stream, state, record):
+    land(ad_parents=[])
+    deliver(stream, [record("04-19"), record("04-20")])
+    (untouched,) = Path(warehouse[state].folder.path).glob("*/period=2025-04-19/*.parquet")
+    # A corrupted file, made up for the test: opening it would fail the stream.
+    untouched.write_bytes(b"not Parquet")
+    assert deliver(stream, [record("04-18"), record("04-20")], "day(date)") == [(18,), (19,), (20,)]
+
+
+def test_a_store_batch_leaves_the_tallies_of_other_periods_alone(deliver, warehouse):
+    deliver(store.store_daily, [segment("Date|Counts", "2025-03-09|5", processed="03-10")])
+    march = set(warehouse[store.DOWNLOAD_TALLIES].read().inputFiles())
+    assert deliver(store.store_daily, [segment("Date|Counts", "2025-04-20|2")], "downloads") == [(2,), (5,)]
+    assert march < set(warehouse[store.DOWNLOAD_TALLIES].read().inputFiles())
+
+
+def test_an_archive_streams_file_by_file_with_no_state_on_the_heap(spark, land, warehouse, tmp_path):
     sent = [event("a"), event("a", shard_date=day("04-21")), event("b", kind="intraday")]
     write_event_shards(land(app_events=sent).read("app_events"), f"{tmp_path}/archive/app_events.parquet")
     archive = Landing(spark, f"{tmp_path}/archive")
 
-    query = events.event_counts.start(archive, warehouse, Run(), files_per_batch=1)
-    query.awaitTermination()
+    counts = events.event_counts.start(archive, warehouse, Run(), files_per_batch=1)
+    profiles = events.user_behavior.start(archive, warehouse, Run())
+    counts.awaitTermination()
+    profiles.awaitTermination()
     assert rows(warehouse[events.LIVE_EVENT_COUNTS].read(), "event_count", "unique_users") == [(2, 1)]
-    assert query.lastProgress["batchId"] == 2 and "rocksdb" in query.lastProgress.json
+    assert counts.lastProgress["batchId"] == 2 and counts.lastProgress["stateOperators"] == []
+    assert "rocksdb" in profiles.lastProgress.json
 
 
 def test_a_single_file_can_be_streamed(spark, data_root, warehouse):
@@ -101,6 +136,16 @@ def test_a_restated_day_lowers_its_total_and_a_stale_fetch_does_not(deliver, lan
     assert rows(warehouse[quarantine_of(ads.LIVE_DAILY_METRICS)].read(), "reason") == [("bad_number",)]
 
 
+def test_an_overflowing_sum_does_not_stall_the_ad_stream(deliver, land, warehouse):
+    land(ad_parents=[{"network": "apple", "id": "p1"}])
+    pages = [
+        ad_page("apple", [keyword("huge", 2**63 - 1), keyword("huge", 1), keyword("sound", 7)]),
+        ad_page("meta", [{"campaign_name": name, "impressions": 2**63 - 1} for name in "ab"]),
+    ]
+    assert deliver(ads.daily_metrics, pages, "channel", "impressions") == [("apple", 7), ("meta", None)]
+    assert rows(warehouse[quarantine_of(ads.LIVE_DAILY_METRICS)].read(), "reason") == [("sum_overflow",)]
+
+
 def test_later_segments_correct_the_store_table(deliver):
     def engagement(*lines, name="App Engagement"):
         return segment(*lines, name=name)
