@@ -3,35 +3,44 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.plans import reports
 from tallyhouse.plans.analyses import ANALYSES
 from tallyhouse.plans.backfill import backfill_event_counts
 from tallyhouse.plans.loads import LOADS
 from tallyhouse.plans.nightly import FAILED, SELECTABLE, refresh
+from tallyhouse.plans.product import analyse_product
 from tallyhouse.session import build_session
 from tallyhouse.settings import DateRange, Exclusions, Run
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming import STREAMS
-from tallyhouse.warehouse.catalog import quarantine_of
+from tallyhouse.warehouse.catalog import ANALYSIS_RESULTS, quarantine_of
+from tallyhouse.warehouse.changes import change_log_of
 from tallyhouse.warehouse.table import PERIOD_LENGTHS, Warehouse
+from tallyhouse.warehouse.versions import Retention
 
-_TABLES = {
-    spec.name: spec for job in (*LOADS, *STREAMS.values()) for spec in (job.spec, quarantine_of(job.spec))
-}
+_FILLED = [job.spec for job in (*LOADS, *STREAMS.values())]
+_CHANGE_LOGS = [change_log_of(load.spec) for load in LOADS]
+_TABLES = {spec.name: spec for spec in (*_FILLED, *ANALYSIS_RESULTS, *map(quarantine_of, _FILLED), *_CHANGE_LOGS)}
+_ANALYSES = ANALYSES | {"product_analysis_run": analyse_product}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the process's exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command is _report and options.newest and options.name != "dashboard_series":
+        parser.error("--newest is for dashboard_series; give other reports --order date:desc and a --limit")
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    warehouse = Warehouse(build_session(options.master), options.warehouse, options.period)
+    retention = None if options.retain_hours is None else Retention(timedelta(hours=options.retain_hours))
+    warehouse = Warehouse(build_session(options.master), options.warehouse, options.period, retention)
     return options.command(options, warehouse)
 
 
@@ -64,22 +73,41 @@ def _stream(options: Namespace, warehouse: Warehouse) -> int:
 def _report(options: Namespace, warehouse: Warehouse) -> int:
     """Show or export a report or a stored table."""
     if options.name in _TABLES:
-        rows = warehouse[_TABLES[options.name]].read()
+        table = warehouse[_TABLES[options.name]]
+        return _deliver(table.fetch(options.where, _order(options), options.limit), options)
+    if options.newest:
+        rows = reports.dashboard_series(warehouse, newest=True)
     elif options.name in reports.VIEWS:
         rows = reports.VIEWS[options.name](warehouse)
     else:
         rows = reports.DATED_REPORTS[options.name](warehouse, options.target_date)
-    return _deliver(rows, options)
+    return _deliver(_selected(rows, options), options)
 
 
 def _analyse(options: Namespace, warehouse: Warehouse) -> int:
     """Show or export an analysis of the raw exports."""
     landing = Landing(warehouse.spark, options.landing)
-    return _deliver(ANALYSES[options.name](landing, warehouse, _run(options)), options)
+    return _deliver(_selected(_ANALYSES[options.name](landing, warehouse, _run(options)), options), options)
 
 
-def _deliver(rows: DataFrame, options: Namespace) -> int:
+def _order(options: Namespace) -> list[Column]:
+    return [F.desc(name) if descending else F.asc(name) for name, descending in options.order]
+
+
+def _sort_key(text: str) -> tuple[str, bool]:
+    name, _, direction = text.partition(":")
+    if direction not in ("", "asc", "desc"):
+        raise ArgumentTypeError(f"{text} is not COLUMN, COLUMN:asc or COLUMN:desc")
+    return name, direction == "desc"
+
+
+def _selected(rows: DataFrame, options: Namespace) -> DataFrame:
     rows = rows.where(options.where)
+    rows = rows.orderBy(*_order(options)) if options.order else rows
+    return rows if options.limit is None else rows.limit(options.limit)
+
+
+def _deliver(rows: DataFrame, options: Namespace) -> int:
     if options.output:
         rows.write.format(options.format).option("header", True).save(options.output)
     else:
@@ -102,6 +130,8 @@ def _run(options: Namespace) -> Run:
         app_id=options.app_id,
         exclusions=Exclusions(tuple(options.cities), tuple(options.countries), tuple(options.users)),
         event_pattern=options.event_pattern,
+        property_groups=options.property_groups,
+        log_changes=options.log_changes,
     )
 
 
@@ -120,11 +150,12 @@ def _parser() -> ArgumentParser:
     loading.add_argument("--reports-from", **day, help="load only reports requested for this day or later")
     loading.add_argument("--reports-to", **day, help="load only reports requested for this day or earlier")
     loading.add_argument("--app-id", help="the app's id in store reports")
-    loading.add_argument("--event-pattern", default=defaults.event_pattern, help="for profiles, like 'app_{}_ios'")
+    loading.add_argument("--event-pattern", default=defaults.event_pattern, help="like 'app_{}_ios'")
     for kind in ("cities", "countries", "users"):
         loading.add_argument(f"--exclude-{kind}", dest=kind, nargs="+", default=[], help="test traffic")
 
     parser = ArgumentParser("tallyhouse", description="Marketing and product analytics for a mobile app.")
+    parser.set_defaults(property_groups=None, log_changes=False, retain_hours=None)
     commands = parser.add_subparsers(required=True)
 
     def command(action, parent: ArgumentParser) -> ArgumentParser:
@@ -134,6 +165,8 @@ def _parser() -> ArgumentParser:
 
     nightly, backfill = command(_refresh, loading), command(_backfill, loading)
     nightly.add_argument("--only", nargs="+", default=[], choices=SELECTABLE, metavar="NAME", help="%(choices)s")
+    nightly.add_argument("--property-groups", type=int, help="how many user property groups to store; 0 for all")
+    nightly.add_argument("--log-changes", action="store_true", help="record inserted and changed rows")
     backfill.add_argument("--max-chunks", type=int, help="stop after this many chunks")
     for resumable in (nightly, backfill):
         resumable.add_argument("--resume", action="store_true", help="skip what the last attempt finished")
@@ -141,14 +174,18 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, loading)
     stream.add_argument("table", choices=STREAMS)
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes'")
+    stream.add_argument("--retain-hours", type=float, help="remove versions that this run superseded so long ago")
 
     report, analyse = command(_report, shared), command(_analyse, loading)
-    for reading, names in ((report, [*reports.VIEWS, *reports.DATED_REPORTS, *_TABLES]), (analyse, ANALYSES)):
+    for reading, names in ((report, [*reports.VIEWS, *reports.DATED_REPORTS, *_TABLES]), (analyse, _ANALYSES)):
         reading.add_argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
         reading.add_argument("--where", default="true", help="a SQL condition on the rows")
+        reading.add_argument("--order", nargs="+", type=_sort_key, default=[], metavar="COLUMN[:desc]")
+        reading.add_argument("--limit", type=int, help="keep this many rows, after the filter and the order")
         reading.add_argument("--rows", type=int, default=100, help="how many rows to show")
         reading.add_argument("--output", help="write all rows to this new folder instead")
         reading.add_argument("--format", choices=("json", "csv", "parquet"), default="json")
+    report.add_argument("--newest", action="store_true", help="dashboard_series: the newest days, not the oldest")
 
     command(_superseded, shared)
     return parser

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.models import activation, churn, segments
 from tallyhouse.operators import (
     ads,
+    behavior,
     content,
     events,
     journey,
@@ -50,14 +51,14 @@ def estimate_rolling_users(landing: Landing, warehouse: Warehouse, run: Run) ->
 
 def segment_users(landing: Landing, warehouse: Warehouse, run: Run) -> DataFrame:
     """Each user's segment. The segments' mean mixes replace the stored ones."""
-    users, means = segments.learn_segments(_final_events(landing, run))
+    users, means = segments.learn_segments(_plain_final_events(landing, run))
     warehouse[segments.SEGMENT_MEANS].replace(means, run.started_at)
     return users
 
 
 def predict_churn(landing: Landing, warehouse: Warehouse, run: Run) -> DataFrame:
     """Train on events up to the target date, store the model, and score that date's users with it."""
-    log = visible_events(landing, run)
+    log = _plain_events(landing, run)
     model_path = f"{warehouse.root}/_models/churn-{run.target_date}-{run.started_at:%Y%m%dT%H%M%S%f}"
     churn.train_churn_model(log, run.target_date, model_path)
     return churn.score_churn(log, run.target_date, model_path)
@@ -76,6 +77,15 @@ def _final_events(landing: Landing, run: Run) -> DataFrame:
     return shards(visible_events(landing, run), FINAL)
 
 
+def _plain_events(landing: Landing, run: Run) -> DataFrame:
+    """For analyses that look for milestones and features. Their results have the plain names too."""
+    return behavior.with_plain_names(visible_events(landing, run), run.event_pattern)
+
+
+def _plain_final_events(landing: Landing, run: Run) -> DataFrame:
+    return shards(_plain_events(landing, run), FINAL)
+
+
 def _keyword_records(landing: Landing, run: Run) -> DataFrame:
     return ads.current_records(read_ad_records(landing, run, [APPLE]))
 
@@ -94,7 +104,7 @@ def _over(operator: Callable[..., DataFrame], *arguments: str | Callable[[Landin
 ANALYSES: dict[str, Analysis] = {
     "cohort_retention": _over(retention.cohort_retention, visible_events),
     "rolling_active_users": _over(retention.rolling_active_users, visible_events),
-    "ordered_activation_funnel": _over(paths.ordered_funnel, visible_events),
+    "ordered_activation_funnel": _over(paths.ordered_funnel, _plain_events),
     "session_depth": _over(paths.session_depth, _final_events),
     "session_event_counts": _over(events.session_event_counts, _final_events),
     "user_property_counts": _over(events.user_property_counts, _final_events),
@@ -109,7 +119,7 @@ ANALYSES: dict[str, Analysis] = {
     "approx_heavy_users": _over(sketches.heavy_users, _final_events),
     "approx_watch_time_quantiles": _over(playbacks.watch_time_quantiles, "video_playbacks"),
     "approx_rolling_active_users": estimate_rolling_users,
-    "activation_probability": _over(activation.activation_probability, _final_events),
+    "activation_probability": _over(activation.activation_probability, _plain_final_events),
     "behavior_segments": segment_users,
     "churn_prediction": predict_churn,
     "excluded_traffic_report": _over(events.excluded_traffic, visible_events, lambda _, run: run.exclusions),
@@ -119,5 +129,6 @@ ANALYSES: dict[str, Analysis] = {
     "ad_restatements": _over(ads.restatements, read_ad_records),
     "campaign_batch_validation": check_campaign_batches,
     "store_header_drift": _over(store.header_drift, "store_segments"),
+    "store_traffic_sources": _over(store.traffic_sources, "store_segments", lambda _, run: run.app_id),
     "store_download_types": _over(store.download_types, "store_segments", lambda _, run: run.app_id),
 }

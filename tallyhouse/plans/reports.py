@@ -12,8 +12,11 @@ from tallyhouse.functions.sql import named
 from tallyhouse.models.response import download_response
 from tallyhouse.operators import behavior, content, dashboard, overview, paid, short_video, studio
 from tallyhouse.operators.events import activity_from_counts
+from tallyhouse.operators.rows import stack
+from tallyhouse.plans.loads import LOADS
 from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import catalog
+from tallyhouse.warehouse.changes import change_log_of, net_changes
 from tallyhouse.warehouse.spec import TableSpec
 from tallyhouse.warehouse.table import Warehouse
 
@@ -98,8 +101,27 @@ def churn_by_funnel_stage(warehouse: Warehouse, target_date: date, active_days:
     return behavior.churn_by_stage(warehouse[catalog.USER_BEHAVIOR].read(), since)
 
 
+def nightly_changes(warehouse: Warehouse, target_date: date) -> DataFrame:
+    """Per load, how many of its stored rows the logged runs for ``target_date`` inserted, changed and left alone."""
+    night = DateRange(target_date, target_date)
+    changes = net_changes(stack(warehouse[change_log_of(load.spec)].read(night) for load in LOADS))
+    sizes = stack(
+        warehouse[load.spec]
+        .read()
+        .agg(*named(job=literal(load.name), table_name=literal(load.spec.name), stored_rows="count(*)"))
+        for load in LOADS
+    )
+    counts = sizes.join(changes, "table_name", "left").fillna(0)
+    unchanged = named(unchanged="stored_rows - inserted - changed")
+    return counts.select("job", "inserted", "changed", *unchanged, "stored_rows")
+
+
 # Reports that also depend on the day as of which they are read.
-DATED_REPORTS = {"source_freshness": source_freshness, "churn_by_funnel_stage": churn_by_funnel_stage}
+DATED_REPORTS = {
+    "source_freshness": source_freshness,
+    "churn_by_funnel_stage": churn_by_funnel_stage,
+    "nightly_changes": nightly_changes,
+}
 
 VIEWS: dict[str, Report] = {
     "daily_summary": daily_summary,

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.models.response import download_response
 from tallyhouse.operators import overview
+from tallyhouse.operators.events import SESSION_START
 from tallyhouse.operators.playbacks import daily_video_installs
-from tallyhouse.operators.rows import literal_rows
+from tallyhouse.operators.rows import literal_rows, numbered, stack
 from tallyhouse.plans import loads, reports
-from tallyhouse.plans.nightly import refresh
+from tallyhouse.plans.nightly import FAILED, refresh
 from tallyhouse.queries.events import daily_activity
 from tallyhouse.queries.sample import (
     LAST_NIGHT,
@@ -20,8 +25,10 @@ from tallyhouse.queries.sample import (
     read,
     warehouse_after,
 )
+from tallyhouse.settings import ONE_DAY
 from tallyhouse.sources.ad_networks import APPLE
 from tallyhouse.sources.landing import Landing
+from tallyhouse.warehouse.catalog import EVENT_COUNTS, STORE_DAILY, USER_BEHAVIOR
 
 
 def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +38,34 @@ def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_rows(spark, {"job": "string", "stored_rows": "bigint"}, rows)
 
 
+def warehouse_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What last night's run inserts and changes in each table of the warehouse that the night before left."""
+    warehouse, night_before = new_warehouse(spark), LAST_NIGHT.as_scheduled(LAST_NIGHT.target_date - ONE_DAY)
+    outcomes = refresh(Landing(spark, data_dir, fetched_by=night_before.run_date), warehouse, night_before)
+    outcomes += refresh(Landing(spark, data_dir), warehouse, replace(LAST_NIGHT, log_changes=True))
+    if failures := [outcome for outcome in outcomes if outcome.status == FAILED]:
+        raise RuntimeError(f"the changes are incomplete: {failures}")
+    return reports.nightly_changes(warehouse, LAST_NIGHT.target_date)
+
+
+def stored_table_reads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four requests to stored tables, each with its filter, order and limit, and every row's place in its answer."""
+    warehouse = warehouse_after(spark, data_dir, loads.user_behavior, loads.event_counts, loads.store_daily)
+    profiles, counts, store = (warehouse[spec] for spec in (USER_BEHAVIOR, EVENT_COUNTS, STORE_DAILY))
+    most_active_first = [F.desc("days_actually_active"), F.desc("total_events")]
+    of_counts = ("date", "event_name", "event_count")
+    requests = {
+        "profiles": (profiles.fetch(order=most_active_first), "date(NULL)", "user_pseudo_id", "total_events"),
+        "event_counts": (counts.fetch(order=[F.desc("event_count")]), *of_counts),
+        "sessions": (counts.fetch(f"event_name = {literal(SESSION_START)}", ["date"]), *of_counts),
+        "newest_store_days": (store.fetch(order=[F.desc("date")], limit=90), "date", "string(NULL)", "downloads"),
+    }
+    return stack(
+        numbered(rows, "no").select(*named(request=literal(request), row_no="no", date=day, name=name, value=value))
+        for request, (rows, day, name, value) in requests.items()
+    )
+
+
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``daily_summary`` view: store traffic, video reach, sessions and ad spend per day."""
     needed = (loads.store_daily, loads.channel_daily, loads.event_counts)

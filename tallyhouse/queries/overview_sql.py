@@ -156,3 +156,21 @@ SOURCE_FRESHNESS = f"""
         AS sources(source)
     LEFT JOIN dates USING (source) GROUP BY source
 """
+
+STORED_TABLE_READS = f"""
+    WITH {_STORE}, counts AS ({events_sql.EVENT_COUNTS_LOAD})
+    SELECT 'profiles' AS request,
+        row_number() OVER (ORDER BY days_actually_active DESC, total_events DESC, user_pseudo_id) AS row_no,
+        NULL::DATE AS date, user_pseudo_id AS name, total_events AS value
+    FROM ({users_sql.USER_BEHAVIOR_LOAD})
+    UNION ALL
+    SELECT 'event_counts', row_number() OVER (ORDER BY event_count DESC, date, event_name), date, event_name,
+        event_count
+    FROM counts
+    UNION ALL
+    SELECT 'sessions', row_number() OVER (ORDER BY date), date, event_name, event_count
+    FROM counts WHERE event_name = 'session_start'
+    UNION ALL
+    SELECT 'newest_store_days', row_number() OVER (ORDER BY date DESC) AS row_no, date, NULL, downloads
+    FROM store QUALIFY row_no <= 90
+"""

@@ -44,3 +44,8 @@ def store_download_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header names that each report has used, when, and which of them the load recognises."""
     return store.header_drift(read(spark, data_dir, "store_segments"))
+
+
+def store_traffic_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's impressions, page views and first-time downloads by territory, device and source type."""
+    return store.traffic_sources(read(spark, data_dir, "store_segments"), LAST_NIGHT.app_id)

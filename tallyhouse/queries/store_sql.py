@@ -79,8 +79,8 @@ STORE_DOWNLOAD_TYPES = f"""
     FROM ({_NEWEST_DAY}) WHERE download_type IS NOT NULL GROUP BY ALL
 """
 
-STORE_INSTANCE_ENGAGEMENT = f"""
-    WITH lines AS (
+_LINES_AND_SPOILED_NAMES = f"""
+    lines AS (
         SELECT {_INSTANCE}, header, cells FROM ({_LINES})
         WHERE own_app AND regexp_matches(lower(report_name), 'app (store )?engagement|app store discovery')
     ),
@@ -89,6 +89,10 @@ STORE_INSTANCE_ENGAGEMENT = f"""
         FROM (SELECT *, {_under("name")} AS text FROM (SELECT *, unnest(header) AS name FROM lines))
         WHERE text != '' AND {typed("text")} IS NULL GROUP BY ALL
     )
+"""
+
+STORE_INSTANCE_ENGAGEMENT = f"""
+    WITH {_LINES_AND_SPOILED_NAMES}
     SELECT {_INSTANCE}, {", ".join(map(_engagement_total, ENGAGEMENT_METRICS))}
     FROM lines LEFT JOIN spoiled USING ({_INSTANCE}) GROUP BY {_INSTANCE}
 """
@@ -106,6 +110,37 @@ STORE_DAILY_LOAD = f"""
     FROM downloads LEFT JOIN engagement USING (processing_date) GROUP BY date
 """
 
+_SOURCES = ", ".join(
+    f"coalesce(nullif({_under(repr(header))}, ''), '(unknown)') AS {header.lower().replace(' ', '_')}"
+    for header in ("Territory", "Device", "Source Type")
+)
+
+STORE_TRAFFIC_SOURCES = f"""
+    WITH {_LINES_AND_SPOILED_NAMES}, choice AS ({STORE_REPORT_CHOICE}),
+    writes AS (
+        SELECT {_INSTANCE}, date FROM ({STORE_INSTANCE_DOWNLOADS}) JOIN choice USING ({_INSTANCE})
+        WHERE role = 'downloads'
+    ),
+    last_downloads AS (FROM writes QUALIFY processing_date = max(processing_date) OVER (PARTITION BY date)),
+    last_engagement AS (
+        SELECT {_INSTANCE}, date
+        FROM choice SEMI JOIN lines USING ({_INSTANCE})
+        JOIN (SELECT processing_date, date FROM writes) USING (processing_date)
+        WHERE role = 'engagement' QUALIFY processing_date = max(processing_date) OVER (PARTITION BY date)
+    ),
+    parts AS (
+        SELECT date, {_SOURCES}, {total(typed("units"))} AS downloads
+        FROM ({_NEWEST_DAY}) JOIN last_downloads USING ({_INSTANCE}, date)
+        WHERE download_type IS NULL OR download_type IN {FIRST_TIME_TYPES} GROUP BY 1, 2, 3, 4
+        UNION ALL BY NAME
+        SELECT date, {_SOURCES}, {_engagement_total("impressions")}, {_engagement_total("page_views")}
+        FROM lines JOIN last_engagement USING ({_INSTANCE}) LEFT JOIN spoiled USING ({_INSTANCE}) GROUP BY 1, 2, 3, 4
+    )
+    SELECT date, territory, device, source_type,
+        {", ".join(f"{total(metric)} AS {metric}" for metric in ("impressions", "page_views", "downloads"))}
+    FROM parts GROUP BY 1, 2, 3, 4
+"""
+
 STORE_HEADER_DRIFT = f"""
     SELECT report_name, name AS header, min(processing_date) AS first_date, max(processing_date) AS last_date,
         count(DISTINCT segment_id) AS segments,

@@ -1,17 +1,23 @@
 """The nightly run, the reports over what it stored, and the command line."""
 
 import json
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
 from tallyhouse import Landing, Run, Warehouse, cli
+from tallyhouse.operators.behavior import APP_EVENTS
 from tallyhouse.plans import reports
 from tallyhouse.plans.analyses import ANALYSES
 from tallyhouse.plans.loads import LOADS
 from tallyhouse.plans.nightly import refresh, select_loads
+from tallyhouse.queries import overview, users
 from tallyhouse.queries.sample import LAST_NIGHT, WHOLE_HISTORY
-from tests.builders import ad_page, day, event, studio_file
+from tallyhouse.sources.schemas import SCHEMAS
+from tallyhouse.warehouse.catalog import ANALYSIS_RESULTS
+from tests.builders import ad_page, day, event, store_day, studio_file
 from tests.support import assert_same_rows, duck, rows
 from tests.test_queries_against_sql import QUERIES
 
@@ -35,9 +41,30 @@ def filled(spark, sample, tmp_path_factory):
 def test_a_second_run_changes_nothing(sample, filled):
     before = [rows(filled[load.spec].read()) for load in LOADS]
     later = Run(LAST_NIGHT.target_date, app_id=LAST_NIGHT.app_id, exclusions=LAST_NIGHT.exclusions)
-    outcomes = refresh(sample, filled, later)
+    outcomes = refresh(sample, filled, replace(later, log_changes=True))
     assert [rows(filled[load.spec].read()) for load in LOADS] == before
     assert [outcome.stored_rows for outcome in outcomes] == list(map(len, before))
+    assert rows(reports.nightly_changes(filled, later.target_date), "inserted", "changed") == len(LOADS) * [(0, 0)]
+
+
+def test_the_change_log_agrees_with_a_comparison_of_two_nights(spark, sample, tmp_path):
+    connection = duck(sample.root)
+    connection.sql("SET TimeZone = 'UTC'")
+    seen = {"app_events": "landed_at < '2025-04-30 02:00:00'", "store_segments": "processing_date < '2025-05-01'"}
+    for name in SCHEMAS:
+        condition = "fetched_at < '2025-05-01'" if "fetched_at" in SCHEMAS[name] else seen.get(name, "true")
+        connection.sql(f"FROM {name} WHERE {condition}").write_parquet(str(tmp_path / f"{name}.parquet"))
+    nights = (Landing(spark, str(tmp_path)), replace(LAST_NIGHT, target_date=day("04-29"))), (sample, LAST_NIGHT)
+
+    def compared(load):
+        batches = (load.batch(*night).drop(*load.spec.unlogged).collect() for night in nights)
+        old, new = ({tuple(row[name] for name in load.spec.key): row for row in batch} for batch in batches)
+        changed = sum(old[key] != new[key] for key in old.keys() & new.keys())
+        return load.name, len(new.keys() - old.keys()), changed, len(old) - changed, len(old | new)
+
+    changes = rows(overview.warehouse_change_log(spark, sample.root))
+    assert changes == sorted(map(compared, LOADS))
+    assert all(sum(column) > 0 for column in list(zip(*changes))[1:])
 
 
 @pytest.mark.parametrize("name", sorted(reports.VIEWS.keys() & QUERIES.keys()))
@@ -46,7 +73,7 @@ def test_views_over_stored_tables_match_the_sql(spark, sample, filled, name):
     assert_same_rows(spark.sql(f"SELECT * FROM {name}"), duck(sample.root), QUERIES[name][1])
 
 
-@pytest.mark.parametrize("name", reports.DATED_REPORTS)
+@pytest.mark.parametrize("name", sorted(reports.DATED_REPORTS.keys() & QUERIES.keys()))
 def test_dated_reports_match_the_sql(sample, filled, name):
     report = reports.DATED_REPORTS[name](filled, LAST_NIGHT.target_date)
     assert_same_rows(report, duck(sample.root), QUERIES[name][1])
@@ -106,3 +133,44 @@ def test_command_line(land, warehouse, tmp_path, capsys, monkeypatch):
     assert cli.main(["report", "spend_by_channel", *stored, "--where", "spend > 0", "--output", f"{tmp_path}/o"]) == 0
     exported = [json.loads(line) for part in tmp_path.glob("o/*.json") for line in part.open()]
     assert exported == [{"channel": "meta", "spend": 2, "share_pct": 100}]
+
+
+@pytest.fixture
+def exported(warehouse, tmp_path_factory, monkeypatch):
+    """Run a command on the warehouse, and give the rows that it exports in their order."""
+    monkeypatch.setattr(cli, "build_session", lambda master: warehouse.spark)
+
+    def run(*arguments):
+        output = tmp_path_factory.mktemp("export") / "rows"
+        assert cli.main([*arguments, "--warehouse", warehouse.root, "--output", str(output)]) == 0
+        return [json.loads(line) for part in sorted(output.glob("*.json")) for line in part.open()]
+
+    return run
+
+
+def test_reports_take_a_filter_an_order_a_limit_and_the_newest_days(land, warehouse, exported):
+    dates = [day("01-01") + timedelta(days=n) for n in range(92)]
+    segments = [part for n, date in enumerate(dates) for part in store_day(f"{date:%m-%d}", n % 2, 0, n % 3)]
+    refresh(land(store_segments=segments), warehouse, RUN, ["store"])
+
+    selection = ("--where", "date > '2025-01-03'", "--order", "downloads:desc", "impressions", "--limit", "2")
+    assert [row["date"] for row in exported("report", "store_daily", *selection)] == ["2025-01-09", "2025-01-15"]
+    newest = exported("report", "dashboard_series", "--newest", "--order", "date:desc")
+    assert [row["date"] for row in newest] == [str(date) for date in dates[:1:-1]]
+    with pytest.raises(SystemExit):
+        exported("report", "store_daily", "--newest")
+
+
+def test_the_apps_own_spelling_gives_the_same_analyses(spark, sample, warehouse, tmp_path, exported):
+    # This spelling also changes how the names sort among the others.
+    spellings = {name: f"A_{name}" for name in APP_EVENTS.values()}
+    sample.read("app_events").replace(spellings, subset="event_name").write.parquet(f"{tmp_path}/app_events.parquet")
+    spelt = ("--landing", str(tmp_path), "--event-pattern", "A_{}", "--target-date", "2025-04-30")
+
+    report = {row["event_name"]: row for row in exported("analyse", "product_analysis_run", *spelt)}
+    for spec in ANALYSIS_RESULTS:
+        plain = rows(getattr(users, spec.name)(spark, sample.root))
+        assert rows(warehouse[spec].read(), *spec.columns) == list(map(pytest.approx, plain)) != []
+    assert {name: row["spelled_name"] for name, row in report.items()} == spellings
+    for step in exported("analyse", "ordered_activation_funnel", *spelt):
+        assert report[step["event_name"]]["funnel_users"] == step["users"] > 0
