@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import postings as post
 from tallyhouse.llm.arrays import lengths_of, offsets_of, opens_run
-from tallyhouse.llm.batches import slices, unused_name, utf8, with_computed
+from tallyhouse.llm.batches import unused_name, utf8, with_computed
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.divide_skip import InvertedIndex
 from tallyhouse.llm.words import Words
@@ -124,13 +124,10 @@ def _screened(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     buckets = post.bucket_count(n_bytes // post.BYTES_PER_WORD)
     above, below = settings.ratio
 
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                ids, firsts = np.unique(batch["text_id"][part].to_numpy(), return_index=True)
-                sets = shingle_sets(utf8(batch["text"][part].take(firsts)), settings.shingle_words)
-                postings = post.new_postings(name=np.concatenate(sets), doc=np.repeat(ids, lengths_of(sets)))
-                yield post.send_by_name(postings, buckets)
+    def shingles_of(rows: pa.RecordBatch) -> np.ndarray:
+        ids, firsts = np.unique(rows["text_id"].to_numpy(), return_index=True)
+        sets = shingle_sets(utf8(rows["text"].take(firsts)), settings.shingle_words)
+        return post.new_postings(name=np.concatenate(sets), doc=np.repeat(ids, lengths_of(sets)))
 
     def tally(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for postings in post.shared_postings(bucket):
@@ -144,7 +141,7 @@ def _screened(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         ids = [_hash(shingles) if len(shingles) else None for shingles in sets]
         return ids, sizes, [shingles if wanted else None for shingles, wanted in zip(sets, may_link)]
 
-    parcels = texts.select("text_id", "text").mapInArrow(send, post.PARCELS)
+    parcels = post.posted(texts.select("text_id", "text"), shingles_of, buckets)
     # Copies of a text in several batches are tallied several times, which can only let more sets through.
     tallies = parcels.groupBy("bucket").applyInArrow(tally, "text_id long, n_shared long")
     shared = tallies.groupBy("text_id").agg(F.sum("n_shared").alias("n_shared"))

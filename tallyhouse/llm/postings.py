@@ -11,13 +11,15 @@ document thus costs its bucket one posting per batch.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from tallyhouse.llm.arrays import opens_run, paired, repeated_places
+from tallyhouse.llm.batches import slices
 
 POSTING = np.dtype([("name", "<u8"), ("doc", "<i8"), ("version", "<i4"), ("place", "<i4"), ("standing", "u1")])
 # What is known of a posting so far: no other document has its window, only later ones do, or an earlier one does.
@@ -45,6 +47,21 @@ def document_keys(postings: np.ndarray) -> np.ndarray:
     return paired(postings["doc"], postings["version"])
 
 
+def posted(texts: DataFrame, postings_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> DataFrame:
+    """The parcels, by name, of the postings of each batch of ``texts``, whose other columns identify a ``text``.
+
+    Where a posting goes depends on its batch. Rows are therefore sorted inside their task, so that a task that is
+    run again after the loss of an executor sends every posting to the same bucket as before.
+    """
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch["text"]):
+                yield send_by_name(postings_of(batch[part]), buckets)
+
+    return texts.sortWithinPartitions(*texts.drop("text").columns).mapInArrow(send, PARCELS)
+
+
 def send_by_name(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Parcels that bring together those postings of a window whose standing is still open."""
     _compare(postings)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import postings as post
 from tallyhouse.llm.arrays import opens_run, paired
-from tallyhouse.llm.batches import as_text, columns_except, slices, utf8, with_computed
+from tallyhouse.llm.batches import as_text, columns_except, utf8, with_computed
 from tallyhouse.llm.words import Words, doubling_steps
 from tallyhouse.llm.workspace import workspace
 from tallyhouse.session import checkpointed
@@ -68,20 +68,15 @@ def _removals(texts: DataFrame, n_windows: int, first_window: int, window: int)
 
 
 def _all_windows(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                rows = batch[part]
-                distinct = dict(zip(zip(rows["doc"].to_pylist(), rows["version"].to_pylist()), utf8(rows["text"])))
-                docs, versions = np.array(list(distinct), np.int64).T
-                words = Words(list(distinct.values()))
-                names, text, first_word = words.windows(length)
-                postings = post.new_postings(
-                    name=names, doc=docs[text], version=versions[text], place=first_word - words.offsets[text]
-                )
-                yield post.send_by_name(postings, buckets)
-
-    return texts.mapInArrow(send, post.PARCELS)
+    def windows_of(rows: pa.RecordBatch) -> np.ndarray:
+        distinct = dict(zip(zip(rows["doc"].to_pylist(), rows["version"].to_pylist()), utf8(rows["text"])))
+        docs, versions = np.array(list(distinct), np.int64).T
+        words = Words(list(distinct.values()))
+        names, text, first_word = words.windows(length)
+        places = first_word - words.offsets[text]
+        return post.new_postings(name=names, doc=docs[text], version=versions[text], place=places)
+
+    return post.posted(texts, windows_of, buckets)
 
 
 def _shared(windows: DataFrame, buckets: int) -> DataFrame:
