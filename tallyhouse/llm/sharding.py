@@ -35,17 +35,16 @@ def shard_of(key: Column, shards: int | Sequence[float], seed: int = 0) -> Colum
     return F.array_max(F.transform(listed, score))["shard"]
 
 
-def assign_shards(rows: DataFrame, shards: int | Sequence[float], key: str = "doc_id", seed: int = 0) -> DataFrame:
+def assign_shards(docs: DataFrame, shards: int | Sequence[float], key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``shard`` (see :func:`shard_of`) and ``slot``, which numbers each shard's rows from 0 without gaps.
 
-    Slots follow a seeded hash of the key, so a shard is shuffled the same way on every run. Rows with one key,
-    null included, take neighbouring slots of one shard, in no promised order among themselves.
+    Rows with one ``key`` share a shard. Slots follow a seeded hash of ``doc_id``, so a shard is shuffled the same
+    way on every run, and many tasks number the rows of a hot key. Rows with one id, null included, take
+    neighbouring slots in no promised order among themselves.
     """
-    if key.lower() in ("shard", "slot"):
-        raise ValueError(f"the key cannot be called {key}")
-    placed = rows.withColumn("shard", shard_of(rows[key], shards, seed))
-    text = placed[key].cast("string")
-    return with_total_before(placed, "slot", F.lit(1), placed["shard"], F.xxhash64(text, F.lit(seed)), text)
+    placed = docs.withColumn("shard", shard_of(docs[key], shards, seed))
+    doc_id = placed["doc_id"].cast("string")
+    return with_total_before(placed, "slot", F.lit(1), placed["shard"], F.xxhash64(doc_id, F.lit(seed)), doc_id)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

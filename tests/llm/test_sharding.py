@@ -33,6 +33,12 @@ def test_slots_have_no_gaps_and_do_not_depend_on_partitioning(corpus):
     assert rows(assign_shards(docs.repartition(7), 3), "shard", "slot", "doc_id") == assigned
 
 
+def test_documents_with_one_key_stay_together(corpus):
+    assigned = rows(assign_shards(corpus(300 * ["copy"] + ["other", None]), 8, key="text"), "text", "shard", "slot")
+    assert len({shard for text, shard, _ in assigned if text == "copy"}) == 1
+    assert len({row[1:] for row in assigned}) == 302
+
+
 def test_a_shard_is_written_in_slot_order(corpus, tmp_path):
     write_shards(assign_shards(corpus(500 * ["text"]), 2), str(tmp_path / "shards"))
     folders = sorted(tmp_path.glob("shards/shard=*"))
