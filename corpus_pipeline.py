@@ -7,6 +7,8 @@ odd cases see the operator that each stage calls.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tallyhouse.llm.quality import drop_low_quality
 from tallyhouse.llm.queries import cycling_weights, read_documents, word_tokenizer
 from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.workspace import kept_table, workspace
+from tallyhouse.session import build_session
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,9 +44,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids and their number."""
-    encoded = bpe.encode(docs, word_tokenizer())
-    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    """Replace each text by its token ids, their number, and the ``decoded`` text that the ids stand for."""
+    tokenizer = word_tokenizer()
+    encoded = bpe.encode(docs, tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    return bpe.decode(encoded.drop("text"), tokenizer)
 
 
 STAGES = [
@@ -63,3 +67,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
         return kept_table(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the tokens")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
