@@ -5,15 +5,15 @@ from functools import partial
 
 import pytest
 
-from tallyhouse import DateRange, Landing, Run, Warehouse
+from tallyhouse import DateRange, Landing, Run
 from tallyhouse.plans import loads
-from tallyhouse.queries.sample import LAST_NIGHT
+from tallyhouse.queries.sample import LAST_NIGHT, new_warehouse
 from tallyhouse.session import in_parallel
 from tests.builders import ad_page, day, event, journey_record, moment, post, segment, studio_file, write_inputs
 from tests.support import rows
 
-RANGES = (DateRange(end=day("02-09")), DateRange(day("02-10"), day("03-15")), DateRange(day("03-16")))
-ORDERS = {"forwards, then the oldest again": (0, 1, 2, 0), "backwards": (2, 1, 0)}
+EARLY, MIDDLE, LATE = DateRange(end=day("02-09")), DateRange(day("02-10"), day("03-15")), DateRange(day("03-16"))
+ORDERS = {"forwards, then the oldest again": (EARLY, MIDDLE, LATE, EARLY), "backwards": (LATE, MIDDLE, EARLY)}
 REPORT_LOADS = [load for load in loads.LOADS if load.source != "events"]
 
 
@@ -21,15 +21,16 @@ REPORT_LOADS = [load for load in loads.LOADS if load.source != "events"]
 def tables(spark, data_root, tmp_path_factory):
     """For each load, its whole history's rows and those that each order stores. The loads run side by side."""
     landing = Landing(spark, str(data_root / "sf0.01"))
-    warehouses = {name: Warehouse(spark, str(tmp_path_factory.mktemp("ordered"))) for name in ORDERS}
+
+    def stored_after(load, ranges):
+        warehouse = new_warehouse(spark)
+        for days in ranges:
+            load(landing, warehouse, replace(LAST_NIGHT, report_days=days))
+        return rows(warehouse[load.spec].read())
 
     def load_all(load):
-        stored = {"whole": rows(load.batch(landing, LAST_NIGHT))}
-        for name, order in ORDERS.items():
-            for number in order:
-                load(landing, warehouses[name], replace(LAST_NIGHT, report_days=RANGES[number]))
-            stored[name] = rows(warehouses[name][load.spec].read(), *load.batch(landing, LAST_NIGHT).columns)
-        return load.name, stored
+        orders = {"whole": [DateRange()], **ORDERS}
+        return load.name, {name: stored_after(load, ranges) for name, ranges in orders.items()}
 
     return dict(in_parallel(spark, [partial(load_all, load) for load in REPORT_LOADS]))
 

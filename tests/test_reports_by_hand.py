@@ -49,7 +49,11 @@ def week(spark, tmp_path_factory):
     """The store has Monday 21, Tuesday 22 and Thursday 24 April. Every other source has a day that it lacks."""
     impressions = "day videoThumbnailImpressions videoThumbnailImpressionsClickRate"
     inputs = {
-        "store_segments": [*store_day("04-21", 101, 10, 4), *store_day("04-22", 20, 3, 1), *store_day("04-24", 0, 0, 2)],
+        "store_segments": [
+            *store_day("04-21", 101, 10, 4),
+            *store_day("04-22", 20, 3, 1),
+            *store_day("04-24", 0, 0, 2),
+        ],
         "app_events": [
             *(event(user, "session_start", "04-21 10:00") for user in ("a", "a", None)),
             *(event(user, "app_open", "04-21 10:00") for user in ("a", "a", "A", None)),
@@ -339,7 +343,8 @@ def test_recent_posts(answer):
     posts = [post("facebook", f"{n:02}") for n in range(55)]
     posts += [post("facebook", "west", "2025-04-19T04:00:00-0700"), post("facebook", "undated", "soon")]
     clips = [{"id": f"{n:02}", "create_time": 1_745_000_000 + n} for n in range(61)] + [{"create_time": 2_000_000_000}]
-    kept = answer(social.recent_posts, social_posts=posts, short_video_pages=[short_videos("videos", {"videos": clips})])
+    pages = [short_videos("videos", {"videos": clips})]
+    kept = answer(social.recent_posts, social_posts=posts, short_video_pages=pages)
     assert kept[0] == ("facebook", "a1", 1, "west", unzoned("04-19 11:00"))
     assert [row[2:4] for row in kept[1:50]] == [(n + 2, f"{n:02}") for n in range(49)]
     assert [row[2:4] for row in kept[50:]] == [(rank, f"{61 - rank:02}") for rank in range(1, 61)]
