@@ -105,7 +105,7 @@ def _identity() -> list[Column]:
 def _join(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
     texts = docs.select(*_identity(), "text")
     with workspace(docs.sparkSession) as store:
-        described = store(_screened(texts, settings))
+        described = store(_screened(texts, store(_shared_counts(texts, settings)), settings))
         sets = described.where("shingles IS NOT NULL").groupBy("set_id", "n_shingles")
         sets = store(sets.agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
         members = store(_group_members(sets, settings))
@@ -118,11 +118,13 @@ def _join(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFra
         return checkpointed(_per_document(described, roots, links))
 
 
-def _screened(texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each row with its set's id and size, and with the shingles too if the set may link with a different one."""
+def _shared_counts(texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per ``text_id``, an upper bound on how many of its shingles another text has.
+
+    Copies of a text in several batches are counted several times, which can only let more sets through.
+    """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = post.bucket_count(n_bytes // post.BYTES_PER_WORD)
-    above, below = settings.ratio
 
     def shingles_of(rows: pa.RecordBatch) -> np.ndarray:
         ids, firsts = np.unique(rows["text_id"].to_numpy(), return_index=True)
@@ -134,6 +136,15 @@ def _screened(texts: DataFrame, settings: JoinSettings) -> DataFrame:
             ids, counts = np.unique(postings["doc"], return_counts=True)
             yield pa.record_batch({"text_id": ids, "n_shared": counts})
 
+    parcels = post.posted(texts.select("text_id", "text"), shingles_of, buckets)
+    tallies = parcels.groupBy("bucket").applyInArrow(tally, "text_id long, n_shared long")
+    return tallies.groupBy("text_id").agg(F.sum("n_shared").alias("n_shared"))
+
+
+def _screened(texts: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each row with its set's id and size, and with the shingles too if the set may link with a different one."""
+    above, below = settings.ratio
+
     def describe(column: pa.Array, n_shared: pa.Array) -> tuple:
         sets = shingle_sets(utf8(column), settings.shingle_words)
         sizes = lengths_of(sets)
@@ -141,10 +152,6 @@ def _screened(texts: DataFrame, settings: JoinSettings) -> DataFrame:
         ids = [_hash(shingles) if len(shingles) else None for shingles in sets]
         return ids, sizes, [shingles if wanted else None for shingles, wanted in zip(sets, may_link)]
 
-    parcels = post.posted(texts.select("text_id", "text"), shingles_of, buckets)
-    # Copies of a text in several batches are tallied several times, which can only let more sets through.
-    tallies = parcels.groupBy("bucket").applyInArrow(tally, "text_id long, n_shared long")
-    shared = tallies.groupBy("text_id").agg(F.sum("n_shared").alias("n_shared"))
     results = "set_id long, n_shingles long, shingles array<long>"
     return with_computed(texts.join(shared, "text_id", "left"), describe, ["text", "n_shared"], results).drop("text")
 
