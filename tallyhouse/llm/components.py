@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.workspace import Store
+from tallyhouse.operators.rows import with_lookup
 
 
 def connected_components(edges: DataFrame, store: Store) -> DataFrame:
@@ -26,19 +27,19 @@ def _downward(edges: DataFrame) -> DataFrame:
     return ends.where("node != root").distinct()
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("node").alias("centre")).agg(F.min("root").alias("least"))
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add the ``least`` of the lesser neighbours of each edge's ``end``, if it has any."""
+    return with_lookup(edges, edges.groupBy("node").agg(F.min("root")).toDF(end, "least"), [end])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours to its least one."""
-    linked = edges.join(_least_neighbours(edges), F.col("root") == F.col("centre"), "left")
-    return linked.selectExpr("node", "coalesce(least, root) AS root")
+    return _with_least_neighbour(edges, "root").selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node's lesser neighbours, and the node itself, to its least one."""
-    linked = edges.join(_least_neighbours(edges), F.col("node") == F.col("centre"))
+    linked = _with_least_neighbour(edges, "node")
     return linked.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 

@@ -31,6 +31,7 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.divide_skip import InvertedIndex
 from tallyhouse.llm.words import Words
 from tallyhouse.llm.workspace import Store, workspace
+from tallyhouse.operators.rows import with_lookup
 from tallyhouse.session import checkpointed
 
 
@@ -161,7 +162,8 @@ def _group_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     above, below = settings.ratio
     entries = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
     lists = entries.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_id").alias("anchor"))
-    ties = entries.join(lists.where("length > 1"), "shingle").groupBy("set_id", "n_shingles", "length", "anchor")
+    shared = with_lookup(entries, lists.where("length > 1"), ["shingle"]).dropna(subset="length")
+    ties = shared.groupBy("set_id", "n_shingles", "length", "anchor")
     # The rarest shingle that two sets share has their whole overlap from itself onwards.
     onwards = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("anchor")))
     prefixes = ties.count().withColumn("onwards", onwards).where(f"{below} * onwards >= {above} * n_shingles")
@@ -176,7 +178,7 @@ def _roots(members: DataFrame, sets: DataFrame, settings: JoinSettings, store: S
     outside its largest component are.
     """
     blocks = members.groupBy("anchor").agg(_block_count(F.lit(True), settings).alias("n_blocks"))
-    members = members.join(blocks, "anchor")
+    members = with_lookup(members, blocks, ["anchor"])
     scouts = members.withColumn("is_open", F.expr("pmod(set_id, n_blocks) = 0"))
     roots = connected_components(_search(scouts, sets, settings, count_links=False).drop("n_links"), store)
 
@@ -206,9 +208,11 @@ def _search(members: DataFrame, sets: DataFrame, settings: JoinSettings, count_l
         _block_count(~is_open, settings).alias("n_closed"),
     )
     block = "if(is_open, pmod(xxhash64(set_id), n_open), n_open + pmod(xxhash64(set_id), n_closed))"
-    placed = members.join(shapes.where("n_sets > 1 AND n_open > 0"), "anchor").withColumn("block", F.expr(block))
     tiles = (
-        placed.join(sets.drop("n_shingles"), "set_id")
+        with_lookup(members, shapes, ["anchor"])
+        .where("n_sets > 1 AND n_open > 0")
+        .withColumn("block", F.expr(block))
+        .join(sets.drop("n_shingles"), "set_id")
         .withColumn("partner", F.expr("explode(sequence(0, n_open + if(is_open, n_closed, 0) - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select("anchor", "low", "high", "block", "set_id", "root", "copies", "anchors", "shingles")
@@ -263,9 +267,9 @@ def _per_document(described: DataFrame, roots: DataFrame, links: DataFrame | Non
     if links is not None:
         sets = sets.join(links, "set_id", "left").withColumn("n_links", F.expr("copies - 1 + coalesce(n_links, 0)"))
     sets = sets.withColumn("root", F.coalesce("root", "set_id"))
-    sets = sets.join(sets.groupBy("root").agg(F.min("least_id").alias("component_id")), "root")
+    sets = with_lookup(sets, sets.groupBy("root").agg(F.min("least_id").alias("component_id")), ["root"])
 
     rows = described.select("doc_id", "text_id", "n_shingles", "set_id")
-    with_words = rows.join(sets.drop("root", "least_id", "copies"), "set_id")
+    with_words = with_lookup(rows.dropna(subset="set_id"), sets.drop("root", "least_id", "copies"), ["set_id"])
     blank = rows.where("set_id IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
     return with_words.unionByName(blank.select(with_words.columns))

@@ -8,7 +8,7 @@ from contextlib import ExitStack, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm.batches import BATCH_DEFAULTS
-from tallyhouse.session import apply_defaults, scratch_folder, staged
+from tallyhouse.session import SQL_DEFAULTS, apply_defaults, scratch_folder, staged
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -22,7 +22,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     Nothing needs a step's shuffle files once its table is written, so Spark is asked to release them then
     and not at some later garbage collection. Local disks hold one step at a time.
     """
-    apply_defaults(spark, BATCH_DEFAULTS)
+    apply_defaults(spark, SQL_DEFAULTS | BATCH_DEFAULTS)
     with ExitStack() as cleanup:
         if spark.conf.get(_RELEASE_SHUFFLES, None) is None:
             spark.conf.set(_RELEASE_SHUFFLES, "true")
