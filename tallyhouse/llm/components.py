@@ -13,7 +13,7 @@ def connected_components(edges: DataFrame, store: Store) -> DataFrame:
     """``node`` and ``root``, the least node that it can reach, for every node that is not itself a root.
 
     ``edges`` has the same two columns, in any direction. They are rewired by the large-star and small-star steps
-    of Kiveris and others until each component is one star, which takes few rounds even on a long chain. Both
+    of Kiveris and others until each component is one star, which takes few passes even on a long chain. Both
     steps are a minimum per node and a join with one row per node, so a node's neighbours never meet in a list.
     """
     edges = store(_downward(edges))

@@ -125,7 +125,7 @@ def _shared_counts(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     Copies of a text in several batches are counted several times, which can only let more sets through.
     """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = post.bucket_count(n_bytes // post.BYTES_PER_WORD)
+    exchange = post.Exchange(n_bytes // post.BYTES_PER_WORD, post.by_name)
 
     def shingles_of(rows: pa.RecordBatch) -> np.ndarray:
         ids, firsts = np.unique(rows["text_id"].to_numpy(), return_index=True)
@@ -137,8 +137,8 @@ def _shared_counts(texts: DataFrame, settings: JoinSettings) -> DataFrame:
             ids, counts = np.unique(postings["doc"], return_counts=True)
             yield pa.record_batch({"text_id": ids, "n_shared": counts})
 
-    parcels = post.posted(texts.select("text_id", "text"), shingles_of, buckets)
-    tallies = parcels.groupBy("bucket").applyInArrow(tally, "text_id long, n_shared long")
+    parcels = exchange.send_texts(texts.select("text_id", "text"), shingles_of)
+    tallies = exchange.buckets(parcels).applyInArrow(tally, "text_id long, n_shared long")
     return tallies.groupBy("text_id").agg(F.sum("n_shared").alias("n_shared"))
 
 

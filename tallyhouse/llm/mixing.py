@@ -86,7 +86,7 @@ def _count_words(texts: pa.Array) -> tuple:
 def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Raise the level, in words per unit of weight, until it clamps no further source.
 
-    A round brings only three sums to the caller, so there may be any number of sources.
+    A pass brings only three sums to the caller, so there may be any number of sources.
     """
     weight, capacity = F.coalesce("weight", F.lit(0.0)), F.col("source_size") * float(settings.max_epochs)
     budget = F.sum("source_size") if settings.budget is None else F.lit(settings.budget)

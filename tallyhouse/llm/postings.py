@@ -1,8 +1,8 @@
 """Finding which word windows occur in more than one document, over a whole corpus.
 
 A *posting* is one occurrence of a window. There is one per word, too many to give each a Spark row, so they
-travel in compressed parcels, one per batch and bucket, at about nine bytes each. The number of buckets grows
-with the corpus, so a bucket's size does not.
+travel in compressed parcels, one per batch and bucket. The number of buckets grows with the corpus, so a bucket's
+size does not.
 
 Each batch is compared within itself before the shuffle. Only the first document to hold a window there sends it
 to the window's bucket; the others are known to repeat it and are spread by document. A window that is in every
@@ -11,12 +11,13 @@ document thus costs its bucket one posting per batch.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyhouse.llm.arrays import opens_run, paired, repeated_places
 from tallyhouse.llm.batches import slices
@@ -27,15 +28,12 @@ ALONE, FIRST, LATER = 0, 1, 2
 
 PARCELS = "bucket long, n_postings long, parcel binary"
 BUCKET_POSTINGS = 1 << 20
+# Cut into more than 2 ** 14 parcels, a batch would leave too few postings in each.
+MAX_HOP_BITS = 14
 # On the low side for prose, so that buckets planned from a byte count come out small enough.
 BYTES_PER_WORD = 4
 
 
-def bucket_count(n_postings: int) -> int:
-    """A power of two, so that the low bits of the names in a parcel agree and compress away."""
-    return 1 << (n_postings // BUCKET_POSTINGS).bit_length()
-
-
 def new_postings(**fields: np.ndarray) -> np.ndarray:
     postings = np.zeros(len(fields["name"]), POSTING)
     for field, values in fields.items():
@@ -43,55 +41,91 @@ def new_postings(**fields: np.ndarray) -> np.ndarray:
     return postings
 
 
-def document_keys(postings: np.ndarray) -> np.ndarray:
+def by_document(postings: np.ndarray) -> np.ndarray:
+    """The route that brings together the postings of a document."""
     return paired(postings["doc"], postings["version"])
 
 
-def posted(texts: DataFrame, postings_of: Callable[[pa.RecordBatch], np.ndarray], buckets: int) -> DataFrame:
-    """The parcels, by name, of the postings of each batch of ``texts``, whose other columns identify a ``text``.
-
-    Where a posting goes depends on its batch. Rows are therefore sorted inside their task, so that a task that is
-    run again after the loss of an executor sends every posting to the same bucket as before.
-    """
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield send_by_name(postings_of(batch[part]), buckets)
-
-    return texts.sortWithinPartitions(*texts.drop("text").columns).mapInArrow(send, PARCELS)
-
-
-def send_by_name(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Parcels that bring together those postings of a window whose standing is still open."""
-    _compare(postings)
-    route = postings["name"].copy()
+def by_name(postings: np.ndarray) -> np.ndarray:
+    """The route that brings together the postings of a window, except those whose standing these already prove."""
+    route = _compare(postings)["name"].copy()
     known = np.flatnonzero(postings["standing"] == LATER)
-    route[known] = document_keys(postings.take(known))
-    return _parcels(postings, route, buckets)
+    route[known] = by_document(postings.take(known))
+    return route
 
 
-def send_by_document(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Parcels that bring together the postings of a document."""
-    return _parcels(postings, document_keys(postings), buckets)
+class Exchange:
+    """A shuffle of about ``n_postings`` to the buckets that the low bits of their ``route`` name.
 
+    With very many buckets it takes a further hop. A hop settles some bits of the bucket, and the bits above them
+    keep the postings of different senders apart, so that no stop on the way holds more than a bucket does.
+    """
 
-def received(parcels: pa.RecordBatch) -> np.ndarray:
-    """The postings in a batch of parcels."""
+    def __init__(self, n_postings: int, route: Callable[[np.ndarray], np.ndarray]):
+        bits = (n_postings // BUCKET_POSTINGS).bit_length()
+        hops = math.ceil(bits / MAX_HOP_BITS) or 1
+        self.route = route
+        self.masks = [(1 << math.ceil(bits * hop / hops)) - 1 for hop in range(1, hops + 1)]
+
+    def send(self, postings: np.ndarray) -> pa.RecordBatch:
+        """The parcels of the first hop."""
+        return self._parcels(postings, int(postings["name"].sum()) & self.masks[-1], self.masks[0])
+
+    def send_texts(self, texts: DataFrame, postings_of: Callable[[pa.RecordBatch], np.ndarray]) -> DataFrame:
+        """Send the postings of each batch of ``texts``, whose other columns identify a ``text``.
+
+        Where a posting goes depends on its batch. Rows are therefore sorted inside their task, so that a task that
+        is run again after the loss of an executor sends every posting the same way as before.
+        """
+
+        def send_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in slices(batch["text"]):
+                    yield self.send(postings_of(batch[part]))
+
+        return texts.sortWithinPartitions(*texts.drop("text").columns).mapInArrow(send_all, PARCELS)
+
+    def buckets(self, sent: DataFrame) -> GroupedData:
+        """The parcels that were sent, taken through any further hops and grouped by bucket."""
+        for mask in self.masks[1:]:
+            sent = self._relayed(sent, mask)
+        return sent.groupBy("bucket")
+
+    def _relayed(self, parcels: DataFrame, mask: int) -> DataFrame:
+        def relay(key: tuple[pa.Scalar, ...], stop: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield self._parcels(received(stop), key[0].as_py(), mask)
+
+        return parcels.groupBy("bucket").applyInArrow(relay, PARCELS)
+
+    def _parcels(self, postings: np.ndarray, sender: int, mask: int) -> pa.RecordBatch:
+        low_bits = (self.route(postings) & mask).astype(np.min_scalar_type(mask))
+        order = np.argsort(low_bits, kind="stable")
+        heads = np.flatnonzero(opens_run(low_bits[order]))
+        counts = np.diff(heads, append=len(order))
+        # Byte by byte, every field but the name is nearly constant.
+        planes = postings.take(order).view(np.uint8).reshape(-1, POSTING.itemsize).T
+        deflate = zstandard.ZstdCompressor(level=1).compress
+        parcels = [deflate(planes[:, head : head + n].copy()) for head, n in zip(heads.tolist(), counts.tolist())]
+        buckets = low_bits[order[heads]].astype(np.int64) | (sender & ~mask)
+        return pa.record_batch({"bucket": buckets, "n_postings": counts, "parcel": pa.array(parcels, pa.binary())})
+
+
+def received(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """The postings in some batches of parcels."""
     inflate = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(inflate(parcel), np.uint8) for parcel in parcels["parcel"].to_pylist()]
-    planes = np.concatenate([plane.reshape(POSTING.itemsize, -1) for plane in planes], axis=1)
+    parcels = (inflate(parcel) for batch in batches for parcel in batch["parcel"].to_pylist())
+    planes = np.hstack([np.frombuffer(parcel, np.uint8).reshape(POSTING.itemsize, -1) for parcel in parcels])
     return np.ascontiguousarray(planes.T).view(POSTING).ravel()
 
 
 def shared_postings(bucket: Iterable[pa.RecordBatch], room: int = 2 * BUCKET_POSTINGS) -> Iterator[np.ndarray]:
-    """Those postings of a bucket from :func:`send_by_name` whose window is in another document too.
+    """Those postings of a bucket filled :func:`by_name` whose window is in another document too.
 
     A bucket that a frequent window has swollen beyond ``room`` is thinned out as it arrives.
     """
     pending = []
-    for parcels in bucket:
-        pending.append(received(parcels))
+    for batch in bucket:
+        pending.append(received([batch]))
         if sum(map(len, pending)) > room:
             postings = _compare(np.unique(np.concatenate(pending)))
             known = postings["standing"] == LATER
@@ -111,18 +145,3 @@ def _compare(postings: np.ndarray) -> np.ndarray:
     proven = np.select([docs > first, last > first], [LATER, FIRST], ALONE)
     postings["standing"][places] = np.maximum(postings["standing"][places], proven)
     return postings
-
-
-def _parcels(postings: np.ndarray, route: np.ndarray, buckets: int) -> pa.RecordBatch:
-    bucket = (route & buckets - 1).astype(np.min_scalar_type(buckets - 1))
-    order = np.argsort(bucket, kind="stable")
-    bucket = bucket[order]
-    heads = np.flatnonzero(opens_run(bucket))
-    counts = np.diff(heads, append=len(bucket))
-    # Byte by byte, every field but the name is nearly constant.
-    planes = postings.take(order).view(np.uint8).reshape(-1, POSTING.itemsize).T
-    deflate = zstandard.ZstdCompressor(level=1).compress
-    parcels = [deflate(planes[:, head : head + count].copy()) for head, count in zip(heads.tolist(), counts.tolist())]
-    return pa.record_batch(
-        {"bucket": bucket[heads].astype(np.int64), "n_postings": counts, "parcel": pa.array(parcels, pa.binary())}
-    )

@@ -9,10 +9,11 @@ Rosenberg do, so only the first level reads text, and later ones cost in proport
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import postings as post
@@ -56,40 +57,42 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, first_window: in
 def _removals(texts: DataFrame, n_windows: int, first_window: int, window: int) -> DataFrame:
     """The spans to cut, for each document that has any."""
     with workspace(texts.sparkSession) as store:
-        buckets = post.bucket_count(n_windows)
-        survivors = store(_shared(_all_windows(texts, first_window, buckets), buckets))
+        outward, back = _round_trip(n_windows)
+        windows = outward.send_texts(texts, partial(_all_windows, length=first_window))
+        survivors = store(_shared(outward.buckets(windows), back))
         for step in doubling_steps(first_window, window):
             n_survivors = survivors.agg(F.sum("n_postings")).first()[0]
             if not n_survivors:
                 break
-            buckets = post.bucket_count(n_survivors)
-            survivors = store(_shared(_extended(survivors, step, buckets), buckets))
-        return checkpointed(_covered(survivors, window))
+            per_document = back.buckets(survivors)
+            outward, back = _round_trip(n_survivors)
+            survivors = store(_shared(outward.buckets(_extended(per_document, step, outward)), back))
+        return checkpointed(_covered(back.buckets(survivors), window))
 
 
-def _all_windows(texts: DataFrame, length: int, buckets: int) -> DataFrame:
-    def windows_of(rows: pa.RecordBatch) -> np.ndarray:
-        distinct = dict(zip(zip(rows["doc"].to_pylist(), rows["version"].to_pylist()), utf8(rows["text"])))
-        docs, versions = np.array(list(distinct), np.int64).T
-        words = Words(list(distinct.values()))
-        names, text, first_word = words.windows(length)
-        places = first_word - words.offsets[text]
-        return post.new_postings(name=names, doc=docs[text], version=versions[text], place=places)
+def _round_trip(n_windows: int) -> tuple[post.Exchange, post.Exchange]:
+    """At each level, windows go out to meet their equals and the survivors come back to their documents."""
+    return post.Exchange(n_windows, post.by_name), post.Exchange(n_windows, post.by_document)
 
-    return post.posted(texts, windows_of, buckets)
 
+def _all_windows(rows: pa.RecordBatch, length: int) -> np.ndarray:
+    distinct = dict(zip(zip(rows["doc"].to_pylist(), rows["version"].to_pylist()), utf8(rows["text"])))
+    docs, versions = np.array(list(distinct), np.int64).T
+    words = Words(list(distinct.values()))
+    names, text, first_word = words.windows(length)
+    return post.new_postings(name=names, doc=docs[text], version=versions[text], place=first_word - words.offsets[text])
 
-def _shared(windows: DataFrame, buckets: int) -> DataFrame:
+
+def _shared(windows: GroupedData, back: post.Exchange) -> DataFrame:
     """The windows that are in several documents, on their way back to each of them."""
 
     def compare(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in post.shared_postings(bucket):
-            yield post.send_by_document(postings, buckets)
+        yield from map(back.send, post.shared_postings(bucket))
 
-    return windows.groupBy("bucket").applyInArrow(compare, post.PARCELS)
+    return windows.applyInArrow(compare, post.PARCELS)
 
 
-def _extended(survivors: DataFrame, step: int, buckets: int) -> DataFrame:
+def _extended(survivors: GroupedData, step: int, outward: post.Exchange) -> DataFrame:
     """The windows, ``step`` words longer, that consist of survivors throughout."""
 
     def extend(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,12 +101,12 @@ def _extended(survivors: DataFrame, step: int, buckets: int) -> DataFrame:
         longer = postings.take(left)
         longer["name"] = paired(longer["name"], postings["name"][left + step])
         longer["standing"] = post.ALONE
-        yield post.send_by_name(longer, buckets)
+        yield outward.send(longer)
 
-    return survivors.groupBy("bucket").applyInArrow(extend, post.PARCELS)
+    return survivors.applyInArrow(extend, post.PARCELS)
 
 
-def _covered(survivors: DataFrame, window: int) -> DataFrame:
+def _covered(survivors: GroupedData, window: int) -> DataFrame:
     """Merge the windows that an earlier document has into spans of words."""
 
     def merge(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,13 +120,13 @@ def _covered(survivors: DataFrame, window: int) -> DataFrame:
         per_document = pa.ListArray.from_arrays(np.append(heads, len(spans)), spans)
         yield pa.record_batch({"doc": firsts["doc"][heads], "version": firsts["version"][heads], "spans": per_document})
 
-    return survivors.groupBy("bucket").applyInArrow(merge, _REMOVALS)
+    return survivors.applyInArrow(merge, _REMOVALS)
 
 
 def _in_reading_order(bucket: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """A bucket's distinct postings by document and place, with positions that set documents far apart."""
-    postings = np.concatenate([post.received(parcels) for parcels in bucket])
-    _, document = np.unique(post.document_keys(postings), return_inverse=True)
+    postings = post.received(bucket)
+    _, document = np.unique(post.by_document(postings), return_inverse=True)
     position = (document << 32) + postings["place"]
     order = np.argsort(position)
     order = order[opens_run(position[order])]

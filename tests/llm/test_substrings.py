@@ -41,6 +41,15 @@ def test_texts_of_two_words_repeat_at_every_short_length(corpus, window, first_w
     assert_cut_as_defined(corpus, texts, window, first_window=first_window)
 
 
+def test_many_buckets_reached_in_several_hops(corpus, monkeypatch):
+    monkeypatch.setattr(post, "BUCKET_POSTINGS", 20)
+    monkeypatch.setattr(post, "MAX_HOP_BITS", 3)
+    assert post.Exchange(2_000, post.by_name).masks == [7, 31, 127]
+    rng = random.Random(0)
+    texts = [" ".join(rng.choices(["yes", "no"], k=rng.randrange(80))) for _ in range(60)]
+    assert any(assert_cut_as_defined(corpus, texts, 14, first_window=7))
+
+
 def test_white_space_stays_and_ids_decide_who_is_earlier(corpus):
     texts = ["x\n\na b  c\ty\n", "a b c", "a b c", "z a b c", "a b c", "k l m", "k l m", "q k l m a b c"]
     cut = remove_repeated_passages(corpus(texts, ids=[7, -3, -3, -3, None, None, 9, 7]), window=3, first_window=2)
@@ -52,13 +61,13 @@ def test_white_space_stays_and_ids_decide_who_is_earlier(corpus):
 
 def test_a_window_in_every_document_is_spread_over_the_buckets():
     everywhere = post.new_postings(name=np.full(8_000, 5, np.uint64), doc=np.arange(8_000))
-    sizes = post.send_by_name(everywhere, 8)["n_postings"].to_pylist()
+    sizes = post.Exchange(7 * post.BUCKET_POSTINGS, post.by_name).send(everywhere)["n_postings"].to_pylist()
     assert len(sizes) == 8 and max(sizes) < 1_200
 
 
 def test_a_swollen_bucket_gives_the_same_postings_in_small_parts():
     def batch(doc):
-        return post.send_by_name(post.new_postings(name=np.array([5, 100 + doc], np.uint64), doc=doc), 1)
+        return post.Exchange(0, post.by_name).send(post.new_postings(name=np.array([5, 100 + doc]), doc=doc))
 
     parts = list(post.shared_postings(map(batch, reversed(range(40))), room=10))
     shared = np.sort(np.concatenate(parts))
