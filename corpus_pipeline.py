@@ -34,8 +34,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a placeholder, and bring ``n_chars`` up to date."""
-    redacted = redact_secrets(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else redacted
+    redacted, length_type = redact_secrets(docs), dict(docs.dtypes).get("n_chars")
+    return redacted.withColumn("n_chars", F.length("text").cast(length_type)) if length_type else redacted
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
