@@ -23,6 +23,7 @@ _INEXACT_NUMBER = literal(
     r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?[0-9.]{1,38}+(?![0-9.eE]))*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,\]}])"
 )
+_MAY_BE_INEXACT = literal(r"[0-9](?:[eE][-+0-9]|[0-9.]{38})")
 # A variant holds 128 MiB, which no body below this size can reach.
 _LARGE_BODY_BYTES = 16 << 20
 
@@ -37,7 +38,8 @@ def with_content(responses: DataFrame, path: str, layout: str) -> DataFrame:
     A valid body that is too large for Spark to parse fails the job: it must not pass for an unreadable one.
     """
     marked = f"""concat('[', body, ',"{_END_MARK}"]')"""
-    exact = f"""regexp_replace({marked}, {_INEXACT_NUMBER}, '$1"$2"')"""
+    quoted = f"""regexp_replace({marked}, {_INEXACT_NUMBER}, '$1"$2"')"""
+    exact = f"IF(body RLIKE {_MAY_BE_INEXACT}, {quoted}, {marked})"
     too_large = (
         f"IF(octet_length(body) > {_LARGE_BODY_BYTES} AND json_array_length({marked}) = 2,"
         " raise_error('a valid response of ' || octet_length(body) || ' bytes is too large to parse'), NULL)"
