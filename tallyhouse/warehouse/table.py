@@ -27,6 +27,8 @@ from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE, Part, Retention
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 # A merge leaves alone the layers that are more than this many times the size of what it writes anyway.
 LAYER_RATIO = 4
+_SMALL_WRITE_BYTES = 16 << 20
+_SMALL_WRITE_TASKS = 8
 
 log = logging.getLogger(__name__)
 
@@ -141,17 +143,20 @@ class Table:
         period = self._period_of_row({part.period for part in current})
         with staged(self.folder.spark, self._conform(batch, unsent_if_null)) as rows:
             written = self._audit(rows, period)
-            if touched := [part for part in current if part.period in written.periods]:
-                merged = upserted_rows(self._scan(touched), rows, self.spec, written_at, unsent_if_null, newer_by)
+            touched = [part for part in current if part.period in written.periods]
+            stored = self._scan(touched)
+            if touched:
+                merged = upserted_rows(stored, rows, self.spec, written_at, unsent_if_null, newer_by)
             else:
                 merged = inserted_rows(rows, self.spec, written_at)
             if log_under:
-                self._log(differences(self._scan(touched), merged, self.spec), current, log_under, written_at)
-            layer = self._layer_for(rows, touched) if touched else 0
+                self._log(differences(stored, merged, self.spec), current, log_under, written_at)
+            layer, size = self._layer_for(rows, touched)
             if absorbed := [part for part in touched if part.layer >= layer]:
-                merged = merged.unionByName(untouched_rows(self._scan(absorbed), rows, self.spec))
+                rewritten = stored if absorbed == touched else self._scan(absorbed)
+                merged = merged.unionByName(untouched_rows(rewritten, rows, self.spec))
             if written.rows:
-                self._write(merged, period, layer)
+                self._write(merged, period, layer, is_small=size < _SMALL_WRITE_BYTES)
         log.info("%s: merged %d rows", self.spec.name, written.rows)
         return written
 
@@ -185,16 +190,16 @@ class Table:
             raise BatchRefused(self.spec.name, dict(faults))
         return Written(sum(row["size"] for row in periods), frozenset(row["_period"] for row in periods))
 
-    def _layer_for(self, staged_rows: DataFrame, touched: Sequence[Part]) -> int:
-        """The layer that a batch is written as. It takes in what its periods have from that layer upwards."""
-        spark, layer = self.folder.spark, 1 + max(part.layer for part in touched)
-        size = Folder(spark, unquote(staged_rows.inputFiles()[0])).parent.size()
+    def _layer_for(self, staged_rows: DataFrame, touched: Sequence[Part]) -> tuple[int, int]:
+        """The layer that a batch is written as, and its bytes with what its periods have from that layer upwards."""
+        spark, layer = self.folder.spark, max((part.layer + 1 for part in touched), default=0)
+        size = sum(Folder(spark, unquote(file)).parent.size() for file in staged_rows.inputFiles()[:1])
         while layer:
             below = sum(Folder(spark, part.path).size() for part in touched if part.layer == layer - 1)
             if below > LAYER_RATIO * size:
                 break
             layer, size = layer - 1, size + below
-        return layer
+        return layer, size
 
     def _log(self, entries: DataFrame, current: Sequence[Part], day: date, written_at: datetime) -> None:
         spec, based_on = change_log_of(self.spec), max((part.number for part in current), default=0)
@@ -202,9 +207,11 @@ class Table:
         change_log = Table(self.folder.parent / spec.name, spec, self._period, self._retention)
         change_log.upsert(entries.select("*", *context), written_at)
 
-    def _write(self, rows: DataFrame, period: str, layer: int) -> None:
+    def _write(self, rows: DataFrame, period: str, layer: int, is_small: bool = False) -> None:
         if self.spec.dated_by:
-            rows = rows.select("*", *named(**{PERIOD: period})).hint("rebalance", PERIOD)
+            rows = rows.select("*", *named(**{PERIOD: period}))
+            # Rebalancing splits a large period, but leaves one task to create all the files of many small ones.
+            rows = rows.repartition(_SMALL_WRITE_TASKS, PERIOD) if is_small else rows.hint("rebalance", PERIOD)
             writer = rows.sortWithinPartitions(PERIOD, self.spec.dated_by).write.partitionBy(PERIOD)
         else:
             writer = rows.write
