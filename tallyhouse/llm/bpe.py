@@ -39,6 +39,16 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     return with_computed(rows, lambda ids: (tokenizer.decode(ids),), ["token_ids"], "decoded string")
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
+    """What :func:`encode` and then :func:`decode` add, with one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> tuple:
+        ids = tokenizer.encode(utf8(texts))
+        return ids, tokenizer.decode(ids)
+
+    return with_computed(docs, both, ["text"], "token_ids array<int>, decoded string")
+
+
 class BytePairTokenizer:
     """A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library.
 

@@ -66,8 +66,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
-    tokenizer = word_tokenizer()
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), tokenizer), tokenizer).selectExpr(
+    return bpe.encode_and_decode(read_documents(spark, data_dir), word_tokenizer()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS array<string>), ' '), 256) AS ids_sha256",
