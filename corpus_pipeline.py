@@ -45,9 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids, their number, and the ``decoded`` text that the ids stand for."""
-    tokenizer = word_tokenizer()
-    encoded = bpe.encode(docs, tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return bpe.decode(encoded.drop("text"), tokenizer)
+    encoded = bpe.encode_and_decode(docs, word_tokenizer())
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 STAGES = [
