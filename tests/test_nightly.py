@@ -3,6 +3,7 @@
 import json
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from tallyhouse.plans.loads import LOADS
 from tallyhouse.plans.nightly import refresh, select_loads
 from tallyhouse.queries import overview, users
 from tallyhouse.queries.sample import LAST_NIGHT, WHOLE_HISTORY
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.schemas import SCHEMAS
 from tallyhouse.warehouse.catalog import ANALYSIS_RESULTS
 from tests.builders import ad_page, day, event, store_day, studio_file
@@ -63,7 +65,7 @@ def test_the_change_log_agrees_with_a_comparison_of_two_nights(spark, sample, tm
         return load.name, len(new.keys() - old.keys()), changed, len(old) - changed, len(old | new)
 
     changes = rows(overview.warehouse_change_log(spark, sample.root))
-    assert changes == sorted(map(compared, LOADS))
+    assert changes == sorted(in_parallel(spark, [partial(compared, load) for load in LOADS]))
     assert all(sum(column) > 0 for column in list(zip(*changes))[1:])
 
 
