@@ -2,6 +2,8 @@
 
 The symbols of all distinct pieces of a batch lie in one flat array. In each merge round, every piece merges its
 lowest-ranked pair wherever that occurs; ranks are found by binary search over the sorted keys of all pairs.
+A piece falls apart between neighbours that no merge can ever join, and its parts go on side by side. That keeps
+the merge rounds few even for a very long unbroken word.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tallyhouse.llm.arrays import offsets_of, opens_run, ranges
+from tallyhouse.llm.arrays import offsets_of, opens_run, owners_of, ranges
 from tallyhouse.llm.batches import utf8, with_computed
 from tallyhouse.llm.pieces import Splitter, byte_characters
 
@@ -129,12 +131,11 @@ class Merges:
         self.no_rank = len(rules)
         last_made = {product: rank for rank, (_, _, product) in enumerate(rules)}
         # Else merging one occurrence of a pair could call for another merge before its next occurrence.
-        if any(last_made.get(part, -1) > rank for rank, rule in enumerate(rules) for part in rule[:2]):
+        if any(last_made.get(part, -1) >= rank for rank, rule in enumerate(rules) for part in rule[:2]):
             raise ValueError("a merge ranks before a merge that makes one of its parts")
-        keys = self._keys(lefts, rights)
-        order = np.argsort(keys)
-        self.sorted_keys = np.append(keys[order], np.iinfo(np.int64).max)
-        self.sorted_ranks = np.append(order, self.no_rank).astype(np.int32)
+        self.sorted_keys = np.append(self._joinable_keys(lefts, rights), np.iinfo(np.int64).max)
+        self.sorted_ranks = np.full(len(self.sorted_keys), self.no_rank, np.int32)
+        self.sorted_ranks[np.searchsorted(self.sorted_keys, self._keys(lefts, rights))] = np.arange(len(rules))
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words that lie end to end as far as they go. Returns their symbols and lengths likewise."""
@@ -148,7 +149,7 @@ class Merges:
 
         while len(symbols):
             stale = np.flatnonzero((is_new | np.roll(is_new, -1)) & ~ends_word)
-            ranks[stale] = self._ranks(symbols[stale], symbols[stale + 1])
+            ranks[stale], ends_word[stale] = self._look_up(symbols[stale], symbols[stale + 1])
             ends = np.flatnonzero(ends_word)
             ranks[ends] = self.no_rank
             sizes = np.diff(ends, prepend=-1)
@@ -167,16 +168,42 @@ class Merges:
         places = np.flatnonzero(finished >= 0)
         return finished[places], np.diff(np.searchsorted(places, offsets))
 
-    def _ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+    def _look_up(self, lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rank of each pair, and whether it stays apart for good, in which case its rank means nothing."""
         keys = self._keys(lefts, rights)
         places = np.searchsorted(self.sorted_keys, keys)
-        return np.where(self.sorted_keys[places] == keys, self.sorted_ranks[places], self.no_rank)
+        return self.sorted_ranks[places], self.sorted_keys[places] != keys
+
+    def _joinable_keys(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
+        """The sorted keys of all neighbours that a merge joins, at once or after they have grown outwards.
+
+        They are found from each rule's own pair, by undoing the merges that made either side.
+        """
+        by_product = np.argsort(self.products)
+
+        def makers(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            first, end = (np.searchsorted(self.products[by_product], symbols, side) for side in ("left", "right"))
+            return owners_of(end - first), by_product[ranges(first, end - first)]
+
+        levels = [self._keys(lefts, rights)]
+        while len(levels[-1]):
+            left, right = np.divmod(levels[-1], 1 << 32)
+            pairs, rules = makers(left)
+            left_undone = self._keys(rights[rules], right[pairs])
+            pairs, rules = makers(right)
+            levels.append(_distinct(left_undone, self._keys(left[pairs], lefts[rules])))
+        return _distinct(*levels)
 
     @staticmethod
     def _keys(lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         return lefts.astype(np.int64) << 32 | rights
 
 
+def _distinct(*keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(np.concatenate(keys))
+    return ordered[opens_run(ordered)]
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of pairs at consecutive places, as in ``aaaa``, every other one from the left."""
     numbers = np.arange(len(places))

@@ -6,6 +6,7 @@ import random
 import sys
 import unicodedata
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -63,6 +64,14 @@ def test_every_assigned_character_beside_letters_marks_and_spaces(both):
     assert_like_the_library(both, [f"a{c}\u0323 {c}!" for c in varied])
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "acgt", "日本語の文章中国人大学", "абвгдеиклмнопрст"])
+def test_a_very_long_unbroken_word_takes_few_merge_rounds(both, letters):
+    merges = both[0].merges
+    with mock.patch.object(merges, "_look_up", wraps=merges._look_up) as look_up:
+        assert_like_the_library(both, ["".join(random.Random(0).choices(letters, k=100_000))])
+    assert look_up.call_count < 500
+
+
 def test_decoding_skips_what_is_no_token_and_mends_cut_characters(spark, both):
     own, library = both
     lists = spark.createDataFrame([(0, None), (1, [None, -1, 64, 10**6, 127])], "doc_id long, token_ids array<int>")
@@ -77,6 +86,12 @@ def test_merges_go_by_rank_from_the_left_and_stay_inside_words():
         bpe.Merges([(5, 1, 7), (1, 1, 5)])
 
 
+def test_neighbours_that_join_only_after_growing_are_not_parted_however_they_grow():
+    merges = bpe.Merges([(1, 2, 10), (3, 4, 10), (5, 6, 11), (10, 11, 12)])
+    symbols, lengths = merges.apply(np.array([1, 2, 5, 6, 9, 3, 4, 5, 6], np.int32), np.array([9]))
+    assert (symbols.tolist(), lengths.tolist()) == ([12, 9, 12], [3])
+
+
 def test_a_tokenizer_with_other_features_is_refused(tokenizer_dir, tmp_path):
     description = json.loads((tokenizer_dir / "byte_bpe_50k.json").read_text(encoding="utf-8"))
     description["model"]["dropout"] = 0.1
