@@ -1,8 +1,8 @@
 """Regular expressions compiled to minimal deterministic automata over bytes.
 
-Python's own parser reads a pattern. Its byte positions make a Glushkov automaton, subset construction makes that
-deterministic, and partition refinement makes it minimal. Patterns may use literals, classes, groups,
-alternatives, greedy repeats and ``(?i:...)``. Anchors, look-around and back-references are refused.
+A pattern's byte positions make a Glushkov automaton, subset construction makes that deterministic, and partition
+refinement makes it minimal. Patterns are in Python's syntax and may use literals, classes, groups, alternatives,
+greedy repeats and the flags ``i`` and ``s``. Anchors, look-around and back-references are refused.
 """
 
 from __future__ import annotations
@@ -10,7 +10,6 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from re import _parser
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +19,19 @@ SEPARATOR = b"\xff"
 MAX_STATES = 100_000
 
 _LANE_BYTES = 256
-_CATEGORIES = {
-    "CATEGORY_DIGIT": rb"\d",
-    "CATEGORY_NOT_DIGIT": rb"\D",
-    "CATEGORY_SPACE": rb"\s",
-    "CATEGORY_NOT_SPACE": rb"\S",
-    "CATEGORY_WORD": rb"\w",
-    "CATEGORY_NOT_WORD": rb"\W",
-}
+_TOKEN = re.compile(
+    rb"""
+      (?P<flags>  \(\?[is]+\) )
+    | (?P<open>   \( (?: \?[is]*(?:-[is]+)?: | \?P<\w+> | (?!\?) ) )
+    | (?P<close>  \) )
+    | (?P<bar>    \| )
+    | (?P<repeat> (?: [*+?] | \{\d+\} | \{\d*,\d*\} ) (?![?+]) )
+    | (?P<byte>   \[ \^?+ \]?+ (?:\\.|[^\]\\])* \] | \\x.. | \\[dDsSwWafnrtv\W_] | (?!\{[\d,]+\})[^\\^$(*+?] )
+    | (?P<other>  .{1,3} )
+    """,
+    re.VERBOSE | re.DOTALL,
+)
+_REPEATS = {b"*": b"{0,}", b"+": b"{1,}", b"?": b"{0,1}"}
 
 
 class Automaton:
@@ -87,6 +91,40 @@ class Automaton:
         return end
 
 
+class _Term(NamedTuple):
+    """Which of the 256 bytes a position takes, or a group's alternatives; and how often, with None for no end."""
+
+    body: np.ndarray | list[list[_Term]]
+    least: int = 1
+    most: int | None = 1
+
+
+def _alternatives(tokens: Iterator[re.Match], groups: tuple[bytes, ...] = ()) -> list[list[_Term]]:
+    """Read to the end of the innermost of the open ``groups``."""
+    options = [[]]
+    for token in tokens:
+        match token.lastgroup:
+            case "byte":
+                # Asking ``re``, inside the same groups, gives classes, escapes and flags their usual meaning.
+                alone = re.compile(b"".join(groups) + token[0] + b")" * len(groups))
+                options[-1].append(_Term(np.array([bool(alone.match(bytes([byte]))) for byte in range(256)])))
+            case "repeat":
+                bounds = _REPEATS.get(token[0], token[0])[1:-1].split(b",")
+                least, most = int(bounds[0] or 0), int(bounds[-1]) if bounds[-1] else None
+                options[-1][-1] = _Term(options[-1][-1].body, least, most)
+            case "flags":
+                groups += (token[0].replace(b")", b":"),)
+            case "open":
+                options[-1].append(_Term(_alternatives(tokens, (*groups, token[0]))))
+            case "bar":
+                options.append([])
+            case "close":
+                break
+            case _:
+                raise ValueError(f"a pattern cannot use {token[0]!r}, at byte {token.start()} of {token.string!r}")
+    return options
+
+
 class _Fragment(NamedTuple):
     """Part of a pattern: whether it can be empty, and the positions that it can start and end with, as bits."""
 
@@ -105,15 +143,15 @@ class _Positions:
         self.backward = backward_search
         self.byte_sets, self.follow, self.finals = [np.full(256, backward_search)], [int(backward_search)], []
         for pattern in patterns:
-            parsed = _parser.parse(pattern.encode())
-            whole = self._sequence(parsed, parsed.state.flags)
+            well_formed = re.compile(pattern.encode()).pattern
+            whole = self._once(_alternatives(_TOKEN.finditer(well_formed)))
             if whole.nullable:
                 raise ValueError(f"{pattern} matches the empty text")
             self.follow[0] |= whole.first
             self.finals.append(whole.last)
 
-    def _sequence(self, nodes: Iterable[tuple], flags: int) -> _Fragment:
-        parts = [self._node(str(kind), value, flags) for kind, value in nodes]
+    def _sequence(self, terms: Iterable[_Term]) -> _Fragment:
+        parts = list(map(self._repeated, terms))
         return reduce(self._then, reversed(parts) if self.backward else parts, _Fragment())
 
     def _then(self, left: _Fragment, right: _Fragment) -> _Fragment:
@@ -123,50 +161,26 @@ class _Positions:
         last = right.last | (left.last if right.nullable else 0)
         return _Fragment(left.nullable and right.nullable, first, last)
 
-    def _node(self, kind: str, value: object, flags: int) -> _Fragment:
-        if kind == "SUBPATTERN":
-            _, added, removed, body = value
-            return self._sequence(body, (flags | added) & ~removed)
-        if kind == "BRANCH":
-            nullable, first, last = zip(*(self._sequence(option, flags) for option in value[1]))
+    def _repeated(self, term: _Term) -> _Fragment:
+        endless = term.most is None
+        copies = [self._once(term.body) for _ in range(max(term.least, 1) if endless else term.most)]
+        if endless:
+            self._then(copies[-1], copies[-1])
+        optional = _Fragment()
+        for copy in copies[term.least :]:
+            optional = self._then(copy, optional)._replace(nullable=True)
+        return reduce(self._then, [*copies[: term.least], optional])
+
+    def _once(self, body: np.ndarray | list[list[_Term]]) -> _Fragment:
+        if isinstance(body, list):
+            nullable, first, last = zip(*map(self._sequence, body))
             return _Fragment(any(nullable), sum(first), sum(last))
-        if kind == "MAX_REPEAT":
-            least, most, body = value
-            endless = most == _parser.MAXREPEAT
-            copies = [self._sequence(body, flags) for _ in range(max(least, 1) if endless else most)]
-            if endless:
-                self._then(copies[-1], copies[-1])
-            optional = _Fragment()
-            for copy in copies[least:]:
-                optional = self._then(copy, optional)._replace(nullable=True)
-            return reduce(self._then, [*copies[:least], optional])
-        byte_set = _byte_set(kind, value, flags)
-        byte_set[SEPARATOR[0]] = False
         position = 1 << len(self.follow)
-        self.byte_sets.append(byte_set)
+        self.byte_sets.append(body & (np.arange(256) != SEPARATOR[0]))
         self.follow.append(0)
         return _Fragment(False, position, position)
 
 
-def _byte_set(kind: str, value: object, flags: int) -> np.ndarray:
-    """Which of the 256 bytes one position of a pattern takes."""
-    every = np.arange(256)
-    if kind in ("LITERAL", "RANGE"):
-        low, high = value if kind == "RANGE" else (value, value)
-        taken = (low <= every) & (every <= high)
-        return taken | taken[list(bytes(range(256)).swapcase())] if flags & re.IGNORECASE else taken
-    if kind == "NOT_LITERAL":
-        return ~_byte_set("LITERAL", value, flags)
-    if kind == "ANY":
-        return (every != ord("\n")) | bool(flags & re.DOTALL)
-    if kind == "CATEGORY":
-        return np.isin(every, list(b"".join(re.findall(_CATEGORIES[str(value)], bytes(range(256))))))
-    if kind == "IN":
-        negated = str(value[0][0]) == "NEGATE"
-        return negated ^ np.any([_byte_set(str(part), detail, flags) for part, detail in value[negated:]], axis=0)
-    raise ValueError(f"a pattern cannot use {kind}")
-
-
 def _bits(mask: int) -> Iterator[int]:
     while mask:
         yield (mask & -mask).bit_length() - 1

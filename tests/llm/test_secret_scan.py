@@ -4,6 +4,7 @@ Every credential in this file is made up for the test.
 """
 
 import re
+from itertools import product
 
 import pytest
 from hypothesis import assume, given, settings
@@ -38,11 +39,21 @@ def test_automata_accept_what_their_patterns_match(pattern, text):
         assert forward.longest_match(data, start) == max(ends, default=None) and starts[start] == bool(ends)
 
 
+@pytest.mark.parametrize(
+    "pattern",
+    ["(?i)a(?-i:a)|b", "(?s:.)a{,2}", r"[]a]\]", r"[^]\]a]+", "a{b|{}", r"(?P<x>\x61\n)+", r"\(a[(|]", "ab{0}"],
+)
+def test_syntax_means_what_it_does_to_python(pattern):
+    automaton = Automaton([pattern])
+    for text in ("".join(letters) for n in (1, 2, 3) for letters in product("aAbB]{}(|\n", repeat=n)):
+        assert (automaton.longest_match(text.encode()) == len(text)) == bool(re.fullmatch(pattern, text))
+
+
 def test_automata_are_minimal():
     assert len(Automaton(["(a|b)*abb"]).moves) == len(Automaton(["[ab]*abb|a*abb"]).moves) == 5
 
 
-@pytest.mark.parametrize("pattern", ["^a", r"a\b", r"(a)\1", "a(?=b)", "a+?", "a*"])
+@pytest.mark.parametrize("pattern", ["^a", r"a\b", r"(a)\1", "a(?=b)", "a+?", "a*", "a$", "a{2}?", "a++", "(?x)a"])
 def test_other_constructs_are_refused(pattern):
     with pytest.raises(ValueError):
         Automaton([pattern])
