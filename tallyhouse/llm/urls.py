@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import quote_from_bytes, unquote_to_bytes
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,8 @@ from tallyhouse.llm.batches import utf8, with_computed
 ALLOW, BLOCK = "allow", "block"
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_PORT = re.compile(rb":\d*\Z")
+_ESCAPE = re.compile(rb"%[0-9A-Fa-f]{2}")
 # Stands between host and path. No UTF-8 text holds this byte, and no wildcard matches it.
 _HOST_END = b"\xff"
 # The states of the URLs that are stepped together fill about this many 64-bit words.
@@ -44,13 +48,19 @@ class UrlRule:
         return b"*" + _canonical(host.lower(), slash + (path[:-1] if path.endswith(b"$") else path + b"*"))
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, url: str = "url") -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW, url: str = "url", resolve: bool = False
+) -> DataFrame:
     """Add ``host``, ``path``, the pattern of the ``rule`` that decides, if any, and the ``verdict``.
 
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z in lower case; a port or a user
     name stays part of it. The path runs on to ``?`` or ``#``. Both are empty for a null URL or one without
     ``://``. The longest pattern that fits decides; among equally long ones a block, and then the first listed.
 
+    With ``resolve``, rules see where a URL leads and not how it is spelt: no user name, port or final dot in the
+    host, no needless escapes, and no ``.`` or ``..`` in the path, which is at least ``/``. Use it on links that
+    may have been written to slip past a block. ``host`` and ``path`` stay as written.
+
     The work per byte of a URL is the total length of the rules divided by 64.
     """
     if default not in (ALLOW, BLOCK):
@@ -61,7 +71,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = ALLOW,
     verdicts = pa.array([*(rule.verdict for rule in ranked), default])
 
     def decide(hosts: pa.Array, paths: pa.Array) -> tuple:
-        winners = automaton.first_matches(list(map(_canonical, utf8(hosts), utf8(paths))))
+        winners = automaton.first_matches(list(map(_resolved if resolve else _canonical, utf8(hosts), utf8(paths))))
         return patterns.take(winners), verdicts.take(winners)
 
     host, path = (F.regexp_extract(F.coalesce(pages[url], F.lit("")), _HOST_AND_PATH, part) for part in (1, 2))
@@ -74,6 +84,25 @@ def _canonical(host: bytes, path: bytes) -> bytes:
     return b"." + host + _HOST_END + path
 
 
+def _resolved(host: bytes, path: bytes) -> bytes:
+    """The canonical form of the place that a URL leads to. Escapes and dot segments follow RFC 3986."""
+    host = _unescaped(_PORT.sub(b"", host.rpartition(b"@")[2])).lower().rstrip(b".")
+    written, segments = _unescaped(path or b"/").split(b"/")[1:], []
+    for segment in written:
+        if segment == b"..":
+            del segments[-1:]
+        elif segment != b".":
+            segments.append(segment)
+    if written[-1] in (b".", b".."):
+        segments.append(b"")
+    return _canonical(host, b"/" + b"/".join(segments))
+
+
+def _unescaped(part: bytes) -> bytes:
+    """Spell out the characters that need no escape, and write the other escapes in upper case."""
+    return _ESCAPE.sub(lambda escape: quote_from_bytes(unquote_to_bytes(escape[0]), safe="").encode(), part)
+
+
 class GlobAutomaton:
     """Shift-And over many globs, laid end to end in a row of 64-bit words.
 

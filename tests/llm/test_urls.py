@@ -36,6 +36,17 @@ def test_hosts_paths_and_the_longest_rule(spark):
     assert judged(spark, CASES, URL_RULES, "host", "path", "rule", "verdict") == list(CASES.values())
 
 
+def test_resolving_lets_no_other_spelling_slip_past_a_block(spark):
+    blocked = [
+        *("http://a.net:80/", "http://example.org@a.net./x", "http://a.%4Eet/", "http://a.net"),
+        *("http://example.net/en/../x", "http://example.net/en/%2e%2E", "http://example.com/../x/.././%64e/."),
+    ]
+    allowed = ["http://a.net@b.org/", "http://example.com/de%2f", "http://[::1]:80/%", "http://example.net/en/.", None]
+    assert set(judged(spark, blocked + allowed, URL_RULES, "verdict")) == {(ALLOW,)}
+    verdicts = judged(spark, blocked + allowed, URL_RULES, "verdict", resolve=True)
+    assert verdicts == len(blocked) * [(BLOCK,)] + len(allowed) * [(ALLOW,)]
+
+
 def test_wildcards_anchors_ties_and_the_default(spark):
     rules = [UrlRule(ALLOW, "*/*.pdf$"), UrlRule(ALLOW, "CDN?.test"), UrlRule(BLOCK, "cdn1.t*st")]
     urls = ["s://a/b/c.pdf", "s://a/c.pdf.exe", "s://a.pdf", "s://x.cdné.test", "s://cdn1.test/", "s://cdn12.test"]
