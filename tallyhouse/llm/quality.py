@@ -7,7 +7,8 @@ because a text that is half of each kind has an ordinary ratio as a whole.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ from tallyhouse.llm.batches import utf8, with_computed
 from tallyhouse.llm.words import Words
 
 SYMBOLS = b"#*$%&|<>"
+# Each fitted band is for texts this many times as long as those of the one before.
+_BAND_GROWTH = math.sqrt(2)
 
 
 class Band(NamedTuple):
@@ -92,6 +95,38 @@ def drop_low_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> D
     return judge_quality(docs.select("text", F.struct("*").alias("row")), rules).where("kept").select("row.*")
 
 
+def fit_bands(
+    trusted: DataFrame,
+    rules: QualityRules = QualityRules(),
+    tail: float = 0.005,
+    margin: float = 0.03,
+    min_documents: int = 20,
+) -> QualityRules:
+    """``rules`` with bands drawn closely around the ratios of ``trusted`` documents, length by length.
+
+    The default bands must suit any prose, and so let menus and symbol spam pass that compress only a little
+    better. Fitted ones catch those, but suit only texts in the languages and styles of the trusted ones.
+
+    A band leaves out the share ``tail`` of its documents at either end, and is then widened by the share
+    ``margin``. Documents that fail the base rules do not count, and repeated rows each do. Lengths with fewer than
+    ``min_documents`` keep the limits that they have, so an empty table changes nothing.
+    """
+    if not 0 <= tail < 0.5 or margin < 0:
+        raise ValueError("tail must be from 0 to below a half, and margin not negative")
+    judged = judge_quality(trusted.select("text"), rules).where("NOT base_failed")
+    # Rounded, the ratios of a length make a small histogram however many documents there are.
+    ratios = F.percentile(F.round("compression_ratio", 3), [float(tail), 1.0 - tail])
+    steps = judged.groupBy(F.floor(F.log(_BAND_GROWTH, F.octet_length("text")))).agg(ratios, F.count("*").alias("n"))
+
+    bands = rules.bands
+    for step, (low, high), _ in sorted(steps.where(F.col("n") >= min_documents).collect()):
+        start, end = (math.floor(_BAND_GROWTH**power) for power in (step, step + 1))
+        fitted, beyond = Band(start, low * (1 - margin), high * (1 + margin)), Band(end, *map(float, rules.limits(end)))
+        if start < end:
+            bands = [*(band for band in bands if not start <= band.from_bytes <= end), fitted, beyond]
+    return replace(rules, bands=tuple(sorted(bands)))
+
+
 def _judge(texts: list[bytes], rules: QualityRules) -> tuple:
     words = Words(texts)
     opens_character = words.buffer & 0xC0 != 0x80

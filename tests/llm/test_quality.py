@@ -6,7 +6,7 @@ import random
 import pytest
 import zstandard
 
-from tallyhouse.llm.quality import Band, QualityRules, drop_low_quality, judge_quality
+from tallyhouse.llm.quality import Band, QualityRules, drop_low_quality, fit_bands, judge_quality
 from tests.llm.plain import ODD_TEXTS, base_measures, prose
 from tests.support import rows
 
@@ -58,3 +58,21 @@ def test_limits_depend_on_length_and_a_ratio_on_the_limit_passes(corpus):
     rules = QualityRules(bands=(Band(0, ratio, ratio), Band(n_bytes + 1, 0.9, 1)))
     judged = rows(judge_quality(corpus([text, text + "!", ""]), rules), "doc_id", "reject_reason", "compression_ratio")
     assert judged == [(0, None, ratio), (1, "repetitive", pytest.approx(ratio, abs=0.02)), (2, "too_short", None)]
+
+
+def test_bands_fitted_to_good_documents_catch_held_out_junk(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id").selectExpr("text", "quality", "xxhash64(text) > 0 AS held_out")
+    rules = fit_bands(labelled.where("quality = 1 AND NOT held_out"))
+    judged = judge_quality(labelled.where("held_out"), rules).where("NOT base_failed")
+    share_kept = dict(rows(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
+    assert share_kept[1] > 0.99 and share_kept[0] < 0.35
+
+
+def test_fitting_leaves_alone_the_lengths_that_it_has_too_few_documents_of(corpus):
+    usual, rare = (" ".join(prose(n_words, 0)) for n_words in (200, 3_000))
+    default, fitted = QualityRules(), fit_bands(corpus(20 * [usual, *ODD_TEXTS] + 19 * [rare]))
+    (default_low, default_high), (low, high) = (rules.limits(len(usual.encode())) for rules in (default, fitted))
+    assert default_low < low < high < default_high
+    assert all(fitted.limits(n) == default.limits(n) for n in (0, 1, 700, 3_000, len(rare.encode()), 10**9))
+    assert fit_bands(corpus([])) == default
