@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import bpe
@@ -20,6 +20,7 @@ from tallyhouse.llm.sharding import assign_shards, shard_of
 from tallyhouse.llm.substrings import remove_repeated_passages
 from tallyhouse.llm.token_counts import length_histogram, with_token_count
 from tallyhouse.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
+from tallyhouse.operators.rows import numbered
 
 URL_RULES = (
     UrlRule(BLOCK, "net/"),
@@ -42,8 +43,8 @@ def word_tokenizer(folder: str | None = None) -> bpe.BytePairTokenizer:
 
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, 1, 2, 3 and so on for the sources in order of their names, with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", place % 3 + 1)
+    sources = numbered(docs.select("source").distinct().orderBy(F.asc_nulls_last("source")), "place")
+    return sources.selectExpr("source", "(place - 1) % 3 + 1 AS weight")
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
