@@ -54,7 +54,7 @@ class JoinSettings:
         return Fraction(self.similarity).limit_denominator(1_000_000).as_integer_ratio()
 
 
-def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
     """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case, or all its words
@@ -65,9 +65,10 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> Da
     link with each other, and rows without an id link like any other but never name a component.
 
     Counting the links of m different texts that all resemble each other takes m squared work, spread over tiles.
-    :func:`drop_near_duplicates` needs no counts and stays linear there.
+    Without ``count_links`` there is no ``n_links``, the components are the same, and the work stays linear there.
     """
-    return _join(docs, settings, count_links=True).select("doc_id", "n_shingles", "component_id", "n_links")
+    counts = ["n_links"] if count_links else []
+    return _join(docs, settings, count_links).select("doc_id", "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
