@@ -12,6 +12,7 @@ from argparse import ArgumentParser
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import Folder
 from tallyhouse.llm import bpe
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.mixing import mix_sources
@@ -20,6 +21,7 @@ from tallyhouse.llm.queries import cycling_weights, read_documents, word_tokeniz
 from tallyhouse.llm.secret_scan import redact_secrets
 from tallyhouse.llm.workspace import kept_table, workspace
 from tallyhouse.session import build_session
+from tallyhouse.warehouse.versions import current_parts, write_version
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,12 +70,29 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return kept_table(last_stage(spark, docs, sf_dir), last_name)
 
 
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Like :func:`run`, but keep every stage's table below ``output``. Returns their paths by stage.
+
+    A stage that has a finished table there is not run again, so a job that was stopped goes on where it was.
+    Another corpus needs another ``output``.
+    """
+    docs, paths = read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        table = Folder(spark, output) / name
+        if not current_parts(table):
+            write_version(table, stage(spark, docs, sf_dir).write)
+        paths[name] = current_parts(table)[0].path
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
 def main() -> None:
     parser = ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the tokens")
-    options = parser.parse_args()
-    run(build_session(), options.data_dir).write.parquet(options.output)
+    parser.add_argument("output", help="a folder for the stages' tables; give it again to resume a stopped job")
+    options, spark = parser.parse_args(), build_session()
+    for name, path in run_into(spark, options.data_dir, options.output).items():
+        print(f"{name}: {spark.read.parquet(path).count():,} rows in {path}")
 
 
 if __name__ == "__main__":
