@@ -6,6 +6,7 @@
    joins the group of each such shingle's *anchor*, the least set to hold it. Near copies have few anchors.
 3. *Search.* Groups are cut into blocks of bounded size. A *tile* of one or two blocks builds inverted lists and
    runs a T-occurrence search (:mod:`tallyhouse.llm.divide_skip`) per set. It returns a row per set, never pairs.
+   The bulk of a hot group, whose sets are proven to belong together, is not searched against itself.
 4. *Connect.* The tiles' local components are merged into global ones.
 
 Shingles, texts and sets are identified by 64-bit hashes. Apart from that nothing is approximate.
@@ -64,8 +65,9 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings(), count
     A null, empty or blank text has an empty set and links with nothing. Every row is a document: repeated rows
     link with each other, and rows without an id link like any other but never name a component.
 
-    Counting the links of m different texts that all resemble each other takes m squared work, spread over tiles.
-    Without ``count_links`` there is no ``n_links``, the components are the same, and the work stays linear there.
+    Any number of light edits of one text, up to a fourteenth of its shingles each at a similarity of 0.75, have
+    their links counted in linear work. Each heavier edit is searched against all of them, spread over tiles.
+    Without ``count_links`` there is no ``n_links``, the components are the same, and that search is mostly spared.
     """
     counts = ["n_links"] if count_links else []
     return _join(docs, settings, count_links).select("doc_id", "n_shingles", "component_id", *counts)
@@ -112,7 +114,7 @@ def _join(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFra
         sets = store(sets.agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
         members = store(_group_members(sets, settings))
         if count_links:
-            found = store(_search(members.withColumn("is_open", F.lit(True)), sets, settings, count_links))
+            found = store(_links(members, sets, settings, store))
             roots = connected_components(found.select("node", "root"), store)
             links = found.groupBy(F.col("node").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
         else:
@@ -172,6 +174,43 @@ def _group_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return anchors.select("*", F.explode("anchors").alias("anchor"), F.col("set_id").alias("root"))
 
 
+def _links(members: DataFrame, sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """Rows of ``node``, a ``root`` that it is connected with, and ``n_links``, which sum to its links to other sets."""
+    cliques = store(_cliques(members, sets, settings, store))
+    members = members.join(cliques.selectExpr("node AS set_id", "root AS clique"), "set_id", "left")
+    sizes = members.dropna(subset="clique").groupBy("anchor", "clique").count().where("count > 1")
+    bulks = sizes.groupBy("anchor").agg(F.max(F.struct("count", "clique"))["clique"].alias("bulk"))
+    members = with_lookup(members, bulks, ["anchor"]).withColumn("root", F.coalesce("clique", "set_id"))
+    members = store(members.withColumn("is_open", F.expr("root IS DISTINCT FROM bulk")))
+    return cliques.unionByName(_search(members, sets, settings, count_links=True))
+
+
+def _cliques(members: DataFrame, sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """The sets of hot groups that are sure to link with all others of their ``root``, in the form of :func:`_links`.
+
+    A set's *home* is its largest group, and the *core* of a home the shingles that most of its sets have. Two sets
+    share the core but for what either lacks of it, and their union is at most the core and what either adds. So
+    they link if neither uses more than half the room that the similarity leaves.
+    """
+    above, below = settings.ratio
+    groups = members.groupBy("anchor").agg(F.count("*").alias("size"), _block_count(F.lit(True), settings).alias("n"))
+    hot = with_lookup(members, groups.where("n > 1"), ["anchor"]).dropna(subset="size")
+    homes = store(hot.groupBy("set_id").agg(F.max(F.struct("size", "anchor"))["anchor"].alias("home")))
+    housed = sets.join(homes, "set_id")
+
+    holders = housed.select("home", F.explode("shingles").alias("shingle")).groupBy("home", "shingle").count()
+    holders = with_lookup(holders, homes.groupBy("home").agg(F.count("*").alias("n_sets")), ["home"])
+    # A core is less than twice as long as the average set of its home.
+    cores = holders.where("2 * count > n_sets").groupBy("home").agg(F.collect_list("shingle").alias("core"))
+
+    n_core, n_common = (F.array_size(part).cast("long") for part in ("core", F.array_intersect("shingles", "core")))
+    used = below * (n_core - n_common) + above * (F.col("n_shingles") - n_common)
+    close = with_lookup(housed, cores, ["home"]).where(2 * used <= (below - above) * n_core)
+    close = store(close.select("set_id", "home", "copies"))
+    totals = close.groupBy("home").agg(F.min("set_id").alias("root"), F.sum("copies").alias("total"))
+    return with_lookup(close, totals, ["home"]).selectExpr("set_id AS node", "root", "total - copies AS n_links")
+
+
 def _roots(members: DataFrame, sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """The components, without searching between sets that are known to be connected.
 
@@ -201,7 +240,7 @@ def _block_count(counted: Column, settings: JoinSettings) -> Column:
 
 
 def _search(members: DataFrame, sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
-    """Search, tile by tile, between all members of a group of which at least one ``is_open``."""
+    """Search, tile by tile, between members of a group that differ in ``root``, if at least one ``is_open``."""
     is_open = F.col("is_open")
     shapes = members.groupBy("anchor").agg(
         F.count("*").alias("n_sets"),
@@ -229,8 +268,8 @@ def _search_tile(tile: pa.Table, ratio: tuple[int, int], count_links: bool) -> p
     """Index the lower block and query it with the higher one, or a lone block with itself."""
     above, below = ratio
     anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
-    blocks, copies, roots = (tile[name].to_numpy().copy() for name in ("block", "copies", "root"))
-    sets = list(tile["shingles"].to_numpy())
+    blocks, copies, given_roots = (tile[name].to_numpy() for name in ("block", "copies", "root"))
+    sets, roots = list(tile["shingles"].to_numpy()), given_roots.copy()
     sizes, n_links = lengths_of(sets), np.zeros(len(sets), np.int64)
     n_indexed = np.count_nonzero(blocks == low)
     queries = np.flatnonzero(blocks == high) if n_indexed else ()
@@ -248,6 +287,7 @@ def _search_tile(tile: pa.Table, ratio: tuple[int, int], count_links: bool) -> p
         eligible = required <= np.minimum(sizes[:n_indexed], sizes[query])
         eligible[query:] = False
         if count_links:
+            eligible &= given_roots[:n_indexed] != given_roots[query]
             for other in lesser_anchors[query]:
                 eligible[holders[other]] = False
         else:

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import jaccard
 from tallyhouse.llm.arrays import lengths_of
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.divide_skip import InvertedIndex, merge_skip
@@ -91,6 +92,35 @@ def test_groups_cut_into_many_tiles_lose_and_double_no_link(corpus, words, simil
     assert rows(drop_near_duplicates(corpus(texts), small_blocks), "doc_id") == leaders
 
 
+def edits_of(words, n_edits, n_texts):
+    """Texts that each have their own new words in ``n_edits`` places."""
+    rng = random.Random(n_edits)
+    for number in range(n_texts):
+        places = rng.sample(range(len(words)), n_edits)
+        yield " ".join(f"new-{n_edits}-{number}-{at}" if at in places else word for at, word in enumerate(words))
+
+
+def test_links_of_a_hot_group_are_exact_on_both_sides_of_what_its_core_proves(corpus):
+    # With single words as shingles, 5 edits in 70 are the most that is sure to link; two texts with 6 may not.
+    words, others = ([f"{letter}{number}" for number in range(70)] for letter in "ab")
+    texts = [text for n_edits in (0, 1, 4, 5, 6, 9) for text in edits_of(words, n_edits, 12)]
+    texts += [*texts[::5], *edits_of(words[:62] + others[:8], 1, 20), *edits_of(others, 2, 20)]
+    assert rows(jaccard_join(corpus(texts), JoinSettings(1, block_sets=8))) == jaccard_rows(texts, 1)
+
+
+def test_light_edits_of_one_text_are_not_searched_against_each_other(corpus, monkeypatch):
+    searched, search = [], jaccard._search
+
+    def counting(members, *others, **options):
+        searched.append(members.where("is_open").groupBy("anchor").count().where("count > 1").count())
+        return search(members, *others, **options)
+
+    monkeypatch.setattr(jaccard, "_search", counting)
+    joined = jaccard_join(corpus(list(edits_of(prose(200, 3), 2, 2_000))))
+    assert set(rows(joined, "component_id", "n_links")) == {(0, 1_999)}
+    assert searched == [0]
+
+
 def test_repeated_rows_shared_ids_and_missing_ids(corpus):
     one, other, third = (" ".join(prose(30, seed)) for seed in range(3))
     docs = corpus([one, one, other, one, third, None, None], ids=[5, 5, 5, None, None, 8, 8])
