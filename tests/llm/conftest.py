@@ -9,6 +9,8 @@ import pytest
 
 @pytest.fixture(scope="session")
 def tokenizer_dir():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.fail("set TOKENIZER_DIR to the folder that holds the tokenizer files", pytrace=False)
     return Path(os.environ["TOKENIZER_DIR"])
 
 
