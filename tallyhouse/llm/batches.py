@@ -39,7 +39,11 @@ def slices(values: pa.Array, size: int = BATCH_BYTES) -> Iterator[slice]:
 
 
 def with_computed(
-    rows: DataFrame, compute: Callable[..., Sequence], inputs: Sequence[Column | str], schema: str
+    rows: DataFrame,
+    compute: Callable[..., Sequence],
+    inputs: Sequence[Column | str],
+    schema: str,
+    slice_size: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` makes from Arrow arrays of ``inputs``.
 
@@ -51,7 +55,7 @@ def with_computed(
 
     def per_batch(*columns: pa.Array) -> pa.Array:
         parts = []
-        for part in slices(columns[0]):
+        for part in slices(columns[0], slice_size):
             computed = compute(*(column[part] for column in columns))
             arrays = [pa.array(values, field.type) for values, field in zip(computed, fields, strict=True)]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))

@@ -55,17 +55,18 @@ class BytePairTokenizer:
     """A byte-level BPE vocabulary in the JSON format of the ``tokenizers`` library.
 
     The file is read where the job is submitted, and its tables travel with the job. Features that would change
-    the ids and are not built here are refused.
+    the ids and are not built here are refused. Without ``read_specials``, a special token spelt out in a text is
+    encoded like any other text.
     """
 
-    def __init__(self, path: str | Path):
+    def __init__(self, path: str | Path, read_specials: bool = True):
         description = json.loads(Path(path).read_text(encoding="utf-8"))
         _refuse_unsupported(description)
         model = description["model"]
         vocabulary, alphabet = model["vocab"], byte_characters()
         self.splitter = Splitter(description)
         self.specials = {token["content"]: token["id"] for token in description["added_tokens"]}
-        longest_first = sorted(self.specials, key=len, reverse=True)
+        longest_first = sorted(self.specials if read_specials else (), key=len, reverse=True)
         self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
         word_end = model.get("end_of_word_suffix") or ""

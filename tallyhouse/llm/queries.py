@@ -11,7 +11,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import bpe
+from tallyhouse.functions.sql import literal, named
+from tallyhouse.llm import bpe, chat
+from tallyhouse.llm.alignment import SentencePieces, SpacedBytePairs, measure_alignment
 from tallyhouse.llm.jaccard import jaccard_join
 from tallyhouse.llm.mixing import plan_mix
 from tallyhouse.llm.quality import judge_quality
@@ -20,7 +22,9 @@ from tallyhouse.llm.sharding import assign_shards, shard_of
 from tallyhouse.llm.substrings import remove_repeated_passages
 from tallyhouse.llm.token_counts import length_histogram, with_token_count
 from tallyhouse.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls
-from tallyhouse.operators.rows import numbered
+from tallyhouse.llm.whitening import fit_whitening, whiten
+from tallyhouse.llm.workspace import workspace
+from tallyhouse.operators.rows import numbered, where_computed
 
 URL_RULES = (
     UrlRule(BLOCK, "net/"),
@@ -29,7 +33,11 @@ URL_RULES = (
     UrlRule(ALLOW, "org/fr/"),
 )
 VOCABULARY_FILE = "word_bpe_49k.json"
+ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 N_SHARDS = 8
+N_COMPONENTS = 16
+# Embeddings are whitened as fixed-point codes: so many steps to a unit, counted from this zero point.
+CODE_STEPS, CODE_ZERO = 64, 1_000_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +49,12 @@ def word_tokenizer(folder: str | None = None) -> bpe.BytePairTokenizer:
     return bpe.BytePairTokenizer(Path(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def aligned_tokenizers(folder: str | None = None) -> tuple[SpacedBytePairs, SentencePieces]:
+    """The two tokenizers to align, from ``folder`` or else the one that ``TOKENIZER_DIR`` names."""
+    byte_pairs, pieces = (Path(folder or os.environ["TOKENIZER_DIR"], name) for name in ALIGNED_FILES)
+    return SpacedBytePairs(byte_pairs), SentencePieces(pieces)
+
+
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """Weights 1, 2, 3, 1, 2, 3 and so on for the sources in order of their names, with null last."""
     sources = numbered(docs.select("source").distinct().orderBy(F.asc_nulls_last("source")), "place")
@@ -115,3 +129,66 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents by their length in tokens, with the quantile of each length and what a context of it would keep."""
     return length_histogram(with_token_count(read_documents(spark, data_dir), word_tokenizer()))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's fixed-point code on the 16 leading components of all distinct codes, scaled to unit variance.
+
+    ``deviation`` is the code's squared distance from the mean, times the square of the number ``n`` of distinct
+    codes. It is exact, or null beyond a bigint. Vectors with an entry that is null, not finite or too large for a
+    code are left out, as are those of an unusual length.
+    """
+    embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    step = f"IF(abs(entry) < 1e17, floor({CODE_STEPS} * double(entry)) + {CODE_ZERO}, NULL)"
+    codes = embeddings.select("vec_id", *named(code=f"transform(embedding, entry -> {step})"))
+    # Looking for an absent value gives null if any entry is null.
+    codes = where_computed(codes, f"NOT array_contains(code, {2**63 - 1})")
+    with workspace(spark) as store:
+        distinct = store(codes.select("code").distinct())
+        fitted = fit_whitening(distinct, N_COMPONENTS, "code")
+        entries = distinct.where(F.size("code") == len(fitted.origin)).select(F.posexplode("code"))
+        sums = [total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())]
+
+    def listed(values: list, kind: str) -> str:
+        return f"CAST(array({', '.join(map(literal, values))}) AS array<{kind}>)"
+
+    gaps = f"zip_with(code, {listed(sums, 'bigint')}, (x, total) -> try_subtract(try_multiply({fitted.n}L, x), total))"
+    deviation = f"aggregate({gaps}, 0L, (total, gap) -> try_add(total, try_multiply(gap, gap)))"
+    rows = whiten(codes, fitted, "code").select("vec_id", "whitened", *named(deviation=deviation))
+    return rows.selectExpr("vec_id", "deviation", "posexplode_outer(whitened)").where("pos IS NOT NULL").select(
+        "vec_id",
+        *named(component="pos + 1", n=f"{fitted.n}L", deviation="deviation", whitened="col"),
+        *named(explained=f"get({listed(fitted.explained.tolist(), 'double')}, pos)"),
+        *named(identity_error=literal(fitted.identity_error)),
+    )
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Format each conversation, and digest the turns and the text under the loss mask that are read back from it."""
+    formatted = F.col("formatted")
+    read_back = chat.format_conversations(conversations).withColumns(
+        {
+            "turns": chat.parsed_turns(formatted),
+            "learnt": F.array_join(chat.texts_under_loss(formatted, F.col("loss_spans")), ""),
+        }
+    )
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), ''), 256) AS turns_sha256",
+        "bigint(length(learnt)) AS loss_chars",
+        "sha2(learnt, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+        "n_escaped",
+        "round_trips",
+    )
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's tokens under two tokenizers line up, and how usual their pairings are in the corpus."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    measures = measure_alignment(read_documents(spark, data_dir), *aligned_tokenizers(), keep_groups=digest)
+    return measures.withColumnRenamed("groups", "groups_sha256")
