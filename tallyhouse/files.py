@@ -5,11 +5,16 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """``path`` written such that Spark takes none of its characters for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A place that may not exist yet."""
 
@@ -42,6 +47,17 @@ class Folder:
         if not system.mkdirs(path):
             raise OSError(f"could not create {self.path}")
 
+    def write_text(self, text: str) -> None:
+        """Make this a new small file."""
+        system, path = self._resolve(self.path)
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        system, path = self._resolve(self.path)
+        with closing(system.open(path)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: Folder) -> None:
         system, path = self._resolve(self.path)
         if not system.rename(path, self._resolve(target.path)[1]):
@@ -63,8 +79,7 @@ class Folder:
 
     def find(self, pattern: str) -> list[tuple[str, ...]]:
         """The entries that match a glob ``pattern``, each as the parts of its path below this folder."""
-        escaped = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
-        system, path = self._resolve(f"{escaped}/{pattern}")
+        system, path = self._resolve(f"{without_wildcards(self.path)}/{pattern}")
         matches = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(path))
         if not matches:
             return []

@@ -11,14 +11,15 @@ _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _NUMBER = literal(rf"(?U)^\s*+{_MANTISSA}(?:[eE][+-]?[0-9]++)?\s*+\z")
 # What nearly all cells look like; these can be cast as they are.
 _PLAIN = literal(r"^\s*+[+-]?[0-9]{1,18}+(?:\.[0-9]*+)?\s*+\z")
-# The groups spell a number such that the decimal cast copes: zero loses its exponent, which the cast would
-# refuse, and other exponents end after four digits, as longer ones take it minutes. Junk leaves nothing.
-_CASTABLE = literal(
-    r"(?Us)^\s*+(?:[+-]?(0++\.?0*+|\.0++)[eE][+-]?[0-9]++"
-    rf"|({_MANTISSA})(?:([eE][+-]?)0*([0-9]{{1,4}}+)[0-9]*+)?+)\s*+\z|^.++"
-)
-# Each digit after the nineteenth significant one. Those cannot reach a bigint's units, but could round them up.
-_EXCESS_DIGIT = literal(r"(^[+-]?[0.]*+(?:[0-9]\.?){19}|\G(?!^)\.?)[0-9]")
+_SIGN = literal(r"(?U)^\s*+(-?)")
+_NOT_SIGNIFICANT = literal(r"(?Us)^[^1-9eE]++|\.|[eE\s].*+")
+_WHOLE_DIGITS = literal(r"^[^0-9.]*+0*+([0-9]*+)")
+_ZEROS_AFTER_POINT = literal(r"^[^1-9.]*+\.(0*+)")
+_EXPONENT = literal(r"[eE]([+-]?[0-9]++)")
+# A number with more digits before its point fits no decimal, and one with more zeros after it is 0 in any.
+_MOST_DIGITS = 40
+# Later digits cannot reach a bigint's units, but could round them up.
+_BIGINT_DIGITS = 19
 
 
 def is_number(text: str) -> str:
@@ -28,18 +29,58 @@ def is_number(text: str) -> str:
 
 def decimal_number(text: str, decimal_type: str) -> str:
     """``text`` rounded half up to ``decimal_type``; null if it is no number or too large."""
-    return f"try_cast(IF({text} RLIKE {_PLAIN}, {text}, {_castable(text)}) AS {decimal_type})"
+    return f"try_cast(IF({text} RLIKE {_PLAIN}, {text}, {_castable(text, _MOST_DIGITS)}) AS {decimal_type})"
 
 
 def whole_number(text: str) -> str:
     """``text`` truncated toward zero to a bigint; null if it is no number or too large."""
-    zeroed = f"regexp_replace({_castable(text)}, {_EXCESS_DIGIT}, '$1' '0')"
-    unusual = f"try_cast(try_cast({zeroed} AS DECIMAL(38,19)) AS BIGINT)"
+    unusual = f"try_cast(try_cast({_castable(text, _BIGINT_DIGITS)} AS DECIMAL(38,19)) AS BIGINT)"
     return f"IF({text} RLIKE {_PLAIN}, CAST(substring_index({text}, '.', 1) AS BIGINT), {unusual})"
 
 
-def _castable(text: str) -> str:
-    return f"regexp_replace({text}, {_CASTABLE}, '$1$2$3$4')"
+def _castable(text: str, n_digits: int) -> str:
+    """A number of any length as ``.<digits>e<magnitude>``, which the decimal cast reads quickly; null for junk."""
+    digits = f"nullif(left({_significant_digits(text)}, {n_digits}), '')"
+    magnitude = f"int(least(greatest({_magnitude(text)}, -{_MOST_DIGITS}), {_MOST_DIGITS}))"
+    written = f"regexp_extract({text}, {_SIGN}) || '.' || {digits} || 'e' || {magnitude}"
+    return f"IF({is_number(text)}, coalesce({written}, '0'), NULL)"
+
+
+def _significant_digits(number: str) -> str:
+    return f"regexp_replace({number}, {_NOT_SIGNIFICANT}, '')"
+
+
+def _magnitude(number: str) -> str:
+    """The power of ten by which ``.<significant digits>`` is the number. A double holds an exponent of any length."""
+    whole, zeros = (f"length(regexp_extract({number}, {part}))" for part in (_WHOLE_DIGITS, _ZEROS_AFTER_POINT))
+    return f"({whole} - {zeros} + coalesce(try_cast(regexp_extract({number}, {_EXPONENT}) AS DOUBLE), 0))"
+
+
+def whole_sum(texts: str) -> str:
+    """The exact sum of the numbers in an array of texts, truncated toward zero, as a ``decimal(38,0)``.
+
+    Texts that are no number add nothing. The sum is null if the array is, or if one number is beyond a bigint.
+    Nothing is rounded on the way: fractions are added digit by digit from the last place up, as on paper.
+    """
+    numbers = f"filter({texts}, text -> {is_number('text')})"
+    wholes = _exact_total(f"transform({numbers}, number -> {whole_number('number')})")
+    sign = f"bigint(regexp_extract(number, {_SIGN}) || '1')"
+    own_digits = f"""transform(
+        array(struct({_magnitude("number")} AS magnitude, {sign} AS sign)),
+        scale -> transform(
+            split({_significant_digits("number")} || '0', ''),
+            (digit, at) -> struct(at + 1 - scale.magnitude AS place, scale.sign * int(digit) AS digit)))[0]"""
+    digits = f"flatten(transform(filter({numbers}, number -> number RLIKE '[.eE]'), number -> {own_digits}))"
+    fractional = f"filter({digits}, entry -> entry.place > 0 AND entry.digit != 0)"
+    last_first = f"array_append(sort_array({fractional}, false), struct(0D AS place, 0L AS digit))"
+    unit = "bigint(pow(10, IF(sum.place = entry.place, 0, least(sum.place - entry.place, 18))))"
+    carried = f"""struct(
+        entry.place AS place,
+        (sum.carry - pmod(sum.carry, {unit})) DIV {unit} + entry.digit AS carry,
+        sum.has_rest OR pmod(sum.carry, {unit}) != 0 AS has_rest)"""
+    toward_zero = f"transform(array({wholes} + sum.carry), floor -> floor + int(floor < 0 AND sum.has_rest))[0]"
+    start = "struct(double('inf') AS place, 0L AS carry, false AS has_rest)"
+    return f"aggregate({last_first}, {start}, (sum, entry) -> {carried}, sum -> {toward_zero})"
 
 
 def widened(count: str) -> str:
@@ -69,5 +110,14 @@ def money(amount: str) -> str:
 
 
 def map_total(counts: str) -> str:
-    """The sum of all values of a map of counts; null values, a null map and a sum beyond bigint count 0."""
-    return f"coalesce(aggregate(map_values({counts}), 0L, (total, n) -> try_add(total, coalesce(n, 0))), 0L)"
+    """The exact sum of all values of a map of counts, as a ``decimal(38,0)``; null values and a null map count 0."""
+    return f"coalesce({_exact_total(f'array_compact(map_values({counts}))')}, 0)"
+
+
+def beyond_bigint(total: str) -> str:
+    """Whether a decimal ``total`` is too large to be stored as a bigint; false for null."""
+    return f"(({total} NOT BETWEEN {-(2**63)} AND {2**63 - 1}) IS TRUE)"
+
+
+def _exact_total(counts: str) -> str:
+    return f"aggregate({counts}, CAST(0 AS DECIMAL(38,0)), (total, count) -> total + count)"

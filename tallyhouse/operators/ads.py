@@ -17,14 +17,13 @@ from tallyhouse.functions.sql import by_case, literal, named, one_of, struct_of
 from tallyhouse.operators.rows import top_per_group, with_lookup
 from tallyhouse.sources.ad_networks import AD_RECORD, NETWORKS, REDDIT, Network, fields_ddl
 from tallyhouse.sources.json_pages import FAILED, UNREADABLE, read_json_pages, with_content
-from tallyhouse.warehouse.validation import accepted, conform, flag_duplicates, refused
+from tallyhouse.warehouse.validation import SUM_OVERFLOW, accepted, conform, flag_duplicates, refused
 
 # What a later fetch restates. ``scope`` is the parent where parents' figures add up, else empty text.
 RESTATED = ("channel", "date", "scope", "item")
 FETCH_ORDER = ("fetched_at", "response_id")
 KEYWORDS_PER_CAMPAIGN = 1000
 NOT_AN_OBJECT = "not_an_object"
-SUM_OVERFLOW = "sum_overflow"
 
 # The counts of records that add up. A sum is null where it is too large for a bigint.
 COUNT_SUMS = {name: f"try_sum(coalesce({name}, 0))" for name in ("impressions", "clicks", "installs")}

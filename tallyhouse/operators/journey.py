@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.numbers import map_total
+from tallyhouse.functions.numbers import beyond_bigint, map_total
 from tallyhouse.functions.sql import first_label, literal, named
 from tallyhouse.functions.times import MICROS_PER_DAY, loose_timestamp, micros_between
 from tallyhouse.operators.rows import last_per_key
 from tallyhouse.operators.sequences import time_slice, with_next
 from tallyhouse.warehouse.catalog import USER_JOURNEY
-from tallyhouse.warehouse.validation import refused
+from tallyhouse.warehouse.validation import SUM_OVERFLOW, refused
 
 RECORD_ORDER = ("fetched_at", "record_id")
 MISSING_USER_ID = "missing_user_id"
@@ -32,6 +32,7 @@ _TIMES = {
 _STRUCT_GROUPS = ("profile_setup", "treatments", "mdric", "session")
 # The maps of log counts, by the prefix of their keys.
 _LOG_GROUPS = {"hd_": "health_determinants", "hi_": "health_indicators"}
+_ALL_LOGS = " + ".join(map(map_total, _LOG_GROUPS.values()))
 
 
 def normalize_timestamps(records: DataFrame) -> DataFrame:
@@ -40,21 +41,24 @@ def normalize_timestamps(records: DataFrame) -> DataFrame:
 
 
 def journey_stage(records: DataFrame) -> DataFrame:
-    """Add ``total_logs``, of known and unknown kinds, and the ``journey_stage`` that the user has reached."""
+    """Add ``total_logs``, of known and unknown kinds, and the ``journey_stage`` that the user has reached.
+
+    A total beyond a bigint is given as 0, and :func:`faulty_records` reports it. The stage follows the true total.
+    """
     flags = records.schema["profile_setup"].dataType.names
     done = " + ".join(f"int(profile_setup.{flag} IS TRUE)" for flag in flags)
     stage = first_label(
         {
             "onboarding": f"{done} = 0",
             "setup": f"{done} < {len(flags)}",
-            "activated": "total_logs = 0",
-            "early_logger": f"total_logs < {REGULAR_LOGS}",
+            "activated": "_logs = 0",
+            "early_logger": f"_logs < {REGULAR_LOGS}",
             "engaged_mdric": "mdric.mdric_meeps > 0",
         },
         otherwise="active_logger",
     )
-    logged = records.select("*", *named(total_logs=" + ".join(map(map_total, _LOG_GROUPS.values()))))
-    return logged.select("*", *named(journey_stage=stage))
+    judged = named(total_logs="coalesce(try_cast(_logs AS BIGINT), 0)", journey_stage=stage)
+    return records.select("*", *named(_logs=_ALL_LOGS)).select("*", *judged).drop("_logs")
 
 
 def days_active(records: DataFrame) -> DataFrame:
@@ -112,11 +116,12 @@ def flatten_journey(records: DataFrame) -> DataFrame:
     )
 
 
-def ownerless_records(records: DataFrame) -> DataFrame:
-    """The records without a user, once each, as rows of a quarantine table."""
-    marks = named(record_no="0", reject_reason=literal(MISSING_USER_ID), payload="to_json(struct(*))")
-    ownerless = records.where("user_id IS NULL").select(*RECORD_ORDER, *marks)
-    return refused(ownerless, "record_id").dropDuplicates(["source_id"])
+def faulty_records(records: DataFrame) -> DataFrame:
+    """The records without a user or with a log total beyond a bigint, once each, as rows of a quarantine table."""
+    reason = first_label({MISSING_USER_ID: "user_id IS NULL"}, otherwise=SUM_OVERFLOW)
+    marks = named(record_no="0", reject_reason=reason, payload="to_json(struct(*))")
+    faulty = records.where(f"user_id IS NULL OR {beyond_bigint(_ALL_LOGS)}").select(*RECORD_ORDER, *marks)
+    return refused(faulty, "record_id").dropDuplicates(["source_id"])
 
 
 def stage_transitions(records: DataFrame, slice_seconds: int = FETCH_SLICE_SECONDS) -> DataFrame:

@@ -11,12 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.lists import last_place
-from tallyhouse.functions.numbers import decimal_number, whole_number, widened
+from tallyhouse.functions.numbers import whole_number, whole_sum, widened
 from tallyhouse.functions.sql import first_label, literal, named, one_of
 from tallyhouse.functions.text import first_non_empty
 from tallyhouse.functions.times import leading_date
 from tallyhouse.operators.rows import last_per_key, stack, where_computed
 from tallyhouse.sources.json_pages import usable_content
+from tallyhouse.warehouse.validation import SUM_OVERFLOW, refused
 
 FACEBOOK, INSTAGRAM = "facebook", "instagram"
 # The stored tables keep this many characters of a caption or title.
@@ -90,11 +91,21 @@ def _as_text(value: str) -> str:
     return f"try_cast({value} AS STRING)"
 
 
-def _sum_of_object(value: str) -> str:
-    """The sum, as text, of the numbers in a JSON object such as the reactions by type."""
-    parts = f"map_values(try_variant_get({value}, '$', 'map<string, string>'))"
-    added = f"try_cast(total + coalesce({decimal_number('part', 'DECIMAL(37,18)')}, 0) AS DECIMAL(37,18))"
-    return _as_text(f"aggregate({parts}, CAST(0 AS DECIMAL(37,18)), (total, part) -> {added})")
+def _reactions(entry: str) -> str:
+    """The values of the object that holds the reactions by type."""
+    return f"map_values(try_variant_get({_first_value(entry)}, '$', 'map<string, string>'))"
+
+
+def overflowing_reactions(insights: DataFrame) -> DataFrame:
+    """The post responses whose reactions are beyond a bigint, and so stored as 0 likes, as rows of a quarantine table.
+
+    No body has room for enough smaller numbers, so only those with an exponent or ten digits in a row are parsed.
+    """
+    suspects = _responses(insights.where("body RLIKE '[0-9.][eE]|[0-9]{10}'"), "post")
+    entries = _with_entries(suspects, {"likes": POST_METRICS["likes"]}).select("*", *named(parts=_reactions("likes")))
+    overflows = f"parts IS NOT NULL AND try_cast({whole_sum('parts')} AS BIGINT) IS NULL"
+    marks = named(record_no="0", reject_reason=first_label({SUM_OVERFLOW: overflows}), payload="to_json(likes)")
+    return refused(entries.select("*", *marks), "response_id")
 
 
 def page_daily(insights: DataFrame) -> DataFrame:
@@ -146,7 +157,7 @@ def page_post_insights(posts: DataFrame, insights: DataFrame, lookback_days: int
     """:func:`page_posts` with the metrics fetched by the same run. Video metrics count for videos only."""
     names = POST_METRICS | VIDEO_POST_METRICS
     texts = {name: _as_text(_first_value(name)) for name in names}
-    texts["likes"] = _sum_of_object(_first_value("likes"))
+    texts["likes"] = _as_text(whole_sum(_reactions("likes")))
     metrics = _latest_metrics(_with_entries(_responses(insights, "post"), names), texts)
     return _with_metrics(page_posts(posts, lookback_days), metrics).selectExpr(
         *("post_id", "date", "run_date", *LISTING_ORDER, "post_type", "message"),
@@ -181,11 +192,12 @@ def media_insights(posts: DataFrame, insights: DataFrame, lookback_days: int | N
 def social_posts(posts: DataFrame, insights: DataFrame, lookback_days: int | None) -> DataFrame:
     """Both platforms' posts in one table, with 0 for the metrics that a platform lacks.
 
-    The platform is not part of the key. On a clash the later run wins, and in the same run the media item.
+    An id that both have keeps both rows. Which one readers see is for the stored table to settle, since the other
+    platform's row may have come with another run.
     """
     platforms = {FACEBOOK: page_post_insights, INSTAGRAM: media_insights}
     both = stack(
         read(posts, insights, lookback_days).select("*", *named(platform=literal(name)))
         for name, read in platforms.items()
     )
-    return last_per_key(both, ["post_id", "date"], ["run_date", "platform"]).fillna(0)
+    return both.fillna(0)

@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.lists import last_place
-from tallyhouse.functions.numbers import whole_number, widened
-from tallyhouse.functions.sql import first_label, literal, named, one_of, rows_of
+from tallyhouse.functions.numbers import beyond_bigint, whole_number, widened
+from tallyhouse.functions.sql import any_of, first_label, literal, named, one_of, rows_of, struct_of
 from tallyhouse.functions.text import contains_ignoring_case, is_filled, trimmed
 from tallyhouse.functions.times import leading_date
 from tallyhouse.operators.rows import last_per_key, stack, where_computed
 from tallyhouse.session import checkpointed
 from tallyhouse.settings import ALL_DAYS, DateRange
-from tallyhouse.sources.delimited import tsv_cells, tsv_tables
-from tallyhouse.sources.header_rows import split_rows
+from tallyhouse.sources.delimited import tsv_headers, tsv_rows
+from tallyhouse.warehouse.validation import SUM_OVERFLOW
 
 INSTANCE = ("report_name", "processing_date", "instance_no")
-# Tallies cannot overflow. An instance whose total is too large for a bigint is passed over, like a missing one.
+# Tallies cannot overflow. A total that is too large for a bigint goes to quarantine, and takes nothing else along.
 TALLY = "decimal(29,0)"
 
 # The header names under which the store has delivered each column, the preferred one first.
@@ -84,19 +84,22 @@ REPORT_ROLES = {
 }
 
 ENGAGEMENT_METRICS = ("impressions", "impressions_unique", "page_views", "page_views_unique")
+SUMS = ("downloads", *ENGAGEMENT_METRICS)
+# What an instance's record says of a role in which its figures were sent to the daily table.
+WRITTEN = "written"
 # Every engagement alias has a number, its place in this list, so that a set of aliases fits in an integer.
 _METRIC_ALIASES = [(metric, alias) for metric in ENGAGEMENT_METRICS for alias in HEADER_ALIASES[metric]]
 _SPOILED_ALIASES = "bit_or(IF(has_junk, shiftleft(1L, alias_no), 0L))"
 
 
 def resolve_aliases(
-    tables: DataFrame, context: Sequence[str], columns: Sequence[str], app_id: str | None
+    segments: DataFrame, context: Sequence[str], columns: Sequence[str], app_id: str | None, **of_header: str
 ) -> DataFrame:
-    """One row per line of parsed segments, with its ``row_no``, raw ``cells``, ``columns`` and ``own_app``.
+    """One row per line of the segments, with its ``row_no``, raw ``cells``, ``columns`` and ``own_app``.
 
     A column holds the trimmed cell under the first alias that the segment's header has, even a blank one.
     It is empty text on a short line and null if the header has no alias. A line that names no app counts
-    as the own app's.
+    as the own app's. ``of_header`` adds columns that are worked out once from each ``header``.
     """
     columns, headers = list(dict.fromkeys([*columns, "app_id"])), HEADER_ALIASES | SOURCE_HEADERS
     places = {
@@ -105,8 +108,8 @@ def resolve_aliases(
     values = (f"IF({name} IS NULL, NULL, coalesce({trimmed(f'get(cells, {name})')}, '')) AS {name}" for name in columns)
     own_app = "true" if app_id is None else one_of("coalesce(app_id, '')", ("", app_id))
     return (
-        split_rows(tables, context, places, tsv_cells("row"))
-        .selectExpr(*context, "record_no AS row_no", "cells", *values)
+        tsv_rows(segments, context, places | of_header)
+        .selectExpr(*context, *of_header, "record_no AS row_no", "cells", *values)
         .selectExpr("*", f"{own_app} AS own_app")
     )
 
@@ -118,7 +121,7 @@ def filter_app(lines: DataFrame) -> DataFrame:
 
 def report_rows(segments: DataFrame, app_id: str | None) -> DataFrame:
     """Every line of every segment in unified columns; see :func:`resolve_aliases`."""
-    return resolve_aliases(tsv_tables(segments), ["segment_id"], list(HEADER_ALIASES), app_id).drop("cells")
+    return resolve_aliases(segments, ["segment_id"], list(HEADER_ALIASES), app_id).drop("cells")
 
 
 def header_drift(segments: DataFrame) -> DataFrame:
@@ -128,7 +131,7 @@ def header_drift(segments: DataFrame) -> DataFrame:
     """
     feeds = first_label({column: one_of("header", aliases) for column, aliases in HEADER_ALIASES.items()})
     return (
-        tsv_tables(segments)
+        tsv_headers(segments, ["report_name", "processing_date"])
         .selectExpr("report_name", "processing_date", "explode(array_distinct(header)) AS header")
         .groupBy("report_name", "header")
         .agg(*named(first_date="min(processing_date)", last_date="max(processing_date)", segments="count(*)"))
@@ -172,20 +175,21 @@ def _preference(role: str) -> str:
     return first_label({rank: contains_ignoring_case("report_name", part) for rank, part in parts})
 
 
-def _tables_for(segments: DataFrame, role: str) -> DataFrame:
-    return tsv_tables(segments.where(f"{_preference(role)} IS NOT NULL"))
+def _fit_for(segments: DataFrame, role: str) -> DataFrame:
+    return segments.where(f"{_preference(role)} IS NOT NULL")
 
 
 def _download_lines(segments: DataFrame, app_id: str | None, *more_columns: str) -> DataFrame:
     columns = ("report_date", "download_type", "units", *more_columns)
-    lines = filter_app(resolve_aliases(_tables_for(segments, DOWNLOADS), INSTANCE, columns, app_id))
-    return where_computed(lines.select("*", *named(date=leading_date("report_date"))), "date IS NOT NULL")
+    lines = filter_app(resolve_aliases(_fit_for(segments, DOWNLOADS), INSTANCE, columns, app_id))
+    return lines.select("*", *named(date=leading_date("report_date")))
 
 
 def download_tallies(segments: DataFrame, app_id: str | None, *by: str) -> DataFrame:
     """Per download report instance, data day and ``by``: first-time ``downloads``, and whether it ``has_units``.
 
-    A segment without a type column counts in full. A cell that is no number adds nothing.
+    A segment without a type column counts in full. A cell that is no number adds nothing. Lines without a valid
+    day are tallied under a null ``date``, only to show that the instance had lines.
     """
     totals = named(
         downloads=f"coalesce(sum(IF({_IS_COUNTED}, {widened(whole_number('units'))}, NULL)), 0)",
@@ -199,11 +203,15 @@ def _by_processing_date(tallies: DataFrame) -> DataFrame:
     return tallies.repartition("processing_date")
 
 
+def _newest_days(tallies: DataFrame) -> DataFrame:
+    totals = named(downloads="sum(downloads)", has_units="bool_or(has_units)")
+    return last_per_key(_by_processing_date(tallies).groupBy(*INSTANCE, "date").agg(*totals), INSTANCE, ["date"])
+
+
 def first_time_downloads(tallies: DataFrame) -> DataFrame:
-    """Each instance's downloads on its newest data day; no row if that day has no column of units."""
-    totals = named(downloads="try_cast(sum(downloads) AS BIGINT)", has_units="bool_or(has_units)")
-    days = _by_processing_date(tallies).groupBy(*INSTANCE, "date").agg(*totals)
-    return last_per_key(days, INSTANCE, ["date"]).where("has_units AND downloads IS NOT NULL").drop("has_units")
+    """Each instance's downloads on its newest data day, null beyond a bigint; no row if that day has no units."""
+    counted = _newest_days(tallies).where("date IS NOT NULL AND has_units")
+    return counted.selectExpr(*INSTANCE, "date", "try_cast(downloads AS BIGINT) AS downloads")
 
 
 def latest_date_rows(rows: DataFrame) -> DataFrame:
@@ -215,7 +223,7 @@ def latest_date_rows(rows: DataFrame) -> DataFrame:
 def download_types(segments: DataFrame, app_id: str | None) -> DataFrame:
     """The download types on each counted instance's newest day, to spot spellings that the count misses."""
     types = (
-        _download_lines(segments, app_id)
+        where_computed(_download_lines(segments, app_id), "date IS NOT NULL")
         .groupBy(*INSTANCE, "date", "download_type")
         .agg(*named(line_count="count(*)", has_units="bool_or(units IS NOT NULL)"))
     )
@@ -243,13 +251,11 @@ def engagement_tallies(segments: DataFrame, app_id: str | None, *by: str) -> Dat
         f"struct({no} AS alias_no, {last_place('header', alias)} AS place)"
         for no, (_, alias) in enumerate(_METRIC_ALIASES)
     )
-    tables = (
-        _tables_for(segments, ENGAGEMENT)
-        .selectExpr("*", f"filter(array({known}), found -> found.place IS NOT NULL) AS aliases")
-        .selectExpr("*", "aggregate(aliases, 0L, (bits, a) -> bits | shiftleft(1L, a.alias_no)) AS layout")
-    )
+    aliases = f"filter(array({known}), found -> found.place IS NOT NULL)"
+    layout = "aggregate(aliases, 0L, (bits, a) -> bits | shiftleft(1L, a.alias_no))"
+    lines = resolve_aliases(_fit_for(segments, ENGAGEMENT), INSTANCE, by, app_id, aliases=aliases, layout=layout)
     cells = (
-        filter_app(resolve_aliases(tables, [*INSTANCE, "layout", "aliases"], by, app_id))
+        filter_app(lines)
         .selectExpr(*INSTANCE, *by, "layout", "cells", "inline_outer(aliases)")
         .selectExpr(*INSTANCE, *by, "layout", "coalesce(alias_no, -1) AS alias_no", "get(cells, place) AS cell")
         .selectExpr("*", f"{widened(whole_number('cell'))} AS number")
@@ -263,11 +269,16 @@ def engagement_tallies(segments: DataFrame, app_id: str | None, *by: str) -> Dat
 
 
 def engagement_totals(tallies: DataFrame) -> DataFrame:
-    """Each instance's impressions and page views over all its dates.
+    """Each instance's impressions and page views over all its dates. Only a sum beyond a bigint is null.
 
     One junk cell spoils its header name for the whole instance; every segment then falls back to the
     next alias that it has.
     """
+    fitting = (f"try_cast({metric} AS BIGINT) AS {metric}" for metric in ENGAGEMENT_METRICS)
+    return _engagement_sums(tallies).selectExpr(*INSTANCE, *fitting)
+
+
+def _engagement_sums(tallies: DataFrame) -> DataFrame:
     sums = (
         _by_processing_date(tallies)
         .select("*", *named(spoiled=f"{_SPOILED_ALIASES} OVER (PARTITION BY {', '.join(INSTANCE)})"))
@@ -283,58 +294,141 @@ def engagement_totals(tallies: DataFrame) -> DataFrame:
         sums.groupBy(*INSTANCE, "layout")
         .agg(*named(**{metric: under_first_sound_alias(metric) for metric in ENGAGEMENT_METRICS}))
         .groupBy(*INSTANCE)
-        .agg(*named(**{metric: f"try_cast(coalesce(sum({metric}), 0) AS BIGINT)" for metric in ENGAGEMENT_METRICS}))
-        .dropna()
+        .agg(*named(**{metric: f"coalesce(sum({metric}), 0)" for metric in ENGAGEMENT_METRICS}))
+    )
+
+
+def instance_records(listing: DataFrame, downloads: DataFrame, engagement: DataFrame) -> DataFrame:
+    """What becomes of every instance, from the tallies of the chosen ones.
+
+    ``as_downloads`` and ``as_engagement`` are null if the instance's report does not serve in that role, else
+    ``written`` or the reason why it is passed over. ``date`` is the data day that its processing date writes to,
+    and the five sums are exact.
+
+    Args:
+        listing: The rows of :func:`select_report` and, without a role, any further instances to account for.
+    """
+    chosen = {f"is_{role}": f"bool_or(role <=> {literal(role)})" for role in REPORT_ROLES}
+    figures = named(day="max(date)", has_units="bool_or(has_units)", **{name: f"max({name})" for name in SUMS})
+    parts = _by_processing_date(stack([listing, _newest_days(downloads), _engagement_sums(engagement)]))
+    instances = parts.groupBy(*INSTANCE).agg(*named(**chosen), *figures)
+    dated = instances.select("*", *named(date="max(IF(has_units, day, NULL)) OVER (PARTITION BY processing_date)"))
+
+    def verdict(role: str, **faults: str) -> str:
+        serves = f"bool_or(is_{role}) OVER (PARTITION BY processing_date, report_name)"
+        return first_label({None: f"NOT {serves}", "other_instance": f"NOT is_{role}", **faults}, WRITTEN)
+
+    verdicts = named(
+        as_downloads=verdict(
+            DOWNLOADS, no_lines="downloads IS NULL", no_date="day IS NULL", no_count_column="NOT has_units"
+        ),
+        as_engagement=verdict(ENGAGEMENT, no_lines="impressions IS NULL", no_downloads="date IS NULL"),
     )
+    return dated.select(*INSTANCE, *verdicts, "date", *SUMS)
 
 
-def pair_instances(downloads: DataFrame, engagement: DataFrame) -> DataFrame:
-    """One row per data day from the chosen instances' figures, which are paired by processing date.
+def daily_figures(records: DataFrame) -> DataFrame:
+    """One row per data day from :func:`instance_records`, with 0 for a sum beyond a bigint.
 
     The last processing date that gives a day wins. Engagement comes from the last one that had any, and
     is null if none had. Those two dates are ``downloads_processed`` and ``engagement_processed``.
     """
-    with_engagement = "IF(impressions IS NULL, NULL, processing_date)"
-    last = named(
-        downloads="max_by(downloads, processing_date)",
+    processed = {role: f"IF(as_{role} = {literal(WRITTEN)}, processing_date, NULL)" for role in REPORT_ROLES}
+
+    def last(role: str, name: str) -> str:
+        return f"max_by(coalesce(try_cast({name} AS BIGINT), 0), {processed[role]})"
+
+    figures = named(
+        downloads=last(DOWNLOADS, "downloads"),
         redownloads="0L",
-        **{metric: f"max_by({metric}, {with_engagement})" for metric in ENGAGEMENT_METRICS},
-        downloads_processed="max(processing_date)",
-        engagement_processed=f"max({with_engagement})",
+        **{metric: last(ENGAGEMENT, metric) for metric in ENGAGEMENT_METRICS},
+        **{f"{role}_processed": f"max({day})" for role, day in processed.items()},
+    )
+    return records.where("date IS NOT NULL").groupBy("date").agg(*figures)
+
+
+def overflowing_sums(records: DataFrame) -> DataFrame:
+    """A quarantine row, with the instance and the exact value, for each sum that is beyond a bigint."""
+    sums = rows_of({"record_no": literal(no), "metric": literal(name), "sum": name} for no, name in enumerate(SUMS, 1))
+    marks = named(
+        date="processing_date",
+        source_id="xxhash64(report_name, instance_no)",
+        reason=literal(SUM_OVERFLOW),
+        payload=f"to_json({struct_of([*INSTANCE, 'metric', 'sum'])})",
     )
-    figures = engagement.select("processing_date", *ENGAGEMENT_METRICS)
-    return downloads.join(figures, "processing_date", "left").groupBy("date").agg(*last)
+    return records.select(*INSTANCE, sums).where(beyond_bigint("sum")).select("record_no", *marks)
 
 
-def _chosen_segments(segments: DataFrame, processed: DateRange) -> tuple[DataFrame, DataFrame]:
-    """The segments that feed downloads and those that feed engagement, from one choice."""
-    choice = checkpointed(select_report(instance_tallies(segments)))
-    due = segments.where(processed.covers("processing_date"))
-    return of_chosen_instances(due, choice, DOWNLOADS), of_chosen_instances(due, choice, ENGAGEMENT)
+def _listing(segments: DataFrame) -> DataFrame:
+    instances = instance_tallies(segments)
+    return checkpointed(stack([select_report(instances), instances]).select("role", *INSTANCE))
 
 
-def store_daily(segments: DataFrame, app_id: str | None, processed: DateRange = ALL_DAYS) -> DataFrame:
-    """The figures per data day that the processing dates in ``processed`` give; see :func:`pair_instances`.
+def read_instances(segments: DataFrame, app_id: str | None, processed: DateRange = ALL_DAYS) -> DataFrame:
+    """The :func:`instance_records` of the processing dates in ``processed``.
 
     Reports are chosen over all segments, so a day on which the usual report is missing never switches to
     another one. Only the chosen instances are parsed.
     """
-    downloads, engagement = _chosen_segments(segments, processed)
-    return pair_instances(
-        first_time_downloads(download_tallies(downloads, app_id)),
-        engagement_totals(engagement_tallies(engagement, app_id)),
+    listing, due = (rows.where(processed.covers("processing_date")) for rows in (_listing(segments), segments))
+    return instance_records(
+        listing,
+        download_tallies(of_chosen_instances(due, listing, DOWNLOADS), app_id),
+        engagement_tallies(of_chosen_instances(due, listing, ENGAGEMENT), app_id),
+    )
+
+
+def instance_audit(records: DataFrame, segments: DataFrame, app_id: str | None) -> DataFrame:
+    """A row per recorded instance and role: its ``outcome``, the ``date`` written to, and what its segments hold.
+
+    Whether a write was overwritten follows from all records together, in whatever order they were made. Lines and
+    sums are counted here for all instances, also those that the load had no need to open.
+    """
+    sums = stack(
+        [
+            _newest_days(download_tallies(segments, app_id)).where("date IS NOT NULL AND has_units"),
+            _engagement_sums(engagement_tallies(segments, app_id)),
+        ]
+    )
+    lines = resolve_aliases(segments, INSTANCE, (), app_id).select(*INSTANCE, "own_app")
+    found = named(own_lines="count_if(own_app)", overflow=f"bool_or({any_of(map(beyond_bigint, SUMS))})")
+    contents = stack([lines, sums]).groupBy(*INSTANCE).agg(*found)
+
+    verdicts = {role: f"as_{role}" for role in REPORT_ROLES}
+    verdicts["none"] = f"IF(coalesce({', '.join(verdicts.values())}) IS NULL, 'other_report', NULL)"
+    roles = rows_of(
+        {"role": literal(role), "verdict": verdict, "date": f"IF({verdict} = {literal(WRITTEN)}, date, NULL)"}
+        for role, verdict in verdicts.items()
+    )
+    is_last = "processing_date = max(processing_date) OVER (PARTITION BY role, date)"
+    return (
+        records.select(*INSTANCE, roles)
+        .where("verdict IS NOT NULL")
+        .join(contents, list(INSTANCE), "left")
+        .select(
+            "role",
+            *INSTANCE,
+            *named(
+                own_lines="coalesce(own_lines, 0)",
+                outcome=f"IF(date IS NULL, verdict, IF({is_last}, 'stored', 'overwritten'))",
+                date="date",
+                overflow="overflow IS TRUE",
+            ),
+        )
     )
 
 
 def traffic_sources(segments: DataFrame, app_id: str | None) -> DataFrame:
-    """The impressions, page views and downloads of :func:`store_daily` by territory, device and source type.
+    """The impressions, page views and downloads of :func:`daily_figures` by territory, device and source type.
 
     Each segment is parsed once, into tallies by source. Both the winning instances and the split follow from those.
+    Where a day's figure is 0 for being beyond a bigint, so are its parts.
     """
-    downloads, engagement = _chosen_segments(segments, ALL_DAYS)
+    listing = _listing(segments)
+    downloads, engagement = (of_chosen_instances(segments, listing, role) for role in REPORT_ROLES)
     downloads = checkpointed(download_tallies(downloads, app_id, "download_type", *SOURCE_HEADERS))
     engagement = checkpointed(engagement_tallies(engagement, app_id, *SOURCE_HEADERS))
-    days = pair_instances(first_time_downloads(downloads), engagement_totals(engagement))
+    days = daily_figures(instance_records(listing, downloads, engagement))
 
     winners = days.selectExpr("date", "downloads_processed AS processing_date")
     counted = downloads.where(_IS_COUNTED).join(winners, ["date", "processing_date"])
@@ -349,5 +443,10 @@ def traffic_sources(segments: DataFrame, app_id: str | None) -> DataFrame:
     parts = {metric: under_first_sound_alias(metric) for metric in ("impressions", "page_views")}
     seen = engagement.join(winners, "processing_date").select("date", *SOURCE_HEADERS, *named(**parts))
     sources = named(**{name: f"coalesce(nullif({name}, ''), '(unknown)')" for name in SOURCE_HEADERS})
-    totals = named(**{metric: f"bigint(coalesce(sum({metric}), 0))" for metric in (*parts, "downloads")})
-    return stack([seen, counted]).groupBy("date", *sources).agg(*totals)
+    totals = {metric: f"coalesce(sum({metric}), 0)" for metric in (*parts, "downloads")}
+    fitting = {
+        metric: f"IF({beyond_bigint(f'sum({metric}) OVER (PARTITION BY date)')}, 0, try_cast({metric} AS BIGINT))"
+        for metric in totals
+    }
+    split = stack([seen, counted]).groupBy("date", *sources).agg(*named(**totals))
+    return split.select("date", *SOURCE_HEADERS, *named(**fitting))

@@ -7,7 +7,6 @@ whose days overlap are merged by their tables' precedence, so ranges of days may
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +20,7 @@ from tallyhouse.sources.ad_networks import APPLE, GOOGLE, META, NETWORKS, REDDIT
 from tallyhouse.sources.event_shards import FINAL, INTRADAY, latest_shard, shards
 from tallyhouse.sources.landing import Landing
 from tallyhouse.warehouse import catalog
+from tallyhouse.warehouse.merge import settled
 from tallyhouse.warehouse.spec import TableSpec
 from tallyhouse.warehouse.table import Warehouse, Written
 from tallyhouse.warehouse.validation import refused
@@ -40,7 +40,8 @@ class Load:
         read: Gives the records that the run covers.
         to_batch: Reduces the records to the table's rows, if they are not that already.
         to_quarantine: Picks the records that cannot be loaded, for sources that have such.
-        stage_records: Whether to read the records only once for both, as is worth it for parsed ones.
+        record_table: Where the records themselves are stored, for a load that accounts for all its input.
+        faulty_input: Finds what goes to quarantine in the last input, where that is cheaper than keeping the records.
         unsent_if_null: Columns in which null leaves the stored value alone.
     """
 
@@ -50,7 +51,8 @@ class Load:
     read: Callable[[Landing, Run], DataFrame]
     to_batch: Callable[[DataFrame], DataFrame] = lambda records: records
     to_quarantine: Callable[[DataFrame], DataFrame] | None = None
-    stage_records: bool = True
+    record_table: TableSpec | None = None
+    faulty_input: Callable[[DataFrame], DataFrame] | None = None
     unsent_if_null: tuple[str, ...] = ()
 
     @property
@@ -58,22 +60,29 @@ class Load:
         return f"{self.spec.name}_load"
 
     def batch(self, landing: Landing, run: Run) -> DataFrame:
-        """The rows that the run would send to the table. Nothing is written."""
-        return self.to_batch(self.read(landing, run)).drop(*self.spec.hidden_columns)
+        """The rows that the run would put in an empty table. Nothing is written."""
+        return settled(self.to_batch(self.read(landing, run)), self.spec).drop(*self.spec.hidden_columns)
 
     def __call__(self, landing: Landing, warehouse: Warehouse, run: Run) -> Written:
         log_under = run.target_date if run.log_changes else None
         upsert = partial(warehouse[self.spec].upsert, unsent_if_null=self.unsent_if_null, log_under=log_under)
-        read = self.read(landing, run)
-        if not self.to_quarantine:
-            return upsert(self.to_batch(read), run.started_at)
-        quarantine = warehouse[catalog.quarantine_of(self.spec)]
-        with staged(warehouse.spark, read) if self.stage_records else nullcontext(read) as records:
-            writes = [
-                lambda: upsert(self.to_batch(records), run.started_at),
-                lambda: quarantine.upsert(self.to_quarantine(records), run.started_at),
-            ]
-            return in_parallel(warehouse.spark, writes)[0]
+        spark, quarantine = warehouse.spark, warehouse[catalog.quarantine_of(self.spec)]
+
+        def write_all(records: DataFrame) -> Written:
+            writes = [lambda: upsert(self.to_batch(records), run.started_at)]
+            if self.to_quarantine:
+                writes.append(lambda: quarantine.upsert(self.to_quarantine(records), run.started_at))
+            elif self.faulty_input:
+                arrived = landing.read(self.inputs[-1], run.report_days)
+                writes.append(lambda: quarantine.upsert(self.faulty_input(arrived), run.started_at))
+            if self.record_table:
+                writes.append(lambda: warehouse[self.record_table].upsert(records, run.started_at))
+            return in_parallel(spark, writes)[0]
+
+        if not (self.to_quarantine or self.record_table):
+            return write_all(self.read(landing, run))
+        with staged(spark, self.read(landing, run)) as parsed_once:
+            return write_all(parsed_once)
 
 
 def visible_events(landing: Landing, run: Run) -> DataFrame:
@@ -133,8 +142,8 @@ def _plain_load(
     return Load(source, spec, inputs, read, **steps)
 
 
-def _store_days(landing: Landing, run: Run) -> DataFrame:
-    return store.store_daily(landing.read("store_segments"), run.app_id, run.report_days)
+def _store_instances(landing: Landing, run: Run) -> DataFrame:
+    return store.read_instances(landing.read("store_segments"), run.app_id, run.report_days)
 
 
 def _posts(landing: Landing, run: Run) -> DataFrame:
@@ -157,11 +166,17 @@ user_journey = Load(
     ("journey_records",),
     lambda landing, run: landing.read("journey_records", run.report_days),
     to_batch=journey.flatten_journey,
-    to_quarantine=journey.ownerless_records,
-    stage_records=False,
+    faulty_input=journey.faulty_records,
 )
 store_daily = Load(
-    "store", catalog.STORE_DAILY, ("store_segments",), _store_days, unsent_if_null=store.ENGAGEMENT_METRICS
+    "store",
+    catalog.STORE_DAILY,
+    ("store_segments",),
+    _store_instances,
+    to_batch=store.daily_figures,
+    to_quarantine=store.overflowing_sums,
+    record_table=catalog.STORE_INSTANCES,
+    unsent_if_null=store.ENGAGEMENT_METRICS,
 )
 search_keywords = _ad_load(catalog.SEARCH_KEYWORDS, APPLE, ads.search_keywords)
 google_campaigns = _ad_load(catalog.GOOGLE_CAMPAIGNS, GOOGLE, ads.google_campaigns)
@@ -171,7 +186,7 @@ channel_daily = _plain_load("video", catalog.CHANNEL_DAILY, ("video_reports",),
 video_catalog = _plain_load("video", catalog.VIDEO_CATALOG, _VIDEO_INPUTS, video.video_catalog)
 video_snapshots = _plain_load("video", catalog.VIDEO_SNAPSHOTS, _VIDEO_INPUTS, video.video_window_snapshot)
 page_daily = _plain_load("social", catalog.PAGE_DAILY, ("social_insights",), social.page_daily)
-post_insights = Load("social", catalog.POST_INSIGHTS, _POST_INPUTS, _posts)
+post_insights = Load("social", catalog.POST_INSIGHTS, _POST_INPUTS, _posts, faulty_input=social.overflowing_reactions)
 short_video_accounts = _plain_load(
     "short_video", catalog.SHORT_VIDEO_ACCOUNTS, _SHORT_VIDEO_INPUTS, short_video.account_snapshot
 )

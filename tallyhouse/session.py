@@ -106,6 +106,19 @@ def staged(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
         yield spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A new table name for the length of the block. Spark writes and reads hash buckets only through its catalog.
+
+    Give the table a location of its own: it is then external, and dropping the entry leaves its files.
+    """
+    name = f"tallyhouse_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that one's short stages leave no executors idle."""
 
@@ -115,6 +128,8 @@ def in_parallel(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]
         getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
         return job()
 
-    with ThreadPoolExecutor(len(jobs) or 1) as pool:
+    if len(jobs) <= 1:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(in_session), job) for job in jobs]
     return [future.result() for future in futures]

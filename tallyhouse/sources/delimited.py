@@ -1,19 +1,21 @@
 """Tab-separated report segments and CSV exports, each under a header of its own.
 
 Spark's CSV reader applies one header to all files and silently swaps values when layouts differ. Here a
-file is one row with its text in ``body``, whether it came from a table or from a folder, and it is split
-under its own header by built-in expressions. Gzip and multi-line CSV cannot be split across tasks anyway.
+report is one row, with its text in ``body`` or, if it is still a file, with a path (:mod:`.report_files`). Either
+way its header is resolved once, and its records are split into cells by the same built-in expressions.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import literal
+from tallyhouse.functions.lists import last_place
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import trimmed
-from tallyhouse.sources.header_rows import decode_header_rows
+from tallyhouse.sources.header_rows import split_rows
+from tallyhouse.sources.report_files import FILE, Records
 
 _FILLED_LINE = r"(?Udm)^[^\S\n]*+\S[^\n]*+"
 
@@ -25,61 +27,63 @@ _CSV_RECORD = rf"(?=[^\r\n]){_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 _CSV_CELL = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)[^,]*+,'
 
 
-def read_segment_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Store report segments from gzip or plain files, as rows of ``store_segments``.
+def tsv_headers(segments: DataFrame, context: Sequence[str]) -> DataFrame:
+    """Each segment's ``context`` and the trimmed ``header`` names of its first line that is not blank."""
+    headers = _tsv_tables(segments).select(*context, "header")
+    if FILE not in segments.columns:
+        return headers
+    of_files = Records.lines_of(segments).first_rows()
+    return headers.union(of_files.select(*context, *named(header=_tsv_header("first_row"))))
 
-    Files lie in ``report_name=.../report_position=.../processing_date=.../instance_no=.../``.
+
+def tsv_rows(segments: DataFrame, context: Sequence[str], places: Mapping[str, str]) -> DataFrame:
+    """One row per line after a header, as :func:`~.header_rows.split_rows` gives it.
+
+    Blank lines are skipped, cells are not trimmed, and quotes mean nothing.
     """
-    layout = "value string, report_name string, report_position int, processing_date date, instance_no int"
-    files = spark.read.schema(layout).text(folder, wholetext=True)
-    return files.selectExpr("xxhash64(_metadata.file_path) AS segment_id", "* EXCEPT (value)", "value AS body")
+    rows = split_rows(_tsv_tables(segments), context, places, _tsv_cells("row"))
+    if FILE not in segments.columns:
+        return rows
+    of_files = Records.lines_of(segments).under_headers(_tsv_header("first_row"), context, places)
+    return rows.union(of_files.select("*", *named(cells=_tsv_cells("row"))))
 
 
-def read_studio_files(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV exports from ``channel_id=.../<file name>``, as rows of ``studio_files``.
+def csv_records(files: DataFrame, context: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
+    """One row per record of quoted CSV, with its ``record_no``, the ``row`` as it came, and ``columns`` by header.
 
-    A file counts as uploaded when it was last modified.
+    Cells are trimmed text, null if blank or missing. A byte order mark and empty lines are skipped.
     """
-    reader = spark.read.schema("value string, channel_id string")
-    return reader.text(folder, wholetext=True, pathGlobFilter="*.csv").selectExpr(
-        "xxhash64(_metadata.file_path) AS file_id",
-        "channel_id",
-        "url_decode(_metadata.file_name) AS file_name",
-        "_metadata.file_modification_time AS fetched_at",
-        "value AS body",
-    )
+    text = f"IF(startswith(body, {literal(_BYTE_ORDER_MARK)}), substr(body, 2), body)"
+    places = {name: last_place("header", header) for name, header in columns.items()}
+    tables = _header_and_rows(files, text, _CSV_RECORD, _csv_header("get(rows, 0)"))
+    rows = split_rows(tables, context, places, _csv_cells("row"))
+    if FILE in files.columns:
+        of_files = Records.csv_records_of(files, _CSV_RECORD).under_headers(_csv_header("first_row"), context, places)
+        rows = rows.union(of_files.select("*", *named(cells=_csv_cells("row"))))
+    cells = (f"nullif({trimmed(_unescaped(f'get(cells, {name})'))}, '') AS {name}" for name in columns)
+    return rows.selectExpr(*context, "record_no", "row", *cells)
 
 
-def tsv_tables(files: DataFrame) -> DataFrame:
-    """Replace ``body`` by its trimmed ``header`` names and its other ``rows``; blank lines are skipped."""
-    return _header_and_rows(
-        files, "body", _FILLED_LINE, f"transform({tsv_cells('get(rows, 0)')}, name -> {trimmed('name')})"
-    )
+def _tsv_tables(segments: DataFrame) -> DataFrame:
+    return _header_and_rows(segments, "body", _FILLED_LINE, _tsv_header("get(rows, 0)"))
 
 
-def tsv_cells(line: str) -> str:
-    """The untrimmed cells of a tab-separated line. Quotes mean nothing."""
-    return f"split({line}, '\\t')"
+def _header_and_rows(reports: DataFrame, text: str, row_pattern: str, header: str) -> DataFrame:
+    reports = reports.where("body IS NOT NULL")
+    split = reports.selectExpr("* EXCEPT (body)", f"regexp_extract_all({text}, {literal(row_pattern)}, 0) AS rows")
+    return split.selectExpr("* EXCEPT (rows)", f"{header} AS header", "slice(rows, 2, size(rows)) AS rows")
 
 
-def csv_records(files: DataFrame, context: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
-    """One row per record of the quoted CSV in ``body``; see :func:`~.header_rows.decode_header_rows`.
+def _tsv_header(line: str) -> str:
+    return f"transform({_tsv_cells(line)}, name -> {trimmed('name')})"
 
-    Cells are trimmed text, null if blank. A byte order mark and empty lines are skipped.
-    """
-    text = f"IF(startswith(body, {literal(_BYTE_ORDER_MARK)}), substr(body, 2), body)"
-    header = f"transform({_csv_cells('get(rows, 0)')}, name -> {_unescaped('name')})"
-    tables = _header_and_rows(files, text, _CSV_RECORD, header)
-    cells = (f"nullif({trimmed(_unescaped(name))}, '') AS {name}" for name in columns)
-    records = decode_header_rows(tables, context, columns, _csv_cells("row"))
-    return records.selectExpr(*context, "record_no", "row", *cells)
-
-
-def _header_and_rows(files: DataFrame, text: str, row_pattern: str, header: str) -> DataFrame:
-    split = files.selectExpr("* EXCEPT (body)", f"regexp_extract_all({text}, {literal(row_pattern)}, 0) AS rows")
-    return split.selectExpr(
-        "* EXCEPT (rows)", f"{header} AS header", "slice(rows, 2, greatest(size(rows), 0)) AS rows"
-    )
+
+def _tsv_cells(line: str) -> str:
+    return f"split({line}, '\\t')"
+
+
+def _csv_header(record: str) -> str:
+    return f"transform({_csv_cells(record)}, name -> {_unescaped('name')})"
 
 
 def _csv_cells(record: str) -> str:

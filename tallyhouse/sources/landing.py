@@ -8,13 +8,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.files import Folder
+from tallyhouse.operators.rows import stack
 from tallyhouse.session import apply_defaults
 from tallyhouse.settings import ALL_DAYS, DateRange
-from tallyhouse.sources.delimited import read_segment_files, read_studio_files
+from tallyhouse.sources.report_files import list_segment_files, list_studio_files
 from tallyhouse.sources.schemas import SCHEMAS
 
 # The inputs that may also arrive as their original files, in a folder with the input's name.
-_FILE_READERS = {"store_segments": read_segment_files, "studio_files": read_studio_files}
+_FILE_LISTINGS = {"store_segments": list_segment_files, "studio_files": list_studio_files}
 
 # The column that says for which day a report was requested.
 _REPORT_DAYS = {
@@ -74,14 +75,14 @@ class Landing:
     def _read_all(self, name: str) -> DataFrame:
         if not self._has_files(name):
             return self._read_table(name)
-        files = _FILE_READERS[name](self.spark, self._files(name).path)
-        return self._read_table(name).unionByName(files) if self._table(name).exists() else files
+        files = _FILE_LISTINGS[name](self.spark, self._files(name).path)
+        return stack([self._read_table(name), files]) if self._table(name).exists() else files
 
     def _read_table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._table(name).path)
 
     def _has_files(self, name: str) -> bool:
-        return name in _FILE_READERS and self._files(name).exists()
+        return name in _FILE_LISTINGS and self._files(name).exists()
 
     def _table(self, name: str) -> Folder:
         return Folder(self.spark, self.root) / f"{name}.parquet"

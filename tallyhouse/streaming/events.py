@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import named
 from tallyhouse.operators import behavior
 from tallyhouse.operators.events import USER, exclude_traffic, lookback_needed, with_valid_date
-from tallyhouse.operators.rows import stack
 from tallyhouse.session import in_parallel, staged
 from tallyhouse.settings import Run
 from tallyhouse.sources.event_shards import FINAL, INTRADAY, shards
@@ -26,7 +25,7 @@ COUNTED_USERS = TableSpec(
     "live_event_users",
     key=("date", "event_name", USER),
     dated_by="date",
-    period="day",
+    insert_only=True,
     fields=(*required("date", "date"), *required("string", "event_name", USER), *required("bigint", "batch_id")),
 )
 # ``batch_id`` is the last batch that a row includes.
@@ -37,6 +36,7 @@ LIVE_EVENT_COUNTS = replace(
 LIVE_NAME_TALLIES = TableSpec(
     "live_user_events",
     key=(USER, "event_name"),
+    bucketed_by=(USER,),
     fields=(
         *required("string", USER, "event_name"),
         *required("bigint", "events"),
@@ -67,35 +67,31 @@ def running_tallies(events: DataFrame, run: Run) -> DataFrame:
 def _store_counts(batch: Batch) -> None:
     """Add the batch's rows, and the users that no earlier batch had, to the counts of its dates.
 
-    Spark keeps no state, and only the batch's dates are opened. Either table may already hold a batch that is
-    delivered again: its users are then found new once more, and counts that include it are left alone.
+    Spark keeps no state. The batch's users are looked up once, in their own periods and buckets, and the new ones
+    are appended. Either table may already hold a batch that is delivered again: its users then bear its own number
+    and still count as new, and counts that include it are not added to.
     """
-    spark, key = batch.warehouse.spark, list(LIVE_EVENT_COUNTS.key)
+    spark, seen, stamp = batch.warehouse.spark, batch.warehouse[COUNTED_USERS], named(batch_id=f"{batch.id}L")
     per_user = batch.rows.groupBy("event_date", "event_name", USER).agg(*named(event_count="count(*)"))
     with staged(spark, with_valid_date(per_user)) as tallies:
-        dates = [row.date for row in tallies.select("date").distinct().collect()]
-        counted = batch.warehouse[COUNTED_USERS].read_dates(dates).where(f"batch_id < {batch.id}")
-        new_users = tallies.where(f"{USER} IS NOT NULL").join(counted, list(COUNTED_USERS.key), "left_anti")
-
-        stored = batch.warehouse[LIVE_EVENT_COUNTS].read_dates(dates)
-        sums = named(event_count="sum(event_count)", unique_users="coalesce(sum(unique_users), 0)")
-        parts = stack([stored, tallies.drop(USER), new_users.selectExpr(*key, "1L AS unique_users")])
-        is_due = f"count_if(batch_id IS NULL) > 0 AND count_if(batch_id >= {batch.id}) = 0"
-        counts = parts.groupBy(*key).agg(*sums, *named(is_due=is_due)).where("is_due").drop("is_due")
-
-        stamp = named(batch_id=f"{batch.id}L")
-        writes = [
-            lambda: batch.upsert(COUNTED_USERS, new_users.select(*COUNTED_USERS.key, *stamp)),
-            lambda: batch.upsert(LIVE_EVENT_COUNTS, counts.select("*", *stamp)),
-        ]
-        in_parallel(spark, writes)
+        earlier = seen.lookup(tallies).selectExpr(*COUNTED_USERS.key, "batch_id AS first_batch")
+        with staged(spark, tallies.join(earlier, list(COUNTED_USERS.key), "left")) as probed:
+            unseen = probed.where(f"{USER} IS NOT NULL AND first_batch IS NULL").select(*COUNTED_USERS.key, *stamp)
+            is_new = f"{USER} IS NOT NULL AND coalesce(first_batch = {batch.id}, true)"
+            sums = {"event_count": "sum(event_count)", "unique_users": f"count_if({is_new})"}
+            gains = probed.groupBy(*LIVE_EVENT_COUNTS.key).agg(*named(**sums), *stamp)
+            writes = [
+                lambda: seen.append(unseen, batch.started_at),
+                lambda: batch.upsert(LIVE_EVENT_COUNTS, gains, newer_by=["batch_id"], added=sums),
+            ]
+            in_parallel(spark, writes)
 
 
 def _store_profiles(batch: Batch) -> None:
     """Store the tallies that changed, and build their users' profiles anew from all their tallies."""
     with staged(batch.warehouse.spark, batch.rows) as changed:
         batch.upsert(LIVE_NAME_TALLIES, changed)
-        tallies = batch.warehouse[LIVE_NAME_TALLIES].read().join(changed.select(USER).distinct(), USER, "left_semi")
+        tallies = batch.warehouse[LIVE_NAME_TALLIES].lookup(changed.select(USER).distinct())
         profiles = behavior.profiles_from(tallies, behavior.spelled_as(batch.run.event_pattern))
         batch.upsert(LIVE_USER_BEHAVIOR, behavior.funnel_stage(profiles))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tallyhouse.operators.journey import latest_records, ownerless_records
+from tallyhouse.operators.journey import faulty_records, latest_records
 from tallyhouse.session import in_parallel
 from tallyhouse.streaming.stream import Batch, Stream
 from tallyhouse.warehouse.catalog import quarantine_of
@@ -27,10 +27,10 @@ def _store(batch: Batch) -> None:
         users = latest.select(*LIVE_USER_JOURNEY.columns)
         batch.upsert(LIVE_USER_JOURNEY, users, newer_by=("updated_at", "record_id"))
 
-    def store_ownerless() -> None:
-        batch.upsert(quarantine_of(LIVE_USER_JOURNEY), ownerless_records(batch.rows))
+    def store_faulty() -> None:
+        batch.upsert(quarantine_of(LIVE_USER_JOURNEY), faulty_records(batch.rows))
 
-    in_parallel(batch.warehouse.spark, [store_users, store_ownerless])
+    in_parallel(batch.warehouse.spark, [store_users, store_faulty])
 
 
 user_journey = Stream("journey_records", LIVE_USER_JOURNEY, _store)

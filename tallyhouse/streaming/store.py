@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tallyhouse.operators import store
-from tallyhouse.session import in_parallel
+from tallyhouse.operators.rows import where_computed
+from tallyhouse.session import in_parallel, staged
 from tallyhouse.streaming.stream import Batch, Stream
-from tallyhouse.warehouse.catalog import STORE_DAILY
+from tallyhouse.warehouse.catalog import STORE_DAILY, quarantine_of
 from tallyhouse.warehouse.spec import Field, TableSpec, required
 
 
@@ -51,20 +52,25 @@ def _store(batch: Batch) -> None:
         batch.upsert(spec, tallies.selectExpr("*", f"{batch.id}L AS batch_id"))
         return batch.warehouse[spec].read()
 
+    dated_downloads = where_computed(store.download_tallies(batch.rows, batch.run.app_id), "date IS NOT NULL")
     instances, downloads, engagement = in_parallel(
         batch.warehouse.spark,
         [
             lambda: so_far(INSTANCE_TALLIES, store.instance_tallies(batch.rows)),
-            lambda: so_far(DOWNLOAD_TALLIES, store.download_tallies(batch.rows, batch.run.app_id)),
+            lambda: so_far(DOWNLOAD_TALLIES, dated_downloads),
             lambda: so_far(ENGAGEMENT_TALLIES, store.engagement_tallies(batch.rows, batch.run.app_id)),
         ],
     )
     choice = store.select_report(instances)
-    days = store.pair_instances(
-        store.first_time_downloads(store.of_chosen_instances(downloads, choice, store.DOWNLOADS)),
-        store.engagement_totals(store.of_chosen_instances(engagement, choice, store.ENGAGEMENT)),
-    )
-    batch.warehouse[LIVE_STORE_DAILY].replace(days.select(*LIVE_STORE_DAILY.columns).fillna(0), batch.started_at)
+    downloads = store.of_chosen_instances(downloads, choice, store.DOWNLOADS)
+    engagement = store.of_chosen_instances(engagement, choice, store.ENGAGEMENT)
+    with staged(batch.warehouse.spark, store.instance_records(choice, downloads, engagement)) as records:
+        days = store.daily_figures(records).select(*LIVE_STORE_DAILY.columns).fillna(0)
+        writes = [
+            lambda: batch.warehouse[LIVE_STORE_DAILY].replace(days, batch.started_at),
+            lambda: batch.upsert(quarantine_of(LIVE_STORE_DAILY), store.overflowing_sums(records)),
+        ]
+        in_parallel(batch.warehouse.spark, writes)
 
 
 store_daily = Stream("store_segments", LIVE_STORE_DAILY, _store)

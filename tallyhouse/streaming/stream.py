@@ -6,7 +6,7 @@ time changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -52,8 +52,8 @@ class Batch:
     run: Run
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
-    def upsert(self, spec: TableSpec, rows: DataFrame, newer_by: Sequence[str] = ()) -> Written:
-        return self.warehouse[spec].upsert(rows, self.started_at, newer_by=newer_by)
+    def upsert(self, spec: TableSpec, rows: DataFrame, **rules: Collection[str]) -> Written:
+        return self.warehouse[spec].upsert(rows, self.started_at, **rules)
 
 
 @dataclass(frozen=True)

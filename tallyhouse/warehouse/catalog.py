@@ -2,7 +2,7 @@
 
 from dataclasses import replace
 
-from tallyhouse.warehouse.spec import Precedence, TableSpec, metrics, optional, required
+from tallyhouse.warehouse.spec import Precedence, Rivalry, TableSpec, metrics, optional, required
 
 
 def _latest_fetch(source_id: str) -> Precedence:
@@ -89,6 +89,20 @@ STORE_DAILY = TableSpec(
     ),
 )
 
+# What the store load did with each report instance, and the exact sums of those that it read.
+STORE_INSTANCES = TableSpec(
+    "store_instances",
+    key=("report_name", "processing_date", "instance_no"),
+    fields=(
+        *required("string", "report_name"),
+        *required("date", "processing_date"),
+        *required("int", "instance_no"),
+        *optional("string", "as_downloads", "as_engagement"),
+        *optional("date", "date"),
+        *optional("decimal(38,0)", "downloads", *_ENGAGEMENT),
+    ),
+)
+
 SEARCH_KEYWORDS = TableSpec(
     "search_keywords",
     key=("date", "keyword"),
@@ -207,15 +221,9 @@ PAGE_DAILY = TableSpec(
 POST_INSIGHTS = TableSpec(
     "post_insights",
     key=("post_id", "date"),
-    precedence=(
-        Precedence(
-            (*_latest_fetch("record_id").fields, *optional("date", "run_date")),
-            new_wins="""IF(
-                new.platform = old.platform,
-                (new.fetched_at, new.record_id) >= (old.fetched_at, old.record_id),
-                (new.run_date, new.platform) > (old.run_date, old.platform))""",
-        ),
-    ),
+    precedence=(Precedence((*_latest_fetch("record_id").fields, *optional("date", "run_date"))),),
+    # Of two platforms with one id the later run wins, and in the same run instagram.
+    rivalry=Rivalry("platform", won_by=("run_date", "platform")),
     dated_by="date",
     fields=(
         *required("string", "post_id", "platform"),
@@ -342,7 +350,8 @@ def quarantine_of(spec: TableSpec) -> TableSpec:
     """The table of the input that was refused on its way into ``spec``.
 
     ``date`` is the day of the fetch and ``source_id`` the id of the response, file or record.
-    ``record_no`` counts from 1 inside it; 0 stands for the whole of it.
+    ``record_no`` counts from 1 inside it; 0 stands for the whole of it. For a store report the three are the
+    processing date, a hash of the instance and the number of the sum.
     """
     return TableSpec(
         f"{spec.name}_quarantine",

@@ -33,11 +33,11 @@ def change_log_of(spec: TableSpec) -> TableSpec:
     )
 
 
-def differences(stored: DataFrame, merged: DataFrame, spec: TableSpec) -> DataFrame:
-    """``row_key``, ``old_values`` and ``new_values`` of the ``merged`` rows that are new or differ."""
+def differences(known: DataFrame, merged: DataFrame, spec: TableSpec) -> DataFrame:
+    """``row_key``, ``old_values`` and ``new_values`` of the ``merged`` rows that are new or differ from ``known``."""
     compared = [name for name in spec.columns if name not in spec.unlogged]
     values = f"to_json({struct_of(compared)}, {_JSON_OPTIONS})"
-    old = stored.join(merged, list(spec.key), "left_semi").select(*spec.key, *named(old_values=values))
+    old = known.select(*spec.key, *named(old_values=values))
     both = merged.select(*spec.key, *named(new_values=values)).join(old, list(spec.key), "left")
     row_key = named(row_key=f"to_json({struct_of(spec.key)}, {_JSON_OPTIONS})")
     return both.where("NOT old_values <=> new_values").select(*row_key, "old_values", "new_values")

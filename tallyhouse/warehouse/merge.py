@@ -1,51 +1,64 @@
 """The keyed merge of a batch into stored rows: the rows that it writes, and the rows that it leaves alone.
 
 Keys are unique on both sides, so no join has a hot key. Stored rows only meet the batch in a semi and an
-anti join. While the batch's keys are small enough to broadcast, a large table is therefore never shuffled,
-which a single full outer join could not avoid.
+anti join, for which a table need not be shuffled; a single full outer join could not avoid that.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.functions.sql import literal, named, struct_of
-from tallyhouse.operators.rows import stack
-from tallyhouse.warehouse.spec import CREATED_AT, Field, TableSpec
+from tallyhouse.warehouse.spec import CREATED_AT, RIVALS, Field, TableSpec
+
+
+@dataclass(frozen=True)
+class MergeRules:
+    """How a batch departs from plainly overwriting what it sends.
+
+    Attributes:
+        unsent_if_null: Columns in which null means that this row does not send them.
+        newer_by: Columns that order the versions of a row, in a table that declares no precedence. By either,
+            an older row does not replace a newer one.
+        added: Columns that a row adds to, if by ``newer_by`` it is strictly newer. Sent again, it adds nothing.
+    """
+
+    unsent_if_null: Collection[str] = ()
+    newer_by: Sequence[str] = ()
+    added: Collection[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.added and not self.newer_by:
+            raise ValueError("adding to columns needs newer_by, or a repeated batch would count twice")
 
 
 def upserted_rows(
-    stored: DataFrame,
-    batch: DataFrame,
-    spec: TableSpec,
-    written_at: datetime,
-    unsent_if_null: Collection[str] = (),
-    newer_by: Sequence[str] = (),
+    known: DataFrame, batch: DataFrame, spec: TableSpec, written_at: datetime, rules: MergeRules = MergeRules()
 ) -> DataFrame:
-    """The new state of every key in ``batch``.
+    """The new state of every key in ``batch``, given the stored rows of just those keys as ``known``.
 
     On a known key the columns that the batch has overwrite, nulls included, and the others stay. On a new
     key the others get their defaults and ``created_at`` is ``written_at``.
-
-    Args:
-        unsent_if_null: Columns in which null means that this row does not send them.
-        newer_by: Columns that order the versions of a row, in a table that declares no precedence. By either,
-            an older row does not replace a newer one.
     """
+    if spec.rivalry:
+        old, by_source = _contenders(known, spec), spec.by_source
+        new = upserted_rows(old, batch, by_source, written_at, rules)
+        return settled(new.unionByName(untouched_rows(old, batch, by_source)), spec)
     sent, is_known = set(batch.columns), f"old.{CREATED_AT} IS NOT NULL"
 
-    def is_newer(order: Sequence[str]) -> str:
-        return " >= ".join(struct_of(f"{side}.{name}" for name in order) for side in ("new", "old"))
+    def is_newer(order: Sequence[str], relation: str = ">=") -> str:
+        return relation.join(struct_of(f"{side}.{name}" for name in order) for side in ("new", "old"))
 
     def new_wins(column: str) -> str:
         naming = (rule for rule in spec.precedence if column in (*rule.decides, *rule.columns))
         rule = next(naming, None) or next((rule for rule in spec.precedence if not rule.decides), None)
         if rule and sent >= set(rule.columns):
-            return rule.new_wins or is_newer(rule.columns)
-        return is_newer(newer_by) if newer_by else "true"
+            return is_newer(rule.columns)
+        return is_newer(rules.newer_by) if rules.newer_by else "true"
 
     def merged(field: Field) -> str:
         if field.name in spec.key:
@@ -53,22 +66,14 @@ def upserted_rows(
         kept = f"IF({is_known}, old.{field.name}, {_default(field)})"
         if field.name not in sent:
             return kept
-        is_sent = f"new.{field.name} IS NOT NULL" if field.name in unsent_if_null else "true"
+        if field.name in rules.added:
+            return f"{kept} + IF(NOT {is_known} OR {is_newer(rules.newer_by, '>')}, new.{field.name}, 0)"
+        is_sent = f"new.{field.name} IS NOT NULL" if field.name in rules.unsent_if_null else "true"
         return f"IF((NOT {is_known} OR {new_wins(field.name)}) AND {is_sent}, new.{field.name}, {kept})"
 
     columns = {field.name: merged(field) for field in spec.batch_fields}
     columns[CREATED_AT] = f"coalesce(old.{CREATED_AT}, {literal(written_at)})"
-    known = stored.join(batch, list(spec.key), "left_semi")
-    return batch.alias("new").join(known.alias("old"), list(spec.key), "left").select(*named(**columns))
-
-
-def overlaid(layers: Sequence[DataFrame], spec: TableSpec) -> DataFrame:
-    """For each key, its row in the last of ``layers`` that has one."""
-    rows = layers[-1]
-    for no, layer in enumerate(layers[:-1]):
-        hidden = stack(upper.select(*spec.key) for upper in layers[no + 1 :])
-        rows = rows.unionByName(untouched_rows(layer, hidden, spec))
-    return rows
+    return _selected(batch.alias("new").join(known.alias("old"), list(spec.key), "left"), columns)
 
 
 def untouched_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
@@ -86,7 +91,33 @@ def inserted_rows(batch: DataFrame, spec: TableSpec, written_at: datetime) -> Da
         return field.name if field.nullable else f"coalesce({field.name}, {_default(field)})"
 
     columns = {field.name: inserted(field) for field in spec.batch_fields} | {CREATED_AT: literal(written_at)}
-    return batch.select(*named(**columns))
+    return settled(_selected(batch, columns), spec)
+
+
+def settled(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key. Where several sources send it, that is the winner's, with the others as its rivals."""
+    if not spec.rivalry:
+        return rows
+    own = struct_of(field.name for field in spec.rival_fields if field.name in rows.columns)
+    # The list has one entry per source.
+    ranked = f"sort_array(collect_list(struct({struct_of(spec.rivalry.won_by)} AS place, {own} AS own)), false).own"
+    first_written = {CREATED_AT: f"min({CREATED_AT})"} if CREATED_AT in rows.columns else {}
+    keys = rows.groupBy(*spec.key).agg(*named(_ranked=ranked, **first_written))
+    return keys.selectExpr("*", "_ranked[0] AS _winner").selectExpr(
+        *(f"_winner.{name}" if name not in (*spec.key, CREATED_AT) else name for name in rows.columns),
+        f"slice(_ranked, 2, size(_ranked)) AS {RIVALS}",
+    )
+
+
+def _contenders(stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """Undoes :func:`settled`."""
+    own = struct_of(field.name for field in spec.rival_fields)
+    rows = stored.selectExpr(*spec.key, CREATED_AT, f"inline(array({own}) || coalesce({RIVALS}, array()))")
+    return rows.fillna(spec.added_defaults) if spec.added_defaults else rows
+
+
+def _selected(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    return rows.selectExpr(*(f"{value} AS {name}" for name, value in columns.items()))
 
 
 def _default(field: Field) -> str:

@@ -6,6 +6,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import dataclass, replace
 
 CREATED_AT = "created_at"
+RIVALS = "rivals"
 
 
 @dataclass(frozen=True)
@@ -51,18 +52,32 @@ class Precedence:
         fields: Stored with each row but hidden from readers. The greater version wins, or on a tie the new one.
             A batch that does not send them always wins.
         decides: The columns at stake, if not all that no other precedence names.
-        new_wins: SQL condition on ``new`` and ``old``, where comparing ``fields`` in their order is not enough.
     """
 
     fields: tuple[Field, ...]
     decides: tuple[str, ...] = ()
-    new_wins: str | None = None
 
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]
 
 
+@dataclass(frozen=True)
+class Rivalry:
+    """For a table in which a few sources may send the same key, and precedence holds only within a source.
+
+    The two orders together are no single order: a row that has lost can win again once its rival is restated.
+    So each source's latest row is kept, the losers hidden beside the winner, and every merge settles the key anew.
+
+    Attributes:
+        source: The column that names the source. A batch may have a key once for each.
+        won_by: The columns in which the winner is greatest.
+    """
+
+    source: str
+    won_by: tuple[str, ...]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's declaration. Stored rows also carry ``created_at``, the time they were first written.
@@ -71,7 +86,10 @@ class TableSpec:
         dated_by: A date in the key by which the table is split into periods; a merge opens only those it touches.
         period: ``month`` or ``day``, for a table that does not follow its warehouse in this.
         precedence: What keeps an older report from overwriting a newer one.
+        rivalry: What decides between sources that send the same key.
         unlogged: Columns that are incidental, and so left out of the change log.
+        bucketed_by: The part of the key by which rows are looked up, if not all of it.
+        insert_only: Rows never change, so that no layer hides any and reading needs no join.
     """
 
     name: str
@@ -80,13 +98,16 @@ class TableSpec:
     dated_by: str | None = None
     period: str | None = None
     precedence: tuple[Precedence, ...] = ()
+    rivalry: Rivalry | None = None
     unlogged: tuple[str, ...] = ()
+    bucketed_by: tuple[str, ...] = ()
+    insert_only: bool = False
 
     def __post_init__(self) -> None:
         if not set(self.key) <= {field.name for field in self.fields if not field.nullable}:
             raise ValueError(f"{self.name}: the key must consist of required columns")
-        if self.dated_by and self.dated_by not in self.key:
-            raise ValueError(f"{self.name}: {self.dated_by} must be part of the key")
+        if outside := {self.dated_by, *self.bucketed_by} - {None, *self.key}:
+            raise ValueError(f"{self.name}: {', '.join(sorted(outside))} must be part of the key")
 
     @property
     def columns(self) -> list[str]:
@@ -94,16 +115,36 @@ class TableSpec:
 
     @property
     def hidden_columns(self) -> list[str]:
-        return [name for rule in self.precedence for name in rule.columns]
+        return [name for rule in self.precedence for name in rule.columns] + ([RIVALS] if self.rivalry else [])
+
+    @property
+    def bucket_key(self) -> tuple[str, ...]:
+        return self.bucketed_by or self.key
+
+    @property
+    def by_source(self) -> TableSpec:
+        """The table as batches send it, with a row for each key and rival source."""
+        return replace(self, key=(*self.key, self.rivalry.source), rivalry=None) if self.rivalry else self
 
     @property
     def batch_fields(self) -> tuple[Field, ...]:
         """All that a batch may send."""
         return (*self.fields, *(field for rule in self.precedence for field in rule.fields))
 
+    @property
+    def rival_fields(self) -> list[Field]:
+        return [field for field in self.batch_fields if field.name not in self.key]
+
     @property
     def stored_fields(self) -> tuple[Field, ...]:
-        return (*self.batch_fields, Field(CREATED_AT, "timestamp"))
+        rival = ", ".join(f"{field.name}: {field.type}" for field in self.rival_fields)
+        rivals = optional(f"array<struct<{rival}>>", RIVALS) if self.rivalry else ()
+        return (*self.batch_fields, Field(CREATED_AT, "timestamp"), *rivals)
+
+    @property
+    def added_defaults(self) -> dict[str, str | int | bool]:
+        """What rows read as in the required columns that are younger than their files."""
+        return {field.name: field.default for field in self.fields if field.added and not field.nullable}
 
     def allowing_null(self, names: Collection[str]) -> list[Field]:
         """The batch fields, with those in ``names`` made optional."""

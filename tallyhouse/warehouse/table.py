@@ -1,25 +1,29 @@
-"""Keyed tables in plain Parquet folders: read them, and merge checked batches into them."""
+"""Keyed tables in plain Parquet folders: read them, look up keys, and merge checked batches into them."""
 
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+import re
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.files import Folder
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.rows import literal_rows
 from tallyhouse.session import apply_defaults, staged
 from tallyhouse.settings import ALL_DAYS, DateRange
-from tallyhouse.warehouse import versions
+from tallyhouse.warehouse import layers, versions
 from tallyhouse.warehouse.changes import change_log_of, differences
-from tallyhouse.warehouse.merge import inserted_rows, overlaid, untouched_rows, upserted_rows
-from tallyhouse.warehouse.spec import TableSpec, types_of
+from tallyhouse.warehouse.layers import Reach
+from tallyhouse.warehouse.merge import MergeRules, inserted_rows, untouched_rows, upserted_rows
+from tallyhouse.warehouse.spec import CREATED_AT, TableSpec, types_of
 from tallyhouse.warehouse.validation import DUPLICATE_KEY, REJECT_REASON, ROW_FAULTS, conform
 from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE, Part, Retention
 
@@ -27,6 +31,11 @@ from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE, Part, Retention
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 # A merge leaves alone the layers that are more than this many times the size of what it writes anyway.
 LAYER_RATIO = 4
+BUCKET_BYTES = 64 << 20
+# The greatest power of two that Spark accepts as a number of buckets.
+_MOST_BUCKETS = 1 << 16
+# Below this, a shuffle costs more than it spreads; adaptive execution too would leave one task.
+_ONE_TASK_BYTES = 1 << 20
 _SMALL_WRITE_BYTES = 16 << 20
 _SMALL_WRITE_TASKS = 8
 
@@ -58,16 +67,22 @@ class Warehouse:
         period: The unit in which new dated tables are split: ``month``, or ``day`` where a single day fills whole
             files. A table that exists keeps the unit that it has.
         retention: Removes what this run writes and then supersedes. Without it no stored file is ever removed.
+        bucket_bytes: A larger layer of a period is written in hash buckets of its key, of up to about this size.
+            It is what looking up or merging one key has to open in each layer.
     """
 
     spark: SparkSession
     root: str
     period: str = "month"
     retention: Retention | None = None
+    bucket_bytes: int = BUCKET_BYTES
+    _pinned: Mapping[str, list[Part]] | None = None
 
     def __post_init__(self) -> None:
         if self.period not in PERIOD_LENGTHS:
             raise ValueError(f"period must be one of {sorted(PERIOD_LENGTHS)}, not {self.period!r}")
+        if self.bucket_bytes < 1:
+            raise ValueError(f"bucket_bytes must be at least 1, not {self.bucket_bytes}")
         apply_defaults(self.spark)
 
     @property
@@ -75,7 +90,14 @@ class Warehouse:
         return Folder(self.spark, self.root)
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.folder / spec.name, spec, spec.period or self.period, self.retention)
+        return Table(self, spec, None if self._pinned is None else self._pinned[spec.name])
+
+    def snapshot(self, specs: Iterable[TableSpec]) -> Warehouse:
+        """These tables as they all stand at one moment, for reading only. Later merges do not show in it."""
+        tables, earlier = [self[spec] for spec in specs], None
+        while (state := {table.spec.name: table.parts() for table in tables}) != earlier:
+            earlier = state
+        return replace(self, _pinned=state)
 
     def superseded_folders(self) -> list[str]:
         """Folders that later writes have replaced. A retention job may remove them once older reads end."""
@@ -83,40 +105,73 @@ class Warehouse:
         return [path for table in tables for path in sorted(versions.superseded_folders(table))]
 
 
+@dataclass(frozen=True)
+class _Checked:
+    """A staged batch that has passed its checks, with its bytes in each period and the parts that it meets."""
+
+    rows: DataFrame
+    written: Written
+    reach: Reach
+    sizes: Mapping[str, int]
+    current: list[Part]
+
+    @property
+    def touched(self) -> list[Part]:
+        return [part for part in self.current if part.period in self.written.periods]
+
+
 class Table:
     """One stored table; get it as ``warehouse[spec]``."""
 
-    def __init__(self, folder: Folder, spec: TableSpec, period: str, retention: Retention | None = None):
-        self.folder = folder
+    def __init__(self, warehouse: Warehouse, spec: TableSpec, pinned: list[Part] | None = None):
+        self.folder = warehouse.folder / spec.name
         self.spec = spec
-        self._period = period
-        self._retention = retention
+        self._warehouse = warehouse
+        self._spark = warehouse.spark
+        self._pinned = pinned
+
+    def parts(self) -> list[Part]:
+        """The folders that make up the table now."""
+        return versions.current_parts(self.folder) if self._pinned is None else self._pinned
 
     def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
         """The rows as they are now, unaffected by later writes. Only the periods of ``days`` are opened."""
-        if days == ALL_DAYS:
-            return self._read(lambda period: True)
-        if not self.spec.dated_by:
-            raise ValueError(f"{self.spec.name} is not split by date; filter its rows instead")
-        first, last = str(days.start or date.min), str(days.end or date.max)
-        return self._read(lambda period: first[: len(period)] <= period <= last).where(days.covers(self.spec.dated_by))
+        return self._read(self._parts_in(days), days)
 
     def read_periods(self, periods: Collection[str]) -> DataFrame:
         """All rows of the periods that a write reported."""
-        return self._read(lambda period: period in periods)
-
-    def read_dates(self, dates: Iterable[date]) -> DataFrame:
-        """All rows of the periods that hold any of ``dates``."""
-        return self.read_periods({str(day)[:length] for day in dates for length in PERIOD_LENGTHS.values()})
+        return self._read([part for part in self.parts() if part.period in periods])
 
     def fetch(
-        self, where: Column | str = "true", order: Sequence[Column | str] = (), limit: int | None = None
+        self,
+        where: Column | str = "true",
+        order: Sequence[Column | str] = (),
+        limit: int | None = None,
+        days: DateRange = ALL_DAYS,
     ) -> DataFrame:
-        """The rows that meet ``where``, optionally sorted, with ties in the order of the key, and cut at ``limit``."""
-        rows = self.read().where(where)
+        """The rows that meet ``where``, optionally sorted, with ties in the order of the key, and cut at ``limit``.
+
+        Only the periods of ``days`` are opened and, if ``where`` is about nothing but the table's date, only those
+        with a day that meets it.
+        """
+        rows = self._read(self._parts_meeting(where, self._parts_in(days)), days).where(where)
         rows = rows.orderBy(*order, *self.spec.key) if order or limit is not None else rows
         return rows if limit is None else rows.limit(limit)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of ``keys``, once each. Only their periods and hash buckets are opened.
+
+        ``keys`` has the columns of the table's key, or at least those by which it is split; others are ignored.
+        A key that is unknown, null or not of the column's type finds nothing. ``keys`` is read twice.
+        """
+        names = [name for name in self.spec.key if name in keys.columns]
+        if missing := {*self.spec.bucket_key, self.spec.dated_by} - {*names, None}:
+            raise ValueError(f"looking up {self.spec.name} needs {sorted(missing)}")
+        types, current = types_of(self.spec.fields), self.parts()
+        keys = keys.selectExpr(*(f"try_cast({name} AS {types[name]}) AS {name}" for name in names)).dropna()
+        reach = self._reach(self._per_period(keys, current) if current else [])
+        return layers.rows_of_keys(self.spec, current, keys, reach).drop(*self.spec.hidden_columns)
+
     def upsert(
         self,
         batch: DataFrame,
@@ -124,13 +179,14 @@ class Table:
         *,
         unsent_if_null: Collection[str] = (),
         newer_by: Sequence[str] = (),
+        added: Collection[str] = (),
         log_under: date | None = None,
     ) -> Written:
-        """Check ``batch`` and merge it by key as :func:`~.merge.upserted_rows` describes.
+        """Check ``batch`` and merge it by key; see :func:`~.merge.upserted_rows` and :class:`~.merge.MergeRules`.
 
-        Nothing is deleted, and an empty batch writes nothing. A batch that is small beside its periods is stored
-        as a layer on top of them, and layers are combined as they grow. So a row is rewritten a logarithmic number
-        of times, and a read sees as many layers.
+        Nothing is deleted, and an empty batch writes nothing. Stored rows are found as by :meth:`lookup`. A batch
+        that is small beside its periods is stored as a layer on top of them, and layers are combined as they grow.
+        So a row is rewritten a logarithmic number of times, and a read sees as many layers.
 
         Args:
             log_under: The date under which the table's change log records what the batch changes.
@@ -139,39 +195,103 @@ class Table:
             BatchRefused: A column is unknown, a required value is missing, a value does not fit its type,
                 or a key is repeated.
         """
-        current = versions.current_parts(self.folder)
-        period = self._period_of_row({part.period for part in current})
-        with staged(self.folder.spark, self._conform(batch, unsent_if_null)) as rows:
-            written = self._audit(rows, period)
-            touched = [part for part in current if part.period in written.periods]
-            stored = self._scan(touched)
-            if touched:
-                merged = upserted_rows(stored, rows, self.spec, written_at, unsent_if_null, newer_by)
+        if self.spec.insert_only:
+            raise ValueError(f"{self.spec.name} only takes new keys; append to it")
+        rules = MergeRules(unsent_if_null, newer_by, added)
+        with self._checked(batch, unsent_if_null) as checked:
+            keys = checked.rows.select(*self.spec.key)
+            if checked.touched or log_under:
+                known = layers.rows_of_keys(self.spec, checked.current, keys, checked.reach)
+                merged = upserted_rows(known, checked.rows, self.spec, written_at, rules)
+                if log_under:
+                    self._log(differences(known, merged, self.spec), checked.current, log_under, written_at)
             else:
-                merged = inserted_rows(rows, self.spec, written_at)
-            if log_under:
-                self._log(differences(stored, merged, self.spec), current, log_under, written_at)
-            layer, size = self._layer_for(rows, touched)
-            if absorbed := [part for part in touched if part.layer >= layer]:
-                rewritten = stored if absorbed == touched else self._scan(absorbed)
-                merged = merged.unionByName(untouched_rows(rewritten, rows, self.spec))
-            if written.rows:
-                self._write(merged, period, layer, is_small=size < _SMALL_WRITE_BYTES)
-        log.info("%s: merged %d rows", self.spec.name, written.rows)
-        return written
+                merged = inserted_rows(checked.rows, self.spec, written_at)
+            self._add_layer(merged, checked)
+        log.info("%s: merged %d rows", self.spec.name, checked.written.rows)
+        return checked.written
+
+    def append(self, batch: DataFrame, written_at: datetime) -> Written:
+        """Check ``batch`` and add it to an insert-only table. The caller knows that none of its keys is stored."""
+        if not self.spec.insert_only:
+            raise ValueError(f"{self.spec.name} is not insert-only; upsert into it")
+        with self._checked(batch) as checked:
+            self._add_layer(inserted_rows(checked.rows, self.spec, written_at), checked)
+        return checked.written
 
     def replace(self, batch: DataFrame, written_at: datetime) -> Written:
         """Like :meth:`upsert`, but keys that ``batch`` lacks leave the table. For undated tables."""
         if self.spec.dated_by:
             raise ValueError(f"{self.spec.name} is split by date and cannot be replaced as a whole")
-        period, stored = literal(WHOLE_TABLE), self._scan(versions.current_parts(self.folder))
-        with staged(self.folder.spark, self._conform(batch, ())) as rows:
-            written = self._audit(rows, period)
-            self._write(upserted_rows(stored, rows, self.spec, written_at), period, layer=0)
-        return written
+        with self._checked(batch) as checked:
+            known = layers.rows_of_keys(self.spec, checked.current, checked.rows.select(*self.spec.key), checked.reach)
+            self._write(upserted_rows(known, checked.rows, self.spec, written_at), 0, checked.sizes)
+        return checked.written
+
+    def compact(self) -> frozenset[str]:
+        """Write each period that has several layers as one, and give those periods. No stored value changes."""
+        current = self._parts_to_write_on()
+        layered = {period for period, n in Counter(part.period for part in current).items() if n > 1}
+        if parts := [part for part in current if part.period in layered]:
+            self._write(layers.all_rows(self._spark, self.spec, parts), 0, self._sizes(parts))
+        return frozenset(layered)
+
+    def rows_on_disk(self) -> int:
+        """The rows in all of the table's data files: current, hidden by a later layer, or superseded."""
+        if not self.folder.exists():
+            return 0
+        files = self._spark.read.schema(f"{CREATED_AT} timestamp").option("recursiveFileLookup", True)
+        return files.parquet(self.folder.path).count()
+
+    def _read(self, parts: Sequence[Part], days: DateRange = ALL_DAYS) -> DataFrame:
+        rows = layers.all_rows(self._spark, self.spec, parts).drop(*self.spec.hidden_columns)
+        return rows if days == ALL_DAYS else rows.where(days.covers(self.spec.dated_by))
+
+    def _parts_in(self, days: DateRange) -> list[Part]:
+        if days == ALL_DAYS:
+            return self.parts()
+        if not self.spec.dated_by:
+            raise ValueError(f"{self.spec.name} is not split by date; filter its rows instead")
+        first, last = str(days.start or date.min), str(days.end or date.max)
+        return [part for part in self.parts() if first[: len(part.period)] <= part.period <= last]
+
+    def _parts_meeting(self, where: Column | str, parts: list[Part]) -> list[Part]:
+        """Try a condition on every day of the stored periods, if the day is all that it depends on."""
+        day, mentioned = self.spec.dated_by, set(re.findall(r"\w+|\*", str(where).lower()))
+        if not parts or mentioned & {*self.spec.columns, CREATED_AT, "*"} != {day}:
+            return parts
+        periods = literal_rows(self._spark, {"_period": "string"}, sorted({(part.period,) for part in parts}))
+        last = f"IF(length(_period) = {PERIOD_LENGTHS['day']}, date(_period), last_day(date(_period)))"
+        met = periods.selectExpr("_period", f"explode(sequence(date(_period), {last})) AS {day}").where(where)
+        if not met._jdf.queryExecution().analyzed().deterministic():
+            return parts
+        wanted = {period for period, _ in met.collect()}
+        return [part for part in parts if part.period in wanted]
+
+    def _parts_to_write_on(self) -> list[Part]:
+        if self._pinned is not None:
+            raise ValueError(f"{self.spec.name} belongs to a snapshot, which is for reading only")
+        return self.parts()
+
+    @contextmanager
+    def _checked(self, batch: DataFrame, unsent_if_null: Collection[str] = ()) -> Iterator[_Checked]:
+        """Stage the batch, and learn its faults and its reach in one pass that returns one row per period."""
+        current = self._parts_to_write_on()
+        with staged(self._spark, self._conform(batch, unsent_if_null)) as rows:
+            size = sum(Folder(self._spark, unquote(file)).parent.size() for file in rows.inputFiles()[:1])
+            faulty = {fault: f"count_if({REJECT_REASON} = {literal(fault)})" for fault in ROW_FAULTS}
+            totals = {fault: f"sum({fault})" for fault in ROW_FAULTS} | {DUPLICATE_KEY: "count_if(_copies > 1)"}
+            per_key = (rows.coalesce(1) if size < _ONE_TASK_BYTES else rows).groupBy(*self.spec.by_source.key)
+            per_key = per_key.agg(*named(_copies="count(*)", **faulty))
+            periods = self._per_period(per_key, current, n_rows="sum(_copies)", **totals)
+            if faults := sum((Counter({fault: row[fault] for fault in totals}) for row in periods), Counter()):
+                raise BatchRefused(self.spec.name, dict(faults))
+            n_rows = sum(row.n_rows for row in periods)
+            sizes = {row["_period"]: size * row.n_rows // n_rows for row in periods}
+            yield _Checked(rows, Written(n_rows, frozenset(sizes)), self._reach(periods), sizes, current)
 
     def _conform(self, batch: DataFrame, unsent_if_null: Collection[str]) -> DataFrame:
-        sent, known = set(batch.columns), {*self.spec.columns, *self.spec.hidden_columns}
+        sent, known = set(batch.columns), types_of(self.spec.batch_fields).keys()
         needed = {field.name for field in self.spec.fields if field.default is None and not field.nullable}
         faults = {f"unknown column {name}": 1 for name in sorted(sent - known)}
         faults |= {f"missing column {name}": 1 for name in sorted((needed | set(self.spec.key)) - sent)}
@@ -179,63 +299,79 @@ class Table:
             raise BatchRefused(self.spec.name, faults)
         return conform(batch, self.spec.allowing_null(unsent_if_null))
 
-    def _audit(self, rows: DataFrame, period: str) -> Written:
-        """Count rows and faults in one pass that returns one row per period."""
-        faulty = {fault: f"count_if({REJECT_REASON} = {literal(fault)})" for fault in ROW_FAULTS}
-        per_key = rows.groupBy(*self.spec.key).agg(*named(_copies="count(*)", **faulty))
-        totals = {fault: f"sum({fault})" for fault in ROW_FAULTS} | {DUPLICATE_KEY: "count_if(_copies > 1)"}
-        periods = per_key.groupBy(*named(_period=period)).agg(*named(size="sum(_copies)", **totals)).collect()
-        faults = sum((Counter({fault: row[fault] for fault in totals}) for row in periods), Counter())
-        if faults:
-            raise BatchRefused(self.spec.name, dict(faults))
-        return Written(sum(row["size"] for row in periods), frozenset(row["_period"] for row in periods))
-
-    def _layer_for(self, staged_rows: DataFrame, touched: Sequence[Part]) -> tuple[int, int]:
-        """The layer that a batch is written as, and its bytes with what its periods have from that layer upwards."""
-        spark, layer = self.folder.spark, max((part.layer + 1 for part in touched), default=0)
-        size = sum(Folder(spark, unquote(file)).parent.size() for file in staged_rows.inputFiles()[:1])
+    def _per_period(self, keys: DataFrame, current: Sequence[Part], **totals: str) -> list[Row]:
+        n_buckets = max((part.buckets for part in current), default=1)
+        totals["buckets"] = f"collect_set({layers.bucket_of(self.spec, n_buckets)})" if n_buckets > 1 else "array(0)"
+        if day := self.spec.dated_by:
+            totals |= {"first_day": f"min(unix_date({day}))", "last_day": f"max(unix_date({day}))"}
+        period = self._period_of_row({part.period for part in current})
+        return keys.groupBy(*named(_period=period)).agg(*named(**totals)).collect()
+
+    def _reach(self, periods: Sequence[Row]) -> Reach:
+        buckets = {row["_period"]: row.buckets for row in periods}
+        if not (self.spec.dated_by and periods):
+            return Reach(buckets, "true")
+        ends = min(row.first_day for row in periods), max(row.last_day for row in periods)
+        first, last = (f"date_from_unix_date({day})" for day in ends)
+        return Reach(buckets, f"{self.spec.dated_by} BETWEEN {first} AND {last}")
+
+    def _add_layer(self, rows: DataFrame, checked: _Checked) -> None:
+        """Write the batch's new rows, together with the layers below that are not much larger than they."""
+        if not checked.written.rows:
+            return
+        touched, sizes = checked.touched, Counter(checked.sizes)
+        layer = max((part.layer + 1 for part in touched), default=0)
         while layer:
-            below = sum(Folder(spark, part.path).size() for part in touched if part.layer == layer - 1)
-            if below > LAYER_RATIO * size:
+            below = self._sizes(part for part in touched if part.layer == layer - 1)
+            if below.total() > LAYER_RATIO * sizes.total():
                 break
-            layer, size = layer - 1, size + below
-        return layer, size
+            sizes.update(below)
+            layer -= 1
+        if absorbed := [part for part in touched if part.layer >= layer]:
+            stored = layers.all_rows(self._spark, self.spec, absorbed)
+            kept = stored if self.spec.insert_only else untouched_rows(stored, checked.rows, self.spec)
+            rows = rows.unionByName(kept)
+        self._write(rows, layer, sizes)
+
+    def _sizes(self, parts: Iterable[Part]) -> Counter[str]:
+        sizes = Counter()
+        for part in parts:
+            sizes[part.period] += Folder(self._spark, part.path).size()
+        return sizes
 
     def _log(self, entries: DataFrame, current: Sequence[Part], day: date, written_at: datetime) -> None:
-        spec, based_on = change_log_of(self.spec), max((part.number for part in current), default=0)
+        based_on = max((part.number for part in current), default=0)
         context = named(date=literal(day), table_name=literal(self.spec.name), based_on=literal(based_on))
-        change_log = Table(self.folder.parent / spec.name, spec, self._period, self._retention)
-        change_log.upsert(entries.select("*", *context), written_at)
-
-    def _write(self, rows: DataFrame, period: str, layer: int, is_small: bool = False) -> None:
-        if self.spec.dated_by:
-            rows = rows.select("*", *named(**{PERIOD: period}))
+        self._warehouse[change_log_of(self.spec)].upsert(entries.select("*", *context), written_at)
+
+    def _write(self, rows: DataFrame, layer: int, sizes: Mapping[str, int]) -> None:
+        """Write a version whose periods have about these ``sizes``. The largest decides the number of buckets."""
+        n_buckets = 1 << (max(sizes.values(), default=0) // self._warehouse.bucket_bytes).bit_length()
+        n_buckets, total = min(n_buckets, _MOST_BUCKETS), sum(sizes.values())
+        folders, by_day = ([PERIOD], [self.spec.dated_by]) if self.spec.dated_by else ([], [])
+        if folders:
+            rows = rows.select("*", *named(**{PERIOD: self._period_of_row(sizes)}))
+
+        if n_buckets > 1:
+            rows = rows.repartition(n_buckets * len(sizes), *folders, F.expr(layers.bucket_of(self.spec, n_buckets)))
+        elif total < _ONE_TASK_BYTES and len(sizes) <= 2:
+            rows = rows.coalesce(1)
+        elif folders:
             # Rebalancing splits a large period, but leaves one task to create all the files of many small ones.
+            is_small = total < _SMALL_WRITE_BYTES
             rows = rows.repartition(_SMALL_WRITE_TASKS, PERIOD) if is_small else rows.hint("rebalance", PERIOD)
-            writer = rows.sortWithinPartitions(PERIOD, self.spec.dated_by).write.partitionBy(PERIOD)
-        else:
-            writer = rows.write
-        number = versions.write_version(self.folder, writer, layer)
-        if self._retention:
-            self._retention.after_write(self.folder, number)
-
-    def _read(self, is_wanted: Callable[[str], bool]) -> DataFrame:
-        parts = (part for part in versions.current_parts(self.folder) if is_wanted(part.period))
-        return self._scan(parts).drop(*self.spec.hidden_columns)
 
-    def _scan(self, parts: Iterable[Part]) -> DataFrame:
-        spark, fields, paths = self.folder.spark, self.spec.stored_fields, defaultdict(list)
-        for part in parts:
-            paths[part.layer].append(part.path)
-        if not paths:
-            return literal_rows(spark, types_of(fields), [])
-        reader = spark.read.schema(", ".join(f"{field.name} {field.type}" for field in fields))
-        rows = overlaid([reader.parquet(*sorted(paths[layer])) for layer in sorted(paths)], self.spec)
-        defaults = {field.name: field.default for field in fields if field.added and not field.nullable}
-        return rows.fillna(defaults) if defaults else rows
+        if n_buckets > 1:
+            order = dict.fromkeys([*by_day, *self.spec.key])
+            writer = rows.write.bucketBy(n_buckets, *self.spec.bucket_key).sortBy(*order)
+        else:
+            writer = (rows.sortWithinPartitions(*folders, *by_day) if folders else rows).write
+        number = versions.write_version(self.folder, writer.partitionBy(folders), layer, n_buckets)
+        if self._warehouse.retention:
+            self._warehouse.retention.after_write(self.folder, number)
 
     def _period_of_row(self, stored_periods: Collection[str]) -> str:
         if not self.spec.dated_by:
             return literal(WHOLE_TABLE)
-        length = max(map(len, stored_periods), default=PERIOD_LENGTHS[self._period])
+        length = max(map(len, stored_periods), default=PERIOD_LENGTHS[self.spec.period or self._warehouse.period])
         return f"left(CAST({self.spec.dated_by} AS STRING), {length})"

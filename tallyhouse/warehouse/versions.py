@@ -5,7 +5,8 @@ period that it changed if the table is dated. A version counts once Spark has le
 
 A version holds the whole of its periods, unless it is called ``version=<n>-<layer>``. Then it holds only recently
 changed rows, which hide those of the same key in lower layers. A version supersedes the older folders of its
-periods from its own layer upwards. Each table has one writer at a time.
+periods from its own layer upwards. A large one is written in Spark's hash buckets, and is then called
+``version=<n>-<layer>-<buckets>``. Each table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -18,9 +19,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.files import Folder
+from tallyhouse.session import catalog_entry
 
 PERIOD = "period"
 WHOLE_TABLE = ""
+_FINISHED = "_SUCCESS"
 
 
 class Part(NamedTuple):
@@ -28,40 +31,47 @@ class Part(NamedTuple):
 
     number: int
     layer: int
+    buckets: int
     period: str
     path: str
 
 
-def write_version(table: Folder, writer: DataFrameWriter, layer: int = 0) -> int:
+def write_version(table: Folder, writer: DataFrameWriter, layer: int = 0, buckets: int = 1) -> int:
     """Write the table's next version and give its number. Unfinished ones keep theirs: nothing is written over."""
-    number = 1 + max((_number_and_layer(name)[0] for (name,) in table.find("version=*")), default=0)
-    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    writer.parquet(_version_path(table, number, layer), mode="errorifexists")
+    number = 1 + max((_numbers_in(name)[0] for (name,) in table.find("version=*")), default=0)
+    path = (table / _name_of(number, layer, buckets)).path
+    writer.format("parquet").mode("errorifexists").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    if buckets == 1:
+        writer.save(path)
+    else:
+        with catalog_entry(table.spark) as name:
+            writer.option("path", path).saveAsTable(name)
     return number
 
 
 def current_parts(table: Folder) -> list[Part]:
-    """What a read opens."""
+    """What a read opens: period by period, from the lowest layer up."""
     return _not_superseded(_finished_parts(table))
 
 
 def superseded_folders(table: Folder) -> dict[str, int]:
-    """The finished folders that no new read will open, whole versions or single periods, with their numbers."""
+    """The folders that no new read will open, with their versions' numbers.
+
+    They are whole versions, single periods, and what stopped writes left before a later one finished.
+    """
     finished = _finished_parts(table)
     current = set(_not_superseded(finished))
-    in_use = {part.number for part in current}
-    return {
-        part.path if part.number in in_use else _version_path(table, part.number, part.layer): part.number
-        for part in finished
-        if part not in current
-    }
+    in_use, newest = {part.number for part in current}, max((part.number for part in current), default=0)
+    versions = {(table / name).path: _numbers_in(name)[0] for (name,) in table.find("version=*")}
+    periods = {part.path: part.number for part in finished if part.number in in_use and part not in current}
+    return periods | {path: number for path, number in versions.items() if number < newest and number not in in_use}
 
 
 class Retention:
     """Removes versions that this run wrote, once they have been superseded for longer than ``grace``.
 
-    That bounds what a stream leaves behind. ``grace`` must outlast the longest read, the run's own included.
-    Versions of other runs are never touched.
+    That bounds what a stream or a series of loads leaves behind. ``grace`` must outlast the longest read, the
+    run's own included. Versions of other runs are never touched.
     """
 
     def __init__(self, grace: timedelta):
@@ -70,21 +80,27 @@ class Retention:
         self._superseded_at: dict[str, float] = {}
 
     def after_write(self, table: Folder, number: int) -> None:
+        self._written[table.path].add(number)
+        self.release(table, self.grace)
+
+    def release(self, table: Folder, grace: timedelta) -> None:
+        """Remove what is due. A version stops counting before its first file goes, so a stop in between is safe."""
         own, now = self._written[table.path], time.monotonic()
-        own.add(number)
         for path, version in superseded_folders(table).items():
-            if version in own and now - self._superseded_at.setdefault(path, now) >= self.grace.total_seconds():
-                Folder(table.spark, path).remove()
+            if version in own and now - self._superseded_at.setdefault(path, now) >= grace.total_seconds():
+                folder = Folder(table.spark, path)
+                (folder / _FINISHED).remove()
+                folder.remove()
                 del self._superseded_at[path]
 
 
 def _finished_parts(table: Folder) -> list[Part]:
     """The parts of all completely written versions, oldest first."""
-    finished, periods = [name for name, _ in table.find("version=*/_SUCCESS")], defaultdict(dict)
+    finished, periods = [name for name, _ in table.find(f"version=*/{_FINISHED}")], defaultdict(dict)
     for version, name in table.find(f"version=*/{PERIOD}=*") if finished else ():
         periods[version][name.removeprefix(f"{PERIOD}=")] = f"{table.path}/{version}/{name}"
     return sorted(
-        Part(*_number_and_layer(version), period, path)
+        Part(*_numbers_in(version), period, path)
         for version in finished
         for period, path in (periods[version] or {WHOLE_TABLE: f"{table.path}/{version}"}).items()
     )
@@ -97,10 +113,13 @@ def _not_superseded(parts: list[Part]) -> list[Part]:
     return [part for of_period in layers.values() for part in of_period]
 
 
-def _version_path(table: Folder, number: int, layer: int) -> str:
-    return f"{table.path}/version={number}-{layer}" if layer else f"{table.path}/version={number}"
+def _name_of(number: int, layer: int, buckets: int) -> str:
+    if buckets > 1:
+        return f"version={number}-{layer}-{buckets}"
+    return f"version={number}-{layer}" if layer else f"version={number}"
 
 
-def _number_and_layer(folder_name: str) -> tuple[int, int]:
-    number, _, layer = folder_name.removeprefix("version=").partition("-")
-    return int(number), int(layer or 0)
+def _numbers_in(folder_name: str) -> tuple[int, int, int]:
+    number, _, layout = folder_name.removeprefix("version=").partition("-")
+    layer, _, buckets = layout.partition("-")
+    return int(number), int(layer or 0), int(buckets or 1)

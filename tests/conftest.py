@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
         ),
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # No result may depend on the session's zone, so the tests use one far from UTC.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -37,8 +38,9 @@ def data_root():
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def warehouse(spark, tmp_path, request):
+    """An empty warehouse. A test may give its settings as an indirect parameter."""
+    return Warehouse(spark, str(tmp_path / "warehouse"), **getattr(request, "param", {}))
 
 
 @pytest.fixture

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
+from collections.abc import Callable
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.schemas import SCHEMAS
 
@@ -59,3 +61,18 @@ def _same(got: object, wanted: object) -> bool:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan as text."""
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """How many rows all stages of ``job`` read from files, and how many they shuffled."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    numbers = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
+    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)

@@ -57,6 +57,27 @@ def test_decimals_agree_with_exact_arithmetic(evaluate):
     assert evaluate(numbers.decimal_number("x", "decimal(10,2)"), expected) == expected
 
 
+def test_an_exponent_is_read_whole_however_long_it_is(evaluate):
+    expected = {
+        "0." + "0" * 9_999 + "7e10000": 7,
+        "-75" + "0" * 200_000 + "e-200001": Decimal("-7.5"),
+        "3e" + "0" * 5_000 + "2": 300,
+        **dict.fromkeys(["0e" + "9" * 400, "1e-" + "9" * 400, "9e-4294967295"], 0),
+        **dict.fromkeys(["1e" + "9" * 400, "1e4294967297", "9" * 200_000]),
+    }
+    assert evaluate(numbers.decimal_number("x", "decimal(10,2)"), expected) == expected
+    assert evaluate(numbers.whole_number("x"), expected) == {x: n and int(n) for x, n in expected.items()}
+
+
+def test_sums_are_exact_before_they_are_truncated(evaluate):
+    draw, nines = random.Random(6), "0." + "9" * 60
+    parts = ["1", "-1", "0.5", " -.5 ", nines, f"-{nines}", "1e-60", "-1e-60", "25e-1", "-1e-900", "0.", str(2**63 - 1)]
+    lists = [["0.9999999999999999999"], *(draw.choices(parts, k=draw.randint(1, 6)) for _ in range(1_500))]
+    expected = {";".join([*texts, "n/a"]): int(sum(map(Fraction, texts))) for texts in lists}
+    expected |= {"": 0, None: None, "1;1e19": None, "1;-1e-" + "9" * 400: 0}
+    assert evaluate(numbers.whole_sum("split(x, ';')"), expected) == expected
+
+
 def test_ratios_are_rounded_once(spark):
     pairs = [(1, 200), (-1, 200), (1, 3), (5 * 10**15 - 1, 10**18), (7, -2), (2**62, 10**4), (1, 0)]
     frame = literal_rows(spark, {"a": "bigint", "b": "bigint"}, pairs)

@@ -63,6 +63,16 @@ def test_the_load_takes_the_latest_record_whole_and_quarantines_ownerless_ones(l
     assert refused == [(ownerless["record_id"], "missing_user_id")]
 
 
+def test_a_log_total_beyond_a_bigint_is_reported_and_keeps_its_stage(land, warehouse):
+    huge = journey_record("u", logs=2**63 - 1) | {"health_indicators": {"hi_vitals": 1}}
+    back = journey_record("v") | {"health_indicators": {"a": 2**63 - 1, "b": 5, "c": 1 - 2**63, "d": None}}
+    loads.user_journey(land(journey_records=[huge, back]), warehouse, Run())
+    stored = rows(warehouse[USER_JOURNEY].read(), "total_logs", "journey_stage")
+    assert stored == [(0, "active_logger"), (5, "early_logger")]
+    reported = rows(warehouse[quarantine_of(USER_JOURNEY)].read(), "source_id", "reason")
+    assert reported == [(huge["record_id"], "sum_overflow")]
+
+
 def test_an_incremental_run_reads_only_records_fetched_since_its_first_day(land):
     landing = land(journey_records=[journey_record("old", "04-19 23:59"), journey_record("new", "04-21 02:00")])
     run = Run(report_days=DateRange(day("04-20"), day("04-20")))

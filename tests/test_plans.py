@@ -13,8 +13,6 @@ from tallyhouse.plans.analyses import check_campaign_batches
 from tallyhouse.queries import ads, events, store, users, video
 from tallyhouse.queries.sample import LAST_NIGHT, new_warehouse
 from tallyhouse.session import scratch_folder, shared_folder, staged
-from tallyhouse.warehouse.merge import untouched_rows, upserted_rows
-from tallyhouse.warehouse.spec import TableSpec, required
 from tests.builders import ad_page
 from tests.support import plan_of
 
@@ -121,15 +119,6 @@ def test_staged_rows_lie_in_the_shared_folder_until_the_block_ends(spark):
     assert not file.parent.exists() and file.parent.parent.exists()
 
 
-def test_a_small_batch_is_merged_without_shuffling_the_table(spark):
-    spec = TableSpec("large", ("id",), required("bigint", "id"))
-    stored = spark.range(10**12).selectExpr("xxhash64(id) AS id", "current_timestamp() AS created_at")
-    with staged(spark, spark.range(100)) as batch:
-        assert "Exchange hashpartitioning" not in plan_of(untouched_rows(stored, batch, spec))
-        changed = plan_of(upserted_rows(stored, batch, spec, LAST_NIGHT.started_at))
-        assert re.search("BroadcastHashJoin .* LeftSemi", changed)
-
-
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from functools import partial
+from itertools import permutations
 
 import pytest
 
@@ -9,7 +10,18 @@ from tallyhouse import DateRange, Landing, Run
 from tallyhouse.plans import loads
 from tallyhouse.queries.sample import LAST_NIGHT, new_warehouse
 from tallyhouse.session import in_parallel
-from tests.builders import ad_page, day, event, journey_record, moment, post, segment, studio_file, write_inputs
+from tests.builders import (
+    ad_page,
+    day,
+    event,
+    journey_record,
+    moment,
+    post,
+    segment,
+    studio_file,
+    unzoned,
+    write_inputs,
+)
 from tests.support import rows
 
 EARLY, MIDDLE, LATE = DateRange(end=day("02-09")), DateRange(day("02-10"), day("03-15")), DateRange(day("03-16"))
@@ -87,6 +99,28 @@ def test_a_platform_goes_by_its_latest_listing_and_a_clash_by_the_later_run(afte
     assert stored == [("late", "facebook", "late"), ("tie", "instagram", "")]
 
 
+def test_a_platform_that_lost_a_clash_wins_it_back_in_every_order_of_runs(spark, land):
+    listings = [
+        post("facebook", "shared", run="04-20", fetched_at=moment("04-25"), message="fetched again"),
+        post("instagram", "shared", run="04-21", message="media"),
+        post("facebook", "shared", run="04-22", fetched_at=moment("04-23"), message="outdated"),
+    ]
+    landing = land(social_posts=listings, social_insights=[])
+
+    def stored_after(runs):
+        warehouse = new_warehouse(spark)
+        for number, run in enumerate(map(day, runs)):
+            settings = Run(report_days=DateRange(run, run), started_at=moment(f"05-0{number + 1}"))
+            loads.post_insights(landing, warehouse, settings)
+        return rows(warehouse[loads.post_insights.spec].read(), "platform", "message", "created_at")
+
+    orders = [(*order, "04-22") for order in permutations(["04-20", "04-21", "04-22"])]
+    stored = in_parallel(spark, [partial(stored_after, runs) for runs in [*orders, ("04-21", "04-22")]])
+    first_written = unzoned("05-01")
+    assert stored == 6 * [[("instagram", "media", first_written)]] + [[("facebook", "outdated", first_written)]]
+    assert rows(loads.post_insights.batch(landing, Run()), "platform") == [("instagram",)]
+
+
 def test_an_earlier_night_does_not_bring_old_profiles_back(land, warehouse):
     landing = land(app_events=[event("a", at=at, kind="intraday") for at in ("04-10 10:00", "04-20 10:00")])
     for target in ("04-20", "04-10"):

@@ -3,6 +3,7 @@
 from tallyhouse import Run
 from tallyhouse.operators import short_video
 from tallyhouse.plans import loads
+from tallyhouse.warehouse.catalog import POST_INSIGHTS, quarantine_of
 from tests.builders import day, insight, post, response
 from tests.support import rows
 
@@ -83,9 +84,17 @@ def test_short_video_counters_are_chosen_field_by_field_and_gains_may_be_negativ
     assert gains == [(day("04-01"), 15, -5)]
 
 
-def test_sums_beyond_a_bigint_count_as_no_number_and_fractions_are_not_rounded_up(land):
-    posts = [post("instagram", "m", like_count=2**63 - 1, comments_count=1), *(post("facebook", n) for n in "fg")]
-    reactions = {"f": {"like": 9 * 10**18, "wow": 9 * 10**18}, "g": {"like": 1, "wow": 0.99999999999}}
+def test_sums_beyond_a_bigint_are_zero_and_reported_and_fractions_are_not_rounded_up(land, warehouse):
+    reactions = {
+        "f": {"like": 9 * 10**18, "wow": 9 * 10**18},
+        "g": {"like": 1, "wow": "0.9999999999999999999"},
+        "h": {"like": 1e30},
+        "i": {"like": 9 * 10**18, "wow": 9 * 10**18, "sad": -9 * 10**18},
+    }
+    posts = [post("instagram", "m", like_count=2**63 - 1, comments_count=1), *(post("facebook", n) for n in reactions)]
     insights = [insight("post", name, [listed("post_reactions_by_type_total", reactions[name])]) for name in reactions]
-    stored = rows(stored_posts(land, posts, insights), "post_id", "likes", "engagement")
-    assert stored == [("f", 0, 0), ("g", 1, 0), ("m", 2**63 - 1, 0)]
+    loads.post_insights(land(social_posts=posts, social_insights=insights), warehouse, Run())
+    stored = rows(warehouse[POST_INSIGHTS].read(), "post_id", "likes", "engagement")
+    assert stored == [("f", 0, 0), ("g", 1, 0), ("h", 0, 0), ("i", 9 * 10**18, 0), ("m", 2**63 - 1, 0)]
+    reported = rows(warehouse[quarantine_of(POST_INSIGHTS)].read(), "source_id", "reason")
+    assert reported == [(insights[number]["response_id"], "sum_overflow") for number in (0, 2)]

@@ -10,9 +10,10 @@ from tallyhouse import Landing, Run
 from tallyhouse.queries.streams_sql import STREAM_USER_JOURNEY
 from tallyhouse.sources.event_shards import write_event_shards
 from tallyhouse.streaming import ads, events, journey, store
+from tallyhouse.warehouse import layers, versions
 from tallyhouse.warehouse.catalog import quarantine_of
 from tests.builders import ad_page, day, event, journey_record, keyword, moment, segment
-from tests.support import assert_same_rows, duck, rows
+from tests.support import assert_same_rows, duck, plan_of, rows
 
 
 @pytest.fixture
@@ -59,6 +60,7 @@ def test_copies_of_a_row_in_several_batches_count_their_user_once(deliver, step)
     assert counts == [(4, 2)]
 
 
+@pytest.mark.parametrize("warehouse", [{"period": "day"}], indirect=True)
 @pytest.mark.parametrize(
     ("stream", "state", "record"),
     [
@@ -75,6 +77,37 @@ def test_a_batch_opens_only_the_dates_that_it_touches(deliver, land, warehouse,
     assert deliver(stream, [record("04-18"), record("04-20")], "day(date)") == [(18,), (19,), (20,)]
 
 
+@pytest.mark.parametrize("warehouse", [{"bucket_bytes": 2_000}], indirect=True)
+def test_a_batch_probes_the_counted_users_once_and_only_in_its_own_buckets(deliver, warehouse, monkeypatch):
+    def recording(spec, *others, find=layers.rows_of_keys):
+        found = find(spec, *others)
+        probes.extend([found.inputFiles()] if spec is events.COUNTED_USERS else [])
+        return found
+
+    deliver(events.event_counts, [event(f"user {number}") for number in range(5_000)])
+    counted, probes = warehouse[events.COUNTED_USERS], []
+    buckets = counted.read().inputFiles()
+    monkeypatch.setattr(layers, "rows_of_keys", recording)
+    assert deliver(events.event_counts, [event("user 7"), event("new")], "unique_users") == [(5_001,)]
+    assert len(probes) == 1 and 1 <= len(set(probes[0]) & set(buckets)) <= 2 < len(buckets) / 4
+    assert set(buckets) < set(counted.read().inputFiles()) and "Join" not in plan_of(counted.read())
+    assert counted.read().count() == 5_001
+
+
+@pytest.mark.parametrize("stopped", [events.COUNTED_USERS, events.LIVE_EVENT_COUNTS], ids=lambda spec: spec.name)
+def test_a_stop_between_a_batchs_two_writes_loses_and_doubles_nothing(deliver, monkeypatch, stopped):
+    def stop_at_one_table(folder, *layout, write=versions.write_version):
+        if folder.path.endswith(stopped.name):
+            raise RuntimeError("stopped for the test")
+        return write(folder, *layout)
+
+    deliver(events.event_counts, [event("a")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(versions, "write_version", stop_at_one_table)
+        deliver(events.event_counts, [event("a"), event("b")])
+    assert deliver(events.event_counts, [event("b"), event("c")], "event_count", "unique_users") == [(5, 3)]
+
+
 def test_a_store_batch_leaves_the_tallies_of_other_periods_alone(deliver, warehouse):
     deliver(store.store_daily, [segment("Date|Counts", "2025-03-09|5", processed="03-10")])
     march = set(warehouse[store.DOWNLOAD_TALLIES].read().inputFiles())

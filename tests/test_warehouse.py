@@ -185,10 +185,10 @@ def test_retention_bounds_the_versions_of_its_own_run_and_spares_all_others(ware
 
 
 def test_the_change_log_survives_a_stop_and_a_repeat(warehouse, batch, monkeypatch):
-    def stop_before_the_table(folder, writer, layer, write=versions.write_version):
+    def stop_before_the_table(folder, *layout, write=versions.write_version):
         if folder.path.endswith(SPEC.name):
             raise KeyboardInterrupt
-        return write(folder, writer, layer)
+        return write(folder, *layout)
 
     table, change_log = warehouse[SPEC], warehouse[change_log_of(SPEC)]
     table.upsert(batch("note", (APRIL, "same", None), (APRIL, "other", None)), FIRST)
@@ -216,7 +216,7 @@ def test_a_table_keeps_the_period_that_it_has(warehouse, batch):
 
 
 def test_a_stop_during_a_merge_loses_nothing(warehouse, batch, monkeypatch):
-    def write_files_then_stop(folder, writer, layer):
+    def write_files_then_stop(folder, writer, *layout):
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(f"{folder.path}/version=2")
         raise KeyboardInterrupt
