@@ -10,24 +10,29 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.files import Folder
+from tallyhouse.operators.rows import literal_rows
 from tallyhouse.plans import reports
 from tallyhouse.plans.analyses import ANALYSES
 from tallyhouse.plans.backfill import backfill_event_counts
 from tallyhouse.plans.loads import LOADS
 from tallyhouse.plans.nightly import FAILED, SELECTABLE, refresh
 from tallyhouse.plans.product import analyse_product
+from tallyhouse.plans.publish import publish
+from tallyhouse.plans.upkeep import keep_up
 from tallyhouse.session import build_session
 from tallyhouse.settings import DateRange, Exclusions, Run
 from tallyhouse.sources.landing import Landing
 from tallyhouse.streaming import STREAMS
 from tallyhouse.warehouse.catalog import ANALYSIS_RESULTS, quarantine_of
 from tallyhouse.warehouse.changes import change_log_of
-from tallyhouse.warehouse.table import PERIOD_LENGTHS, Warehouse
+from tallyhouse.warehouse.table import BUCKET_BYTES, PERIOD_LENGTHS, Warehouse
 from tallyhouse.warehouse.versions import Retention
 
 _FILLED = [job.spec for job in (*LOADS, *STREAMS.values())]
 _CHANGE_LOGS = [change_log_of(load.spec) for load in LOADS]
-_TABLES = {spec.name: spec for spec in (*_FILLED, *ANALYSIS_RESULTS, *map(quarantine_of, _FILLED), *_CHANGE_LOGS)}
+_ACCOUNTS = [*map(quarantine_of, _FILLED), *_CHANGE_LOGS, *filter(None, (load.record_table for load in LOADS))]
+_TABLES = {spec.name: spec for spec in (*_FILLED, *ANALYSIS_RESULTS, *_ACCOUNTS)}
 _ANALYSES = ANALYSES | {"product_analysis_run": analyse_product}
 
 
@@ -37,10 +42,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parser.parse_args(arguments)
     if options.command is _report and options.newest and options.name != "dashboard_series":
         parser.error("--newest is for dashboard_series; give other reports --order date:desc and a --limit")
+    if (options.days_from or options.days_to) and not (options.name in _TABLES and _TABLES[options.name].dated_by):
+        parser.error("--days-from and --days-to are for stored tables that are split by date; use --where")
     logging.basicConfig(level=logging.WARNING, format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
     retention = None if options.retain_hours is None else Retention(timedelta(hours=options.retain_hours))
-    warehouse = Warehouse(build_session(options.master), options.warehouse, options.period, retention)
+    layout = {"period": options.period, "bucket_bytes": options.bucket_mb << 20}
+    warehouse = Warehouse(build_session(options.master), options.warehouse, retention=retention, **layout)
     return options.command(options, warehouse)
 
 
@@ -73,8 +81,8 @@ def _stream(options: Namespace, warehouse: Warehouse) -> int:
 def _report(options: Namespace, warehouse: Warehouse) -> int:
     """Show or export a report or a stored table."""
     if options.name in _TABLES:
-        table = warehouse[_TABLES[options.name]]
-        return _deliver(table.fetch(options.where, _order(options), options.limit), options)
+        table, days = warehouse[_TABLES[options.name]], DateRange(options.days_from, options.days_to)
+        return _deliver(table.fetch(options.where, _order(options), options.limit, days), options)
     if options.newest:
         rows = reports.dashboard_series(warehouse, newest=True)
     elif options.name in reports.VIEWS:
@@ -84,6 +92,35 @@ def _report(options: Namespace, warehouse: Warehouse) -> int:
     return _deliver(_selected(rows, options), options)
 
 
+def _lookup(options: Namespace, warehouse: Warehouse) -> int:
+    """Show or export the rows of given keys, without going through their table."""
+    spec = _TABLES[options.name]
+    if options.keys_in:
+        keys = warehouse.spark.read.parquet(options.keys_in)
+    elif all(len(key) == len(spec.key) for key in options.key):
+        keys = literal_rows(warehouse.spark, dict.fromkeys(spec.key, "string"), options.key)
+    else:
+        raise SystemExit(f"a key of {spec.name} is given as: --key {' '.join(spec.key).upper()}")
+    return _deliver(warehouse[spec].lookup(keys), options)
+
+
+def _publish(options: Namespace, warehouse: Warehouse) -> int:
+    """Write all that the dashboard shows as a new edition of JSON files."""
+    playbacks = Landing(warehouse.spark, options.landing).read("video_playbacks")
+    edition = publish(warehouse, playbacks, Folder(warehouse.spark, options.site))
+    print(f"edition {edition.number}")
+    edition.summary().show(truncate=False)
+    return 0
+
+
+def _upkeep(options: Namespace, warehouse: Warehouse) -> int:
+    """Fold the tables' layers together, and report how much their files hold."""
+    for kept in keep_up(warehouse, [_TABLES[name] for name in options.tables], options.thorough):
+        sizes = f"{kept.stored_rows:,} rows stored, {kept.rows_on_disk:,} on disk"
+        print(f"{kept.table:<24}{sizes}, {len(kept.left_behind)} superseded folders of other runs")
+    return 0
+
+
 def _analyse(options: Namespace, warehouse: Warehouse) -> int:
     """Show or export an analysis of the raw exports."""
     landing = Landing(warehouse.spark, options.landing)
@@ -141,6 +178,7 @@ def _parser() -> ArgumentParser:
     shared = ArgumentParser(add_help=False)
     shared.add_argument("--warehouse", required=True, help="the folder of the stored tables")
     shared.add_argument("--period", choices=PERIOD_LENGTHS, default="month", help="how new tables are split")
+    shared.add_argument("--bucket-mb", type=int, default=BUCKET_BYTES >> 20, help="the size of new hash buckets")
     shared.add_argument("--target-date", **day, default=defaults.target_date, help="default: yesterday")
     shared.add_argument("--master", help="the Spark master, unless spark-submit names it")
 
@@ -155,7 +193,7 @@ def _parser() -> ArgumentParser:
         loading.add_argument(f"--exclude-{kind}", dest=kind, nargs="+", default=[], help="test traffic")
 
     parser = ArgumentParser("tallyhouse", description="Marketing and product analytics for a mobile app.")
-    parser.set_defaults(property_groups=None, log_changes=False, retain_hours=None)
+    parser.set_defaults(property_groups=None, log_changes=False, retain_hours=None, days_from=None, days_to=None)
     commands = parser.add_subparsers(required=True)
 
     def command(action, parent: ArgumentParser) -> ArgumentParser:
@@ -176,16 +214,30 @@ def _parser() -> ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, like '5 minutes'")
     stream.add_argument("--retain-hours", type=float, help="remove versions that this run superseded so long ago")
 
-    report, analyse = command(_report, shared), command(_analyse, loading)
-    for reading, names in ((report, [*reports.VIEWS, *reports.DATED_REPORTS, *_TABLES]), (analyse, _ANALYSES)):
+    report, analyse, lookup = command(_report, shared), command(_analyse, loading), command(_lookup, shared)
+    readable = {report: [*reports.VIEWS, *reports.DATED_REPORTS, *_TABLES], analyse: _ANALYSES, lookup: _TABLES}
+    for reading, names in readable.items():
         reading.add_argument("name", choices=names, metavar="NAME", help="one of %(choices)s")
-        reading.add_argument("--where", default="true", help="a SQL condition on the rows")
-        reading.add_argument("--order", nargs="+", type=_sort_key, default=[], metavar="COLUMN[:desc]")
-        reading.add_argument("--limit", type=int, help="keep this many rows, after the filter and the order")
         reading.add_argument("--rows", type=int, default=100, help="how many rows to show")
         reading.add_argument("--output", help="write all rows to this new folder instead")
         reading.add_argument("--format", choices=("json", "csv", "parquet"), default="json")
+    for selecting in (report, analyse):
+        selecting.add_argument("--where", default="true", help="a SQL condition on the rows")
+        selecting.add_argument("--order", nargs="+", type=_sort_key, default=[], metavar="COLUMN[:desc]")
+        selecting.add_argument("--limit", type=int, help="keep this many rows, after the filter and the order")
     report.add_argument("--newest", action="store_true", help="dashboard_series: the newest days, not the oldest")
+    report.add_argument("--days-from", **day, help="of a stored table, open only this day and later ones")
+    report.add_argument("--days-to", **day, help="of a stored table, open only this day and earlier ones")
+    keys = lookup.add_mutually_exclusive_group(required=True)
+    keys.add_argument("--key", nargs="+", action="append", metavar="VALUE", help="one key's values; may be repeated")
+    keys.add_argument("--keys-in", metavar="PATH", help="a Parquet table with the key's columns")
+
+    publishing, upkeep = command(_publish, shared), command(_upkeep, shared)
+    publishing.add_argument("--landing", required=True, help="the folder that holds video_playbacks")
+    publishing.add_argument("--site", required=True, help="the folder that the page is served from")
+    loaded = [load.spec.name for load in LOADS]
+    upkeep.add_argument("--tables", nargs="+", choices=_TABLES, default=loaded, metavar="NAME", help="default: all")
+    upkeep.add_argument("--thorough", action="store_true", help="fold all layers, however few rows they hide")
 
     command(_superseded, shared)
     return parser

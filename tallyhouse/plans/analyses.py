@@ -73,6 +73,12 @@ def attribute_downloads(landing: Landing, warehouse: Warehouse, run: Run) -> Dat
     )
 
 
+def audit_store_instances(landing: Landing, warehouse: Warehouse, run: Run) -> DataFrame:
+    """Whether the figures of each instance that the store load has seen stand in the daily table, and if not, why."""
+    records, segments = warehouse[catalog.STORE_INSTANCES].read(), landing.read("store_segments", run.report_days)
+    return store.instance_audit(records, segments, run.app_id).where(run.report_days.covers("processing_date"))
+
+
 def _final_events(landing: Landing, run: Run) -> DataFrame:
     return shards(visible_events(landing, run), FINAL)
 
@@ -128,6 +134,7 @@ ANALYSES: dict[str, Analysis] = {
     "ad_page_audit": _over(ads.page_audit, "ad_pages"),
     "ad_restatements": _over(ads.restatements, read_ad_records),
     "campaign_batch_validation": check_campaign_batches,
+    "store_instance_audit": audit_store_instances,
     "store_header_drift": _over(store.header_drift, "store_segments"),
     "store_traffic_sources": _over(store.traffic_sources, "store_segments", lambda _, run: run.app_id),
     "store_download_types": _over(store.download_types, "store_segments", lambda _, run: run.app_id),

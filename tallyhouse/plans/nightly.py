@@ -69,3 +69,9 @@ def refresh(
             return Outcome(load.name, FAILED, error=str(error).partition("\n")[0])
 
     return in_parallel(warehouse.spark, [partial(attempt, load) for load in loads])
+
+
+def refresh_all_of(landing: Landing, warehouse: Warehouse, run: Run, only: Collection[str] = ()) -> None:
+    """:func:`refresh`, for a caller that cannot go on unless every load has run. It raises once all have been tried."""
+    if failures := [outcome for outcome in refresh(landing, warehouse, run, only) if outcome.status == FAILED]:
+        raise RuntimeError("; ".join(f"{failure.job} failed: {failure.error}" for failure in failures))

@@ -40,7 +40,7 @@ def _property_groups(condition: str, limit: str) -> str:
     """
 
 
-def _scheduled_counts(target: str) -> str:
+def scheduled_counts(target: str) -> str:
     started = f"TIMESTAMP '{target} 02:00:00' + INTERVAL 1 DAY"
     visible = f"{_trailing(target)} AND {utc('landed_at')} < {started}"
     return f"SELECT *, {started} AS started FROM ({event_counts(visible)})"
@@ -53,7 +53,7 @@ EVENT_COUNTS_SINGLE_DAY = event_counts(_newest_shard("2025-04-30"))
 EVENT_COUNTS_ROLLING_REFRESH = f"""
     SELECT date, event_name, arg_max(event_count, started) AS event_count,
         arg_max(unique_users, started) AS unique_users, min(started) AS created_at
-    FROM ({" UNION ALL ".join(map(_scheduled_counts, ("2025-03-31", "2025-04-15", "2025-04-30")))})
+    FROM ({" UNION ALL ".join(map(scheduled_counts, ("2025-03-31", "2025-04-15", "2025-04-30")))})
     GROUP BY date, event_name
 """
 

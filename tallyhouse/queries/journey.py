@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators import journey
+from tallyhouse.operators.rows import stack
 from tallyhouse.plans import loads
-from tallyhouse.queries.sample import loaded, read
+from tallyhouse.queries.sample import LAST_NIGHT, loaded, new_warehouse, read
+from tallyhouse.session import checkpointed
+from tallyhouse.settings import DateRange
+from tallyhouse.sources.landing import Landing
+from tallyhouse.warehouse.catalog import USER_JOURNEY
+
+# The days of the fetches that fill the journey table, and of each small batch after them.
+HISTORY = DateRange(end=date(2025, 4, 27))
+LATER_BATCHES = (*(DateRange.trailing(date(2025, 4, day), 1) for day in (28, 29, 30)), DateRange(date(2025, 5, 1)))
 
 
 def user_journey_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +27,32 @@ def user_journey_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loaded(spark, data_dir, loads.user_journey)
 
 
+def user_key_access(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge four small batches into the filled journey table, looking up each one's users just before and after."""
+    warehouse, changes = new_warehouse(spark), []
+    table, records = warehouse[USER_JOURNEY], read(spark, data_dir, "journey_records")
+
+    def load(fetched: DateRange) -> None:
+        loads.user_journey(Landing(spark, data_dir, fetched.end), warehouse, replace(LAST_NIGHT, report_days=fetched))
+
+    load(HISTORY)
+    for number, fetched in enumerate(LATER_BATCHES, 1):
+        users = checkpointed(records.where(fetched.covers_time("fetched_at")).select("user_id").distinct())
+        before = table.lookup(users).alias("before")
+        load(fetched)
+        found = named(
+            was_stored="before.user_id IS NOT NULL",
+            stage_before="before.journey_stage",
+            logs_before="before.total_logs",
+            stage_after="after.journey_stage",
+            logs_after="after.total_logs",
+            updated_at="after.updated_at",
+        )
+        both = table.lookup(users).alias("after").join(before, "user_id", "left")
+        changes.append(both.select(*named(batch_no=literal(number)), "user_id", *found))
+    return stack(changes)
+
+
 def journey_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loosely written times of every record, as timestamps."""
     return journey.record_timestamps(read(spark, data_dir, "journey_records"))

@@ -73,6 +73,16 @@ USER_JOURNEY_LOAD = f"""
     FROM ({LATEST_RECORDS})
 """
 
+USER_KEY_ACCESS = f"""
+    SELECT batch_no, user_id, lag(user_id) OVER batches IS NOT NULL AS was_stored,
+        lag(journey_stage) OVER batches AS stage_before, lag(total_logs) OVER batches AS logs_before,
+        journey_stage AS stage_after, total_logs AS logs_after, updated_at
+    FROM (
+        SELECT *, least(greatest(updated_at::DATE - DATE '2025-04-27', 0), 4)::INT AS batch_no
+        FROM ({CLASSIFIED_RECORDS}) WHERE user_id IS NOT NULL {latest("user_id, batch_no", "fetched_at", "record_id")}
+    ) WINDOW batches AS (PARTITION BY user_id ORDER BY batch_no) QUALIFY batch_no > 0
+"""
+
 JOURNEY_STAGE_TRANSITIONS = f"""
     SELECT from_stage, journey_stage AS to_stage, count(*) AS transitions, count(DISTINCT user_id) AS users,
         {tally("from_status = 'active' AND current_status = 'inactive'")} AS went_inactive,

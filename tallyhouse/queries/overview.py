@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.files import Folder
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.models.response import download_response
 from tallyhouse.operators import overview
@@ -14,7 +17,9 @@ from tallyhouse.operators.events import SESSION_START
 from tallyhouse.operators.playbacks import daily_video_installs
 from tallyhouse.operators.rows import literal_rows, numbered, stack
 from tallyhouse.plans import loads, reports
-from tallyhouse.plans.nightly import FAILED, refresh
+from tallyhouse.plans.nightly import refresh, refresh_all_of
+from tallyhouse.plans.publish import DRAWN_ON, publish
+from tallyhouse.plans.upkeep import keep_up
 from tallyhouse.queries.events import daily_activity
 from tallyhouse.queries.sample import (
     LAST_NIGHT,
@@ -25,10 +30,12 @@ from tallyhouse.queries.sample import (
     read,
     warehouse_after,
 )
+from tallyhouse.session import in_parallel, scratch_folder
 from tallyhouse.settings import ONE_DAY
 from tallyhouse.sources.ad_networks import APPLE
 from tallyhouse.sources.landing import Landing
 from tallyhouse.warehouse.catalog import EVENT_COUNTS, STORE_DAILY, USER_BEHAVIOR
+from tallyhouse.warehouse.versions import Retention
 
 
 def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +48,37 @@ def daily_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What last night's run inserts and changes in each table of the warehouse that the night before left."""
     warehouse, night_before = new_warehouse(spark), LAST_NIGHT.as_scheduled(LAST_NIGHT.target_date - ONE_DAY)
-    outcomes = refresh(Landing(spark, data_dir, fetched_by=night_before.run_date), warehouse, night_before)
-    outcomes += refresh(Landing(spark, data_dir), warehouse, replace(LAST_NIGHT, log_changes=True))
-    if failures := [outcome for outcome in outcomes if outcome.status == FAILED]:
-        raise RuntimeError(f"the changes are incomplete: {failures}")
+    refresh_all_of(Landing(spark, data_dir, fetched_by=night_before.run_date), warehouse, night_before)
+    refresh_all_of(Landing(spark, data_dir), warehouse, replace(LAST_NIGHT, log_changes=True))
     return reports.nightly_changes(warehouse, LAST_NIGHT.target_date)
 
 
+def warehouse_upkeep_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three tables over the last five nights, with upkeep after each: their rows, a total, and the rows in their files.
+
+    One job runs all five nights, so all that is superseded is its own to free. The last upkeep is thorough.
+    """
+    summed = {loads.event_counts: "event_count", loads.user_behavior: "total_events", loads.user_journey: "total_logs"}
+    warehouse, rows = replace(new_warehouse(spark), retention=Retention(timedelta.max)), []
+    for nights_ago in reversed(range(5)):
+        night = LAST_NIGHT.as_scheduled(LAST_NIGHT.target_date - nights_ago * ONE_DAY)
+        landing = Landing(spark, data_dir, fetched_by=night.run_date)
+        refresh_all_of(landing, warehouse, night, [load.name for load in summed])
+        for load, after in zip(summed, keep_up(warehouse, [load.spec for load in summed], thorough=not nights_ago)):
+            (total,) = warehouse[load.spec].read().agg(F.sum(summed[load])).first()
+            rows.append((night.run_date, load.name, after.stored_rows, total or 0, after.rows_on_disk))
+    counts = dict.fromkeys(["stored_rows", "total", "rows_on_disk"], "bigint")
+    return literal_rows(spark, {"run_date": "date", "job": "string"} | counts, rows)
+
+
+def dashboard_publish_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the dashboard's tables, publish its eleven datasets as JSON, and count and sum what the files hold."""
+    landing, warehouse = Landing(spark, data_dir), new_warehouse(spark)
+    runs = {load: LAST_NIGHT for load in loads.LOADS if load.spec in DRAWN_ON} | {loads.event_counts: WHOLE_HISTORY}
+    in_parallel(spark, [partial(load, landing, warehouse, run) for load, run in runs.items()])
+    return publish(warehouse, landing.read("video_playbacks"), Folder(spark, scratch_folder(spark, "site"))).summary()
+
+
 def stored_table_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four requests to stored tables, each with its filter, order and limit, and every row's place in its answer."""
     warehouse = warehouse_after(spark, data_dir, loads.user_behavior, loads.event_counts, loads.store_daily)

@@ -1,7 +1,7 @@
 """DuckDB SQL for :mod:`.overview`."""
 
 from tallyhouse.queries import ads_sql, events_sql, journey_sql, social_sql, store_sql, users_sql, video_sql
-from tallyhouse.queries.common_sql import half_up, tally, total
+from tallyhouse.queries.common_sql import half_up, latest, tally, total
 
 _LOADS = {
     "event_counts_load": events_sql.EVENT_COUNTS_LOAD,
@@ -174,3 +174,43 @@ STORED_TABLE_READS = f"""
     SELECT 'newest_store_days', row_number() OVER (ORDER BY date DESC) AS row_no, date, NULL, downloads
     FROM store QUALIFY row_no <= 90
 """
+
+_PUBLISHED = {
+    "dashboard_series": (DASHBOARD_SERIES, "sessions"),
+    "dashboard_keywords": (DASHBOARD_KEYWORDS, "impressions"),
+    "dashboard_videos": (DASHBOARD_VIDEOS, "views"),
+    "paid_organic_daily": (PAID_ORGANIC_DAILY, "organic_impressions"),
+    "paid_organic_total": (PAID_ORGANIC_TOTAL, "organic_impressions"),
+    "download_attribution": (DOWNLOAD_ATTRIBUTION, "downloads"),
+    "weekly_rollup": (WEEKLY_ROLLUP, "downloads"),
+    "spend_by_channel": (ads_sql.SPEND_BY_CHANNEL, "spend"),
+    "acquisition_funnel": (ACQUISITION_FUNNEL, "total"),
+    "audience_retention": (video_sql.AUDIENCE_RETENTION, "retained"),
+    "audience_age_bands": (video_sql.AUDIENCE_AGE_BANDS, "views"),
+}
+_MEASURED = " UNION ALL ".join(
+    f"""SELECT '{name}' AS dataset, count(*) AS published_rows, coalesce(sum({summed}), 0)::DECIMAL(38,2) AS total
+    FROM ({rows})"""
+    for name, (rows, summed) in _PUBLISHED.items()
+)
+
+DASHBOARD_PUBLISH_RUN = f"SELECT *, (SELECT max(date) FROM ({DASHBOARD_SERIES})) AS last_updated FROM ({_MEASURED})"
+
+_NIGHTS = ("2025-04-27", "2025-04-28", "2025-04-29", "2025-04-30", "2025-05-01")
+
+# The columns of the upkeep report that do not depend on how files happen to be laid out.
+NIGHTLY_STORED_TOTALS = f"""
+    WITH nights AS (SELECT unnest({list(_NIGHTS)})::DATE AS run_date),
+    versions AS (
+        SELECT 'event_counts_load' AS job, date || event_name AS key, event_count AS value, started, 0 AS id
+        FROM ({" UNION ALL ".join(map(events_sql.scheduled_counts, ("2025-04-26", *_NIGHTS[:-1])))})
+        UNION ALL SELECT 'user_behavior_load', user_pseudo_id, total_events, started, 0
+        FROM ({" UNION ALL ".join(map(users_sql.scheduled_profiles, _NIGHTS))})
+        UNION ALL SELECT 'user_journey_load', user_id, total_logs, updated_at, record_id
+        FROM ({journey_sql.CLASSIFIED_RECORDS}) WHERE user_id IS NOT NULL
+    ),
+    stored AS (FROM nights JOIN versions ON started::DATE <= run_date {latest("run_date, job, key", "started", "id")})
+    SELECT run_date, job, count(key) AS stored_rows, {total("value")} AS total
+    FROM (SELECT *, unnest(['event_counts_load', 'user_behavior_load', 'user_journey_load']) AS job FROM nights)
+    LEFT JOIN stored USING (run_date, job) GROUP BY ALL
+"""

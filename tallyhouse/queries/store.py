@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators import store
 from tallyhouse.plans import loads
-from tallyhouse.queries.sample import LAST_NIGHT, loaded, read
+from tallyhouse.plans.analyses import audit_store_instances
+from tallyhouse.queries.sample import LAST_NIGHT, loaded, read, warehouse_after
+from tallyhouse.sources.landing import Landing
 
 
 def store_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +38,12 @@ def store_instance_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.engagement_totals(store.engagement_tallies(segments, LAST_NIGHT.app_id))
 
 
+def store_instance_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the store reports, and account for every instance: whether its figures are stored, and if not, why."""
+    warehouse = warehouse_after(spark, data_dir, loads.store_daily)
+    return audit_store_instances(Landing(spark, data_dir), warehouse, LAST_NIGHT)
+
+
 def store_download_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The download types on each instance's newest day, and whether they are counted."""
     return store.download_types(read(spark, data_dir, "store_segments"), LAST_NIGHT.app_id)

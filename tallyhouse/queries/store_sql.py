@@ -17,9 +17,13 @@ def _first_present(column: str, sound: str = "true") -> str:
     return f"list_filter({aliases}, lambda name: list_contains(header, name) AND {sound})[1]"
 
 
+def _fitting_total(value: str) -> str:
+    return f"try_cast(coalesce(sum({value}), 0) AS BIGINT)"
+
+
 def _engagement_total(metric: str) -> str:
     alias = _first_present(metric, "NOT list_contains(coalesce(names, []), name)")
-    return f"{total(typed(cell('header', 'cells', alias)))} AS {metric}"
+    return f"{_fitting_total(typed(cell('header', 'cells', alias)))} AS {metric}"
 
 
 _SEGMENTS = f"""
@@ -68,7 +72,7 @@ STORE_REPORT_CHOICE = """
 
 STORE_INSTANCE_DOWNLOADS = f"""
     SELECT {_INSTANCE}, date,
-        {total(f"if(download_type IS NULL OR download_type IN {FIRST_TIME_TYPES}, {typed('units')}, 0)")}
+        {_fitting_total(f"if(download_type IS NULL OR download_type IN {FIRST_TIME_TYPES}, {typed('units')}, 0)")}
             AS downloads
     FROM ({_NEWEST_DAY}) GROUP BY ALL
 """
@@ -97,6 +101,11 @@ STORE_INSTANCE_ENGAGEMENT = f"""
     FROM lines LEFT JOIN spoiled USING ({_INSTANCE}) GROUP BY {_INSTANCE}
 """
 
+_LAST_ENGAGEMENT = ", ".join(
+    f"coalesce(arg_max(coalesce({metric}, 0), engagement.processing_date), 0) AS {metric}"
+    for metric in ENGAGEMENT_METRICS
+)
+
 STORE_DAILY_LOAD = f"""
     WITH choice AS ({STORE_REPORT_CHOICE}),
     downloads AS (
@@ -105,11 +114,47 @@ STORE_DAILY_LOAD = f"""
     engagement AS (
         SELECT * FROM ({STORE_INSTANCE_ENGAGEMENT}) JOIN choice USING ({_INSTANCE}) WHERE role = 'engagement'
     )
-    SELECT date, {", ".join(f"coalesce(arg_max({m}, processing_date), 0) AS {m}" for m in ENGAGEMENT_METRICS)},
-        arg_max(downloads, processing_date) AS downloads, 0::BIGINT AS redownloads
+    SELECT date, {_LAST_ENGAGEMENT},
+        arg_max(coalesce(downloads, 0), processing_date) AS downloads, 0::BIGINT AS redownloads
     FROM downloads LEFT JOIN engagement USING (processing_date) GROUP BY date
 """
 
+STORE_INSTANCE_AUDIT = f"""
+    WITH choice AS ({STORE_REPORT_CHOICE}), downloads AS ({STORE_INSTANCE_DOWNLOADS}),
+    instances AS (
+        SELECT coalesce(role, 'none') AS role, {_INSTANCE}, instance_no = chosen_no AS is_chosen
+        FROM (SELECT DISTINCT {_INSTANCE} FROM store_segments)
+        LEFT JOIN (SELECT * RENAME (instance_no AS chosen_no) FROM choice) USING (report_name, processing_date)
+    ),
+    lines AS (
+        SELECT {_INSTANCE}, count(*) AS n_lines, count({valid_date("left(report_date, 10)")}) AS n_dated
+        FROM ({_LINES}) WHERE own_app GROUP BY ALL
+    ),
+    writes AS (SELECT processing_date, date FROM downloads JOIN choice USING ({_INSTANCE}) WHERE role = 'downloads'),
+    too_large AS (
+        SELECT {_INSTANCE}, true AS overflows FROM downloads WHERE downloads IS NULL
+        UNION SELECT {_INSTANCE}, true FROM ({STORE_INSTANCE_ENGAGEMENT})
+        WHERE {" OR ".join(f"{metric} IS NULL" for metric in ENGAGEMENT_METRICS)}
+    ),
+    judged AS (
+        SELECT *, CASE
+            WHEN role = 'none' THEN 'other_report' WHEN NOT is_chosen THEN 'other_instance'
+            WHEN n_lines IS NULL THEN 'no_lines' WHEN role = 'downloads' AND n_dated = 0 THEN 'no_date'
+            WHEN date IS NULL THEN if(role = 'downloads', 'no_count_column', 'no_downloads')
+        END AS reason
+        FROM instances LEFT JOIN lines USING ({_INSTANCE}) LEFT JOIN too_large USING ({_INSTANCE})
+        LEFT JOIN writes USING (processing_date)
+    )
+    SELECT role, {_INSTANCE}, coalesce(n_lines, 0) AS own_lines,
+        coalesce(reason, if(EXISTS (
+            FROM judged AS later
+            WHERE later.reason IS NULL AND later.role = judged.role AND later.date = judged.date
+                AND later.processing_date > judged.processing_date
+        ), 'overwritten', 'stored')) AS outcome,
+        if(reason IS NULL, date, NULL) AS date, overflows IS TRUE AS overflow
+    FROM judged
+"""
+
 _SOURCES = ", ".join(
     f"coalesce(nullif({_under(repr(header))}, ''), '(unknown)') AS {header.lower().replace(' ', '_')}"
     for header in ("Territory", "Device", "Source Type")

@@ -42,7 +42,7 @@ def profiles(condition: str) -> str:
     """
 
 
-def _scheduled_profiles(run_date: str) -> str:
+def scheduled_profiles(run_date: str) -> str:
     started = f"TIMESTAMP '{run_date} 02:00:00'"
     visible = f"DATE '{run_date}' - day BETWEEN 1 AND 31 AND {utc('landed_at')} < {started}"
     return f"SELECT *, {started} AS started FROM ({profiles(visible)})"
@@ -69,7 +69,7 @@ USER_BEHAVIOR_REFRESH = f"""
     SELECT user_pseudo_id, first_seen_date, last_seen_date, days_actually_active, total_events,
         total_sessions, journey_stage, current_status,
         min(started) OVER (PARTITION BY user_pseudo_id) AS updated_at
-    FROM ({_scheduled_profiles("2025-04-10")} UNION ALL {_scheduled_profiles("2025-05-01")})
+    FROM ({scheduled_profiles("2025-04-10")} UNION ALL {scheduled_profiles("2025-05-01")})
     {latest("user_pseudo_id", "started")}
 """
 

@@ -163,6 +163,21 @@ def test_reports_take_a_filter_an_order_a_limit_and_the_newest_days(land, wareho
         exported("report", "store_daily", "--newest")
 
 
+def test_keys_and_days_of_a_stored_table_can_be_asked_for(spark, land, warehouse, tmp_path, exported):
+    sent = [event("a", name, at) for name in ("login", "otp") for at in ("03-31 10:00", "04-20 10:00")]
+    refresh(land(app_events=sent), warehouse, replace(RUN, lookback_days=None), ["event_counts_load"])
+    spark.sql("SELECT DATE'2025-04-20' AS date, 'otp' AS event_name").write.parquet(f"{tmp_path}/keys")
+
+    def served(command, *arguments):
+        return sorted((row["date"], row["event_name"]) for row in exported(command, "event_counts", *arguments))
+
+    assert served("lookup", "--key", "2025-03-31", "otp", "--key", "2025-03-30", "otp") == [("2025-03-31", "otp")]
+    assert served("lookup", "--keys-in", f"{tmp_path}/keys") == [("2025-04-20", "otp")]
+    assert served("report", "--days-from", "2025-04-01", "--limit", "1") == [("2025-04-20", "login")]
+    with pytest.raises(SystemExit, match="--key DATE EVENT_NAME"):
+        served("lookup", "--key", "otp")
+
+
 def test_the_apps_own_spelling_gives_the_same_analyses(spark, sample, warehouse, tmp_path, exported):
     # This spelling also changes how the names sort among the others.
     spellings = {name: f"A_{name}" for name in APP_EVENTS.values()}

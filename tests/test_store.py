@@ -1,11 +1,13 @@
 """App store reports."""
 
+import json
 from dataclasses import replace
 
 from tallyhouse import DateRange, Run
 from tallyhouse.operators import store
 from tallyhouse.plans import loads
-from tallyhouse.warehouse.catalog import STORE_DAILY
+from tallyhouse.plans.analyses import audit_store_instances
+from tallyhouse.warehouse.catalog import STORE_DAILY, quarantine_of
 from tests.builders import day, segment
 from tests.support import rows
 
@@ -83,12 +85,64 @@ def test_loading_day_by_day_equals_loading_at_once(land, warehouse):
         assert stored == [(day("04-20"), 2, 50), (day("04-22"), 3, 0)]
 
 
-def test_an_instance_whose_total_overflows_is_passed_over(land):
+def test_a_sum_beyond_a_bigint_goes_to_quarantine_and_takes_nothing_else_along(land, warehouse):
     huge = str(2**63 - 1)
-    segments = [
-        segment("Date|Counts", f"2025-04-19|{huge}", "2025-04-19|1", processed="04-20"),
-        segment("Date|Counts", "2025-04-20|5"),
-        engagement("Impressions", huge, "1"),
+    landing = land(
+        store_segments=[
+            segment("Date|Counts", f"2025-04-19|{huge}", "2025-04-19|2", processed="04-20"),
+            engagement("Impressions", "4", processed="04-20"),
+            segment("Date|Counts", "2025-04-20|5"),
+            engagement("Impressions|Page Views|Device", f"{huge}|10|Phone", "1|1|Tablet"),
+        ]
+    )
+    for _ in range(2):
+        loads.store_daily(landing, warehouse, RUN)
+    figures = ("downloads", "impressions", "page_views")
+    stored = rows(warehouse[STORE_DAILY].read(), "date", *figures)
+    assert stored == [(day("04-19"), 0, 4, 0), (day("04-20"), 5, 0, 11)]
+    reported = rows(warehouse[quarantine_of(STORE_DAILY)].read(), "reason", "payload")
+    assert [(reason, *json.loads(payload).values()) for reason, payload in reported] == [
+        ("sum_overflow", "App Downloads", "2025-04-20", 1, "downloads", 2**63 + 1),
+        ("sum_overflow", "App Engagement", "2025-04-21", 1, "impressions", 2**63),
+    ]
+
+    segments = landing.read("store_segments")
+    totals = store.engagement_totals(store.engagement_tallies(segments, RUN.app_id))
+    assert rows(totals, "impressions", "page_views") == [(None, 11), (4, 0)]
+    counted = store.first_time_downloads(store.download_tallies(segments, RUN.app_id))
+    assert rows(counted, "downloads") == [(None,), (5,)]
+    assert rows(store.traffic_sources(segments, RUN.app_id).groupBy("date").sum(*figures)) == stored
+    audit = rows(audit_store_instances(landing, warehouse, RUN), "role", "processing_date", "outcome", "overflow")
+    assert [row[2:] for row in audit] == [("stored", overflow) for overflow in (True, False, False, True)]
+
+
+def test_every_instance_is_accounted_for_in_whatever_order_days_are_loaded(land, warehouse):
+    landing = land(
+        store_segments=[
+            segment("Date|Counts", "2025-04-20|1", "2025-04-20|1"),
+            segment("Date|Counts", "2025-04-20|9", instance=2),
+            segment("Crashes", "3", name="App Crashes"),
+            engagement("Impressions", "50"),
+            segment("Date|Counts", "2025-04-20|2", processed="04-22"),
+            engagement("Apple ID|Impressions", "8|50", processed="04-22"),
+            segment("Date|Counts", "soon|2", processed="04-23"),
+            engagement("Impressions", "60", processed="04-23"),
+            segment("Date|Unknown column", "2025-04-23|2", processed="04-24"),
+            segment(processed="04-25"),
+        ]
+    )
+    for days in (DateRange(day("04-22")), DateRange(end=day("04-21")), DateRange(end=day("04-23"))):
+        loads.store_daily(landing, warehouse, replace(RUN, report_days=days))
+    audit = audit_store_instances(landing, warehouse, RUN)
+    assert rows(audit, "role", "day(processing_date)", "instance_no", "own_lines", "outcome", "day(date)") == [
+        ("downloads", 21, 1, 2, "overwritten", 20),
+        ("downloads", 21, 2, 1, "other_instance", None),
+        ("downloads", 22, 1, 1, "stored", 20),
+        ("downloads", 23, 1, 1, "no_date", None),
+        ("downloads", 24, 1, 1, "no_count_column", None),
+        ("downloads", 25, 1, 0, "no_lines", None),
+        ("engagement", 21, 1, 1, "stored", 20),
+        ("engagement", 22, 1, 0, "no_lines", None),
+        ("engagement", 23, 1, 1, "no_downloads", None),
+        ("none", 21, 1, 1, "other_report", None),
     ]
-    batch = loads.store_daily.batch(land(store_segments=segments), RUN)
-    assert rows(batch, "date", "downloads", "impressions") == [(day("04-20"), 5, None)]
