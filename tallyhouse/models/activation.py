@@ -1,10 +1,11 @@
-"""The chance of reaching full activation from each event, as an absorbing Markov chain.
+"""The chance of reaching full activation from each event, as an absorbing Markov chain that is kept sparse.
 
-The chain is solved by state elimination, in passes. A pass deals the event names out to blocks of bounded size.
-Each block works out, in a task of its own, where walks from its names leave it, and steps into those names are
-redirected there. When no name is left, the chances follow from the last pass back to the first.
+Names are dealt out to blocks of bounded size. In a sweep, each block solves its own equations in a task, by a Krylov
+iteration, given what is known so far of the names outside it. Sweeps raise both the chance to have won and the chance
+to have lost from 0. What those two lack of 1 therefore bounds the error, and sweeps go on until it is negligible.
 
-Nothing is iterated to a tolerance, so a cycle that walks hardly ever leave costs no more than any other.
+Long chains and cycles would cross blocks at every step. So while there is more than one block, the names whose
+removal adds no move are eliminated first. The chain never has more moves than were observed.
 """
 
 from __future__ import annotations
@@ -18,92 +19,64 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.operators.behavior import MILESTONES
 from tallyhouse.operators.paths import steps_to_goal
-from tallyhouse.operators.rows import literal_rows
+from tallyhouse.operators.rows import literal_rows, with_lookup
 from tallyhouse.session import checkpointed
 
-# The matrix of a block of this many names takes 16 MB.
-BLOCK_NAMES = 1000
+BLOCK_MOVES = 1_000_000
+TOLERANCE = 1e-10
+# A task keeps this many numbers of its search directions, 128 MB, before it starts its iteration afresh.
+_KRYLOV_NUMBERS = 1 << 24
+# Elimination ends with the first pass that leaves more than this share of the moves.
+_WORTHWHILE_SHARE = 0.97
+_CHANCES = {"event_name": "string", "won": "double", "lost": "double"}
 
 
-def activation_probability(events: DataFrame, goal: str = MILESTONES[-1], block_names: int = BLOCK_NAMES) -> DataFrame:
+def activation_probability(events: DataFrame, goal: str = MILESTONES[-1], block_moves: int = BLOCK_MOVES) -> DataFrame:
     """For each event name, its ``visits`` and the ``probability`` that a walk along observed steps reaches ``goal``.
 
-    A name that cannot reach the goal gets exactly 0. ``block_names`` changes the cost, not the result.
+    A name that cannot reach the goal gets exactly 0. ``block_moves`` changes the cost, not the result.
     """
-    steps = checkpointed(steps_to_goal(events, goal))
-    wins = f"double(IF(event_name = {literal(goal)}, steps, 0))"
-    moves = steps.select("event_name", "next_name", *named(weight="double(steps)", wins=wins))
+    steps, is_goal = checkpointed(steps_to_goal(events, goal)), f"event_name = {literal(goal)}"
+    moves = steps.select("event_name", "next_name", *named(weight="double(steps)", wins=f"IF({is_goal}, steps, 0D)"))
+    moves, eliminated, n_blocks = _thinned(_without_loops(moves), block_moves)
+
+    chances = _swept(moves, n_blocks).select("event_name", "won")
+    for ways_out in reversed(eliminated):
+        onward = with_lookup(ways_out, chances.toDF("next_name", "won"), ["next_name"])
+        known = onward.groupBy("event_name").agg(*named(won="sum(wins + weight * coalesce(won, 0))"))
+        chances = checkpointed(chances.union(known))
     visits = steps.groupBy("event_name").agg(*named(visits="sum(steps)"))
-    return visits.join(_chances(moves, block_names), "event_name")
+    probability = named(probability=f"IF({is_goal}, 1D, least(greatest(won, 0D), 1D))")
+    return visits.join(chances, "event_name").select("event_name", "visits", *probability)
 
 
-def _chances(moves: DataFrame, block_names: int) -> DataFrame:
-    """Solve a chain of weighted moves. One without a ``next_name`` ends the walk, and ``wins`` with that weight."""
-    passes = []
-    while n_names := moves.select("event_name").distinct().count():
-        n_blocks = math.ceil(n_names / block_names)
-        passes.append(checkpointed(_ways_out(moves, _independent_blocks(moves, n_blocks, seed=len(passes)))))
-        if n_blocks == 1:
-            break
-        moves = checkpointed(_redirected(moves, passes[-1]))
+def _without_loops(moves: DataFrame) -> DataFrame:
+    """Staying on a name changes no chance. A move without a ``next_name`` ends the walk, and ``wins`` in part."""
+    return moves.where("NOT event_name <=> next_name")
 
-    chances = literal_rows(moves.sparkSession, {"event_name": "string", "probability": "double"}, [])
-    chance = named(probability="least(sum(wins + weight * coalesce(probability, 0)), 1D)")
-    while passes:
-        onward = passes.pop().join(chances.withColumnRenamed("event_name", "next_name"), "next_name", "left")
-        chances = chances.union(onward.groupBy("event_name").agg(*chance))
-        chances = checkpointed(chances) if passes else chances
-    return chances
 
+def _thinned(moves: DataFrame, block_moves: int) -> tuple[DataFrame, list[DataFrame], int]:
+    """The moves that are left, the ways out of the names that each pass eliminated, and the blocks that are needed."""
+    eliminated, n_moves, n_before = [], moves.count(), math.inf
+    while block_moves < n_moves <= _WORTHWHILE_SHARE * n_before:
+        eliminated.append(checkpointed(_ways_out(moves, seed=len(eliminated))))
+        moves = checkpointed(_without_loops(_redirected(moves, eliminated[-1])))
+        n_moves, n_before = moves.count(), n_moves
+    return moves, eliminated, math.ceil(n_moves / block_moves) or 1
 
-def _independent_blocks(moves: DataFrame, n_blocks: int, seed: int) -> DataFrame:
-    """The names to eliminate, each with its ``block``, such that no move links two blocks.
 
-    Of two linked names in different blocks one waits: the busier by orders of magnitude, else that of the higher
-    block. So rare names go first, which adds few moves, and even among equally busy names a whole block goes.
-    """
-    own, other = (f"pmod(xxhash64({name}, {seed}), {n_blocks})" for name in ("event_name", "next_name"))
-    crossing = moves.where(f"next_name IS NOT NULL AND {own} != {other}")
-    ends = crossing.selectExpr("explode(array(event_name, next_name)) AS name")
-    busy = ends.groupBy("name").agg(*named(busy="floor(log(8, count(*)))"))
-    waiting = (
-        crossing.join(busy.toDF("event_name", "own_busy"), "event_name")
-        .join(busy.toDF("next_name", "other_busy"), "next_name")
-        .selectExpr(f"IF(array(own_busy, {own}) > array(other_busy, {other}), event_name, next_name) AS event_name")
-    )
-    return moves.select("event_name", *named(block=own)).distinct().join(waiting.distinct(), "event_name", "left_anti")
-
-
-def _ways_out(moves: DataFrame, blocks: DataFrame) -> DataFrame:
-    """For each name of ``blocks``, moves that lead straight out of its block, with weights that add up to 1."""
-
-    def last_names(block: pa.Table) -> pa.Table:
-        """The ``share`` of walks from each name for which each name is the last one inside the block.
-
-        This is Gauss-Jordan elimination without subtractions, which loses no precision and keeps zeros exact.
-        """
-        names = block["event_name"].unique()
-        place, size = {name: no for no, name in enumerate(names.to_pylist())}, len(names)
-        shares = np.zeros((size, 2 * size))
-        for name, inner, weight in zip(*block.select(["event_name", "inner_name", "weight"]).to_pydict().values()):
-            shares[place[name], place.get(inner, size + place[name])] = weight
-        for no in range(size):
-            shares[no, no] = 0
-            shares[no] /= shares[no].sum()
-            sources, targets = np.flatnonzero(shares[:, no]), np.flatnonzero(shares[no])
-            shares[np.ix_(sources, targets)] += np.outer(shares[sources, no], shares[no, targets])
-            shares[sources, no] = 0
-        starts, lasts = np.nonzero(shares[:, size:])
-        columns = {"start": names.take(starts), "event_name": names.take(lasts), "share": shares[starts, size + lasts]}
-        return pa.table(columns)
-
-    inner = blocks.selectExpr("event_name AS next_name", "event_name AS inner_name")
-    own = moves.join(blocks, "event_name").join(inner, "next_name", "left")
-    summed = own.groupBy("block", "event_name", "inner_name").agg(*named(weight="sum(weight)"))
-    lasts = summed.groupBy("block").applyInArrow(last_names, "start string, event_name string, share double")
-    leaving = own.where("inner_name IS NULL").select("*", *named(total="sum(weight) OVER (PARTITION BY event_name)"))
-    weights = named(weight="sum(share * weight / total)", wins="sum(share * wins / total)")
-    return lasts.join(leaving, "event_name").groupBy(*named(event_name="start"), "next_name").agg(*weights)
+def _ways_out(moves: DataFrame, seed: int) -> DataFrame:
+    """The moves, with weights that add up to 1, of names that are free to eliminate and not linked with each other."""
+    ends = moves.selectExpr("inline(array((event_name AS name, true AS leaves), (next_name AS name, false AS leaves)))")
+    degrees = ends.groupBy("name").agg(*named(n_out="count_if(leaves)", n_in="count_if(NOT leaves)"))
+    free = degrees.where("n_out > 0 AND n_in * n_out <= n_in + n_out").select("name")
+    linked = moves.join(free.toDF("event_name"), "event_name").join(free.toDF("next_name"), "next_name")
+    later = f"IF(xxhash64(event_name, {seed}) > xxhash64(next_name, {seed}), event_name, next_name)"
+    chosen = free.join(linked.select(*named(name=later)), "name", "left_anti").toDF("event_name")
+    own = moves.join(chosen, "event_name")
+    totals = own.groupBy("event_name").agg(*named(total="sum(weight)"))
+    shares = named(weight="weight / total", wins="wins / total")
+    return with_lookup(own, totals, ["event_name"]).select("event_name", "next_name", *shares)
 
 
 def _redirected(moves: DataFrame, ways_out: DataFrame) -> DataFrame:
@@ -112,3 +85,69 @@ def _redirected(moves: DataFrame, ways_out: DataFrame) -> DataFrame:
     detours = left.join(ways_out.toDF("next_name", "beyond", "share", "share_won"), "next_name", "left")
     weights = named(weight="sum(weight * coalesce(share, 1))", wins="sum(wins + weight * coalesce(share_won, 0))")
     return detours.groupBy("event_name", *named(next_name="IF(share IS NULL, next_name, beyond)")).agg(*weights)
+
+
+def _swept(moves: DataFrame, n_blocks: int) -> DataFrame:
+    """Sweep until the bound is met or, at the limit of floating point, no chance rises. One block needs one sweep."""
+    chances, open_before = literal_rows(moves.sparkSession, _CHANCES, []), math.inf
+    while True:
+        chances = checkpointed(_sweep(moves, chances, n_blocks))
+        most_open, all_open = chances.selectExpr("max(abs(1 - won - lost))", "sum(abs(1 - won - lost))").first()
+        if (most_open or 0) <= TOLERANCE or all_open >= open_before:
+            return chances
+        open_before = all_open
+
+
+def _sweep(moves: DataFrame, chances: DataFrame, n_blocks: int) -> DataFrame:
+    def solve_block(block: pa.Table) -> pa.Table:
+        """Conjugate residuals. Scaled by its visits, a chain that no name enters more than it leaves must converge."""
+        coded = pa.chunked_array([*block["event_name"].chunks, *block["inner_name"].chunks]).combine_chunks()
+        coded = coded.dictionary_encode()
+        size = len(coded.dictionary)
+        sources, targets = coded.indices.fill_null(-1).to_numpy().reshape(2, -1)
+        weights = block["weight"].to_numpy()
+        scale, inner = np.sqrt(np.bincount(sources, weights)), targets >= 0
+        rows, columns = sources[inner], targets[inner]
+        shares = weights[inner] / scale[rows] / scale[columns]
+
+        def times_matrix(vector: np.ndarray) -> np.ndarray:
+            return vector - np.bincount(rows, shares * vector[columns], size)
+
+        def improvement(residual: np.ndarray) -> np.ndarray:
+            directions, images = np.empty((2, max(2, min(size, _KRYLOV_NUMBERS // (2 * size))), size))
+            step, small = np.zeros(size), 1e-9 * np.linalg.norm(residual)
+            for done in range(len(directions)):
+                image = times_matrix(residual)
+                overlaps = images[:done] @ image
+                image -= overlaps @ images[:done]
+                length = np.linalg.norm(image)
+                if not length or np.linalg.norm(residual) <= small:
+                    break
+                directions[done], images[done] = (residual - overlaps @ directions[:done]) / length, image / length
+                amount = images[done] @ residual
+                step, residual = step + amount * directions[done], residual - amount * images[done]
+            return step
+
+        def solved(outcome: str) -> np.ndarray:
+            wanted = np.bincount(sources, block[outcome].to_numpy()) / scale
+            best, residual = np.zeros(size), wanted
+            while True:
+                better = best + improvement(residual)
+                if not np.linalg.norm(left := wanted - times_matrix(better)) < np.linalg.norm(residual):
+                    return best / scale
+                best, residual = better, left
+
+        return pa.table({"event_name": coded.dictionary, "won": solved("won"), "lost": solved("lost")})
+
+    own, other = (f"pmod(xxhash64({name}), {n_blocks})" for name in ("event_name", "next_name"))
+    placed = with_lookup(moves, chances.toDF("next_name", "won", "lost"), ["next_name"]).select(
+        "*", *named(block=own, inner_name=f"IF({own} = {other}, next_name, NULL)")
+    )
+    # All moves that leave a name's block become one row, so a name that leads everywhere swells no task.
+    outcomes = named(
+        weight="sum(weight)",
+        won="sum(IF(inner_name IS NULL, wins + weight * coalesce(won, 0), 0))",
+        lost="sum(CASE WHEN next_name IS NULL THEN weight - wins WHEN inner_name IS NULL THEN weight * lost END)",
+    )
+    summed = placed.groupBy("block", "event_name", "inner_name").agg(*outcomes).fillna(0)
+    return summed.groupBy("block").applyInArrow(solve_block, ", ".join(map(" ".join, _CHANCES.items())))

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from tallyhouse import Landing, Run
-from tallyhouse.models import churn, segments
+from tallyhouse.models import activation, churn, segments
 from tallyhouse.models.activation import activation_probability
 from tallyhouse.plans.analyses import segment_users
 from tallyhouse.queries import ads_sql, overview, store_sql, users
@@ -18,12 +18,12 @@ from tests.builders import day, event, micros, moment
 from tests.support import duck, rows
 
 
-@pytest.mark.parametrize("block_names", [1000, 1])
-def test_activation_chances_worked_out_by_hand(land, block_names):
+@pytest.mark.parametrize("block_moves", [1000, 1])
+def test_activation_chances_worked_out_by_hand(land, block_moves):
     journeys = {"u1": "a a b today_tab c", "u2": "a b", "u3": "a c c", "u4": "b today_tab", None: "c today_tab"}
     sent = [event(u, name, f"04-20 10:0{n}") for u in journeys for n, name in enumerate(journeys[u].split())]
     log = land(app_events=sent * 2).read("app_events")
-    assert rows(activation_probability(log, block_names=block_names)) == [
+    assert rows(activation_probability(log, block_moves=block_moves)) == [
         ("a", 4, pytest.approx(4 / 9)),
         ("b", 3, pytest.approx(2 / 3)),
         ("c", 2, 0),
@@ -47,13 +47,20 @@ def test_activation_chances_on_a_cycle(land):
     assert chances == pytest.approx({"a": 20 / 41, "b": 40 / 41, "today_tab": 1}, abs=1e-12)
 
 
-@pytest.mark.parametrize("block_names", [1000, 300])
-def test_activation_of_many_names_with_a_slow_cycle_solves_the_equations(land, block_names):
+@pytest.mark.parametrize("block_moves", [10_000, 400])
+def test_activation_of_many_names_with_a_slow_cycle_solves_the_equations(land, block_moves):
     draw, ring, hubs = random.Random(4), [f"ring{n}" for n in range(400)], [f"hub{n}" for n in range(12)]
     journeys = [ring * 20 + ["hub0", "today_tab"], ring * 20, ["lost", "lost too"] * 50]
     for n in range(300):
         journeys.append([*draw.choices(hubs, k=3), f"rare{n}", *draw.choices(hubs, k=2), *["today_tab"][: n % 2]])
 
+    solved = activation_probability(walked(land, journeys), block_moves=block_moves)
+    chances = dict(rows(solved, "event_name", "probability"))
+    assert chances == pytest.approx(densely_solved(journeys), abs=1e-10)
+    assert (chances["lost"], chances["today_tab"]) == (0, 1)
+
+
+def densely_solved(journeys):
     names = sorted({name for journey in journeys for name in journey})
     place = {name: no for no, name in enumerate([*names, None])}
     steps = np.zeros((len(names), len(place)))
@@ -61,12 +68,22 @@ def test_activation_of_many_names_with_a_slow_cycle_solves_the_equations(land, b
         for name, following in zip(journey, [*journey[1:], None]):
             steps[place[name], place[following]] += 1
     shares = steps[:, :-1] / steps.sum(axis=1, keepdims=True)
-    expected = np.linalg.solve(np.eye(len(names)) - shares, np.array(names) == "today_tab")
-
-    solved = activation_probability(walked(land, journeys), block_names=block_names)
-    chances = dict(rows(solved, "event_name", "probability"))
-    assert chances == pytest.approx(dict(zip(names, expected)), abs=1e-10)
-    assert (chances["lost"], chances["today_tab"]) == (0, 1)
+    return dict(zip(names, np.linalg.solve(np.eye(len(names)) - shares, np.array(names) == "today_tab")))
+
+
+@pytest.mark.parametrize(("n_names", "lengths", "block_moves"), [(3_000, [20], 100_000), (12, [1, 1, 2], 100)])
+def test_randomly_linked_names_are_solved_without_adding_moves(land, monkeypatch, n_names, lengths, block_moves):
+    def counting(moves, n_blocks, swept=activation._swept):
+        solved.extend([moves.count(), n_blocks])
+        return swept(moves, n_blocks)
+
+    draw, names, solved = random.Random(9), [f"name{number}" for number in range(n_names)], []
+    journeys = [draw.choices(names, k=draw.choice(lengths)) + ["today_tab"][: user % 2] for user in range(1_500)]
+    monkeypatch.setattr(activation, "_swept", counting)
+    chances = rows(activation_probability(walked(land, journeys), block_moves=block_moves), "event_name", "probability")
+    assert dict(chances) == pytest.approx(densely_solved(journeys), abs=1e-10)
+    observed = {step for journey in journeys for step in zip(journey, [*journey[1:], None])}
+    assert solved[0] <= len(observed) and solved[1] == (1 if n_names == 3_000 else 2)
 
 
 def test_segments_are_settled_and_beat_the_most_used_feature(land, warehouse):
