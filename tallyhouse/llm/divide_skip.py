@@ -19,6 +19,9 @@ from tallyhouse.llm.arrays import lengths_of, offsets_of, opens_run, owners_of,
 # The paper's coefficient in L = T / (mu * log2(longest list) + 1).
 _MU = 0.0085
 _PROBES_AT_ONCE = 1 << 15
+# A binary search costs about as much as reading this many entries of a list.
+_PROBE_COST = 8
+_MOST_WORDS = 32
 
 
 class InvertedIndex:
@@ -49,18 +52,55 @@ class InvertedIndex:
         n_long = min(threshold - 1, int(threshold / (_MU * math.log2(self.lengths[lists[-1]]) + 1)))
         short, long = np.split(lists, [len(lists) - n_long])
 
-        members = self.members[ranges(self.heads[short], self.lengths[short])]
-        wanted = eligible[members]
-        lengths = np.bincount(owners_of(self.lengths[short])[wanted], minlength=len(short))
-        candidates, overlaps = merge_skip(members[wanted], lengths, threshold - n_long)
+        candidates, overlaps = merge_skip(*self._narrowed(short, eligible), threshold - n_long)
         while True:
             hopeful = overlaps + len(long) >= required[candidates]
             candidates, overlaps = candidates[hopeful], overlaps[hopeful]
             if not len(candidates) or not len(long):
                 return candidates
             probed, long = np.split(long, [_PROBES_AT_ONCE // len(candidates) + 1])
-            probes = probed[:, None] * self.n_sets + candidates
-            overlaps += (self.entries.take(np.searchsorted(self.entries, probes), mode="clip") == probes).sum(axis=0)
+            overlaps += self._probe(probed, candidates).sum(axis=0)
+
+    def _narrowed(self, lists: np.ndarray, eligible: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The eligible members of ``lists`` end to end, and how many each has, by reading whichever side is shorter."""
+        numbers, lengths = np.flatnonzero(eligible), self.lengths[lists]
+        if len(numbers) * len(lists) * _PROBE_COST < lengths.sum():
+            is_on = self._probe(lists, numbers)
+            return np.broadcast_to(numbers, is_on.shape)[is_on], is_on.sum(axis=1)
+        members = self.members[ranges(self.heads[lists], lengths)]
+        wanted = eligible[members]
+        return members[wanted], np.bincount(owners_of(lengths)[wanted], minlength=len(lists))
+
+    def _probe(self, lists: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        """Whether each list holds each set, by binary search."""
+        probes = lists[:, None] * self.n_sets + numbers
+        return self.entries.take(np.searchsorted(self.entries, probes), mode="clip") == probes
+
+
+class Bitmaps:
+    """A few words per set that bound its overlap with any other, after Sandes, Teodoro and Melo.
+
+    Tokens that only one set has are left out. Each bit in which two bitmaps differ stands for at least one more token
+    that the two sets do not share.
+    """
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        _, tokens, n_holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        is_shared = n_holders[tokens] > 1
+        owners, tokens = owners_of(lengths_of(sets))[is_shared], tokens[is_shared]
+        self.sizes = np.bincount(owners, minlength=len(sets))
+        bits = np.zeros((len(sets), 64 * min(len(tokens) // (48 * len(sets)) + 1, _MOST_WORDS)), bool)
+        # The most frequent tokens get a bit each.
+        ranks = np.empty_like(n_holders)
+        ranks[np.argsort(-n_holders)] = np.arange(len(ranks))
+        bits[owners, ranks[tokens] % bits.shape[1]] = True
+        self.words = np.packbits(bits, axis=1).view(np.uint64).T.copy()
+
+    def most_overlap(self, number: int, n_others: int) -> np.ndarray:
+        """The most tokens that one set can share with each of the first ``n_others``."""
+        own, others = self.sizes[number], self.sizes[:n_others]
+        differing = np.bitwise_count(self.words[:, :n_others] ^ self.words[:, [number]]).sum(axis=0, dtype=np.int16)
+        return np.minimum(np.minimum(others, own), (others + own - differing) >> 1)
 
 
 def merge_skip(members: np.ndarray, lengths: np.ndarray, threshold: int) -> tuple[np.ndarray, np.ndarray]:

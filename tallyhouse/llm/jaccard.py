@@ -3,19 +3,21 @@
 1. *Screen.* A document can link only if enough of its shingles occur in another text. Most fail that, and cost
    nothing further. Documents with equal sets go on as one set.
 2. *Group.* With shingles ordered from rare to common, two sets that link share one of their first few. A set
-   joins the group of each such shingle's *anchor*, the least set to hold it. Near copies have few anchors.
+   joins the group of each such shingle's *anchor*, the least set to hold it. Near copies have few anchors. The
+   smaller set of a link has that shingle among its very first, and *leads* the group. A group without a leader,
+   like that of a stock line, is dropped.
 3. *Search.* Groups are cut into blocks of bounded size. A *tile* of one or two blocks builds inverted lists and
    runs a T-occurrence search (:mod:`tallyhouse.llm.divide_skip`) per set. It returns a row per set, never pairs.
    The bulk of a hot group, whose sets are proven to belong together, is not searched against itself.
 4. *Connect.* The tiles' local components are merged into global ones.
 
-Shingles, texts and sets are identified by 64-bit hashes. Apart from that nothing is approximate.
+Shingles are identified by 64-bit hashes and whole sets by 128-bit ones. Apart from that nothing is approximate.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -29,12 +31,18 @@ from tallyhouse.llm import postings as post
 from tallyhouse.llm.arrays import lengths_of, offsets_of, opens_run
 from tallyhouse.llm.batches import unused_name, utf8, with_computed
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.divide_skip import InvertedIndex
+from tallyhouse.llm.divide_skip import Bitmaps, InvertedIndex
 from tallyhouse.llm.words import Words
 from tallyhouse.llm.workspace import Store, workspace
 from tallyhouse.operators.rows import with_lookup
 from tallyhouse.session import checkpointed
 
+# A set is sent once to each block that it meets. So a group of this many blocks enlarges them before it takes more,
+# up to this many times their usual number of sets.
+_FEW_BLOCKS, _BLOCK_GROWTH = 8, 16
+# In each pass over a hot group, this many times as many of its blocks are searched against all as in the last.
+_SCOUT_GROWTH = 4
+
 
 @dataclass(frozen=True)
 class JoinSettings:
@@ -55,8 +63,8 @@ class JoinSettings:
         return Fraction(self.similarity).limit_denominator(1_000_000).as_integer_ratio()
 
 
-def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = True) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings(), count_links: bool = False) -> DataFrame:
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A document's set is its distinct runs of ``shingle_words`` words, with A to Z in lower case, or all its words
     as one shingle if it has fewer. Two documents link if their sets' intersection is at least ``similarity`` of
@@ -65,9 +73,9 @@ def jaccard_join(docs: DataFrame, settings: JoinSettings = JoinSettings(), count
     A null, empty or blank text has an empty set and links with nothing. Every row is a document: repeated rows
     link with each other, and rows without an id link like any other but never name a component.
 
-    Any number of light edits of one text, up to a fourteenth of its shingles each at a similarity of 0.75, have
-    their links counted in linear work. Each heavier edit is searched against all of them, spread over tiles.
-    Without ``count_links`` there is no ``n_links``, the components are the same, and that search is mostly spared.
+    Components need no search between sets that are already connected. Counts do: light edits of one text, up to a
+    fourteenth of its shingles each at a similarity of 0.75, are counted in linear work, but each heavier edit is
+    searched against all of them, spread over tiles.
     """
     counts = ["n_links"] if count_links else []
     return _join(docs, settings, count_links).select("doc_id", "n_shingles", "component_id", *counts)
@@ -94,14 +102,10 @@ def shingle_sets(texts: Sequence[bytes], shingle_words: int) -> list[np.ndarray]
     names, owners, _ = words.windows(shingle_words)
     sets = np.split(names.view(np.int64), offsets_of(np.bincount(owners, minlength=len(texts)))[1:-1])
     for short in np.flatnonzero((0 < words.counts) & (words.counts < shingle_words)):
-        sets[short] = np.array([_hash(b" ".join(texts[short].split()))])
+        sets[short] = np.array([xxhash.xxh3_64_intdigest(b" ".join(texts[short].split())) - (1 << 63)])
     return [shingles[opens_run(shingles)] for shingles in map(np.sort, sets)]
 
 
-def _hash(data: bytes | np.ndarray) -> int:
-    return xxhash.xxh3_64_intdigest(data) - (1 << 63)
-
-
 def _identity() -> list[Column]:
     return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_id")]
 
@@ -110,16 +114,18 @@ def _join(docs: DataFrame, settings: JoinSettings, count_links: bool) -> DataFra
     texts = docs.select(*_identity(), "text")
     with workspace(docs.sparkSession) as store:
         described = store(_screened(texts, store(_shared_counts(texts, settings)), settings))
-        sets = described.where("shingles IS NOT NULL").groupBy("set_id", "n_shingles")
-        sets = store(sets.agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
-        members = store(_group_members(sets, settings))
+        sets = described.where("shingles IS NOT NULL").groupBy("digest", "n_shingles")
+        sets = sets.agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
+        # Once stored, these numbers tell sets apart as surely as their digests do, in half the room.
+        sets = store(sets.withColumn("set_id", F.monotonically_increasing_id()))
+        members = store(_group_members(sets, settings, store))
         if count_links:
             found = store(_links(members, sets, settings, store))
             roots = connected_components(found.select("node", "root"), store)
             links = found.groupBy(F.col("node").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
         else:
             roots, links = _roots(members, sets, settings, store), None
-        return checkpointed(_per_document(described, roots, links))
+        return checkpointed(_per_document(described, sets.select("digest", "set_id"), roots, links))
 
 
 def _shared_counts(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -146,43 +152,58 @@ def _shared_counts(texts: DataFrame, settings: JoinSettings) -> DataFrame:
 
 
 def _screened(texts: DataFrame, shared: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each row with its set's id and size, and with the shingles too if the set may link with a different one."""
+    """Each row with its set's digest and size, and with the shingles too if the set may link with a different one."""
     above, below = settings.ratio
 
     def describe(column: pa.Array, n_shared: pa.Array) -> tuple:
         sets = shingle_sets(utf8(column), settings.shingle_words)
         sizes = lengths_of(sets)
         may_link = (sizes > 0) & (below * n_shared.fill_null(0).to_numpy() >= above * sizes)
-        ids = [_hash(shingles) if len(shingles) else None for shingles in sets]
-        return ids, sizes, [shingles if wanted else None for shingles, wanted in zip(sets, may_link)]
+        digests = [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
+        return digests, sizes, [shingles if wanted else None for shingles, wanted in zip(sets, may_link)]
 
-    results = "set_id long, n_shingles long, shingles array<long>"
+    results = "digest binary, n_shingles long, shingles array<long>"
     return with_computed(texts.join(shared, "text_id", "left"), describe, ["text", "n_shared"], results).drop("text")
 
 
-def _group_members(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """A row per set and anchor of its prefix, with all the set's anchors and itself as its ``root`` so far."""
+def _group_members(sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
+    """A row per set and ``anchor`` of its prefix, with the ``share`` of it from there on and whether it ``leads``."""
     above, below = settings.ratio
     entries = sets.select("set_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("length"), F.min("set_id").alias("anchor"))
+    lists = entries.groupBy("shingle").agg(F.count("*").alias("length"), _anchor(settings.block_sets))
     shared = with_lookup(entries, lists.where("length > 1"), ["shingle"]).dropna(subset="length")
     ties = shared.groupBy("set_id", "n_shingles", "length", "anchor")
     # The rarest shingle that two sets share has their whole overlap from itself onwards.
     onwards = F.sum("count").over(Window.partitionBy("set_id").orderBy(F.desc("length"), F.desc("anchor")))
     prefixes = ties.count().withColumn("onwards", onwards).where(f"{below} * onwards >= {above} * n_shingles")
-    anchors = prefixes.groupBy("set_id", "n_shingles").agg(F.collect_set("anchor").alias("anchors"))
-    return anchors.select("*", F.explode("anchors").alias("anchor"), F.col("set_id").alias("root"))
+    leads = F.expr(f"{above + below} * max(onwards) >= {2 * above} * n_shingles AS leads")
+    share = F.expr("max(onwards) / n_shingles AS share")
+    members = store(prefixes.groupBy("set_id", "n_shingles", "anchor").agg(leads, share))
+    groups = members.groupBy("anchor").agg(F.expr("count(*) > 1 AND bool_or(leads) AS is_led"))
+    return with_lookup(members, groups, ["anchor"]).where("is_led").drop("is_led")
+
+
+def _anchor(block_sets: int) -> Column:
+    """What the lists of one group have in common. Lists of much the same sets should share it, and no others.
+
+    That is their least set. Unrelated lists meet in it too, so those of which a few would fill a block must also
+    agree in their greatest set, and longer ones in their order of length.
+    """
+    middling = f"IF(count(*) BETWEEN {block_sets // _BLOCK_GROWTH} AND {block_sets}, max(set_id), -1)"
+    order_of_length = f"greatest(ceil(log(4, count(*) / {block_sets})), 0)"
+    return F.expr(f"xxhash64(min(set_id), {middling}, {order_of_length}) AS anchor")
 
 
 def _links(members: DataFrame, sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """Rows of ``node``, a ``root`` that it is connected with, and ``n_links``, which sum to its links to other sets."""
     cliques = store(_cliques(members, sets, settings, store))
+    members = members.withColumn("anchors", F.collect_list("anchor").over(Window.partitionBy("set_id")))
     members = members.join(cliques.selectExpr("node AS set_id", "root AS clique"), "set_id", "left")
     sizes = members.dropna(subset="clique").groupBy("anchor", "clique").count().where("count > 1")
     bulks = sizes.groupBy("anchor").agg(F.max(F.struct("count", "clique"))["clique"].alias("bulk"))
     members = with_lookup(members, bulks, ["anchor"]).withColumn("root", F.coalesce("clique", "set_id"))
     members = store(members.withColumn("is_open", F.expr("root IS DISTINCT FROM bulk")))
-    return cliques.unionByName(_search(members, sets, settings, count_links=True))
+    return cliques.unionByName(_search(members, sets, settings, _count_links))
 
 
 def _cliques(members: DataFrame, sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
@@ -214,103 +235,151 @@ def _cliques(members: DataFrame, sets: DataFrame, settings: JoinSettings, store:
 def _roots(members: DataFrame, sets: DataFrame, settings: JoinSettings, store: Store) -> DataFrame:
     """The components, without searching between sets that are known to be connected.
 
-    One block of each group is searched against all, which connects the bulk of a large group. Then only the sets
-    outside its largest component are.
+    One block of each group's leaders, with the one that shares most, is searched against all and leaves the group.
+    That connects the bulk of a large group. Of the sets outside its largest component ever more blocks follow, until
+    none is left.
     """
-    blocks = members.groupBy("anchor").agg(_block_count(F.lit(True), settings).alias("n_blocks"))
-    members = with_lookup(members, blocks, ["anchor"])
-    scouts = members.withColumn("is_open", F.expr("pmod(set_id, n_blocks) = 0"))
-    roots = connected_components(_search(scouts, sets, settings, count_links=False).drop("n_links"), store)
-
-    large = members.where("n_blocks > 1").drop("root").join(roots, F.col("set_id") == F.col("node"), "left")
-    large = store(large.withColumn("root", F.coalesce("root", "set_id")).drop("node"))
-    sizes = large.groupBy("anchor", "root").count()
-    split = sizes.groupBy("anchor").agg(F.max(F.struct("count", "root"))["root"].alias("bulk"), F.count("*").alias("n"))
-    split = store(split.where("n > 1").drop("n"))
-    if split.isEmpty():
-        return roots
-    strays = large.join(split, "anchor").withColumn("is_open", F.expr("root != bulk"))
-    return connected_components(roots.union(_search(strays, sets, settings, count_links=False).drop("n_links")), store)
-
-
-def _block_count(counted: Column, settings: JoinSettings) -> Column:
-    by_sets = F.count_if(counted) / settings.block_sets
+    members = members.withColumns({"root": F.col("set_id"), "is_due": F.col("leads")})
+    roots, n_scouts = members.selectExpr("set_id AS node", "root").limit(0), 1
+    while not members.isEmpty():
+        blocks = members.groupBy("anchor").agg(
+            _block_count(F.col("is_due"), settings).alias("n_blocks"),
+            F.expr("max(struct(is_due, share, set_id)).set_id AS centre"),
+        )
+        is_open = F.expr(f"is_due AND (set_id = centre OR pmod(xxhash64(set_id, {n_scouts}), n_blocks) < {n_scouts})")
+        members = store(with_lookup(members, blocks, ["anchor"]).withColumn("is_open", is_open))
+        roots = connected_components(roots.union(_search(members, sets, settings, _connect).drop("n_links")), store)
+
+        left = members.where(f"n_blocks > {n_scouts} AND NOT is_open").drop("n_blocks", "centre", "is_open", "root")
+        left = left.join(roots.toDF("set_id", "root"), "set_id", "left")
+        left = left.withColumn("root", F.coalesce("root", "set_id"))
+        parts = left.groupBy("anchor", "root").agg(F.count("*").alias("size"), F.bool_or("leads").alias("leads"))
+        bulks = parts.groupBy("anchor").agg(
+            F.max(F.struct("size", "root", "leads")).alias("bulk"), F.expr("count(*) > 1 AND bool_or(leads) AS goes_on")
+        )
+        is_due = F.expr("root != bulk.root AND (leads OR bulk.leads)")
+        members = with_lookup(left, bulks, ["anchor"]).where("goes_on").withColumn("is_due", is_due)
+        members, n_scouts = store(members.drop("bulk", "goes_on")), n_scouts * _SCOUT_GROWTH
+    return roots
+
+
+def _block_count(counted: Column, settings: JoinSettings, growth: Column | int = 1) -> Column:
+    by_sets = F.count_if(counted) / (settings.block_sets * growth)
     by_shingles = F.sum(F.when(counted, F.col("n_shingles")).otherwise(0)) / settings.block_shingles
     return F.ceil(F.greatest(by_sets, by_shingles))
 
 
-def _search(members: DataFrame, sets: DataFrame, settings: JoinSettings, count_links: bool) -> DataFrame:
+def _search(
+    members: DataFrame, sets: DataFrame, settings: JoinSettings, search: Callable[[_Tile], np.ndarray]
+) -> DataFrame:
     """Search, tile by tile, between members of a group that differ in ``root``, if at least one ``is_open``."""
     is_open = F.col("is_open")
+    growth = F.expr(f"least(greatest(count(*) / {_FEW_BLOCKS * settings.block_sets}, 1), {_BLOCK_GROWTH})")
     shapes = members.groupBy("anchor").agg(
         F.count("*").alias("n_sets"),
-        _block_count(is_open, settings).alias("n_open"),
-        _block_count(~is_open, settings).alias("n_closed"),
+        _block_count(is_open, settings, growth).alias("n_open"),
+        _block_count(~is_open, settings, growth).alias("n_closed"),
     )
     block = "if(is_open, pmod(xxhash64(set_id), n_open), n_open + pmod(xxhash64(set_id), n_closed))"
     tiles = (
         with_lookup(members, shapes, ["anchor"])
         .where("n_sets > 1 AND n_open > 0")
         .withColumn("block", F.expr(block))
-        .join(sets.drop("n_shingles"), "set_id")
+        .join(sets.select("set_id", "copies", "shingles"), "set_id")
         .withColumn("partner", F.expr("explode(sequence(0, n_open + if(is_open, n_closed, 0) - 1))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("anchor", "low", "high", "block", "set_id", "root", "copies", "anchors", "shingles")
     )
+    for_counts = ["copies", "anchors"] if search is _count_links else []
+    tiles = tiles.select("anchor", "low", "high", "block", "set_id", "root", "shingles", *for_counts)
 
-    def search_tile(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile.sort_by("block"), settings.ratio, count_links)
+    def search_tile(rows: pa.Table) -> pa.Table:
+        tile = _Tile(rows, settings.ratio)
+        n_links = search(tile)
+        return pa.table({"node": tile.rows["set_id"], "root": tile.roots, "n_links": n_links}).filter(n_links > 0)
 
     return tiles.groupBy("anchor", "low", "high").applyInArrow(search_tile, "node long, root long, n_links long")
 
 
-def _search_tile(tile: pa.Table, ratio: tuple[int, int], count_links: bool) -> pa.Table:
-    """Index the lower block and query it with the higher one, or a lone block with itself."""
-    above, below = ratio
-    anchor, low, high = (tile[name][0].as_py() for name in ("anchor", "low", "high"))
-    blocks, copies, given_roots = (tile[name].to_numpy() for name in ("block", "copies", "root"))
-    sets, roots = list(tile["shingles"].to_numpy()), given_roots.copy()
-    sizes, n_links = lengths_of(sets), np.zeros(len(sets), np.int64)
-    n_indexed = np.count_nonzero(blocks == low)
-    queries = np.flatnonzero(blocks == high) if n_indexed else ()
-    index = InvertedIndex(sets[:n_indexed]) if len(queries) else None
-
-    # Two sets may meet in several groups. The one with the least anchor answers for them.
-    lesser_anchors = [[other for other in anchors if other < anchor] for anchors in tile["anchors"].to_pylist()]
-    holders = defaultdict(list)
-    for number in range(n_indexed):
+class _Tile:
+    """The lower block is indexed and queried with the higher one, or a lone block with itself."""
+
+    def __init__(self, rows: pa.Table, ratio: tuple[int, int]):
+        self.rows, self._ratio = rows.sort_by("block"), ratio
+        blocks, low, high = (self.rows[name].to_numpy() for name in ("block", "low", "high"))
+        self.roots = self.rows["root"].to_numpy().copy()
+        self.n_indexed = np.count_nonzero(blocks == low)
+        self.queries = np.flatnonzero(blocks == high) if self.n_indexed else ()
+        self._sets = list(self.rows["shingles"].to_numpy())
+        self._sizes = lengths_of(self._sets)
+        self._index = InvertedIndex(self._sets[: self.n_indexed]) if len(self.queries) else None
+        self._bitmaps = Bitmaps(self._sets)
+
+    def spare_overlap(self, query: int) -> np.ndarray:
+        """By how much each earlier indexed set might exceed the overlap that it needs; negative if it cannot link."""
+        spare = self._bitmaps.most_overlap(query, self.n_indexed) - self._required(query)
+        spare[query:] = -1
+        return spare
+
+    def link(self, query: int, eligible: np.ndarray) -> np.ndarray:
+        """The ``eligible`` sets that link with ``query``. They all get one root."""
+        linked = self._index.search(self._sets[query], self._required(query), eligible)
+        if len(linked):
+            joining = np.unique(np.append(self.roots[linked], self.roots[query]))
+            self.roots[np.isin(self.roots, joining, kind="sort")] = joining[0]
+        return linked
+
+    def _required(self, query: int) -> np.ndarray:
+        above, below = self._ratio
+        return -(-above * (self._sizes[: self.n_indexed] + self._sizes[query]) // (above + below))
+
+
+def _connect(tile: _Tile) -> np.ndarray:
+    """One link to a component is enough, so the likeliest set is tried first and then only those still apart."""
+    n_links = np.zeros(len(tile.roots), np.int64)
+    for query in tile.queries:
+        spare = tile.spare_overlap(query)
+        for is_first_try in (True, False):
+            eligible = (spare >= 0) & (tile.roots[: tile.n_indexed] != tile.roots[query])
+            if not eligible.any():
+                break
+            if is_first_try:
+                eligible = np.arange(tile.n_indexed) == np.where(eligible, spare, -1).argmax()
+            linked, spare[eligible] = tile.link(query, eligible), -1
+            n_links[linked] += 1
+            n_links[query] += len(linked)
+    return n_links
+
+
+def _count_links(tile: _Tile) -> np.ndarray:
+    """Two sets may meet in several groups. The one with the least anchor answers for them."""
+    anchor, copies, given_roots = tile.rows["anchor"][0].as_py(), tile.rows["copies"].to_numpy(), tile.roots.copy()
+    lesser_anchors = [[other for other in anchors if other < anchor] for anchors in tile.rows["anchors"].to_pylist()]
+    holders, n_links = defaultdict(list), np.zeros(len(copies), np.int64)
+    for number in range(tile.n_indexed):
         for other in lesser_anchors[number]:
             holders[other].append(number)
 
-    for query in queries:
-        required = -(-above * (sizes[:n_indexed] + sizes[query]) // (above + below))
-        eligible = required <= np.minimum(sizes[:n_indexed], sizes[query])
-        eligible[query:] = False
-        if count_links:
-            eligible &= given_roots[:n_indexed] != given_roots[query]
-            for other in lesser_anchors[query]:
-                eligible[holders[other]] = False
-        else:
-            eligible &= roots[:n_indexed] != roots[query]
-        linked = index.search(sets[query], required, eligible)
-        if len(linked):
-            n_links[linked] += copies[query]
-            n_links[query] += copies[linked].sum()
-            joining = np.append(roots[linked], roots[query])
-            roots[np.isin(roots, joining)] = joining.min()
-    return pa.table({"node": tile["set_id"], "root": roots, "n_links": n_links}).filter(n_links > 0)
-
-
-def _per_document(described: DataFrame, roots: DataFrame, links: DataFrame | None) -> DataFrame:
-    sets = described.dropna(subset="set_id").groupBy("set_id")
-    sets = sets.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
-    sets = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    for query in tile.queries:
+        eligible = (tile.spare_overlap(query) >= 0) & (given_roots[: tile.n_indexed] != given_roots[query])
+        for other in lesser_anchors[query]:
+            eligible[holders[other]] = False
+        linked = tile.link(query, eligible)
+        n_links[linked] += copies[query]
+        n_links[query] += copies[linked].sum()
+    return n_links
+
+
+def _per_document(described: DataFrame, ids: DataFrame, roots: DataFrame, links: DataFrame | None) -> DataFrame:
+    searched = ids.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    searched = searched if links is None else searched.join(links, "set_id", "left")
+    sets = described.dropna(subset="digest").groupBy("digest")
+    sets = sets.agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies")).join(searched, "digest", "left")
     if links is not None:
-        sets = sets.join(links, "set_id", "left").withColumn("n_links", F.expr("copies - 1 + coalesce(n_links, 0)"))
-    sets = sets.withColumn("root", F.coalesce("root", "set_id"))
+        sets = sets.withColumn("n_links", F.expr("copies - 1 + coalesce(n_links, 0)"))
+    sets = sets.withColumn("root", F.expr("coalesce(string(root), string(set_id), hex(digest))")).drop("set_id")
     sets = with_lookup(sets, sets.groupBy("root").agg(F.min("least_id").alias("component_id")), ["root"])
 
-    rows = described.select("doc_id", "text_id", "n_shingles", "set_id")
-    with_words = with_lookup(rows.dropna(subset="set_id"), sets.drop("root", "least_id", "copies"), ["set_id"])
-    blank = rows.where("set_id IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
+    rows = described.select("doc_id", "text_id", "n_shingles", "digest")
+    with_words = with_lookup(rows.dropna(subset="digest"), sets.drop("root", "least_id", "copies"), ["digest"])
+    blank = rows.where("digest IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
     return with_words.unionByName(blank.select(with_words.columns))

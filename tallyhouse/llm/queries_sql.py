@@ -24,8 +24,7 @@ WITH RECURSIVE split AS (
     SELECT other, origin FROM reached JOIN links ON one = doc_id WHERE origin < other
 )
 SELECT doc_id, n AS n_shingles,
-       (SELECT min(origin) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+       (SELECT min(origin) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

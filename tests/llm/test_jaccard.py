@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyhouse.llm import jaccard
 from tallyhouse.llm.arrays import lengths_of
 from tallyhouse.llm.components import connected_components
-from tallyhouse.llm.divide_skip import InvertedIndex, merge_skip
+from tallyhouse.llm.divide_skip import Bitmaps, InvertedIndex, merge_skip
 from tallyhouse.llm.jaccard import JoinSettings, drop_near_duplicates, jaccard_join, shingle_sets
 from tallyhouse.llm.workspace import workspace
 from tests.llm.plain import ODD_TEXTS, jaccard_rows, prose, shingles_of
@@ -61,6 +62,22 @@ def test_hashed_shingles_overlap_as_the_words_do(texts):
     assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in spelt for b in spelt]
 
 
+@settings(deadline=None)
+@given(st.lists(st.sets(st.integers(0, 400), min_size=1, max_size=60), min_size=1, max_size=40))
+def test_bitmaps_never_understate_an_overlap(sets):
+    bitmaps = Bitmaps([np.array(sorted(tokens)) for tokens in sets])
+    for number, own in enumerate(sets):
+        assert all(bitmaps.most_overlap(number, number) >= [len(own & other) for other in sets[:number]])
+
+
+def test_few_eligible_sets_are_found_on_long_lists():
+    rng = np.random.default_rng(0)
+    sets = [np.flatnonzero(rng.random(50) < 0.8) for _ in range(300)]
+    found = InvertedIndex(sets).search(sets[0], np.full(300, 32), np.arange(300) % 20 == 1)
+    expected = [number for number in range(1, 300, 20) if len(np.intersect1d(sets[0], sets[number])) >= 32]
+    assert list(found) == expected and 0 < len(expected) < 15
+
+
 def test_components_of_a_shuffled_chain_and_a_hub(spark):
     chain = random.Random(1).sample(range(100, 160), 60)
     edges = [*zip(chain, chain[1:]), *((50, leaf) for leaf in range(10, 40)), (7, 7)]
@@ -78,16 +95,17 @@ def test_threshold_case_short_texts_and_a_very_long_pair(corpus):
         *ODD_TEXTS,
         *ODD_TEXTS,
     ]
-    joined = rows(jaccard_join(corpus(texts)))
+    joined = rows(jaccard_join(corpus(texts), count_links=True))
     assert joined[:5] == [(0, 3, 0, 1), (1, 4, 0, 2), (2, 5, 0, 1), (3, 2, 3, 0), (4, 3, 4, 0)]
     assert joined == jaccard_rows(texts)
+    assert rows(jaccard_join(corpus(texts))) == [row[:3] for row in joined]
 
 
 @pytest.mark.parametrize(("words", "similarity"), [(5, "0.75"), (2, "0.8")])
 def test_groups_cut_into_many_tiles_lose_and_double_no_link(corpus, words, similarity):
     texts, small_blocks = drifting_copies(words), JoinSettings(words, float(similarity), block_sets=4)
     expected = jaccard_rows(texts, words, similarity)
-    assert rows(jaccard_join(corpus(texts), small_blocks)) == expected
+    assert rows(jaccard_join(corpus(texts), small_blocks, count_links=True)) == expected
     leaders = [(doc,) for doc, _, component, _ in expected if doc == component]
     assert rows(drop_near_duplicates(corpus(texts), small_blocks), "doc_id") == leaders
 
@@ -105,7 +123,7 @@ def test_links_of_a_hot_group_are_exact_on_both_sides_of_what_its_core_proves(co
     words, others = ([f"{letter}{number}" for number in range(70)] for letter in "ab")
     texts = [text for n_edits in (0, 1, 4, 5, 6, 9) for text in edits_of(words, n_edits, 12)]
     texts += [*texts[::5], *edits_of(words[:62] + others[:8], 1, 20), *edits_of(others, 2, 20)]
-    assert rows(jaccard_join(corpus(texts), JoinSettings(1, block_sets=8))) == jaccard_rows(texts, 1)
+    assert rows(jaccard_join(corpus(texts), JoinSettings(1, block_sets=8), count_links=True)) == jaccard_rows(texts, 1)
 
 
 def test_light_edits_of_one_text_are_not_searched_against_each_other(corpus, monkeypatch):
@@ -116,15 +134,47 @@ def test_light_edits_of_one_text_are_not_searched_against_each_other(corpus, mon
         return search(members, *others, **options)
 
     monkeypatch.setattr(jaccard, "_search", counting)
-    joined = jaccard_join(corpus(list(edits_of(prose(200, 3), 2, 2_000))))
+    joined = jaccard_join(corpus(list(edits_of(prose(200, 3), 2, 2_000))), count_links=True)
     assert set(rows(joined, "component_id", "n_links")) == {(0, 1_999)}
     assert searched == [0]
 
 
+def stock_pages(n_pages, n_lines=60, per_page=10):
+    rng, lines = random.Random(0), [" ".join(prose(20, number)) for number in range(n_lines)]
+    return ["\n".join(rng.sample(lines, per_page)) for _ in range(n_pages)]
+
+
+@pytest.fixture
+def searches(monkeypatch):
+    """For each pass of the search, the size of its largest group and how many of those sets met all the others."""
+
+    def recording(members, *others, search=jaccard._search):
+        passes.append(max(rows(members.groupBy("anchor").agg(F.count("*"), F.count_if("is_open")).drop("anchor"))))
+        return search(members, *others)
+
+    passes = []
+    monkeypatch.setattr(jaccard, "_search", recording)
+    return passes
+
+
+def test_sparse_links_among_heavy_edits_and_stock_pages_are_all_found_over_several_passes(corpus, searches):
+    texts = [*edits_of(prose(200, 3), 4, 600), *stock_pages(300, n_lines=12)]
+    expected = [row[:3] for row in jaccard_rows(texts)]
+    assert rows(jaccard_join(corpus(texts), JoinSettings(block_sets=8))) == expected
+    assert len(searches) > 2 and 50 < len({component for *_, component in expected}) < 800
+
+
+def test_a_stock_line_that_links_nothing_forms_no_group(corpus, searches):
+    assert jaccard_join(corpus(stock_pages(4_000))).where("doc_id != component_id").count() == 0
+    ((largest_group, _),) = searches
+    pages_per_line = 4_000 * 10 / 60
+    assert largest_group < pages_per_line / 2
+
+
 def test_repeated_rows_shared_ids_and_missing_ids(corpus):
     one, other, third = (" ".join(prose(30, seed)) for seed in range(3))
     docs = corpus([one, one, other, one, third, None, None], ids=[5, 5, 5, None, None, 8, 8])
-    linked = rows(jaccard_join(docs), "doc_id", "component_id", "n_links")
+    linked = rows(jaccard_join(docs, count_links=True), "doc_id", "component_id", "n_links")
     assert linked == [(None, None, 0), (None, 5, 2), (5, 5, 0), (5, 5, 2), (5, 5, 2), (8, 8, 0), (8, 8, 0)]
     kept = rows(drop_near_duplicates(docs), "doc_id", "text")
     assert Counter(kept) == Counter([(None, third), (5, one), (5, other), (8, None)])

@@ -55,8 +55,8 @@ def test_other_columns_pass_through_unless_a_result_replaces_them(crowded, name)
 
 
 def test_the_join_ignores_other_columns(crowded):
-    assert sorted(row.component_id for row in jaccard_join(crowded).collect()) == [0, 1]
-    assert sorted(jaccard_join(crowded, count_links=False).collect()) == [(0, 76, 0), (1, 76, 1)]
+    assert sorted(row.component_id for row in jaccard_join(crowded, count_links=True).collect()) == [0, 1]
+    assert sorted(jaccard_join(crowded).collect()) == [(0, 76, 0), (1, 76, 1)]
 
 
 @pytest.mark.parametrize("name", OPERATORS)
