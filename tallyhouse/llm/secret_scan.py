@@ -24,11 +24,13 @@ class SecretRule:
     """A ``kind`` of secret: the leftmost, longest, non-overlapping matches of ``pattern`` in a text's UTF-8 bytes.
 
     A match that does not also match ``confirm`` from end to end is dropped, but its bytes are not searched again.
+    ``opening`` is a simpler pattern that matches at just the same starts. It keeps the combined automaton small.
     """
 
     kind: str
     pattern: str
     confirm: str | None = None
+    opening: str | None = None
 
 
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]"""
@@ -39,9 +41,23 @@ GENERIC_RULES = (
     SecretRule("access", "AKIA[A-Z0-9]{12,}"),
     SecretRule("hex", "[0-9a-f]{32,}"),
 )
+
+_KEY_BEGIN, _KEY_END = (f"-----{word} [A-Z0-9 ]*PRIVATE KEY( BLOCK)?-----" for word in ("BEGIN", "END"))
+# With the backslash, a line of base 64 runs on through the escaped line breaks of a JSON string.
+_KEY_LINE = r"[A-Za-z0-9+/=\\]+"
+_KEY_HEADER = r"(Proc-Type|DEK-Info|Version|Comment): [^\r\n\\\"]*"
+# Around a line break may stand the quotes, commas and margins of source code and mail.
+_KEY_BREAK = r"""[ \t"',+]*[\r\n][\s"'+>#*]*"""
+# A key is whatever stands between its two marks or, if one is missing, the lines of base 64 next to the other.
+_WHOLE_KEY = f"{_KEY_BEGIN}(-{{0,4}}[^-])*{_KEY_END}"
+_KEY_WITHOUT_END = f"{_KEY_BEGIN}(({_KEY_BREAK})?({_KEY_LINE}|{_KEY_HEADER})| [A-Za-z0-9+/=]{{16}})*"
+_KEY_WITHOUT_BEGIN = f"({_KEY_LINE}({_KEY_BREAK})?)+{_KEY_END}"
+
 # The published formats of common keys and tokens.
 FORMAT_RULES = (
-    SecretRule("pem", r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]*-----END [A-Z ]*PRIVATE KEY-----)?"),
+    SecretRule(
+        "pem", f"{_WHOLE_KEY}|{_KEY_WITHOUT_END}|{_KEY_WITHOUT_BEGIN}", opening=f"{_KEY_BEGIN}|{_KEY_WITHOUT_BEGIN}"
+    ),
     SecretRule("jwt", r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+"),
     SecretRule("bearer", r"Bearer [\w.~+/-]+=*", confirm=".{27,}"),
     SecretRule("login", r"://[\w.%-]+:[^\s/@]+@"),
@@ -105,7 +121,7 @@ class Scanner:
     """The compiled form of some rules."""
 
     def __init__(self, rules: Sequence[SecretRule]):
-        self.combined = Automaton([rule.pattern for rule in rules], backward_search=True)
+        self.combined = Automaton([rule.opening or rule.pattern for rule in rules], backward_search=True)
         self.matchers = [Automaton([rule.pattern]) for rule in rules]
         self.confirmers = [rule.confirm and Automaton([rule.confirm]) for rule in rules]
 

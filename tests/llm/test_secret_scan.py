@@ -3,6 +3,9 @@
 Every credential in this file is made up for the test.
 """
 
+import base64
+import json
+import random
 import re
 from itertools import product
 
@@ -10,6 +13,7 @@ import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tallyhouse.llm.automata import Automaton
 from tallyhouse.llm.secret_scan import GENERIC_RULES, Scanner, find_secrets, redact_secrets
 from tests.llm.plain import ODD_TEXTS, generic_secrets
@@ -105,3 +109,22 @@ def test_redaction_replaces_overlapping_matches_once(corpus):
     texts = [f"é token={HEX}, then {HEX}", HEX, *ODD_TEXTS]
     redacted = rows(redact_secrets(corpus(texts), placeholder="█"), "doc_id", "text")
     assert redacted == list(enumerate(["é █, then █", "█", *ODD_TEXTS]))
+
+
+def test_no_line_of_a_private_key_survives_in_any_of_its_forms(spark, corpus):
+    lines = base64.encodebytes(random.Random(0).randbytes(57 * 3 + 5)).decode().split()
+    begin, end = (f"-----{word} RSA PRIVATE KEY-----" for word in ("BEGIN", "END"))
+    encrypted = [begin, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B2C3D", "", *lines]
+    armoured = ["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: made up 1.0", "", *lines, "=abcd"]
+    keys = [[begin, *lines, end], [begin, *lines], [*lines, end], [*encrypted, end], encrypted, armoured]
+    styles = [
+        "\n".join,
+        "\r\n    ".join,
+        "\n> ".join,
+        '\\n" +\n  "'.join,
+        lambda key: json.dumps("\n".join(key))[1:-1].replace("/", "\\/"),
+    ]
+    written = [style(key) for key in keys for style in styles] + [" ".join(keys[0]), " ".join(keys[1][:-1])]
+    docs = corpus([f"The key is: ({key}). Keep it safe." for key in written])
+    for redacted in (redact_secrets(docs), corpus_pipeline.redact(spark, docs, "")):
+        assert rows(redacted, "text") == len(written) * [("The key is: ([REDACTED]). Keep it safe.",)]
