@@ -4,9 +4,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import MixSettings, mix_sources, plan_mix
-from tallyhouse.llm.queries import cycling_weights
+from tallyhouse.llm.queries import cycling_weights, source_mix
 from tests.llm.plain import water_filled, words_of
 from tests.support import rows
 
@@ -43,3 +44,16 @@ def test_the_seed_picks_other_documents_for_the_same_total(corpus):
     docs = corpus(200 * ["one two"])
     first, second = (rows(mix_sources(docs, {"web": 1}, MixSettings(budget=100, seed=seed))) for seed in (1, 2))
     assert len(first) == len(second) == 50 and len(set(first) & set(second)) < 25
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_documents_that_do_not_fit_are_passed_over(corpus, seed):
+    docs = corpus(30 * ["long " * 1_000] + 300 * ["one two three"])
+    planned = plan_mix(docs, {"web": 1}, MixSettings(budget=2_500, seed=seed))
+    assert abs(planned.selectExpr("sum(copies * size)").first()[0] - 2_500) <= 1
+
+
+def test_small_sources_of_the_sample_come_near_their_targets(spark, data_root):
+    sources = source_mix(spark, str(data_root / "sf0.01")).groupBy("source", "target")
+    for _, target, taken, shortest in rows(sources.agg(F.sum("taken"), F.min("size"))):
+        assert abs(taken - target) <= max(0.02 * target, shortest)
