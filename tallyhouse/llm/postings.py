@@ -23,6 +23,9 @@ from tallyhouse.llm.arrays import opens_run, paired, repeated_places
 from tallyhouse.llm.batches import slices
 
 POSTING = np.dtype([("name", "<u8"), ("doc", "<i8"), ("version", "<i4"), ("place", "<i4"), ("standing", "u1")])
+# A posting whose window is told from others by 128 bits.
+WIDE_POSTING = np.dtype([*POSTING.descr, ("second_name", "<u8")])
+_LAYOUTS = {layout.itemsize: layout for layout in (POSTING, WIDE_POSTING)}
 # What is known of a posting so far: no other document has its window, only later ones do, or an earlier one does.
 ALONE, FIRST, LATER = 0, 1, 2
 
@@ -35,7 +38,7 @@ BYTES_PER_WORD = 4
 
 
 def new_postings(**fields: np.ndarray) -> np.ndarray:
-    postings = np.zeros(len(fields["name"]), POSTING)
+    postings = np.zeros(len(fields["name"]), WIDE_POSTING if "second_name" in fields else POSTING)
     for field, values in fields.items():
         postings[field] = values
     return postings
@@ -103,7 +106,7 @@ class Exchange:
         heads = np.flatnonzero(opens_run(low_bits[order]))
         counts = np.diff(heads, append=len(order))
         # Byte by byte, every field but the name is nearly constant.
-        planes = postings.take(order).view(np.uint8).reshape(-1, POSTING.itemsize).T
+        planes = postings.take(order).view(np.uint8).reshape(-1, postings.itemsize).T
         deflate = zstandard.ZstdCompressor(level=1).compress
         parcels = [deflate(planes[:, head : head + n].copy()) for head, n in zip(heads.tolist(), counts.tolist())]
         buckets = low_bits[order[heads]].astype(np.int64) | (sender & ~mask)
@@ -113,9 +116,9 @@ class Exchange:
 def received(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """The postings in some batches of parcels."""
     inflate = zstandard.ZstdDecompressor().decompress
-    parcels = (inflate(parcel) for batch in batches for parcel in batch["parcel"].to_pylist())
-    planes = np.hstack([np.frombuffer(parcel, np.uint8).reshape(POSTING.itemsize, -1) for parcel in parcels])
-    return np.ascontiguousarray(planes.T).view(POSTING).ravel()
+    parcels = (pair for batch in batches for pair in zip(batch["parcel"].to_pylist(), batch["n_postings"].to_pylist()))
+    planes = np.hstack([np.frombuffer(inflate(parcel), np.uint8).reshape(-1, n) for parcel, n in parcels])
+    return np.ascontiguousarray(planes.T).view(_LAYOUTS[len(planes)]).ravel()
 
 
 def shared_postings(bucket: Iterable[pa.RecordBatch], room: int = 2 * BUCKET_POSTINGS) -> Iterator[np.ndarray]:
@@ -139,7 +142,11 @@ def shared_postings(bucket: Iterable[pa.RecordBatch], room: int = 2 * BUCKET_POS
 def _compare(postings: np.ndarray) -> np.ndarray:
     """Raise, in place, the standing of each posting to what the others here prove."""
     places = repeated_places(np.ascontiguousarray(postings["name"]))
-    docs, opens = postings["doc"][places], opens_run(postings["name"][places])
+    opens = opens_run(postings["name"][places])
+    if postings.dtype == WIDE_POSTING and (opens_run(postings["second_name"][places]) > opens).any():
+        places = places[np.lexsort((postings["second_name"][places], postings["name"][places]))]
+        opens |= opens_run(postings["second_name"][places])
+    docs = postings["doc"][places]
     heads, window = np.flatnonzero(opens), np.cumsum(opens) - 1
     first, last = np.minimum.reduceat(docs, heads)[window], np.maximum.reduceat(docs, heads)[window]
     proven = np.select([docs > first, last > first], [LATER, FIRST], ALONE)

@@ -3,7 +3,8 @@
 A long window can repeat only if both its halves do. So short windows are compared across the corpus first;
 those that another document shares are extended to twice their length and compared again, until they have the
 wanted length or none is left. A doubled window is named after the names of its halves, as Karp, Miller and
-Rosenberg do, so only the first level reads text, and later ones cost in proportion to what repeats.
+Rosenberg do, so only the first level reads text, and later ones cost in proportion to what repeats. Names have 64
+bits. At the last level, where a false twin would cut unrelated words, the names of both halves must agree.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _REMOVALS = f"doc long, version int, spans {_SPANS}"
 def remove_repeated_passages(docs: DataFrame, window: int = 50, first_window: int = 16) -> DataFrame:
     """Cut from ``text`` every word in a run of ``window`` words that a document with a smaller id has too.
 
-    Words compare exactly, by 64-bit hashes, and windows are judged on the input, not on what is left of it.
+    Words compare exactly, by their hashes, and windows are judged on the input, not on what is left of it.
     What stays keeps its white space. Adds ``n_words`` (before the cut), ``n_removed`` and ``removed_spans``
     (in words, end exclusive). ``first_window`` is where doubling starts; it changes the cost, not the result.
 
@@ -60,13 +61,15 @@ def _removals(texts: DataFrame, n_windows: int, first_window: int, window: int)
         outward, back = _round_trip(n_windows)
         windows = outward.send_texts(texts, partial(_all_windows, length=first_window))
         survivors = store(_shared(outward.buckets(windows), back))
-        for step in doubling_steps(first_window, window):
+        steps = list(doubling_steps(first_window, window))
+        for level, step in enumerate(steps, 1):
             n_survivors = survivors.agg(F.sum("n_postings")).first()[0]
             if not n_survivors:
                 break
             per_document = back.buckets(survivors)
             outward, back = _round_trip(n_survivors)
-            survivors = store(_shared(outward.buckets(_extended(per_document, step, outward)), back))
+            longer = _extended(per_document, step, outward, is_last=level == len(steps))
+            survivors = store(_shared(outward.buckets(longer), back))
         return checkpointed(_covered(back.buckets(survivors), window))
 
 
@@ -87,21 +90,22 @@ def _shared(windows: GroupedData, back: post.Exchange) -> DataFrame:
     """The windows that are in several documents, on their way back to each of them."""
 
     def compare(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from map(back.send, post.shared_postings(bucket))
+        for shared in post.shared_postings(bucket):
+            yield back.send(shared[list(post.POSTING.names)].astype(post.POSTING, copy=False))
 
     return windows.applyInArrow(compare, post.PARCELS)
 
 
-def _extended(survivors: GroupedData, step: int, outward: post.Exchange) -> DataFrame:
+def _extended(survivors: GroupedData, step: int, outward: post.Exchange, is_last: bool) -> DataFrame:
     """The windows, ``step`` words longer, that consist of survivors throughout."""
 
     def extend(bucket: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         postings, position = _in_reading_order(bucket)
         left = np.flatnonzero(position[step:] - position[:-step] == step)
-        longer = postings.take(left)
-        longer["name"] = paired(longer["name"], postings["name"][left + step])
-        longer["standing"] = post.ALONE
-        yield outward.send(longer)
+        fields = {field: postings[field][left] for field in ("doc", "version", "place")}
+        first_half, second_half = postings["name"][left], postings["name"][left + step]
+        fields |= {"second_name": second_half} if is_last else {}
+        yield outward.send(post.new_postings(name=paired(first_half, second_half), **fields))
 
     return survivors.applyInArrow(extend, post.PARCELS)
 

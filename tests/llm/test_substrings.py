@@ -73,3 +73,10 @@ def test_a_swollen_bucket_gives_the_same_postings_in_small_parts():
     shared = np.sort(np.concatenate(parts))
     assert len(parts) > 2 and shared["doc"].tolist() == list(range(40))
     assert shared["standing"].tolist() == [post.FIRST] + 39 * [post.LATER]
+
+
+def test_windows_whose_first_names_collide_are_told_apart_by_their_second():
+    twins = post.new_postings(name=np.full(5, 7), second_name=np.array([1, 2, 3, 2, 1]), doc=np.arange(5))
+    (shared,) = post.shared_postings([post.Exchange(0, post.by_name).send(twins)])
+    standings = {0: post.FIRST, 1: post.FIRST, 3: post.LATER, 4: post.LATER}
+    assert dict(zip(shared["doc"].tolist(), shared["standing"].tolist())) == standings
