@@ -42,11 +42,12 @@ def decode(rows: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
 
 
 def encode_and_decode(docs: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
-    """What :func:`encode` and then :func:`decode` add, with one Python worker per task instead of two."""
+    """What :func:`encode` and then :func:`decode` add, in one Python worker and once for equal texts of a batch."""
 
     def both(texts: pa.Array) -> tuple:
-        ids = tokenizer.encode(utf8(texts))
-        return ids, tokenizer.decode(ids)
+        distinct = texts.fill_null("").dictionary_encode()
+        ids = tokenizer.encode(utf8(distinct.dictionary))
+        return ids.take(distinct.indices), pa.array(tokenizer.decode(ids)).take(distinct.indices)
 
     return with_computed(docs, both, ["text"], "token_ids array<int>, decoded string")
 

@@ -16,7 +16,7 @@ from tallyhouse.llm import bpe, chat
 from tallyhouse.llm.alignment import SentencePieces, SpacedBytePairs, measure_alignment
 from tallyhouse.llm.jaccard import jaccard_join
 from tallyhouse.llm.mixing import plan_mix
-from tallyhouse.llm.quality import judge_quality
+from tallyhouse.llm.quality import Band, QualityRules, judge_quality
 from tallyhouse.llm.secret_scan import GENERIC_RULES, find_secrets
 from tallyhouse.llm.sharding import assign_shards, shard_of
 from tallyhouse.llm.substrings import remove_repeated_passages
@@ -32,6 +32,28 @@ URL_RULES = (
     UrlRule(BLOCK, "example.com/de/"),
     UrlRule(ALLOW, "org/fr/"),
 )
+# The corpus's own compression bands. The lower limits from 362 to 8,192 bytes are those that ``fit_bands`` gives for
+# half of its documents labelled as good, and the others carry their trend on. Another corpus needs bands of its own.
+CORPUS_RULES = QualityRules(
+    bands=(
+        Band(0, 0.35, 1.15),
+        Band(362, 0.535, 0.90),
+        Band(512, 0.534, 0.80),
+        Band(724, 0.503, 0.80),
+        Band(1_024, 0.485, 0.74),
+        Band(1_448, 0.468, 0.74),
+        Band(2_048, 0.455, 0.74),
+        Band(2_896, 0.444, 0.74),
+        Band(4_096, 0.431, 0.66),
+        Band(5_792, 0.420, 0.66),
+        Band(8_192, 0.417, 0.66),
+        Band(11_585, 0.400, 0.66),
+        Band(16_384, 0.385, 0.58),
+        Band(32_768, 0.360, 0.58),
+        Band(65_536, 0.345, 0.55),
+        Band(131_072, 0.10, 0.55),
+    )
+)
 VOCABULARY_FILE = "word_bpe_49k.json"
 ALIGNED_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 N_SHARDS = 8
@@ -98,7 +120,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word, repeat and compression measures, and whether they let it stay."""
-    return judge_quality(read_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+    return judge_quality(read_documents(spark, data_dir).select("doc_id", "text"), CORPUS_RULES).drop("text")
 
 
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import unused_name
 from tallyhouse.llm.ranking import with_total_before
+from tallyhouse.session import checkpointed
 
 
 def shard_of(key: Column, shards: int | Sequence[float], seed: int = 0) -> Column:
@@ -38,19 +40,35 @@ def shard_of(key: Column, shards: int | Sequence[float], seed: int = 0) -> Colum
 def assign_shards(docs: DataFrame, shards: int | Sequence[float], key: str = "doc_id", seed: int = 0) -> DataFrame:
     """Add ``shard`` (see :func:`shard_of`) and ``slot``, which numbers each shard's rows from 0 without gaps.
 
-    Rows with one ``key`` share a shard. Slots follow a seeded hash of ``doc_id``, so a shard is shuffled the same
-    way on every run, and many tasks number the rows of a hot key. Rows with one id, null included, take
-    neighbouring slots in no promised order among themselves.
+    Rows with one ``key`` share a shard. Slots follow a seeded hash of the key and, if the table has one, ``doc_id``.
+    So a shard is shuffled the same way on every run, and many tasks number the rows of a hot key. Rows that agree in
+    both, nulls included, take neighbouring slots in no promised order among themselves.
     """
     placed = docs.withColumn("shard", shard_of(docs[key], shards, seed))
-    doc_id = placed["doc_id"].cast("string")
-    return with_total_before(placed, "slot", F.lit(1), placed["shard"], F.xxhash64(doc_id, F.lit(seed)), doc_id)
+    names = dict.fromkeys(name for name in ("doc_id", key) if name == key or name in docs.columns)
+    identity = [placed[name].cast("string") for name in names]
+    return with_total_before(placed, "slot", F.lit(1), placed["shard"], F.xxhash64(*identity, F.lit(seed)), *identity)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
     """Write the rows of :func:`assign_shards` as Parquet to a new ``path``, with a folder ``shard=<n>`` each.
 
-    Many tasks write one shard. Its files, taken by name, hold its slots in order.
+    Many tasks write one shard. Its files, taken by name, hold its slots in order. A shard without rows has no
+    folder, so an empty table leaves none.
     """
+    _in_slot_order(assigned).parquet(path)
+
+
+def shuffled_shards(rows: DataFrame, shards: int | Sequence[float], seed: int = 0) -> DataFrameWriter:
+    """A writer like that of :func:`write_shards` for rows that repeat, such as a mix. Each copy goes its own way.
+
+    A row's key is its place in the input, so the result is the same only for the same files and splits.
+    """
+    place = unused_name(rows, "place")
+    numbered = checkpointed(rows.withColumn(place, F.monotonically_increasing_id()))
+    return _in_slot_order(assign_shards(numbered, shards, place, seed).drop(place))
+
+
+def _in_slot_order(assigned: DataFrame) -> DataFrameWriter:
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    ordered.write.partitionBy("shard").parquet(path)
+    return ordered.write.partitionBy("shard")

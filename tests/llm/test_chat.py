@@ -41,7 +41,7 @@ def test_a_turn_is_escaped_no_further_than_it_needs(turns):
     }
     formatted = format_conversations(turns([(number, 0, "user", text) for number, text in enumerate(written)]))
     assert rows(formatted, "conv_id", "formatted", "n_escaped") == [
-        (number, f"<|im_start|>user\n{text}<|im_end|>\n", min(number, 1)) for number, text in enumerate(written.values())
+        (no, f"<|im_start|>user\n{text}<|im_end|>\n", min(no, 1)) for no, text in enumerate(written.values())
     ]
 
 

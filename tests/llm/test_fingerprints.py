@@ -1,5 +1,6 @@
 """Digests: feature selection against its definition, and likeness against known amounts of shared text."""
 
+import base64
 import math
 from collections import Counter
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import fingerprints
+from tallyhouse.llm.arrays import paired
 from tallyhouse.llm.fingerprints import MIN_VOTES, TYPICAL_ENTROPY, WINDOW_BYTES, compare, digests
 from tests.llm.plain import ODD_TEXTS, prose
 from tests.support import rows
@@ -33,6 +35,38 @@ def test_windows_are_ranked_by_entropy_and_elected_by_their_neighbours():
     assert fingerprints._elected(ranks).tolist() == [window for window, count in votes.items() if count >= MIN_VOTES]
 
 
+def plain_chain(text):
+    """The set bits of each Bloom filter, from one feature at a time."""
+    padded = b"\xff" * WINDOW_BYTES + text + b"\xff" * WINDOW_BYTES
+    places = fingerprints._elected(fingerprints._commonness(np.frombuffer(padded, np.uint8)))
+    chain = []
+    for number, feature in enumerate(dict.fromkeys(padded[place : place + WINDOW_BYTES] for place in places)):
+        hashed = np.zeros(1, np.uint64)
+        for word in np.frombuffer(feature, "<u8").reshape(-1, 1):
+            hashed = paired(hashed, word)
+        if number % 160 == 0:
+            chain.append(set())
+        chain[-1] |= {int(hashed[0]) >> 11 * slot & 2047 for slot in range(5)}
+    return chain
+
+
+def test_chains_and_their_likeness_against_plain_sets():
+    def found(one, other):
+        most, expected = min(len(one), len(other)), len(one) * len(other) / 2048
+        chance = 0.9 * expected + 0.1 * most
+        return most * max(len(one & other) - chance, 0) / (most - chance)
+
+    texts = [text_of(60, 1), text_of(3_000, 1), text_of(1_000, 2) + text_of(2_000, 1), 2 * text_of(14_000, 2)]
+    chains, computed = list(map(plain_chain, texts)), digests(texts)
+    for chain, digest in zip(chains, computed):
+        bits = np.unpackbits(np.frombuffer(base64.b64decode(digest), np.uint8)).reshape(-1, 2048)
+        assert [set(np.flatnonzero(bloom)) for bloom in bits] == chain
+        for other_chain, other_digest in zip(chains, computed):
+            sides = ((chain, other_chain), (other_chain, chain))
+            matched = sum(max(found(bloom, other) for other in theirs) for ours, theirs in sides for bloom in ours)
+            assert compare(digest, other_digest) == pytest.approx(matched / sum(map(len, chain + other_chain)))
+
+
 def test_a_digest_does_not_depend_on_its_place_in_a_batch():
     texts = [text_of(n, n) for n in (30_000, 3, 8, 500, 12_000)] + [b"", b"=" * 5_000, b"ab" * 40]
     assert digests(texts) == [digests([text])[0] for text in texts] == digests(texts[::-1])[::-1]

@@ -1,9 +1,11 @@
 """Rendezvous hashing: shares, movement between layouts, slots and files."""
 
+import math
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.sharding import assign_shards, shard_of, write_shards
@@ -23,6 +25,25 @@ def test_shares_follow_weights_and_only_the_changed_shard_gains_or_loses(spark):
         assert retired != 1 and (retired == base or base == 1)
 
 
+def test_every_key_goes_to_the_shard_with_the_highest_score(corpus):
+    def score(key, shard):
+        drawn = 42
+        for part in (seed.to_bytes(4, "little"), *([] if key is None else [key.encode()]), shard.to_bytes(4, "little")):
+            drawn = xxhash.xxh64_intdigest(part, drawn)
+        return weights[shard] / -math.log(((drawn >> 12) + 0.5) / 2**52)
+
+    seed, weights, keys = 5, [1, 0, 2.5, 1, 7], [None, "", "é😀", *map(str, range(2_000))]
+    placed = rows(assign_shards(corpus(keys), weights, key="text", seed=seed), "doc_id", "shard")
+    assert placed == [(doc, max(range(5), key=lambda shard: score(key, shard))) for doc, key in enumerate(keys)]
+
+
+def test_a_table_needs_no_document_ids_and_no_rows(spark, tmp_path):
+    assigned = assign_shards(spark.range(50).toDF("page_id"), 1, key="page_id")
+    assert rows(assigned, "slot") == [(slot,) for slot in range(50)]
+    write_shards(assigned.limit(0), str(tmp_path / "shards"))
+    assert not list(tmp_path.glob("shards/shard=*"))
+
+
 def test_slots_have_no_gaps_and_do_not_depend_on_partitioning(corpus):
     ids = [*range(-1_000, 9_000), None, None, 7, 7, 2**63 - 1]
     docs = corpus([None] * len(ids), ids)
