@@ -1,15 +1,16 @@
 """From raw documents to training tokens, in five stages that each leave a Parquet table.
 
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns of ``docs``. Null and blank texts go at the first stage and repeated rows at the second; for the other
-odd cases see the operator that each stage calls.
+the columns of ``docs``. In every stage, texts are read whole, an empty table stays empty, and other columns pass
+through whatever their names and values, unless the stage says that a result replaces them.
 """
 
 from __future__ import annotations
 
 from argparse import ArgumentParser
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.files import Folder
@@ -17,36 +18,55 @@ from tallyhouse.llm import bpe
 from tallyhouse.llm.jaccard import drop_near_duplicates
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.quality import drop_low_quality
-from tallyhouse.llm.queries import cycling_weights, read_documents, word_tokenizer
+from tallyhouse.llm.queries import CORPUS_RULES, cycling_weights, read_documents, word_tokenizer
 from tallyhouse.llm.secret_scan import redact_secrets
+from tallyhouse.llm.sharding import shuffled_shards
 from tallyhouse.llm.workspace import kept_table, workspace
 from tallyhouse.session import build_session
 from tallyhouse.warehouse.versions import current_parts, write_version
 
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible."""
-    return drop_low_quality(docs)
+    """Drop documents that are too short, repetitive or incompressible.
+
+    Null and blank texts are too short. Repeated rows are judged alike, and a value exactly on a limit passes.
+    """
+    return drop_low_quality(docs, CORPUS_RULES)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the document with the least id of each group of exact and near copies.
+
+    Null and blank texts are like nothing, and stay. Of rows that agree in id and text one stays, and different texts
+    that tie for the least id all do. A row without an id goes if one with an id is like it.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and bring ``n_chars`` up to date."""
+    """Replace credentials by a placeholder, and bring ``n_chars`` up to date if there is such a column.
+
+    Every row stays, repeated ones too. A null text stays null, and so its ``n_chars`` is.
+    """
     redacted, length_type = redact_secrets(docs), dict(docs.dtypes).get("n_chars")
     return redacted.withColumn("n_chars", F.length("text").cast(length_type)) if length_type else redacted
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Null is a source like any other. A null or blank text has no words, and is repeated with its source; a source with
+    no words at all goes. Rows that agree in id and text are drawn together.
+    """
     return mix_sources(docs, cycling_weights(docs))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, their number, and the ``decoded`` text that the ids stand for."""
+    """Replace each text by its ``token_ids``, their number ``n_tokens``, and the ``decoded`` text that they stand for.
+
+    Those three replace columns of the same names. A null or blank text has no tokens and decodes to an empty one.
+    Every row stays; the copies that a mix has made are encoded once.
+    """
     encoded = bpe.encode_and_decode(docs, word_tokenizer())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
@@ -70,19 +90,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return kept_table(last_stage(spark, docs, sf_dir), last_name)
 
 
-def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+def run_into(spark: SparkSession, sf_dir: str, output: str, n_shards: int | None = None) -> dict[str, str]:
     """Like :func:`run`, but keep every stage's table below ``output``. Returns their paths by stage.
 
     A stage that has a finished table there is not run again, so a job that was stopped goes on where it was.
-    Another corpus needs another ``output``.
+    Another corpus needs another ``output``. With ``n_shards``, the tokens are at last shuffled into so many shards.
     """
     docs, paths = read_documents(spark, sf_dir), {}
-    for name, stage in STAGES:
+
+    def finished(name: str, writer: Callable[[], DataFrameWriter]) -> DataFrame:
         table = Folder(spark, output) / name
         if not current_parts(table):
-            write_version(table, stage(spark, docs, sf_dir).write)
+            write_version(table, writer())
         paths[name] = current_parts(table)[0].path
-        docs = spark.read.parquet(paths[name])
+        return spark.read.parquet(paths[name])
+
+    for name, stage in STAGES:
+        docs = finished(name, lambda: stage(spark, docs, sf_dir).write)
+    if n_shards and not docs.isEmpty():
+        finished(f"shards_{n_shards}", lambda: shuffled_shards(docs, n_shards))
     return paths
 
 
@@ -90,8 +116,9 @@ def main() -> None:
     parser = ArgumentParser(description="Turn raw documents into training tokens.")
     parser.add_argument("data_dir", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="a folder for the stages' tables; give it again to resume a stopped job")
+    parser.add_argument("--shards", type=int, help="also shuffle the tokens into this many shards")
     options, spark = parser.parse_args(), build_session()
-    for name, path in run_into(spark, options.data_dir, options.output).items():
+    for name, path in run_into(spark, options.data_dir, options.output, options.shards).items():
         print(f"{name}: {spark.read.parquet(path).count():,} rows in {path}")
 
 
