@@ -1,7 +1,7 @@
 """Preparing a text corpus for training a language model.
 
-Operators take a DataFrame of documents, with a ``text`` column and, where they need to tell documents apart,
-an integer ``doc_id``. Unless an operator says otherwise:
+Most operators take a DataFrame of documents, with a ``text`` column and, where they need to tell documents apart,
+an integer ``doc_id``. Others take pages, conversations or embeddings. Unless an operator says otherwise:
 
 - a *word* is a run of characters other than the ASCII space and the controls from tab to carriage return;
 - a null text is treated as an empty one, and texts are always read whole;

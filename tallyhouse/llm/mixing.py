@@ -42,8 +42,8 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
 
     ``weights`` maps each ``source`` to its weight, or is a table of ``source`` and ``weight``. Every document gets
     a copy for each whole epoch of its source. The fraction of an epoch that is left goes to documents in a seeded
-    random order. Those that no longer fit are passed over, so a source misses its target by about half of its
-    shortest documents.
+    random order. The first that no longer fits is passed over, and the room that is left goes to the shortest of
+    the others. A source thus misses its target by at most half of the shortest document that was not drawn.
 
     Null is a source like any other. A source without words or without a positive weight gets nothing. If the caps
     cannot supply the budget, every source stands at its cap. Rows that agree in id and text are drawn together.
@@ -63,9 +63,9 @@ def plan_mix(docs: DataFrame, weights: Weights, settings: MixSettings = MixSetti
         sources = store(sizes.join(shares.agg(F.sum("weight").cast("double").alias("weight")), "key", "left"))
         quotas = checkpointed(_quotas(_with_targets(sources, settings), draws, store))
 
-    (n_bytes,) = quotas.selectExpr("sum(64 + coalesce(octet_length(key.source), 0) + 8 * size(later_draws))").first()
+    (n_bytes,) = quotas.selectExpr("sum(100 + coalesce(octet_length(key.source), 0))").first()
     quotas = F.broadcast(quotas) if (n_bytes or 0) <= BROADCAST_BYTES else quotas
-    is_drawn = (draw <= quotas["last_draw"]) | F.array_contains(quotas["later_draws"], draw)
+    is_drawn = (draw <= quotas["last_draw"]) | (F.struct(sized["size"], draw.alias("draw")) <= quotas["last_filler"])
     results = {
         "source_size": quotas["source_size"],
         "target": quotas["target"],
@@ -109,7 +109,7 @@ def _with_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
 
 
 def _quotas(targets: DataFrame, draws: DataFrame, store: Store) -> DataFrame:
-    """Per source: its whole ``epochs``, and who earns one more: draws up to ``last_draw``, and ``later_draws``."""
+    """Per source: its whole ``epochs``, and the ``last_draw`` and ``last_filler`` that earn one more copy."""
     targets = targets.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
     targets = targets.withColumn("room", F.expr("target - epochs * source_size"))
     lots = draws.groupBy("key", "draw").agg(F.sum("size").alias("size"))
@@ -117,30 +117,16 @@ def _quotas(targets: DataFrame, draws: DataFrame, store: Store) -> DataFrame:
     fitting = queue.join(targets, "key").where("before < room AND before + size <= room")
     heads = fitting.groupBy("key").agg(F.max("draw").alias("last_draw"), F.sum("size").alias("used"))
     targets = store(targets.join(heads, "key", "left").withColumn("room", F.expr("room - coalesce(used, 0)")))
-    filled = targets.join(_fillers(store(_waiting(lots, targets))), "key", "left")
-    return filled.withColumn("later_draws", F.expr("coalesce(later_draws, array())"))
-
-
-def _waiting(lots: DataFrame, targets: DataFrame) -> DataFrame:
-    """The lots that could still bring their source nearer to its target."""
     later = lots.join(targets, "key").where("last_draw IS NULL OR draw > last_draw")
-    return later.where("0 < size AND size < 2 * room").select("key", "draw", "size", "room")
-
-
-def _fillers(waiting: DataFrame) -> DataFrame:
-    """Go on drawing, take what fits, and at last the least lot passed over if it is nearer to overshoot with it.
-
-    The room is less than one lot, and of the lots of about one size only enough to fill it are looked at. So a
-    source's list is shorter than a few times its longest document, however many documents it has.
-    """
-    size_class = F.struct(waiting["key"], F.length(F.bin(waiting["size"])).alias("digits"))
-    firsts = with_total_before(waiting, "before", waiting["size"], size_class, waiting["draw"]).where("before <= room")
-    taken = """aggregate(
-        sort_array(collect_list(struct(draw, size))),
-        struct(room AS room, array_repeat(0L, 0) AS draws, CAST(NULL AS struct<size: long, draw: long>) AS least),
-        (fill, lot) -> IF(
-            lot.size <= fill.room,
-            struct(fill.room - lot.size AS room, array_append(fill.draws, lot.draw) AS draws, fill.least),
-            struct(fill.room, fill.draws, least(fill.least, struct(lot.size, lot.draw)) AS least)),
-        fill -> IF(fill.least.size < 2 * fill.room, array_append(fill.draws, fill.least.draw), fill.draws))"""
-    return firsts.groupBy("key", "room").agg(F.expr(taken).alias("later_draws"))
+    waiting = store(later.where("size < 2 * room").select("key", "draw", "size", "room"))
+    return targets.join(_last_fillers(waiting), "key", "left")
+
+
+def _last_fillers(waiting: DataFrame) -> DataFrame:
+    """Per source, the last lot by size and then draw that still brings it nearer to its target."""
+    sizes = waiting.groupBy("key", "size").agg(F.sum("size").alias("total"))
+    sizes = sizes.selectExpr("key", "size", "sum(total) OVER (PARTITION BY key ORDER BY size) - total AS shorter")
+    of_one_size = F.struct(waiting["key"], waiting["size"])
+    queue = with_total_before(waiting, "before", waiting["size"], of_one_size, waiting["draw"])
+    fillers = queue.join(sizes, ["key", "size"]).where("shorter + before + size / 2 < room")
+    return fillers.groupBy("key").agg(F.max(F.struct("size", "draw")).alias("last_filler"))

@@ -4,7 +4,6 @@ import random
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.llm.mixing import MixSettings, mix_sources, plan_mix
 from tallyhouse.llm.queries import cycling_weights, source_mix
@@ -55,5 +54,4 @@ def test_documents_that_do_not_fit_are_passed_over(corpus, seed):
 
 def test_small_sources_of_the_sample_come_near_their_targets(spark, data_root):
     sources = source_mix(spark, str(data_root / "sf0.01")).groupBy("source", "target")
-    for _, target, taken, shortest in rows(sources.agg(F.sum("taken"), F.min("size"))):
-        assert abs(taken - target) <= max(0.02 * target, shortest)
+    assert all(taken == pytest.approx(target, rel=0.02) for _, target, taken in rows(sources.sum("taken")))
