@@ -3,9 +3,9 @@
 1. *Screen.* A document can link only if enough of its shingles occur in another text. Most fail that, and cost
    nothing further. Documents with equal sets go on as one set.
 2. *Group.* With shingles ordered from rare to common, two sets that link share one of their first few. A set
-   joins the group of each such shingle's *anchor*, the least set to hold it. Near copies have few anchors. The
-   smaller set of a link has that shingle among its very first, and *leads* the group. A group without a leader,
-   like that of a stock line, is dropped.
+   joins the group of each such shingle's *anchor*, named after the least set to hold it. Near copies have few
+   anchors. The smaller set of a link has that shingle among its very first, and *leads* the group. A group without
+   a leader, like that of a stock line, is dropped.
 3. *Search.* Groups are cut into blocks of bounded size. A *tile* of one or two blocks builds inverted lists and
    runs a T-occurrence search (:mod:`tallyhouse.llm.divide_skip`) per set. It returns a row per set, never pairs.
    The bulk of a hot group, whose sets are proven to belong together, is not searched against itself.
@@ -304,7 +304,8 @@ class _Tile:
     """The lower block is indexed and queried with the higher one, or a lone block with itself."""
 
     def __init__(self, rows: pa.Table, ratio: tuple[int, int]):
-        self.rows, self._ratio = rows.sort_by("block"), ratio
+        # In a fixed order, a task that is run again after the loss of an executor reports the same links.
+        self.rows, self._ratio = rows.sort_by([("block", "ascending"), ("set_id", "ascending")]), ratio
         blocks, low, high = (self.rows[name].to_numpy() for name in ("block", "low", "high"))
         self.roots = self.rows["root"].to_numpy().copy()
         self.n_indexed = np.count_nonzero(blocks == low)
