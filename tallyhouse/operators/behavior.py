@@ -67,7 +67,7 @@ def user_behavior(events: DataFrame, counters: Mapping[str, str] = EVENT_COUNTER
 
 
 def name_tallies(events: DataFrame) -> DataFrame:
-    """Per user and event name: the number of ``events``, their ``days`` and the ``latest`` one. Runs on a stream."""
+    """Per user and event name: the number of ``events``, their ``days`` and the ``latest`` one."""
     tallies = named(
         events="count(*)",
         days=f"collect_set({day_of_micros('event_timestamp')})",

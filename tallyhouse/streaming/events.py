@@ -1,7 +1,8 @@
 """Live event counts and user profiles.
 
 Neither stream has a watermark: files may arrive in any order, and a watermark would make the result depend
-on that order.
+on that order. Nor does Spark keep any state for them. What they must remember lies in tables, of which a batch
+opens only its own keys' buckets.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import named
 from tallyhouse.operators import behavior
 from tallyhouse.operators.events import USER, exclude_traffic, lookback_needed, with_valid_date
+from tallyhouse.operators.rows import stack
 from tallyhouse.session import in_parallel, staged
 from tallyhouse.settings import Run
 from tallyhouse.sources.event_shards import FINAL, INTRADAY, shards
@@ -42,6 +44,7 @@ LIVE_NAME_TALLIES = TableSpec(
         *required("bigint", "events"),
         *required("array<date>", "days"),
         *required("struct<event_timestamp:bigint,city:string,region:string,country:string>", "latest"),
+        *required("bigint", "batch_id"),
     ),
 )
 LIVE_USER_BEHAVIOR = TableSpec(
@@ -59,17 +62,18 @@ def timely_events(events: DataFrame, run: Run) -> DataFrame:
     return final.select("event_date", "event_name", USER)
 
 
-def running_tallies(events: DataFrame, run: Run) -> DataFrame:
-    """Each real user's intraday events by name. Spark keeps these in RocksDB, as one small entry each."""
-    return behavior.name_tallies(exclude_traffic(shards(events, INTRADAY), run.exclusions))
+def real_intraday_events(events: DataFrame, run: Run) -> DataFrame:
+    """The intraday rows that are not test traffic."""
+    real = exclude_traffic(shards(events, INTRADAY), run.exclusions)
+    return real.select(USER, "event_name", "event_timestamp", "geo")
 
 
 def _store_counts(batch: Batch) -> None:
     """Add the batch's rows, and the users that no earlier batch had, to the counts of its dates.
 
-    Spark keeps no state. The batch's users are looked up once, in their own periods and buckets, and the new ones
-    are appended. Either table may already hold a batch that is delivered again: its users then bear its own number
-    and still count as new, and counts that include it are not added to.
+    The batch's users are looked up once, and the new ones are appended. Either table may already hold a batch that
+    is delivered again: its users then bear its own number and still count as new, and counts that include it are not
+    added to.
     """
     spark, seen, stamp = batch.warehouse.spark, batch.warehouse[COUNTED_USERS], named(batch_id=f"{batch.id}L")
     per_user = batch.rows.groupBy("event_date", "event_name", USER).agg(*named(event_count="count(*)"))
@@ -88,13 +92,24 @@ def _store_counts(batch: Batch) -> None:
 
 
 def _store_profiles(batch: Batch) -> None:
-    """Store the tallies that changed, and build their users' profiles anew from all their tallies."""
-    with staged(batch.warehouse.spark, batch.rows) as changed:
-        batch.upsert(LIVE_NAME_TALLIES, changed)
-        tallies = batch.warehouse[LIVE_NAME_TALLIES].lookup(changed.select(USER).distinct())
-        profiles = behavior.profiles_from(tallies, behavior.spelled_as(batch.run.event_pattern))
-        batch.upsert(LIVE_USER_BEHAVIOR, behavior.funnel_stage(profiles))
+    """Add the batch to its users' tallies, unless they include it, and build their profiles anew from all of those."""
+    spark = batch.warehouse.spark
+    sums = named(
+        events=f"coalesce(max(IF(batch_id >= {batch.id}, events, NULL)), sum(events))",
+        days="array_distinct(flatten(collect_list(days)))",
+        latest="max(latest)",
+        batch_id=f"max(coalesce(batch_id, {batch.id}))",
+    )
+    with staged(spark, behavior.name_tallies(batch.rows)) as gains:
+        stored = batch.warehouse[LIVE_NAME_TALLIES].lookup(gains.select(USER).distinct())
+        with staged(spark, stack([stored, gains]).groupBy(*LIVE_NAME_TALLIES.key).agg(*sums)) as tallies:
+            profiles = behavior.profiles_from(tallies, behavior.spelled_as(batch.run.event_pattern))
+            writes = [
+                lambda: batch.upsert(LIVE_NAME_TALLIES, tallies.where(f"batch_id = {batch.id}")),
+                lambda: batch.upsert(LIVE_USER_BEHAVIOR, behavior.funnel_stage(profiles)),
+            ]
+            in_parallel(spark, writes)
 
 
 event_counts = Stream("app_events", LIVE_EVENT_COUNTS, _store_counts, timely_events)
-user_behavior = Stream("app_events", LIVE_USER_BEHAVIOR, _store_profiles, running_tallies)
+user_behavior = Stream("app_events", LIVE_USER_BEHAVIOR, _store_profiles, real_intraday_events)

@@ -23,13 +23,6 @@ from tallyhouse.warehouse.table import Warehouse, Written
 
 FILES_PER_BATCH = 1000
 
-# State grows with the users and soon outgrows the heap, where Spark keeps it by default.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 # On a local disk, the default way of saving progress starts several processes per file, and checksums
 # files that the file system has checksummed already. Nor is it worth a job to list a few hundred folders.
 LOCAL_DEFAULTS = {
@@ -64,7 +57,7 @@ class Stream:
         input: The landed input whose Parquet files it reads.
         spec: The table that it keeps current.
         store: Merges one batch into the warehouse.
-        prepare: The part of the work that runs as a streaming plan, where Spark keeps any state.
+        prepare: Picks the rows and columns that it needs. As part of the streaming plan, that reaches the scan.
     """
 
     input: str
@@ -89,7 +82,6 @@ class Stream:
             every: How often to look for new files, like ``"5 minutes"``. Without it the query ends once
                 it has caught up.
         """
-        apply_defaults(landing.spark, STATE_DEFAULTS)
         if is_local(landing.spark):
             apply_defaults(landing.spark, LOCAL_DEFAULTS)
         rows = landing.stream(self.input, files_per_batch, inbox)

@@ -31,7 +31,8 @@ from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE, Part, Retention
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 # A merge leaves alone the layers that are more than this many times the size of what it writes anyway.
 LAYER_RATIO = 4
-BUCKET_BYTES = 64 << 20
+# The layers above a part too small for buckets hold a third of this at most, so that their keys can be broadcast.
+BUCKET_BYTES = 32 << 20
 # The greatest power of two that Spark accepts as a number of buckets.
 _MOST_BUCKETS = 1 << 16
 # Below this, a shuffle costs more than it spreads; adaptive execution too would leave one task.

@@ -11,24 +11,36 @@ from tests.support import rows
 
 # The daily series, ten days to a line.
 SERIES = {
-    "impressions": """3 6 2 8 6 2425 821 19 80 116
-                      1399 466 29 25 72 74 35 33 32 22
-                      21 25 19 9 34 16 13 9 28 48""",
-    "paid": """0 0 0 0 6 2425 821 19 80 116
-               1399 466 0 0 0 0 0 0 0 0
-               0 0 0 0 0 0 0 0 0 0""",
-    "page_views": """0 2 0 2 2 10 4 2 8 4
-                     10 8 2 2 24 37 1 1 0 5
-                     3 1 2 0 4 1 1 5 17 19""",
-    "downloads": """0 0 0 0 1 4 2 2 1 0
-                    1 1 2 3 3 0 0 1 0 0
-                    1 0 0 1 1 1 0 2 1 1""",
-    "sessions": """0 0 0 0 1 2 12 0 0 0
-                   0 3 25 6 10 0 0 0 0 0
-                   0 0 0 0 19 0 0 0 0 5""",
-    "video_views": """7 4 16 31 8 31 37 34 7 17
-                      40 51 55 40 127 56 51 11 12 7
-                      5 14 5 1 11 18 10 9 8 15""",
+    "impressions": (
+        3, 6, 2, 8, 6, 2425, 821, 19, 80, 116,
+        1399, 466, 29, 25, 72, 74, 35, 33, 32, 22,
+        21, 25, 19, 9, 34, 16, 13, 9, 28, 48,
+    ),
+    "paid": (
+        0, 0, 0, 0, 6, 2425, 821, 19, 80, 116,
+        1399, 466, 0, 0, 0, 0, 0, 0, 0, 0,
+        0, 0, 0, 0, 0, 0, 0, 0, 0, 0,
+    ),
+    "page_views": (
+        0, 2, 0, 2, 2, 10, 4, 2, 8, 4,
+        10, 8, 2, 2, 24, 37, 1, 1, 0, 5,
+        3, 1, 2, 0, 4, 1, 1, 5, 17, 19,
+    ),
+    "downloads": (
+        0, 0, 0, 0, 1, 4, 2, 2, 1, 0,
+        1, 1, 2, 3, 3, 0, 0, 1, 0, 0,
+        1, 0, 0, 1, 1, 1, 0, 2, 1, 1,
+    ),
+    "sessions": (
+        0, 0, 0, 0, 1, 2, 12, 0, 0, 0,
+        0, 3, 25, 6, 10, 0, 0, 0, 0, 0,
+        0, 0, 0, 0, 19, 0, 0, 0, 0, 5,
+    ),
+    "video_views": (
+        7, 4, 16, 31, 8, 31, 37, 34, 7, 17,
+        40, 51, 55, 40, 127, 56, 51, 11, 12, 7,
+        5, 14, 5, 1, 11, 18, 10, 9, 8, 15,
+    ),
 }
 # The month's keywords as taps and installs, and its videos' click rates in percent.
 KEYWORD_TAPS = (3, 3, 3, 2, 3, 2, 3, 1, 1, 6, 1, 1, 0, 0)
@@ -40,7 +52,7 @@ CLICK_RATES = (14.44, 0.97, 3.80, 2.28, 8.33, 5.09, 0.68, 2.01, 0.81, 0.72)
 def month(spark):
     """``month(column, ...)`` is the dated table of those series or expressions."""
     dates = [date(2026, 2, 6) + timedelta(days=n) for n in range(30)]
-    days = list(zip(dates, *(series.split() for series in SERIES.values()), strict=True))
+    days = list(zip(dates, *SERIES.values(), strict=True))
     table = literal_rows(spark, {"date": "date"} | dict.fromkeys(SERIES, "bigint"), days)
     return lambda *columns: table.selectExpr("date", *columns)
 

@@ -370,3 +370,23 @@ def test_short_video_accounts_come_wholly_from_the_latest_usable_response(answer
     ]
     accounts = answer(social.short_video_accounts_load, short_video_pages=pages)
     assert accounts == [("t1", day("04-20"), 7, 0, 0), ("t1", day("04-21"), 0, 0, 0)]
+
+
+def test_served_rows_break_ties_by_key_and_are_numbered_across_partitions(spark, land):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    active_days = {"b": (18, 19), "é": (20, 20, 20), "a": (18, 20), "Z": (19, 20), "c": (18, 19, 19), "d": (20,)}
+    sent = [event(user, at=f"04-{n} 10:00", kind="intraday") for user in active_days for n in active_days[user]]
+    counted = [("session_start", 21), ("otp", 21), ("otp", 21), ("session_start", 20), ("Otp", 21), ("otp", 20)]
+    sent += [event("a", name, f"04-{n} 10:00") for name, n in counted]
+    landing = land(app_events=sent, store_segments=store_day("04-19", 0, 0, 7) + store_day("04-20", 0, 0, 3))
+
+    profiles = [("c", 3), ("Z", 2), ("a", 2), ("b", 2), ("é", 3), ("d", 1)]
+    counts = [(21, "otp", 2), (20, "otp", 1), (20, "session_start", 1), (21, "Otp", 1), (21, "session_start", 1)]
+    served = overview.stored_table_reads(session, landing.root)
+    assert rows(served, "request", "row_no", "day(date)", "name", "value") == [
+        *(("event_counts", no, *row) for no, row in enumerate(counts, 1)),
+        *(("newest_store_days", 1, 20, None, 3), ("newest_store_days", 2, 19, None, 7)),
+        *(("profiles", no, None, *row) for no, row in enumerate(profiles, 1)),
+        *(("sessions", 1, 20, "session_start", 1), ("sessions", 2, 21, "session_start", 1)),
+    ]

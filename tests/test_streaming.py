@@ -115,7 +115,7 @@ def test_a_store_batch_leaves_the_tallies_of_other_periods_alone(deliver, wareho
     assert march < set(warehouse[store.DOWNLOAD_TALLIES].read().inputFiles())
 
 
-def test_an_archive_streams_file_by_file_with_no_state_on_the_heap(spark, land, warehouse, tmp_path):
+def test_an_archive_streams_file_by_file_with_no_state_in_spark(spark, land, warehouse, tmp_path):
     sent = [event("a"), event("a", shard_date=day("04-21")), event("b", kind="intraday")]
     write_event_shards(land(app_events=sent).read("app_events"), f"{tmp_path}/archive/app_events.parquet")
     archive = Landing(spark, f"{tmp_path}/archive")
@@ -125,8 +125,9 @@ def test_an_archive_streams_file_by_file_with_no_state_on_the_heap(spark, land,
     counts.awaitTermination()
     profiles.awaitTermination()
     assert rows(warehouse[events.LIVE_EVENT_COUNTS].read(), "event_count", "unique_users") == [(2, 1)]
-    assert counts.lastProgress["batchId"] == 2 and counts.lastProgress["stateOperators"] == []
-    assert "rocksdb" in profiles.lastProgress.json
+    assert rows(warehouse[events.LIVE_USER_BEHAVIOR].read(), "user_pseudo_id") == [("b",)]
+    assert counts.lastProgress["batchId"] == 2
+    assert counts.lastProgress["stateOperators"] == profiles.lastProgress["stateOperators"] == []
 
 
 def test_a_single_file_can_be_streamed(spark, data_root, warehouse):
@@ -192,3 +193,10 @@ def test_later_segments_correct_the_store_table(deliver):
     assert after(newer_day, junk, twice=True) == [(day("04-20"), 2, 10)]
     preferred = engagement("Impressions", "7", name="App Store Engagement")
     assert after(preferred, segment("Date|Units", "2025-04-20|1")) == [(day("04-20"), 3, 7)]
+
+
+def test_an_overflowing_store_sum_is_reported_and_spares_the_other_figures(deliver, warehouse):
+    too_many = segment("Impressions|Page Views", f"{2**63 - 1}|10", "1|1", name="App Engagement")
+    segments = [segment("Date|Counts", "2025-04-20|5"), too_many]
+    assert deliver(store.store_daily, segments, "downloads", "impressions", "page_views") == [(5, 0, 11)]
+    assert rows(warehouse[quarantine_of(store.LIVE_STORE_DAILY)].read(), "reason") == [("sum_overflow",)]
