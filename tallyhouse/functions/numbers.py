@@ -64,15 +64,7 @@ def whole_sum(texts: str) -> str:
     """
     numbers = f"filter({texts}, text -> {is_number('text')})"
     wholes = _exact_total(f"transform({numbers}, number -> {whole_number('number')})")
-    sign = f"bigint(regexp_extract(number, {_SIGN}) || '1')"
-    own_digits = f"""transform(
-        array(struct({_magnitude("number")} AS magnitude, {sign} AS sign)),
-        scale -> transform(
-            split({_significant_digits("number")} || '0', ''),
-            (digit, at) -> struct(at + 1 - scale.magnitude AS place, scale.sign * int(digit) AS digit)))[0]"""
-    digits = f"flatten(transform(filter({numbers}, number -> number RLIKE '[.eE]'), number -> {own_digits}))"
-    fractional = f"filter({digits}, entry -> entry.place > 0 AND entry.digit != 0)"
-    last_first = f"array_append(sort_array({fractional}, false), struct(0D AS place, 0L AS digit))"
+    last_first = f"array_append(sort_array({_fractional_digits(numbers)}, false), struct(0D AS place, 0L AS digit))"
     unit = "bigint(pow(10, IF(sum.place = entry.place, 0, least(sum.place - entry.place, 18))))"
     carried = f"""struct(
         entry.place AS place,
@@ -83,6 +75,18 @@ def whole_sum(texts: str) -> str:
     return f"aggregate({last_first}, {start}, (sum, entry) -> {carried}, sum -> {toward_zero})"
 
 
+def _fractional_digits(numbers: str) -> str:
+    """Each ``digit`` but 0 after the point of any of ``numbers``, with their sign, and its ``place`` from 1."""
+    sign = f"bigint(regexp_extract(number, {_SIGN}) || '1')"
+    own_digits = f"""transform(
+        array(struct({_magnitude("number")} AS magnitude, {sign} AS sign)),
+        scale -> transform(
+            split({_significant_digits("number")} || '0', ''),
+            (digit, at) -> struct(at + 1 - scale.magnitude AS place, scale.sign * int(digit) AS digit)))[0]"""
+    digits = f"flatten(transform(filter({numbers}, number -> number RLIKE '[.eE]'), number -> {own_digits}))"
+    return f"filter({digits}, entry -> entry.place > 0 AND entry.digit != 0)"
+
+
 def widened(count: str) -> str:
     """A bigint in a type whose sums, of up to a billion of the largest, do not overflow."""
     return f"CAST({count} AS DECIMAL(19,0))"

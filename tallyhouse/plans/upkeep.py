@@ -23,7 +23,7 @@ MOST_ROWS_PER_STORED = 2
 
 @dataclass(frozen=True)
 class Upkept:
-    """A table after its upkeep. ``left_behind`` is what no read needs any more, but another run wrote."""
+    """A table after its upkeep. ``left_behind`` lists the superseded folders that it may not remove."""
 
     table: str
     stored_rows: int
