@@ -2,7 +2,7 @@
 
 A number is an optional sign, ASCII digits with an optional point, and an optional exponent, with white
 space allowed around it. Spark's casts are more generous (``12d``, ``NaN``), so patterns come first.
-No value passes through binary floating point.
+No digit of a value passes through binary floating point.
 """
 
 from tallyhouse.functions.sql import literal
@@ -15,7 +15,8 @@ _SIGN = literal(r"(?U)^\s*+(-?)")
 _NOT_SIGNIFICANT = literal(r"(?Us)^[^1-9eE]++|\.|[eE\s].*+")
 _WHOLE_DIGITS = literal(r"^[^0-9.]*+0*+([0-9]*+)")
 _ZEROS_AFTER_POINT = literal(r"^[^1-9.]*+\.(0*+)")
-_EXPONENT = literal(r"[eE]([+-]?[0-9]++)")
+# That of zero is passed over, as the cast would refuse a large one.
+_EXPONENT = literal(r"^[^1-9eE]*+[1-9][^eE]*+[eE]([+-]?[0-9]++)")
 # A number with more digits before its point fits no decimal, and one with more zeros after it is 0 in any.
 _MOST_DIGITS = 40
 # Later digits cannot reach a bigint's units, but could round them up.
@@ -40,10 +41,9 @@ def whole_number(text: str) -> str:
 
 def _castable(text: str, n_digits: int) -> str:
     """A number of any length as ``.<digits>e<magnitude>``, which the decimal cast reads quickly; null for junk."""
-    digits = f"nullif(left({_significant_digits(text)}, {n_digits}), '')"
-    magnitude = f"int(least(greatest({_magnitude(text)}, -{_MOST_DIGITS}), {_MOST_DIGITS}))"
-    written = f"regexp_extract({text}, {_SIGN}) || '.' || {digits} || 'e' || {magnitude}"
-    return f"IF({is_number(text)}, coalesce({written}, '0'), NULL)"
+    sign, digits = f"regexp_extract({text}, {_SIGN})", f"substr({_significant_digits(text)}, 1, {n_digits})"
+    magnitude = f"string(int(least(greatest({_magnitude(text)}, -{_MOST_DIGITS}D), {_MOST_DIGITS}D)))"
+    return f"IF({is_number(text)}, concat({sign}, '.', {digits}, '0e', {magnitude}), NULL)"
 
 
 def _significant_digits(number: str) -> str:
