@@ -29,11 +29,11 @@ class Reach(NamedTuple):
 
     Attributes:
         buckets: Their buckets in each of their periods, among as many as the table's most divided part has.
-        dates: SQL condition that their dates meet, by which Parquet skips the rest of a period.
+        condition: SQL that their rows meet, by which Parquet skips the rest of a file.
     """
 
     buckets: Mapping[str, Collection[int]]
-    dates: str
+    condition: str
 
 
 def bucket_of(spec: TableSpec, n_buckets: int) -> str:
@@ -48,13 +48,16 @@ def all_rows(spark: SparkSession, spec: TableSpec, parts: Sequence[Part]) -> Dat
     piles = defaultdict(list)
     for part in parts:
         piles[part.period].append(part)
-    pieces = [file_rows(spark, spec, [pile[-1] for pile in piles.values()])]
+
+    def scan(found: Sequence[Part]) -> DataFrame:
+        return _in_buckets(spark, spec, *found) if len(found) == 1 else file_rows(spark, spec, found)
+
+    pieces = [scan([pile[-1] for pile in piles.values()])]
     for group in _sharing_joins(spark, [pile for pile in piles.values() if len(pile) > 1]):
         for height in range(max(map(len, group)) - 1):
             lower = [pile[height] for pile in group if pile[height + 1 :]]
             upper = file_rows(spark, spec, [part for pile in group for part in pile[height + 1 :]])
-            rows = _in_buckets(spark, spec, *lower) if len(lower) == 1 else file_rows(spark, spec, lower)
-            pieces.append(untouched_rows(rows, upper.select(*spec.key), spec))
+            pieces.append(untouched_rows(scan(lower), upper.select(*spec.key), spec))
     return _with_defaults(stack(pieces), spec)
 
 
@@ -77,7 +80,7 @@ def rows_of_keys(spec: TableSpec, parts: Sequence[Part], keys: DataFrame, reach:
     pieces += [(layer, _parquet(spark, spec, found)) for layer, found in paths.items()]
 
     matches = stack(
-        rows.where(reach.dates).join(keys, keys.columns, "left_semi").select("*", *named(_layer=literal(layer)))
+        rows.where(reach.condition).join(keys, keys.columns, "left_semi").select("*", *named(_layer=literal(layer)))
         for layer, rows in pieces or [(0, _parquet(spark, spec, []))]
     )
     may_repeat = not spec.insert_only and len(parts) > len({part.period for part in parts})
@@ -103,7 +106,7 @@ def _sharing_joins(spark: SparkSession, piles: Sequence[list[Part]]) -> Iterator
 
 
 def _in_buckets(spark: SparkSession, spec: TableSpec, part: Part) -> DataFrame:
-    """A part whose buckets Spark knows of, and so joins by key without a shuffle."""
+    """A part whose buckets Spark knows of. It joins them by key without a shuffle, and prunes them by a simple key."""
     if part.buckets == 1:
         return file_rows(spark, spec, [part])
     with catalog_entry(spark) as name:

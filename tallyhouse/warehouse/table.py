@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -16,10 +15,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.files import Folder
 from tallyhouse.functions.sql import literal, named
-from tallyhouse.operators.rows import literal_rows
 from tallyhouse.session import apply_defaults, staged
 from tallyhouse.settings import ALL_DAYS, DateRange
-from tallyhouse.warehouse import layers, versions
+from tallyhouse.warehouse import layers, pruning, versions
 from tallyhouse.warehouse.changes import change_log_of, differences
 from tallyhouse.warehouse.layers import Reach
 from tallyhouse.warehouse.merge import MergeRules, inserted_rows, untouched_rows, upserted_rows
@@ -133,7 +131,9 @@ class Table:
 
     def parts(self) -> list[Part]:
         """The folders that make up the table now."""
-        return versions.current_parts(self.folder) if self._pinned is None else self._pinned
+        if self._pinned is not None:
+            return self._pinned
+        return versions.current_parts(self.folder) if self.spec.dated_by else versions.current_layers(self.folder)
 
     def read(self, days: DateRange = ALL_DAYS) -> DataFrame:
         """The rows as they are now, unaffected by later writes. Only the periods of ``days`` are opened."""
@@ -152,25 +152,27 @@ class Table:
     ) -> DataFrame:
         """The rows that meet ``where``, optionally sorted, with ties in the order of the key, and cut at ``limit``.
 
-        Only the periods of ``days`` are opened and, if ``where`` is about nothing but the table's date, only those
-        with a day that meets it.
+        Only the periods of ``days`` are opened, and of them only those that ``where`` allows by what it demands of
+        the table's date alone. Files are sorted by key, so that what it demands of the key skips pages within them.
         """
-        rows = self._read(self._parts_meeting(where, self._parts_in(days)), days).where(where)
+        parts = pruning.parts_meeting(self._spark, self.spec, self._parts_in(days), where)
+        rows = self._read(parts, days).where(where)
         rows = rows.orderBy(*order, *self.spec.key) if order or limit is not None else rows
         return rows if limit is None else rows.limit(limit)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The stored rows of ``keys``, once each. Only their periods and hash buckets are opened.
+        """The stored rows of ``keys``, once each.
 
+        Only their periods and hash buckets are opened and, if they are few, only their pages are read.
         ``keys`` has the columns of the table's key, or at least those by which it is split; others are ignored.
-        A key that is unknown, null or not of the column's type finds nothing. ``keys`` is read twice.
+        A key that is unknown, null or not of the column's type finds nothing. ``keys`` is read up to three times.
         """
         names = [name for name in self.spec.key if name in keys.columns]
         if missing := {*self.spec.bucket_key, self.spec.dated_by} - {*names, None}:
             raise ValueError(f"looking up {self.spec.name} needs {sorted(missing)}")
         types, current = types_of(self.spec.fields), self.parts()
         keys = keys.selectExpr(*(f"try_cast({name} AS {types[name]}) AS {name}" for name in names)).dropna()
-        reach = self._reach(self._per_period(keys, current) if current else [])
+        reach = self._reach(keys, self._per_period(keys, current, n_rows="count(*)") if current else [], current)
         return layers.rows_of_keys(self.spec, current, keys, reach).drop(*self.spec.hidden_columns)
 
     def upsert(
@@ -253,21 +255,7 @@ class Table:
             return self.parts()
         if not self.spec.dated_by:
             raise ValueError(f"{self.spec.name} is not split by date; filter its rows instead")
-        first, last = str(days.start or date.min), str(days.end or date.max)
-        return [part for part in self.parts() if first[: len(part.period)] <= part.period <= last]
-
-    def _parts_meeting(self, where: Column | str, parts: list[Part]) -> list[Part]:
-        """Try a condition on every day of the stored periods, if the day is all that it depends on."""
-        day, mentioned = self.spec.dated_by, set(re.findall(r"\w+|\*", str(where).lower()))
-        if not parts or mentioned & {*self.spec.columns, CREATED_AT, "*"} != {day}:
-            return parts
-        periods = literal_rows(self._spark, {"_period": "string"}, sorted({(part.period,) for part in parts}))
-        last = f"IF(length(_period) = {PERIOD_LENGTHS['day']}, date(_period), last_day(date(_period)))"
-        met = periods.selectExpr("_period", f"explode(sequence(date(_period), {last})) AS {day}").where(where)
-        if not met._jdf.queryExecution().analyzed().deterministic():
-            return parts
-        wanted = {period for period, _ in met.collect()}
-        return [part for part in parts if part.period in wanted]
+        return pruning.parts_in(self.parts(), days)
 
     def _parts_to_write_on(self) -> list[Part]:
         if self._pinned is not None:
@@ -289,7 +277,8 @@ class Table:
                 raise BatchRefused(self.spec.name, dict(faults))
             n_rows = sum(row.n_rows for row in periods)
             sizes = {row["_period"]: size * row.n_rows // n_rows for row in periods}
-            yield _Checked(rows, Written(n_rows, frozenset(sizes)), self._reach(periods), sizes, current)
+            reach = self._reach(rows.select(*self.spec.key), periods, current)
+            yield _Checked(rows, Written(n_rows, frozenset(sizes)), reach, sizes, current)
 
     def _conform(self, batch: DataFrame, unsent_if_null: Collection[str]) -> DataFrame:
         sent, known = set(batch.columns), types_of(self.spec.batch_fields).keys()
@@ -308,8 +297,11 @@ class Table:
         period = self._period_of_row({part.period for part in current})
         return keys.groupBy(*named(_period=period)).agg(*named(**totals)).collect()
 
-    def _reach(self, periods: Sequence[Row]) -> Reach:
+    def _reach(self, keys: DataFrame, periods: Sequence[Row], current: Sequence[Part]) -> Reach:
         buckets = {row["_period"]: row.buckets for row in periods}
+        are_few = sum(row.n_rows for row in periods) <= pruning.FEW_KEYS
+        if are_few and self._sizes(part for part in current if part.period in buckets).total() >= _ONE_TASK_BYTES:
+            return Reach(buckets, pruning.key_condition(keys))
         if not (self.spec.dated_by and periods):
             return Reach(buckets, "true")
         ends = min(row.first_day for row in periods), max(row.last_day for row in periods)
@@ -362,12 +354,13 @@ class Table:
             is_small = total < _SMALL_WRITE_BYTES
             rows = rows.repartition(_SMALL_WRITE_TASKS, PERIOD) if is_small else rows.hint("rebalance", PERIOD)
 
+        order = dict.fromkeys([*by_day, *self.spec.bucket_key, *self.spec.key])
         if n_buckets > 1:
-            order = dict.fromkeys([*by_day, *self.spec.key])
             writer = rows.write.bucketBy(n_buckets, *self.spec.bucket_key).sortBy(*order)
         else:
-            writer = (rows.sortWithinPartitions(*folders, *by_day) if folders else rows).write
-        number = versions.write_version(self.folder, writer.partitionBy(folders), layer, n_buckets)
+            writer = rows.sortWithinPartitions(*folders, *order).write
+        writer = writer.partitionBy(folders).option("parquet.page.row.count.limit", pruning.PAGE_ROWS)
+        number = versions.write_version(self.folder, writer, layer, n_buckets)
         if self._warehouse.retention:
             self._warehouse.retention.after_write(self.folder, number)
 

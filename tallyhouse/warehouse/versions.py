@@ -54,6 +54,16 @@ def current_parts(table: Folder) -> list[Part]:
     return _not_superseded(_finished_parts(table))
 
 
+def current_layers(table: Folder) -> list[Part]:
+    """:func:`current_parts` of a table without periods. Superseded versions show by their names, and are not opened."""
+    parts = []
+    for number, layer, buckets in sorted((_numbers_in(name) for (name,) in table.find("version=*")), reverse=True):
+        version = table / _name_of(number, layer, buckets)
+        if (not parts or layer < parts[0].layer) and (version / _FINISHED).exists():
+            parts.insert(0, Part(number, layer, buckets, WHOLE_TABLE, version.path))
+    return parts
+
+
 def superseded_folders(table: Folder) -> dict[str, int]:
     """The folders that no new read will open, with their versions' numbers.
 

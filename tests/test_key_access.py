@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse import DateRange, Warehouse
+from tallyhouse.files import Folder
 from tallyhouse.operators.rows import literal_rows
-from tallyhouse.warehouse import layers
+from tallyhouse.warehouse import layers, pruning, versions
 from tallyhouse.warehouse.spec import Precedence, Rivalry, TableSpec, metrics, optional, required
 from tallyhouse.warehouse.table import BatchRefused
 from tests.builders import day
@@ -115,6 +116,68 @@ def test_a_request_opens_only_the_periods_whose_days_can_meet_it(spark, warehous
     assert served("date > '2026-01-01'") == ([], [])
     assert served("date = '2025-03-31' OR hits = 0") == ([2, 3, 4], [2, 3, 4])
     assert served("date = '2025-03-31' OR rand(1) < 1e-9") == ([2, 3, 4], [3])
+    assert served("page = 'a' AND date BETWEEN '2025-03-01' AND '2025-03-31' AND rand(1) < 2") == ([3], [3])
+    assert served((F.col("date") >= MARCH) & F.col("note").isNull() & (F.col("hits") == 0)) == ([3, 4], [3, 4])
+    assert served("NOT (date = '2025-03-31' AND page IS NULL)") == ([2, 3, 4], [2, 3, 4])
+    assert served("date < created_at AND page != 'date AND false'") == ([2, 3, 4], [2, 3, 4])
+
+
+def test_few_keys_read_only_their_pages_of_a_file(spark, warehouse):
+    table = warehouse[SPEC]
+    for hits, numbers in enumerate([BASE, UPPER]):
+        table.upsert(pages(spark, numbers, hits), FIRST)
+    assert [(part.layer, part.buckets) for part in table.parts()] == [(0, 1), (1, 1)]
+    read, _ = rows_moved(spark, lambda: table.upsert(pages(spark, range(57_000, 57_001), 2), SECOND))
+    assert read < 2.1 * pruning.PAGE_ROWS
+
+    # Too many for Parquet to try one by one in an IN, and at the two ends of the file.
+    ends = pages(spark, range(10_000, 10_010), 0).union(pages(spark, range(9_990, 10_000), 0))
+    found = table.lookup(ends)
+    assert rows(found, "page") == rows(ends, "page") and rows_moved(spark, found.collect)[0] < 2.1 * pruning.PAGE_ROWS
+    for n_keys in (pruning.FEW_KEYS, pruning.FEW_KEYS + 1):
+        found = table.lookup(pages(spark, range(57_000, 57_000 + n_keys), 0))
+        assert rows(found, "hits") == (n_keys - 1) * [(1,)] + [(2,)]
+
+
+def test_keys_that_are_hard_to_spell_are_merged_into_a_large_table_all_the_same(spark, warehouse):
+    table = warehouse[SPEC]
+    # The second group has bytes made up for the test that are not UTF-8.
+    groups = [[b"", b"it's", b"a\\n${b}", "\U0001f33f\0".encode(), 300 * b"x"], [b"\xff1", b"plain"]]
+
+    def batch(names, hits):
+        spelt = literal_rows(spark, {"date": "date", "page": "string"}, [(APRIL, name.hex()) for name in names])
+        return spelt.selectExpr("date", "string(unhex(page)) AS page", f"{hits}L AS hits")
+
+    table.upsert(pages(spark, BASE, 0).unionByName(batch(sum(groups, []), 0), allowMissingColumns=True), FIRST)
+    for names in groups:
+        table.upsert(batch(names, 1), SECOND)
+    assert rows(table.read(), "count(*)", "sum(hits)", "count(DISTINCT created_at)") == [(len(BASE) + 7, 7, 1)]
+
+
+def test_a_filter_on_a_simple_key_opens_one_bucket_and_a_join_on_it_moves_no_row(strict):
+    spark, table = strict.spark, strict[replace(SPEC, key=("page",), dated_by=None)]
+    table.upsert(pages(spark, BASE, 0), FIRST)
+    served = table.fetch("page = '7' AND hits = 0")
+    assert rows_moved(spark, served.collect)[0] < 1.1 * len(BASE) / 32 and rows(served, "page") == [("7",)]
+    assert rows_moved(spark, table.read().join(table.read(), "page").count)[1] <= 32
+
+
+def test_an_undated_table_opens_no_superseded_version(spark, tmp_path, monkeypatch):
+    draw, table, opened = random.Random(3), Folder(spark, str(tmp_path)), []
+    for number in range(1, 301):
+        version = tmp_path / f"version={number}{draw.choice(['', '-0-8', '-1', '-1-2', '-2', '-2', '-3', '-3'])}"
+        version.mkdir()
+        if number % 5:
+            (version / "_SUCCESS").touch()
+        if number % 23 == 0:
+            assert versions.current_layers(table) == versions.current_parts(table)
+
+    def exists(folder, plain=Folder.exists):
+        opened.append(folder.path)
+        return plain(folder)
+
+    monkeypatch.setattr(Folder, "exists", exists)
+    assert versions.current_layers(table) == versions.current_parts(table) and len(opened) < 8
 
 
 def test_a_snapshot_ignores_later_merges_and_takes_none(spark, warehouse):
