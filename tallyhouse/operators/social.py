@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.functions.lists import last_place
 from tallyhouse.functions.numbers import whole_number, whole_sum, widened
-from tallyhouse.functions.sql import first_label, literal, named, one_of
+from tallyhouse.functions.sql import any_of, first_label, literal, named, one_of, struct_of
 from tallyhouse.functions.text import first_non_empty
 from tallyhouse.functions.times import leading_date
 from tallyhouse.operators.rows import last_per_key, stack, where_computed
@@ -58,6 +58,7 @@ REEL_METRICS = {
     "reels_total_watch_time_ms": "ig_reels_video_view_total_time",
 }
 
+_ENGAGEMENT_PARTS = ("likes", "comments", "shares", "saves")
 _OBJECT = ("object_id", "run_date")
 _RESPONSE_ORDER = ("fetched_at", "response_id")
 LISTING_ORDER = ("fetched_at", "record_id")
@@ -96,8 +97,34 @@ def _reactions(entry: str) -> str:
     return f"map_values(try_variant_get({_first_value(entry)}, '$', 'map<string, string>'))"
 
 
-def overflowing_reactions(insights: DataFrame) -> DataFrame:
-    """The post responses whose reactions are beyond a bigint, and so stored as 0 likes, as rows of a quarantine table.
+def overflowing_sums(posts: DataFrame, insights: DataFrame, lookback_days: int | None) -> DataFrame:
+    """The sums of :func:`social_posts` that are beyond a bigint, and so given as 0, as rows of a quarantine table.
+
+    A post's reactions stand under their response as record 0, a media item's engagement under its listing as record 1.
+    """
+    reactions = _overflowing_reactions(insights)
+    if not _has_huge_media_count(posts, insights):
+        return reactions
+    total = " + ".join(map(widened, _ENGAGEMENT_PARTS))
+    marks = named(
+        record_no="1",
+        reject_reason=first_label({SUM_OVERFLOW: f"engagement = 0 AND try_cast({total} AS BIGINT) IS NULL"}),
+        payload=f"to_json({struct_of(_ENGAGEMENT_PARTS)})",
+    )
+    media = media_insights(posts, insights, lookback_days)
+    return reactions.unionByName(refused(media.select("*", *marks), "record_id"))
+
+
+def _has_huge_media_count(posts: DataFrame, insights: DataFrame) -> bool:
+    """Four counts of under 19 digits add up within a bigint. Seeing that there are no others takes no parsing."""
+    is_huge = any_of(f"{name} NOT BETWEEN {-10**18} AND {10**18}" for name in ("like_count", "comments_count"))
+    listings = posts.where(f"platform = {literal(INSTAGRAM)} AND {is_huge}")
+    responses = insights.where("object_kind = 'media' AND body RLIKE '[0-9.][eE]|[0-9]{19}'")
+    return listings.select("run_date").union(responses.select("run_date")).count() > 0
+
+
+def _overflowing_reactions(insights: DataFrame) -> DataFrame:
+    """The post responses whose reactions are beyond a bigint.
 
     No body has room for enough smaller numbers, so only those with an exponent or ten digits in a row are parsed.
     """
@@ -180,7 +207,7 @@ def media_insights(posts: DataFrame, insights: DataFrame, lookback_days: int | N
     columns = {name: f"coalesce({name}, 0)" for name in MEDIA_METRICS}
     columns["likes"] = "coalesce(likes, listed_likes, 0)"
     columns["comments"] = "coalesce(comments, listed_comments, 0)"
-    parts = " + ".join(widened(columns[name]) for name in ("likes", "comments", "shares", "saves"))
+    parts = " + ".join(widened(columns[name]) for name in _ENGAGEMENT_PARTS)
     columns["engagement"] = f"coalesce(nullif(engagement, 0), try_cast({parts} AS BIGINT), 0)"
     columns["video_views"] = columns["impressions"]
     for name in REEL_METRICS:

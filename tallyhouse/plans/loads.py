@@ -41,7 +41,7 @@ class Load:
         to_batch: Reduces the records to the table's rows, if they are not that already.
         to_quarantine: Picks the records that cannot be loaded, for sources that have such.
         record_table: Where the records themselves are stored, for a load that accounts for all its input.
-        faulty_input: Finds what goes to quarantine in the last input, where that is cheaper than keeping the records.
+        faulty_input: Finds what goes to quarantine in the inputs, where that is cheaper than keeping the records.
         unsent_if_null: Columns in which null leaves the stored value alone.
     """
 
@@ -52,7 +52,7 @@ class Load:
     to_batch: Callable[[DataFrame], DataFrame] = lambda records: records
     to_quarantine: Callable[[DataFrame], DataFrame] | None = None
     record_table: TableSpec | None = None
-    faulty_input: Callable[[DataFrame], DataFrame] | None = None
+    faulty_input: Callable[[Landing, Run], DataFrame] | None = None
     unsent_if_null: tuple[str, ...] = ()
 
     @property
@@ -73,8 +73,7 @@ class Load:
             if self.to_quarantine:
                 writes.append(lambda: quarantine.upsert(self.to_quarantine(records), run.started_at))
             elif self.faulty_input:
-                arrived = landing.read(self.inputs[-1], run.report_days)
-                writes.append(lambda: quarantine.upsert(self.faulty_input(arrived), run.started_at))
+                writes.append(lambda: quarantine.upsert(self.faulty_input(landing, run), run.started_at))
             if self.record_table:
                 writes.append(lambda: warehouse[self.record_table].upsert(records, run.started_at))
             return in_parallel(spark, writes)[0]
@@ -146,9 +145,13 @@ def _store_instances(landing: Landing, run: Run) -> DataFrame:
     return store.read_instances(landing.read("store_segments"), run.app_id, run.report_days)
 
 
-def _posts(landing: Landing, run: Run) -> DataFrame:
+def _journey_records(landing: Landing, run: Run) -> DataFrame:
+    return landing.read("journey_records", run.report_days)
+
+
+def _of_posts(operator: Callable[..., DataFrame], landing: Landing, run: Run) -> DataFrame:
     listings, responses = (landing.read(name, run.report_days) for name in _POST_INPUTS)
-    return social.social_posts(listings, responses, run.lookback_days)
+    return operator(listings, responses, run.lookback_days)
 
 
 _EVENT_INPUTS = ("app_events",)
@@ -164,9 +167,9 @@ user_journey = Load(
     "journey",
     catalog.USER_JOURNEY,
     ("journey_records",),
-    lambda landing, run: landing.read("journey_records", run.report_days),
+    _journey_records,
     to_batch=journey.flatten_journey,
-    faulty_input=journey.faulty_records,
+    faulty_input=lambda landing, run: journey.faulty_records(_journey_records(landing, run)),
 )
 store_daily = Load(
     "store",
@@ -186,7 +189,13 @@ channel_daily = _plain_load("video", catalog.CHANNEL_DAILY, ("video_reports",),
 video_catalog = _plain_load("video", catalog.VIDEO_CATALOG, _VIDEO_INPUTS, video.video_catalog)
 video_snapshots = _plain_load("video", catalog.VIDEO_SNAPSHOTS, _VIDEO_INPUTS, video.video_window_snapshot)
 page_daily = _plain_load("social", catalog.PAGE_DAILY, ("social_insights",), social.page_daily)
-post_insights = Load("social", catalog.POST_INSIGHTS, _POST_INPUTS, _posts, faulty_input=social.overflowing_reactions)
+post_insights = Load(
+    "social",
+    catalog.POST_INSIGHTS,
+    _POST_INPUTS,
+    partial(_of_posts, social.social_posts),
+    faulty_input=partial(_of_posts, social.overflowing_sums),
+)
 short_video_accounts = _plain_load(
     "short_video", catalog.SHORT_VIDEO_ACCOUNTS, _SHORT_VIDEO_INPUTS, short_video.account_snapshot
 )

@@ -1,5 +1,7 @@
 """Posts, media items and short videos."""
 
+import json
+
 from tallyhouse import Run
 from tallyhouse.operators import short_video
 from tallyhouse.plans import loads
@@ -96,5 +98,16 @@ def test_sums_beyond_a_bigint_are_zero_and_reported_and_fractions_are_not_rounde
     loads.post_insights(land(social_posts=posts, social_insights=insights), warehouse, Run())
     stored = rows(warehouse[POST_INSIGHTS].read(), "post_id", "likes", "engagement")
     assert stored == [("f", 0, 0), ("g", 1, 0), ("h", 0, 0), ("i", 9 * 10**18, 0), ("m", 2**63 - 1, 0)]
-    reported = rows(warehouse[quarantine_of(POST_INSIGHTS)].read(), "source_id", "reason")
-    assert reported == [(insights[number]["response_id"], "sum_overflow") for number in (0, 2)]
+    reported = rows(warehouse[quarantine_of(POST_INSIGHTS)].read(), "record_no", "source_id", "reason")
+    sources = [*((0, insights[number]["response_id"]) for number in (0, 2)), (1, posts[0]["record_id"])]
+    assert reported == [(*source, "sum_overflow") for source in sources]
+
+
+def test_an_engagement_is_reported_only_if_it_had_to_be_summed_and_did_not_fit(land):
+    huge = [listed("shares", 5e18), listed("saved", 5e18)]
+    metrics = {"over": huge, "given": [*huge, listed("total_interactions", 3)], "fits": huge[:1]}
+    posts = [post("instagram", name, like_count=1) for name in metrics]
+    landing = land(social_posts=posts, social_insights=[insight("media", name, metrics[name]) for name in metrics])
+    ((source_id, payload),) = rows(loads.post_insights.faulty_input(landing, Run()), "source_id", "payload")
+    assert source_id == posts[0]["record_id"]
+    assert json.loads(payload) == {"likes": 1, "comments": 0, "shares": 5 * 10**18, "saves": 5 * 10**18}
