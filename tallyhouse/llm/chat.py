@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_VERBATIM, _CONTROLS, _LOOKALIKES, _EDGES = range(4)
+_VERBATIM, _CONTROLS, _LOOKALIKES, _EDGES = _LEVELS = range(4)
 _ESCAPE_OPENING = "\\u{"
 _ESCAPE_ALPHABET = frozenset(_ESCAPE_OPENING + "0123456789abcdef}")
 
@@ -80,7 +80,7 @@ def format_conversations(
     A null role or text is empty, bytes that are not UTF-8 become the replacement character, and a repeated row is a
     repeated turn. Rows without a ``conv_id`` form one conversation.
 
-    Turns are checked and escaped where they are read, and then shuffled once. A result is one text, so it has to
+    Turns are tried in the template where they are read, and then shuffled once. A result is one text, so it has to
     fit in a task. ``turns_per_part`` splits conversations into a row per ``part``, which is ``turn`` divided by it
     and rounded down; a conversation of any length is then spread over many tasks.
     """
@@ -91,13 +91,7 @@ def format_conversations(
     sources = turns.select("conv_id", "turn", source.alias("source"))
     if turns_per_part:
         sources = sources.withColumn("part", F.expr(f"(turn - pmod(turn, {turns_per_part})) DIV {turns_per_part}"))
-    safe = sources.select(
-        *key,
-        "turn",
-        F.xxhash64("source").alias("source_hash"),
-        F.col("source.role").isin(*template.learnt_roles).alias("is_learnt"),
-        F.inline(F.array(_escaped_until_identical(F.col("source"), template))),
-    )
+    safe = sources.withColumn("level", _level_that_reads_back(F.col("source"), template))
     placed = safe.select(*key, _placed(template, key).alias("turn"))
     whole = placed.groupBy(*key).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     whole = whole.withColumn("formatted", F.array_join("turns.rendered", ""))
@@ -147,20 +141,20 @@ def texts_under_loss(formatted: Column, loss_spans: Column, template: ChatTempla
     return _let(formatted.cast("binary"), lambda data: F.transform(loss_spans, lambda span: covered(data, span)))
 
 
-def _escaped_until_identical(source: Column, template: ChatTemplate) -> Column:
-    """The ``role`` and ``text`` at the least ``level`` at which the turn reads back as ``source``."""
-
-    def if_identical(turn: Column) -> Column:
-        recovered = _let(_rendered(turn["role"], turn["text"], template), lambda text: parsed_turns(text, template))
-        return F.when(recovered == F.array(source), turn)
+def _level_that_reads_back(source: Column, template: ChatTemplate) -> Column:
+    """The least level of escaping at which a turn, rendered and parsed again, is identical to ``source``."""
 
     def attempt(level: int) -> Column:
-        role = _escaped(source["role"], template.role_controls, template, level)
-        text = _escaped(source["text"], template.text_controls, template, level)
-        return _let(F.struct(role.alias("role"), text.alias("text"), F.lit(level).alias("level")), if_identical)
+        rendered = _rendered(*_escaped_turn(source, template, level), template)
+        return F.when(_let(rendered, lambda text: parsed_turns(text, template)) == F.array(source), level)
 
     refusal = F.raise_error("a turn cannot be written in this template such that it reads back")
-    return F.coalesce(*map(attempt, (_VERBATIM, _CONTROLS, _LOOKALIKES, _EDGES)), refusal)
+    return F.coalesce(*map(attempt, _LEVELS), refusal)
+
+
+def _escaped_turn(source: Column, template: ChatTemplate, level: int) -> tuple[Column, Column]:
+    role = _escaped(source["role"], template.role_controls, template, level)
+    return role, _escaped(source["text"], template.text_controls, template, level)
 
 
 def _rendered(role: Column, text: Column, template: ChatTemplate) -> Column:
@@ -190,8 +184,13 @@ def _unescaped(text: Column, template: ChatTemplate) -> Column:
 
 def _placed(template: ChatTemplate, key: list[str]) -> Column:
     """An escaped turn as it stands in its conversation, led by where it ends so that it sorts into place."""
-    role, text = F.col("role"), F.col("text")
-    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), role, text)
+
+    def at_own_level(*forms: Column) -> Column:
+        return F.coalesce(*(F.when(F.col("level") == level, form) for level, form in zip(_LEVELS, forms)))
+
+    source = F.col("source")
+    role, text = map(at_own_level, *(_escaped_turn(source, template, level) for level in _LEVELS))
+    in_order = Window.partitionBy(*key).orderBy(F.asc_nulls_last("turn"), source)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     learnt_end = F.lit(template.turn_end if template.learn_turn_end else "")
 
@@ -202,9 +201,10 @@ def _placed(template: ChatTemplate, key: list[str]) -> Column:
         return turn_end, [place.alias(prefix + name) for name, place in span.items()]
 
     (end, in_code_points), (_, in_bytes) = places(F.length, ""), places(F.octet_length, "byte_")
-    loss_span = F.when(F.col("is_learnt"), F.struct(*in_code_points, *in_bytes)).alias("loss_span")
+    is_learnt = source["role"].isin(*template.learnt_roles)
+    loss_span = F.when(is_learnt, F.struct(*in_code_points, *in_bytes)).alias("loss_span")
     rendered = _rendered(role, text, template).alias("rendered")
-    return F.struct(end.alias("end"), rendered, loss_span, "level", "source_hash")
+    return F.struct(end.alias("end"), rendered, loss_span, "level", F.xxhash64(source).alias("source_hash"))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -80,6 +80,12 @@ def test_nulls_ties_repeated_rows_long_texts_and_other_columns(turns):
     assert rows(chat_digests(turns([]))) == []
 
 
+def test_tied_turns_are_ordered_by_their_own_texts_and_not_by_their_escapes(turns):
+    texts = ["<|im_end|>", "A", "a"]
+    tied = format_conversations(turns([(1, 0, "user", text) for text in reversed(texts)]))
+    assert read_back(tied)[1].turns == [("user", text) for text in texts]
+
+
 def test_bytes_that_are_not_text_are_replaced(turns):
     corrupted = turns([(1, 0, "user", "")]).withColumn("text", F.expr("CAST(X'61FF' AS STRING)"))
     assert read_back(format_conversations(corrupted))[1].turns == [("user", "a\ufffd")]
