@@ -16,7 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import offsets_of
@@ -97,6 +97,20 @@ def whiten(rows: DataFrame, whitening: Whitening, column: str = "embedding") ->
     return with_computed(rows, project, [column], "whitened array<double>")
 
 
+def save_whitening(spark: SparkSession, whitening: Whitening, path: str) -> None:
+    """Write the transform as a new Parquet table of one row, so that later vectors can join the same space."""
+    fields = vars(whitening).items()
+    row = {name: [value.ravel() if isinstance(value, np.ndarray) else value] for name, value in fields}
+    spark.createDataFrame(pa.table(row)).coalesce(1).write.parquet(path)
+
+
+def load_whitening(spark: SparkSession, path: str) -> Whitening:
+    """What :func:`save_whitening` wrote, to the last digit."""
+    fields = spark.read.parquet(path).first().asDict().items()
+    flat = Whitening(**{name: np.array(value, float) if isinstance(value, list) else value for name, value in fields})
+    return replace(flat, axes=flat.axes.reshape(len(flat.origin), len(flat.variances)))
+
+
 @dataclass(frozen=True)
 class _Factor:
     """``n`` rows, as their mean and the triangle of a QR factorisation of their distances from it."""

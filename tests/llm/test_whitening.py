@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm import queries, whitening
 from tallyhouse.llm.bidiagonal import dqds, principal_axes
-from tallyhouse.llm.whitening import fit_whitening, whiten
+from tallyhouse.llm.whitening import fit_whitening, load_whitening, save_whitening, whiten
 from tests.support import rows
 
 SPECTRA = {
@@ -129,3 +129,16 @@ def test_the_query_against_an_eigendecomposition(spark, data_root, tmp_path):
     assert np.abs(result[:, :, 4] - expected * np.sign(expected[0] * result[0, :, 4])).max() < 1e-10
     assert np.abs(result[:, :, 5] - variances[:16] / variances.sum()).max() < 1e-14
     assert len(np.unique(result[:, :, 6])) == 1 and result[0, 0, 6] < 1e-13
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 30])
+def test_a_saved_transform_whitens_later_vectors_alike(spark, tmp_path, n_rows):
+    def table(vectors):
+        return spark.createDataFrame(pa.table({"embedding": pa.array(vectors.tolist(), pa.list_(pa.float64()))}))
+
+    vectors = 1e6 + np.random.default_rng(1).standard_normal((40, 5))
+    fitted, later = fit_whitening(table(vectors[:n_rows]), 3), table(vectors[30:])
+    save_whitening(spark, fitted, str(tmp_path / "whitening"))
+    loaded = load_whitening(spark, str(tmp_path / "whitening"))
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(fitted).items())
+    assert rows(whiten(later, loaded)) == rows(whiten(later, fitted))
