@@ -8,7 +8,7 @@ from tallyhouse.functions.numbers import beyond_bigint, map_total
 from tallyhouse.functions.sql import first_label, literal, named
 from tallyhouse.functions.times import MICROS_PER_DAY, loose_timestamp, micros_between
 from tallyhouse.operators.rows import last_per_key
-from tallyhouse.operators.sequences import time_slice, with_next
+from tallyhouse.operators.sequences import with_next
 from tallyhouse.warehouse.catalog import USER_JOURNEY
 from tallyhouse.warehouse.validation import SUM_OVERFLOW, refused
 
@@ -19,8 +19,6 @@ MISSING_USER_ID = "missing_user_id"
 REGULAR_LOGS = 10
 # A user is active while at most this many whole days have passed since their last sign of life.
 ACTIVE_DAYS = 7
-# All records of a night are fetched within minutes, so they need finer slices than events do.
-FETCH_SLICE_SECONDS = 60
 
 _TIMES = {
     "signed_up_at": "timing.signed_up",
@@ -124,13 +122,12 @@ def faulty_records(records: DataFrame) -> DataFrame:
     return refused(faulty, "record_id").dropDuplicates(["source_id"])
 
 
-def stage_transitions(records: DataFrame, slice_seconds: int = FETCH_SLICE_SECONDS) -> DataFrame:
+def stage_transitions(records: DataFrame) -> DataFrame:
     """How users move between stages from one fetch to the next, staying on a stage included."""
     stages = record_stages(records.where("user_id IS NOT NULL")).drop("total_logs", "days_active")
-    slice_no = time_slice("unix_micros(fetched_at)", slice_seconds)
     carried = ["journey_stage", "current_status", "fetched_at"]
     return (
-        with_next(stages, "user_id", RECORD_ORDER, slice_no, carried)
+        with_next(stages, "user_id", RECORD_ORDER, carried)
         .where("next IS NOT NULL")
         .groupBy(*named(from_stage="journey_stage", to_stage="next.journey_stage"))
         .agg(

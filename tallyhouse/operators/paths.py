@@ -1,7 +1,7 @@
 """What users do in which order: sessions, the ordered funnel, and steps from one event to the next.
 
 A single device can send a large share of all events, so everything here works on slices of time as
-:mod:`~.sequences` describes.
+:mod:`~.sequences` describes. Give ``slice_seconds=None`` if one may send them all within a minute.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from tallyhouse.functions.sql import by_case, literal, named, one_of, rows_of
 from tallyhouse.functions.times import MICROS_PER_SECOND, day_of_micros
 from tallyhouse.operators.behavior import MILESTONES
 from tallyhouse.operators.events import SESSION_START, USER, distinct_events, of_known_users
-from tallyhouse.operators.sequences import SLICE_SECONDS, time_slice, with_next
+from tallyhouse.operators.sequences import SLICE_SECONDS, sliced, with_next
 
 
-def session_depth(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def session_depth(events: DataFrame, slice_seconds: int | None = SLICE_SECONDS) -> DataFrame:
     """One row per session, which lasts from a user's session start until their next one.
 
     Events tied with a start belong to the new session; events before a user's first start to none.
@@ -26,8 +26,7 @@ def session_depth(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Data
     start = f"IF(event_name = '{SESSION_START}', event_timestamp, NULL)"
     of_slice = f"PARTITION BY {USER}, slice"
     pieces = (
-        distinct_events(events)
-        .select("*", *named(slice=time_slice("event_timestamp", slice_seconds)))
+        sliced(distinct_events(events), USER, ["event_timestamp"], slice_seconds)
         .select("*", *named(start=f"max({start}) OVER ({of_slice} ORDER BY event_timestamp)"))
         .groupBy(USER, "slice", "start", "event_name")
         .agg(*named(ended="max(event_timestamp)", events="count(*)"))
@@ -52,7 +51,7 @@ def session_depth(events: DataFrame, slice_seconds: int = SLICE_SECONDS) -> Data
 
 
 def ordered_funnel(
-    events: DataFrame, steps: Sequence[str] = MILESTONES, slice_seconds: int = SLICE_SECONDS
+    events: DataFrame, steps: Sequence[str] = MILESTONES, slice_seconds: int | None = SLICE_SECONDS
 ) -> DataFrame:
     """One row per step: the users who passed it and all earlier steps in order, and how long it took.
 
@@ -72,11 +71,10 @@ def ordered_funnel(
             ),
         )
         .distinct()
-        .select("*", *named(slice=time_slice("at", slice_seconds)))
     )
     # A user enters a slice waiting for one of the steps. Trying each shows the few events of the slice
     # that could be a pass, and only those are then followed across slices.
-    tried = _with_pass_times(hits, f"{USER}, slice", len(steps), entries=numbers)
+    tried = _with_pass_times(sliced(hits, USER, ["at"], slice_seconds), f"{USER}, slice", len(steps), entries=numbers)
     could_pass = {no: f"at IN ({', '.join(_passed(entry, no) for entry in range(no + 1))})" for no in numbers}
     candidates = tried.where(by_case("step", could_pass)).select(USER, "step", "at")
     times = [_passed(0, no) for no in numbers]
@@ -113,7 +111,7 @@ def _with_pass_times(hits: DataFrame, partition: str, steps: int, entries: Seque
     return hits
 
 
-def steps_to_goal(events: DataFrame, goal: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def steps_to_goal(events: DataFrame, goal: str, slice_seconds: int | None = SLICE_SECONDS) -> DataFrame:
     """How often each ``event_name`` is followed by each ``next_name`` until a user first sends ``goal``.
 
     A path is ordered by time, then name. ``next_name`` is null where it ends, as it does at the goal.
@@ -130,6 +128,5 @@ def steps_to_goal(events: DataFrame, goal: str, slice_seconds: int = SLICE_SECON
         "arrived IS NULL OR event_timestamp < arrived"
         f" OR (event_timestamp = arrived AND event_name <= {literal(goal)})"
     )
-    order, slice_no = ("event_timestamp", "event_name"), time_slice("event_timestamp", slice_seconds)
-    paths = with_next(distinct_events(on_path), USER, order, slice_no, ["event_name"])
+    paths = with_next(distinct_events(on_path), USER, ["event_timestamp", "event_name"], ["event_name"], slice_seconds)
     return paths.groupBy("event_name", *named(next_name="next.event_name")).agg(*named(steps="count(*)"))

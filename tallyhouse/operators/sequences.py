@@ -2,7 +2,8 @@
 
 A window over the key alone would sort all its rows in one task. Instead the rows are cut into slices of
 time. Most work is done inside a slice, and only what lies on a slice's edge is compared across slices.
-The number of such rows depends on the length of the history, not on the amount of data.
+The number of such rows depends on the length of the history, not on the amount of data. Where rows come in
+bursts, slices are cut by the data instead of the clock.
 """
 
 from __future__ import annotations
@@ -14,29 +15,38 @@ from pyspark.sql import DataFrame
 from tallyhouse.functions.sql import named, struct_of
 from tallyhouse.functions.times import MICROS_PER_SECOND
 
-SLICE_SECONDS = 3600
+# Shorter slices hold fewer rows but have more edges. A key with 10^12 rows in a year has two million in each
+# minute, and a million on the edges of all minutes.
+SLICE_SECONDS = 60
 
 
-def time_slice(micros: str, seconds: int = SLICE_SECONDS) -> str:
-    """The number of the slice that epoch microseconds fall in; it never decreases as time goes on."""
-    return f"({micros} DIV {seconds * MICROS_PER_SECOND})"
+def sliced(rows: DataFrame, key: str, order: Sequence[str], seconds: int | None) -> DataFrame:
+    """Add ``slice``, which never decreases along a key's ``order`` and is the same for rows that tie in it.
+
+    Args:
+        seconds: The length of a slice, if ``order`` starts with epoch microseconds. Without it the slices are Spark's
+            ranges of about equal size, which split even a burst in a single moment, but cost one more shuffle.
+    """
+    if seconds is None:
+        return rows.repartitionByRange(key, *order).select("*", *named(slice="spark_partition_id()"))
+    return rows.select("*", *named(slice=f"{order[0]} DIV {seconds * MICROS_PER_SECOND}"))
 
 
 def with_next(
-    rows: DataFrame, key: str, order: Sequence[str], slice_no: str, values: Sequence[str]
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], slice_seconds: int | None = None
 ) -> DataFrame:
     """Add ``next``: a struct of the ``values`` in the key's following row, null on its last row.
 
     Args:
         order: Columns that put a key's rows in one definite order.
-        slice_no: SQL expression that never decreases along ``order``, such as a :func:`time_slice`.
+        slice_seconds: See :func:`sliced`.
     """
     following, ordering = f"lead({struct_of(values)})", f"ORDER BY {', '.join(order)}"
-    in_slice = f"OVER (PARTITION BY {key}, _slice {ordering})"
-    local = rows.select("*", *named(_slice=slice_no)).select(
+    in_slice = f"OVER (PARTITION BY {key}, slice {ordering})"
+    local = sliced(rows, key, order, slice_seconds).select(
         "*", *named(_next=f"{following} {in_slice}", _opens=f"row_number() {in_slice} = 1")
     )
     # The first and last rows of all slices share the null lane, where a last row finds the next first one.
-    lanes = local.select("*", *named(_lane="IF(_opens OR _next IS NULL, NULL, _slice)"))
+    lanes = local.select("*", *named(_lane="IF(_opens OR _next IS NULL, NULL, slice)"))
     across = f"{following} OVER (PARTITION BY {key}, _lane {ordering})"
     return lanes.select(*rows.columns, *named(next=f"coalesce(_next, {across})"))

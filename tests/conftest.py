@@ -29,6 +29,15 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="session")
+def uncoalesced(spark):
+    """A session that keeps its partitions apart however small they are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "12")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root():
     """The folder that holds the sample app's exports at several sizes."""

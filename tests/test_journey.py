@@ -1,6 +1,6 @@
 """Journey stages, tenure and status."""
 
-from tallyhouse import DateRange, Run
+from tallyhouse import DateRange, Landing, Run
 from tallyhouse.operators import journey
 from tallyhouse.plans import loads
 from tallyhouse.warehouse.catalog import USER_JOURNEY, quarantine_of
@@ -79,7 +79,8 @@ def test_an_incremental_run_reads_only_records_fetched_since_its_first_day(land)
     assert rows(loads.user_journey.batch(landing, run), "user_id") == [("new",)]
 
 
-def test_transitions_do_not_depend_on_the_slices(land):
-    records = land(journey_records=Hostile(2).journey_records()).read("journey_records")
-    sliced, whole = (journey.stage_transitions(records, seconds).drop("mean_days") for seconds in (1, 10**10))
+def test_transitions_do_not_depend_on_the_slices(land, uncoalesced):
+    landing = land(journey_records=Hostile(2).journey_records())
+    landings = Landing(uncoalesced, landing.root), landing
+    sliced, whole = (journey.stage_transitions(one.read("journey_records")).drop("mean_days") for one in landings)
     assert rows(sliced) == rows(whole) != []
