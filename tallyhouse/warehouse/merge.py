@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import literal, named, struct_of
 from tallyhouse.warehouse.spec import CREATED_AT, RIVALS, Field, TableSpec
@@ -81,6 +82,14 @@ def untouched_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> Data
     return stored.join(batch, list(spec.key), "left_anti")
 
 
+def changed_rows(known: DataFrame, merged: DataFrame, spec: TableSpec) -> DataFrame:
+    """Those of the ``merged`` rows that are new, or differ from the ``known`` ones in any column, hidden or not."""
+    same_key = " AND ".join(f"new.{name} = old.{name}" for name in spec.key)
+    # Joined by AND, these would become join keys too, and both sides would be shuffled anew by all their columns.
+    same_values = f"array_min(array({', '.join(f'new.{name} <=> old.{name}' for name in merged.columns)}))"
+    return merged.alias("new").join(known.alias("old"), F.expr(f"{same_key} AND {same_values}"), "left_anti")
+
+
 def inserted_rows(batch: DataFrame, spec: TableSpec, written_at: datetime) -> DataFrame:
     """What :func:`upserted_rows` gives where nothing is stored yet, without its joins."""
     sent = set(batch.columns)

@@ -20,7 +20,7 @@ from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import layers, pruning, versions
 from tallyhouse.warehouse.changes import change_log_of, differences
 from tallyhouse.warehouse.layers import Reach
-from tallyhouse.warehouse.merge import MergeRules, inserted_rows, untouched_rows, upserted_rows
+from tallyhouse.warehouse.merge import MergeRules, changed_rows, inserted_rows, untouched_rows, upserted_rows
 from tallyhouse.warehouse.spec import CREATED_AT, TableSpec, types_of
 from tallyhouse.warehouse.validation import DUPLICATE_KEY, REJECT_REASON, ROW_FAULTS, conform
 from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE, Part, Retention
@@ -31,6 +31,8 @@ PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 LAYER_RATIO = 4
 # The layers above a part too small for buckets hold a third of this at most, so that their keys can be broadcast.
 BUCKET_BYTES = 32 << 20
+# A merge that would write this much first leaves out the rows that it does not change. Less is cheaper to rewrite.
+SIFTED_BYTES = 1 << 20
 # The greatest power of two that Spark accepts as a number of buckets.
 _MOST_BUCKETS = 1 << 16
 # Below this, a shuffle costs more than it spreads; adaptive execution too would leave one task.
@@ -114,6 +116,13 @@ class _Checked:
     sizes: Mapping[str, int]
     current: list[Part]
 
+    @classmethod
+    def of(cls, rows: DataFrame, size: int, periods: Sequence[Row], reach: Reach, current: list[Part]) -> _Checked:
+        """Shares the batch's ``size`` among its periods by their numbers of rows."""
+        n_rows = sum(row.n_rows for row in periods)
+        sizes = {row["_period"]: size * row.n_rows // n_rows for row in periods}
+        return cls(rows, Written(n_rows, frozenset(sizes)), reach, sizes, current)
+
     @property
     def touched(self) -> list[Part]:
         return [part for part in self.current if part.period in self.written.periods]
@@ -189,7 +198,8 @@ class Table:
 
         Nothing is deleted, and an empty batch writes nothing. Stored rows are found as by :meth:`lookup`. A batch
         that is small beside its periods is stored as a layer on top of them, and layers are combined as they grow.
-        So a row is rewritten a logarithmic number of times, and a read sees as many layers.
+        So a row is rewritten a logarithmic number of times, and a read sees as many layers. Of a batch that is
+        not small, only the rows that it changes are written: restating a long window costs storage for its news alone.
 
         Args:
             log_under: The date under which the table's change log records what the batch changes.
@@ -208,9 +218,9 @@ class Table:
                 merged = upserted_rows(known, checked.rows, self.spec, written_at, rules)
                 if log_under:
                     self._log(differences(known, merged, self.spec), checked.current, log_under, written_at)
+                self._add_changes(known, merged, checked)
             else:
-                merged = inserted_rows(checked.rows, self.spec, written_at)
-            self._add_layer(merged, checked)
+                self._add_layer(inserted_rows(checked.rows, self.spec, written_at), checked)
         log.info("%s: merged %d rows", self.spec.name, checked.written.rows)
         return checked.written
 
@@ -267,7 +277,7 @@ class Table:
         """Stage the batch, and learn its faults and its reach in one pass that returns one row per period."""
         current = self._parts_to_write_on()
         with staged(self._spark, self._conform(batch, unsent_if_null)) as rows:
-            size = sum(Folder(self._spark, unquote(file)).parent.size() for file in rows.inputFiles()[:1])
+            size = _staged_bytes(rows)
             faulty = {fault: f"count_if({REJECT_REASON} = {literal(fault)})" for fault in ROW_FAULTS}
             totals = {fault: f"sum({fault})" for fault in ROW_FAULTS} | {DUPLICATE_KEY: "count_if(_copies > 1)"}
             per_key = (rows.coalesce(1) if size < _ONE_TASK_BYTES else rows).groupBy(*self.spec.by_source.key)
@@ -275,10 +285,7 @@ class Table:
             periods = self._per_period(per_key, current, n_rows="sum(_copies)", **totals)
             if faults := sum((Counter({fault: row[fault] for fault in totals}) for row in periods), Counter()):
                 raise BatchRefused(self.spec.name, dict(faults))
-            n_rows = sum(row.n_rows for row in periods)
-            sizes = {row["_period"]: size * row.n_rows // n_rows for row in periods}
-            reach = self._reach(rows.select(*self.spec.key), periods, current)
-            yield _Checked(rows, Written(n_rows, frozenset(sizes)), reach, sizes, current)
+            yield _Checked.of(rows, size, periods, self._reach(rows.select(*self.spec.key), periods, current), current)
 
     def _conform(self, batch: DataFrame, unsent_if_null: Collection[str]) -> DataFrame:
         sent, known = set(batch.columns), types_of(self.spec.batch_fields).keys()
@@ -308,10 +315,28 @@ class Table:
         first, last = (f"date_from_unix_date({day})" for day in ends)
         return Reach(buckets, f"{self.spec.dated_by} BETWEEN {first} AND {last}")
 
+    def _add_changes(self, known: DataFrame, merged: DataFrame, checked: _Checked) -> None:
+        """Store ``merged``. What it changes, and not what was sent, decides the layer and the periods to write."""
+        if not checked.touched or self._placement(checked)[1].total() < SIFTED_BYTES:
+            self._add_layer(merged, checked)
+            return
+        with staged(self._spark, changed_rows(known, merged, self.spec)) as rows:
+            periods = self._per_period(rows, checked.current, n_rows="count(*)")
+            self._add_layer(rows, _Checked.of(rows, _staged_bytes(rows), periods, checked.reach, checked.current))
+
     def _add_layer(self, rows: DataFrame, checked: _Checked) -> None:
         """Write the batch's new rows, together with the layers below that are not much larger than they."""
         if not checked.written.rows:
             return
+        layer, sizes = self._placement(checked)
+        if absorbed := [part for part in checked.touched if part.layer >= layer]:
+            stored = layers.all_rows(self._spark, self.spec, absorbed)
+            kept = stored if self.spec.insert_only else untouched_rows(stored, checked.rows, self.spec)
+            rows = rows.unionByName(kept)
+        self._write(rows, layer, sizes)
+
+    def _placement(self, checked: _Checked) -> tuple[int, Counter[str]]:
+        """The layer that a batch goes to, and its bytes in each period with all that it absorbs."""
         touched, sizes = checked.touched, Counter(checked.sizes)
         layer = max((part.layer + 1 for part in touched), default=0)
         while layer:
@@ -320,11 +345,7 @@ class Table:
                 break
             sizes.update(below)
             layer -= 1
-        if absorbed := [part for part in touched if part.layer >= layer]:
-            stored = layers.all_rows(self._spark, self.spec, absorbed)
-            kept = stored if self.spec.insert_only else untouched_rows(stored, checked.rows, self.spec)
-            rows = rows.unionByName(kept)
-        self._write(rows, layer, sizes)
+        return layer, sizes
 
     def _sizes(self, parts: Iterable[Part]) -> Counter[str]:
         sizes = Counter()
@@ -369,3 +390,7 @@ class Table:
             return literal(WHOLE_TABLE)
         length = max(map(len, stored_periods), default=PERIOD_LENGTHS[self.spec.period or self._warehouse.period])
         return f"left(CAST({self.spec.dated_by} AS STRING), {length})"
+
+
+def _staged_bytes(rows: DataFrame) -> int:
+    return sum(Folder(rows.sparkSession, unquote(file)).parent.size() for file in rows.inputFiles()[:1])
