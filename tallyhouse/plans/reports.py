@@ -55,14 +55,15 @@ def dashboard_series(
 ) -> DataFrame:
     """The main chart over the store's ``limit`` oldest days, or its newest, within ``days``.
 
-    Video views come from as many of the channel table's own oldest or newest days.
+    Video views come from as many of the channel table's own oldest or newest days. Of all three tables only the
+    periods around those days are opened, so the chart costs no more as their history grows.
     """
-    order = [F.desc("date") if newest else F.asc("date")]
-    views = warehouse[catalog.CHANNEL_DAILY].read(days).groupBy("date").agg(*named(video_views="sum(views)"))
+    store = warehouse[catalog.STORE_DAILY].fetch(order=[F.desc("date") if newest else "date"], limit=limit, days=days)
+    charted = DateRange(*store.agg(F.min("date"), F.max("date")).first())
     return dashboard.chart_series(
-        warehouse[catalog.STORE_DAILY].fetch(days.covers("date"), order, limit),
-        activity_from_counts(warehouse[catalog.EVENT_COUNTS].read(days)),
-        views.orderBy(*order).limit(limit),
+        store,
+        activity_from_counts(warehouse[catalog.EVENT_COUNTS].read(charted)),
+        warehouse[catalog.CHANNEL_DAILY].daily_totals({"video_views": "sum(views)"}, limit, newest, days),
     )
 
 

@@ -163,11 +163,31 @@ class Table:
 
         Only the periods of ``days`` are opened, and of them only those that ``where`` allows by what it demands of
         the table's date alone. Files are sorted by key, so that what it demands of the key skips pages within them.
+        The oldest or newest ``limit`` rows open only periods at that end, however long the table's history.
         """
+
+        def matching(some: Sequence[Part]) -> DataFrame:
+            return self._read(some, days).where(where)
+
         parts = pruning.parts_meeting(self._spark, self.spec, self._parts_in(days), where)
-        rows = self._read(parts, days).where(where)
-        rows = rows.orderBy(*order, *self.spec.key) if order or limit is not None else rows
-        return rows if limit is None else rows.limit(limit)
+        if limit is not None:
+            return pruning.leading_rows(self.spec, parts, matching, [*order, *self.spec.key], limit)
+        return matching(parts).orderBy(*order, *self.spec.key) if order else matching(parts)
+
+    def daily_totals(
+        self, totals: Mapping[str, str], limit: int, newest: bool = False, days: DateRange = ALL_DAYS
+    ) -> DataFrame:
+        """These SQL aggregates for each of the ``limit`` oldest or newest ``days`` that have rows.
+
+        As in :meth:`fetch`, only periods at that end are opened.
+        """
+        if not (day := self.spec.dated_by):
+            raise ValueError(f"{self.spec.name} is not split by date")
+
+        def per_day(some: Sequence[Part]) -> DataFrame:
+            return self._read(some, days).groupBy(day).agg(*named(**totals))
+
+        return pruning.leading_rows(self.spec, self._parts_in(days), per_day, [F.desc(day) if newest else day], limit)
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The stored rows of ``keys``, once each.
