@@ -40,10 +40,15 @@ def whole_number(text: str) -> str:
 
 
 def _castable(text: str, n_digits: int) -> str:
-    """A number of any length as ``.<digits>e<magnitude>``, which the decimal cast reads quickly; null for junk."""
-    sign, digits = f"regexp_extract({text}, {_SIGN})", f"substr({_significant_digits(text)}, 1, {n_digits})"
-    magnitude = f"string(int(least(greatest({_magnitude(text)}, -{_MOST_DIGITS}D), {_MOST_DIGITS}D)))"
-    return f"IF({is_number(text)}, concat({sign}, '.', {digits}, '0e', {magnitude}), NULL)"
+    """A number of any length as ``.<digits>e<magnitude>``, which the decimal cast reads quickly; null for junk.
+
+    Few cells get here, so this is a lambda, which Spark interprets. Compiled for every column of a wide table, it
+    would exceed the JVM's limit on the size of a method.
+    """
+    sign, digits = f"regexp_extract(cell, {_SIGN})", f"substr({_significant_digits('cell')}, 1, {n_digits})"
+    magnitude = f"string(int(least(greatest({_magnitude('cell')}, -{_MOST_DIGITS}D), {_MOST_DIGITS}D)))"
+    respelt = f"IF({is_number('cell')}, concat({sign}, '.', {digits}, '0e', {magnitude}), NULL)"
+    return f"transform(array({text}), cell -> {respelt})[0]"
 
 
 def _significant_digits(number: str) -> str:

@@ -42,6 +42,12 @@ def test_loads_stay_in_the_jvm_and_parse_each_body_once(large, load):
     assert "BroadcastExchange" not in text or load is loads.store_daily
 
 
+def test_the_widest_table_of_numbers_is_read_by_code_that_compiles(spark, data_root):
+    session = spark.newSession()
+    session.conf.set("spark.sql.codegen.fallback", "false")
+    assert loads.studio_video_stats.batch(Landing(session, str(data_root / "sf0.001")), LAST_NIGHT).collect()
+
+
 def test_windows_and_columns_reach_the_scan(large, plan):
     counts = plan_of(loads.event_counts.batch(large, LAST_NIGHT))
     assert "EqualTo(shard_kind,final), GreaterThanOrEqual(shard_date,2025-04-01)" in counts
