@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.arrays import lengths_of, offsets_of, opens_run, owners_of, ranges
 from tallyhouse.llm.batches import slices, utf8, with_computed
 from tallyhouse.llm.bpe import BytePairTokenizer
+from tallyhouse.llm.word_memory import SPACE_MARK, WordMemory
 from tallyhouse.llm.workspace import workspace
 from tallyhouse.operators.rows import with_lookup
 from tallyhouse.session import checkpointed
@@ -44,24 +45,31 @@ _ID_BITS = 20
 _ID_MASK, _PAIR_MASK = (1 << _ID_BITS) - 1, (1 << 2 * _ID_BITS) - 1
 # A group with more links than this, like a long run of one letter, has its equal ids counted before they are paired.
 _LARGE_GROUP = 64
-_SPACE_MARK = "\u2581"
 _MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
 class Tokenizer(Protocol):
-    """What alignment needs: the bytes of each id, and ids that spell a space and then the text."""
+    """What alignment needs: the bytes of each id, and ids that spell a space and then the text.
+
+    ``by_word`` promises that a word, with the spaces before it, has the same ids wherever it stands. If both
+    tokenizers do, a task encodes each word once.
+    """
 
     spellings: pa.BinaryArray
+    by_word: bool
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray: ...
 
 
 class SpacedBytePairs:
-    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``, given a space before each text."""
+    """A byte-level BPE vocabulary in the JSON format of ``tokenizers``, given a space before each text.
+
+    ``by_word`` holds for one that splits texts by the usual byte-level pattern and does not normalise them.
+    """
 
-    def __init__(self, path: str | Path):
+    def __init__(self, path: str | Path, by_word: bool = False):
         self._tokenizer = BytePairTokenizer(path, read_specials=False)
-        self.spellings = self._tokenizer.spellings.fill_null(b"")
+        self.spellings, self.by_word = self._tokenizer.spellings.fill_null(b""), by_word
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
         return self._tokenizer.encode([b" " + text for text in texts])
@@ -70,8 +78,7 @@ class SpacedBytePairs:
 class SentencePieces:
     """A SentencePiece model that adds the space itself. The model travels with the job.
 
-    With ``by_word``, each distinct word of a batch is encoded once. That is faster, and gives the same ids for a
-    BPE model that does not normalise: no merge can cross the end of a word unless a piece does.
+    ``by_word`` holds for a BPE model that does not normalise: no merge can cross the end of a word unless a piece does.
     """
 
     def __init__(self, path: str | Path, by_word: bool = False):
@@ -79,38 +86,16 @@ class SentencePieces:
 
         def spelling(number: int) -> bytes:
             piece = model.id_to_piece(number)
-            return bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace(_SPACE_MARK, " ").encode()
+            return bytes.fromhex(piece[3:5]) if model.is_byte(number) else piece.replace(SPACE_MARK, " ").encode()
 
-        self.spellings, self._by_word = pa.array(map(spelling, range(len(model))), pa.binary()), by_word
+        self.spellings, self.by_word = pa.array(map(spelling, range(len(model))), pa.binary()), by_word
         if by_word and any(b" " in piece.lstrip(b" ") for piece in self.spellings.to_pylist()):
             raise ValueError(f"{path} has pieces that span words, and cannot be encoded by word")
 
     def encode(self, texts: Sequence[bytes]) -> pa.ListArray:
-        if not self._by_word:
-            return self._encode_whole(texts)
-        words, first_words = _spaced_words(texts)
-        distinct = words.dictionary_encode()
-        ids = self._encode_whole([word[1:] for word in distinct.dictionary.to_pylist()]).take(distinct.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
-
-    def _encode_whole(self, texts: Sequence[bytes]) -> pa.ListArray:
         return pa.array(self._model.encode(list(texts), num_threads=1), pa.list_(pa.int32()))
 
 
-def _spaced_words(texts: Sequence[bytes]) -> tuple[pa.Array, np.ndarray]:
-    """Cut a space and each text into words that start with their spaces. Also gives each text's first word."""
-    data = np.frombuffer(b" ".join([b"", *texts]), np.uint8)
-    bounds, is_cut = offsets_of(lengths_of(texts) + 1), np.zeros(len(data) + 1, bool)
-    # A run of spaces is not cut, and the model takes its own mark for one of them.
-    is_cut[1:-1] = (data[1:] == ord(" ")) & (data[:-1] != ord(" ")) & (data[:-1] != _SPACE_MARK.encode()[-1])
-    # A last space stays with its word, since the model adds none to an empty text.
-    is_cut[bounds[1:] - 1] = False
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-    return words, np.searchsorted(cuts, bounds)
-
-
 def align_tokens(docs: DataFrame, a: Tokenizer, b: Tokenizer) -> DataFrame:
     """Add ``groups``: for each group in order, its ids under ``a`` and under ``b``. Nothing is shuffled."""
     aligner = _Aligner(a, b)
@@ -263,10 +248,11 @@ class _Aligner:
         self._tokenizers, self._n_ids = (a, b), max(len(a.spellings), len(b.spellings))
         if self._n_ids > _ID_MASK:
             raise ValueError(f"a vocabulary may have at most {_ID_MASK:,} ids")
+        self._words = WordMemory([a.encode, b.encode]) if a.by_word and b.by_word else None
 
     def align(self, texts: Sequence[bytes]) -> _Aligned:
         spaced, is_spelt = pa.array([b" " + text for text in texts], pa.binary()), lengths_of(texts) > 0
-        encoded = [tokenizer.encode(texts) for tokenizer in self._tokenizers]
+        encoded = self._words.encode(texts) if self._words else [side.encode(texts) for side in self._tokenizers]
         for tokenizer, ids in zip(self._tokenizers, encoded):
             spelt = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokenizer.spellings.take(ids.values)), b"")
             is_spelt &= pc.equal(spelt, spaced).to_numpy(zero_copy_only=False)
