@@ -29,6 +29,11 @@ class Folder:
     def parent(self) -> Folder:
         return Folder(self.spark, self.path.rpartition("/")[0])
 
+    def qualified(self) -> str:
+        """The whole path with its scheme, as Spark names the files below it."""
+        system, path = self._resolve(self.path)
+        return system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         system, path = self._resolve(self.path)
         return system.exists(path)

@@ -15,11 +15,12 @@ from tallyhouse.functions.lists import last_place
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import trimmed
 from tallyhouse.sources.header_rows import split_rows
-from tallyhouse.sources.report_files import FILE, Records
+from tallyhouse.sources.report_files import Records, large_files, whole_texts
 
 _FILLED_LINE = r"(?Udm)^[^\S\n]*+\S[^\n]*+"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_UNMARKED_BODY = f"IF(startswith(body, {literal(_BYTE_ORDER_MARK)}), substr(body, 2), body)"
 # Possessive quantifiers keep these linear in time and flat on the stack for fields of any length.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_TEXT}")?+[^,\r\n]*+'
@@ -29,10 +30,10 @@ _CSV_CELL = rf'"?((?<="){_QUOTED_TEXT}|[^,]*+)[^,]*+,'
 
 def tsv_headers(segments: DataFrame, context: Sequence[str]) -> DataFrame:
     """Each segment's ``context`` and the trimmed ``header`` names of its first line that is not blank."""
-    headers = _tsv_tables(segments).select(*context, "header")
-    if FILE not in segments.columns:
+    headers = _tsv_tables(segments, context).select(*context, "header")
+    if (large := large_files(segments)) is None:
         return headers
-    of_files = Records.lines_of(segments).first_rows()
+    of_files = Records.lines_of(large).first_rows()
     return headers.union(of_files.select(*context, *named(header=_tsv_header("first_row"))))
 
 
@@ -41,10 +42,10 @@ def tsv_rows(segments: DataFrame, context: Sequence[str], places: Mapping[str, s
 
     Blank lines are skipped, cells are not trimmed, and quotes mean nothing.
     """
-    rows = split_rows(_tsv_tables(segments), context, places, _tsv_cells("row"))
-    if FILE not in segments.columns:
+    rows = split_rows(_tsv_tables(segments, context), context, places, _tsv_cells("row"))
+    if (large := large_files(segments)) is None:
         return rows
-    of_files = Records.lines_of(segments).under_headers(_tsv_header("first_row"), context, places)
+    of_files = Records.lines_of(large).under_headers(_tsv_header("first_row"), context, places)
     return rows.union(of_files.select("*", *named(cells=_tsv_cells("row"))))
 
 
@@ -53,19 +54,19 @@ def csv_records(files: DataFrame, context: Sequence[str], columns: Mapping[str,
 
     Cells are trimmed text, null if blank or missing. A byte order mark and empty lines are skipped.
     """
-    text = f"IF(startswith(body, {literal(_BYTE_ORDER_MARK)}), substr(body, 2), body)"
     places = {name: last_place("header", header) for name, header in columns.items()}
-    tables = _header_and_rows(files, text, _CSV_RECORD, _csv_header("get(rows, 0)"))
+    tables = _header_and_rows(whole_texts(files, context), _UNMARKED_BODY, _CSV_RECORD, _csv_header("get(rows, 0)"))
     rows = split_rows(tables, context, places, _csv_cells("row"))
-    if FILE in files.columns:
-        of_files = Records.csv_records_of(files, _CSV_RECORD).under_headers(_csv_header("first_row"), context, places)
+    if (large := large_files(files)) is not None:
+        of_files = Records.csv_records_of(large, _CSV_RECORD).under_headers(_csv_header("first_row"), context, places)
         rows = rows.union(of_files.select("*", *named(cells=_csv_cells("row"))))
     cells = (f"nullif({trimmed(_unescaped(f'get(cells, {name})'))}, '') AS {name}" for name in columns)
     return rows.selectExpr(*context, "record_no", "row", *cells)
 
 
-def _tsv_tables(segments: DataFrame) -> DataFrame:
-    return _header_and_rows(segments, "body", _FILLED_LINE, _tsv_header("get(rows, 0)"))
+def _tsv_tables(segments: DataFrame, context: Sequence[str]) -> DataFrame:
+    texts = whole_texts(segments, context, file_text=_UNMARKED_BODY)
+    return _header_and_rows(texts, "body", _FILLED_LINE, _tsv_header("get(rows, 0)"))
 
 
 def _header_and_rows(reports: DataFrame, text: str, row_pattern: str, header: str) -> DataFrame:

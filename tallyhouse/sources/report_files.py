@@ -1,29 +1,34 @@
 """Store reports and studio exports in the form in which they arrive: gzip and CSV files in folders.
 
 Listing them opens nothing. It gives a row per file, like those of the input's table but with a ``file_path`` in
-place of the body, which jobs narrow as they would the table. The files that are left are then read line by line
-or record by record, so memory follows the longest record and not the file.
+place of the body, which jobs narrow as they would the table. Of the files that are left, tasks read the small ones
+into bodies. The others are read line by line or record by record, so memory follows the longest record and not the
+file. So are all files of a file system that only Hadoop can open.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from tallyhouse.files import without_wildcards
+from tallyhouse.files import Folder, without_wildcards
 from tallyhouse.functions.sql import literal, named
 from tallyhouse.functions.text import is_filled
 from tallyhouse.functions.times import loose_timestamp
 from tallyhouse.operators.rows import where_computed
 from tallyhouse.session import checkpointed
+from tallyhouse.sources import small_files
 
 FILE = "file_path"
+# A file of up to this size is read whole. Gzip shrinks no text to much less than a thousandth.
+SMALL_FILE_BYTES = 64 << 10
 # Up to this many headers, of a few hundred bytes each once they are resolved, are sent to the records.
 BROADCAST_HEADERS = 100_000
 
+# The folder that tasks listed a file from, null if Spark's file source did, and whether they also read it.
+_ROOT, _IS_SMALL = "file_root", "file_is_small"
 _INSTANCE_FOLDERS = {"report_name": "string", "report_position": "int", "processing_date": "date", "instance_no": "int"}
 
 
@@ -33,7 +38,7 @@ def list_segment_files(spark: SparkSession, folder: str) -> DataFrame:
     One that is called ``segment_id=<n>.tsv.gz`` has that id, any other a hash of its path.
     """
     instance = {name: _required(name, sql_type) for name, sql_type in _INSTANCE_FOLDERS.items()}
-    return _listing(spark, folder, "*", segment_id=_id_in_path("segment_id"), **instance)
+    return _listing(spark, folder, "", len(instance), segment_id=_id_in_path("segment_id"), **instance)
 
 
 def list_studio_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +52,24 @@ def list_studio_files(spark: SparkSession, folder: str) -> DataFrame:
         "file_name": "substring_index(path, '/', -1)",
         "fetched_at": f"coalesce({loose_timestamp(_in_path('fetched_at'))}, modificationTime)",
     }
-    return _listing(spark, folder, "*.csv", **upload)
+    return _listing(spark, folder, ".csv", 1, **upload)
+
+
+def whole_texts(reports: DataFrame, context: Sequence[str], file_text: str = "body") -> DataFrame:
+    """The ``context`` and ``body`` of the reports that are rows or small files. A file's is given by ``file_text``."""
+    if FILE not in reports.columns:
+        return reports
+    of_files = small_files.read_files(reports.where(_IS_SMALL), context, FILE, _ROOT)
+    of_rows = reports.where(f"{FILE} IS NULL").select(*context, "body")
+    return of_rows.union(of_files.select(*context, *named(body=file_text)))
+
+
+def large_files(reports: DataFrame) -> DataFrame | None:
+    """The files that :func:`whole_texts` leaves to :class:`Records`, if there are any."""
+    if FILE not in reports.columns:
+        return None
+    files = reports.where(f"NOT {_IS_SMALL}")
+    return None if files.isEmpty() else files
 
 
 @dataclass(frozen=True)
@@ -59,9 +81,9 @@ class Records:
 
     @classmethod
     def lines_of(cls, files: DataFrame) -> Records:
-        """The lines that are not blank. Files are chosen by whole instances, so their folders are what is opened."""
+        """The lines that are not blank. An instance's whole folder is opened where tasks can read none of it."""
         reader = files.sparkSession.read.format("text").schema("value string").option("recursiveFileLookup", True)
-        lines = _opened(reader, files, f"regexp_replace({FILE}, '/[^/]*$', '')", "value")
+        lines = _opened(reader, files, f"IF({_ROOT} IS NULL, regexp_replace({FILE}, '/[^/]*$', ''), {FILE})", "value")
         return cls._numbered(files, lines.where(is_filled("row")))
 
     @classmethod
@@ -108,14 +130,22 @@ class Records:
 
 def _opened(reader: DataFrameReader, files: DataFrame, location: str, row: str) -> DataFrame:
     """Open only what holds ``files``. The list is no longer than the one that Spark keeps of any scan's files."""
-    locations = files.where(f"{FILE} IS NOT NULL").selectExpr(location).distinct().collect()
-    rows = reader.option("lineSep", "\n").load([without_wildcards(unquote(uri)) for (uri,) in sorted(locations)])
-    return rows.selectExpr(f"_metadata.file_path AS {FILE}", "_metadata.file_block_start AS _split", f"{row} AS row")
-
-
-def _listing(spark: SparkSession, folder: str, pattern: str, **columns: str) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
-    return files.select(*named(**columns, body="string(NULL)", **{FILE: "_metadata.file_path"}))
+    locations = files.selectExpr(location).distinct().collect()
+    rows = reader.option("lineSep", "\n").load([without_wildcards(path) for (path,) in sorted(locations)])
+    unescaped = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    return rows.selectExpr(f"{unescaped} AS {FILE}", "_metadata.file_block_start AS _split", f"{row} AS row")
+
+
+def _listing(spark: SparkSession, folder: str, suffix: str, depth: int, **columns: str) -> DataFrame:
+    root = Folder(spark, folder).qualified()
+    if small_files.is_reachable(root):
+        found = small_files.list_files(spark, root, depth).where(f"endswith(path, {literal(suffix)})")
+        is_small = f"length <= {SMALL_FILE_BYTES} AND substring_index(path, '.', -1) IN ('gz', 'tsv', 'csv', 'txt')"
+        files = checkpointed(found.select(*named(**columns, **{FILE: "path", _IS_SMALL: is_small})))
+    else:
+        found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{suffix}")
+        files, root = found.select(*named(**columns, **{FILE: "path", _IS_SMALL: "false"})), None
+    return files.select("*", *named(body="string(NULL)", **{_ROOT: f"string({literal(root)})"}))
 
 
 def _in_path(name: str) -> str:

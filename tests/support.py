@@ -74,5 +74,6 @@ def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     numbers = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
-    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, numbers))
+    # A long session forgets skipped stages first, however new they are. They moved no rows.
+    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers)))
     return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)

@@ -1,4 +1,4 @@
-"""Reports that arrive as files give the rows of their table form, and are never held whole."""
+"""Reports that arrive as files give the rows of their table form, and large ones are never held whole."""
 
 import csv
 import gzip
@@ -13,7 +13,7 @@ import pytest
 from tallyhouse import DateRange, Landing, Run
 from tallyhouse.operators import store
 from tallyhouse.plans import loads
-from tallyhouse.sources import report_files
+from tallyhouse.sources import report_files, small_files
 from tallyhouse.sources.delimited import csv_records
 from tests.builders import day, segment, studio_file
 from tests.hostile import Hostile
@@ -119,3 +119,34 @@ def test_hostile_exports_load_alike_whenever_their_files_were_modified(land, lan
     for number, file in enumerate(Path(as_files.root).rglob("*.csv")):
         os.utime(file, (number, number))
     assert rows(load.batch(as_files, Run())) == rows(load.batch(land(studio_files=exports), Run())) != []
+
+
+def test_small_files_are_listed_and_read_by_tasks_and_not_by_a_file_source(land_files, monkeypatch):
+    segments = [segment("Date|Counts", f"2025-04-20|{number}") for number in range(200)]
+    landing = land_files(segments, [studio_file("Totals.csv", "Date,Engaged views\n2025-04,7")])
+    monkeypatch.setattr(type(landing.spark.read), "load", lambda *_, **__: pytest.fail("a file source was opened"))
+    lines = store.report_rows(landing.read("store_segments"), None).selectExpr("units", "spark_partition_id() AS task")
+    assert rows(lines, "sum(int(units))", "count(DISTINCT task) > 1") == [(sum(range(200)), True)]
+    assert rows(loads.studio_totals.batch(landing, Run()), "engaged_views") == [(7,)]
+
+
+@pytest.mark.parametrize("reachable", [True, False])
+def test_small_and_large_files_of_one_folder_are_read_once_on_any_file_system(land_files, monkeypatch, reachable):
+    monkeypatch.setattr(report_files, "SMALL_FILE_BYTES", 100)
+    monkeypatch.setattr(small_files, "is_reachable", lambda root: reachable)
+    name = "a/b: 100% [App Downloads*] + é"
+    segments = [segment("\ufeffCounts|Date", *n_lines * ["1|2025-04-20"], name=name) for n_lines in (1, 2, 50)]
+    exports = [studio_file("any.csv", "\ufeffX,Y\r\n" + n_records * '"a,""\nb",c\r\n') for n_records in (1, 30)]
+    landing = land_files(segments, exports, zipped=False)
+    file = next(Path(landing.root).rglob("*.tsv"))
+    for hidden in (".copy.tsv", "_copy.tsv", "copy.tsv._COPYING_"):
+        file.with_name(hidden).write_bytes(file.read_bytes())
+    file.with_name("empty.tsv.gz").touch()
+
+    assert rows(landing.read("store_segments"), "report_name") == 3 * [(name,)]
+    assert rows(store.report_rows(landing.read("store_segments"), None), "units") == 53 * [("1",)]
+    assert rows(csv_records(landing.read("studio_files"), ["file_id"], {"x": "X"}), "x") == 31 * [('a,"\nb',)]
+
+
+def test_a_file_system_that_arrow_does_not_know_is_left_to_spark(tmp_path):
+    assert small_files.is_reachable(f"file:{tmp_path}") and not small_files.is_reachable("unknown://store/reports")
