@@ -1,7 +1,8 @@
 """Reading a table's layers as one table: all of its rows, or those of given keys.
 
 Both are joins of stored rows with keys, laid out such that Spark moves the keys and not the rows. Few keys are
-broadcast, by Spark's own check of their size. Many are dealt into the hash buckets that a large part lies in.
+broadcast. Many are dealt into the hash buckets that a large part lies in. That choice is not left to Spark alone:
+it goes by compressed bytes, and would collect hundreds of thousands of rows in one place, anew for every join.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from tallyhouse.warehouse.merge import untouched_rows
 from tallyhouse.warehouse.spec import TableSpec, types_of
 from tallyhouse.warehouse.versions import Part
 
-# Periods share a join while their upper layers together stay below this, which Spark broadcasts by default.
-SHARED_JOIN_BYTES = 8 << 20
+# Periods share a join, whose keys may be broadcast, while their upper layers together stay below this.
+SHARED_JOIN_BYTES = 1 << 20
+# Of a batch or a lookup with more rows, neither the keys nor their stored rows are broadcast.
+BROADCAST_ROWS = 10_000
 
 
 class Reach(NamedTuple):
@@ -30,10 +33,16 @@ class Reach(NamedTuple):
     Attributes:
         buckets: Their buckets in each of their periods, among as many as the table's most divided part has.
         condition: SQL that their rows meet, by which Parquet skips the rest of a file.
+        is_wide: Whether they are too many to broadcast.
     """
 
     buckets: Mapping[str, Collection[int]]
     condition: str
+    is_wide: bool = False
+
+    def joinable(self, rows: DataFrame) -> DataFrame:
+        """``rows`` of these keys as one side of a join, which is a shuffled one if the keys are many."""
+        return rows.hint("merge") if self.is_wide else rows
 
 
 def bucket_of(spec: TableSpec, n_buckets: int) -> str:
@@ -53,10 +62,11 @@ def all_rows(spark: SparkSession, spec: TableSpec, parts: Sequence[Part]) -> Dat
         return _in_buckets(spark, spec, *found) if len(found) == 1 else file_rows(spark, spec, found)
 
     pieces = [scan([pile[-1] for pile in piles.values()])]
-    for group in _sharing_joins(spark, [pile for pile in piles.values() if len(pile) > 1]):
+    for group, size in _sharing_joins(spark, [pile for pile in piles.values() if len(pile) > 1]):
         for height in range(max(map(len, group)) - 1):
             lower = [pile[height] for pile in group if pile[height + 1 :]]
             upper = file_rows(spark, spec, [part for pile in group for part in pile[height + 1 :]])
+            upper = upper.hint("shuffle_hash") if size > SHARED_JOIN_BYTES else upper
             pieces.append(untouched_rows(scan(lower), upper.select(*spec.key), spec))
     return _with_defaults(stack(pieces), spec)
 
@@ -80,7 +90,9 @@ def rows_of_keys(spec: TableSpec, parts: Sequence[Part], keys: DataFrame, reach:
     pieces += [(layer, _parquet(spark, spec, found)) for layer, found in paths.items()]
 
     matches = stack(
-        rows.where(reach.condition).join(keys, keys.columns, "left_semi").select("*", *named(_layer=literal(layer)))
+        rows.where(reach.condition)
+        .join(reach.joinable(keys), keys.columns, "left_semi")
+        .select("*", *named(_layer=literal(layer)))
         for layer, rows in pieces or [(0, _parquet(spark, spec, []))]
     )
     may_repeat = not spec.insert_only and len(parts) > len({part.period for part in parts})
@@ -93,16 +105,16 @@ def file_rows(spark: SparkSession, spec: TableSpec, parts: Sequence[Part]) -> Da
     return _parquet(spark, spec, [part.path for part in parts])
 
 
-def _sharing_joins(spark: SparkSession, piles: Sequence[list[Part]]) -> Iterator[list[list[Part]]]:
+def _sharing_joins(spark: SparkSession, piles: Sequence[list[Part]]) -> Iterator[tuple[list[list[Part]], int]]:
     group, total = [], 0
     for pile in piles:
         size = sum(Folder(spark, part.path).size() for part in pile[1:])
         if group and total + size > SHARED_JOIN_BYTES:
-            yield group
+            yield group, total
             group, total = [], 0
         group, total = [*group, pile], total + size
     if group:
-        yield group
+        yield group, total
 
 
 def _in_buckets(spark: SparkSession, spec: TableSpec, part: Part) -> DataFrame:

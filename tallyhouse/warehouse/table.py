@@ -29,7 +29,7 @@ from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE, Part, Retention
 PERIOD_LENGTHS = {"month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 # A merge leaves alone the layers that are more than this many times the size of what it writes anyway.
 LAYER_RATIO = 4
-# The layers above a part too small for buckets hold a third of this at most, so that their keys can be broadcast.
+# A part of up to this size has no buckets, so it is the most that a join by key may have to shuffle of one.
 BUCKET_BYTES = 32 << 20
 # A merge that would write this much first leaves out the rows that it does not change. Less is cheaper to rewrite.
 SIFTED_BYTES = 1 << 20
@@ -232,9 +232,8 @@ class Table:
             raise ValueError(f"{self.spec.name} only takes new keys; append to it")
         rules = MergeRules(unsent_if_null, newer_by, added)
         with self._checked(batch, unsent_if_null) as checked:
-            keys = checked.rows.select(*self.spec.key)
             if checked.touched or log_under:
-                known = layers.rows_of_keys(self.spec, checked.current, keys, checked.reach)
+                known = self._known(checked)
                 merged = upserted_rows(known, checked.rows, self.spec, written_at, rules)
                 if log_under:
                     self._log(differences(known, merged, self.spec), checked.current, log_under, written_at)
@@ -257,8 +256,7 @@ class Table:
         if self.spec.dated_by:
             raise ValueError(f"{self.spec.name} is split by date and cannot be replaced as a whole")
         with self._checked(batch) as checked:
-            known = layers.rows_of_keys(self.spec, checked.current, checked.rows.select(*self.spec.key), checked.reach)
-            self._write(upserted_rows(known, checked.rows, self.spec, written_at), 0, checked.sizes)
+            self._write(upserted_rows(self._known(checked), checked.rows, self.spec, written_at), 0, checked.sizes)
         return checked.written
 
     def compact(self) -> frozenset[str]:
@@ -326,14 +324,20 @@ class Table:
 
     def _reach(self, keys: DataFrame, periods: Sequence[Row], current: Sequence[Part]) -> Reach:
         buckets = {row["_period"]: row.buckets for row in periods}
-        are_few = sum(row.n_rows for row in periods) <= pruning.FEW_KEYS
+        n_keys = sum(row.n_rows for row in periods)
+        are_few, is_wide = n_keys <= pruning.FEW_KEYS, n_keys > layers.BROADCAST_ROWS
         if are_few and self._sizes(part for part in current if part.period in buckets).total() >= _ONE_TASK_BYTES:
             return Reach(buckets, pruning.key_condition(keys))
         if not (self.spec.dated_by and periods):
-            return Reach(buckets, "true")
+            return Reach(buckets, "true", is_wide)
         ends = min(row.first_day for row in periods), max(row.last_day for row in periods)
         first, last = (f"date_from_unix_date({day})" for day in ends)
-        return Reach(buckets, f"{self.spec.dated_by} BETWEEN {first} AND {last}")
+        return Reach(buckets, f"{self.spec.dated_by} BETWEEN {first} AND {last}", is_wide)
+
+    def _known(self, checked: _Checked) -> DataFrame:
+        """The stored rows to join a batch with."""
+        keys, reach = checked.rows.select(*self.spec.key), checked.reach
+        return reach.joinable(layers.rows_of_keys(self.spec, checked.current, keys, reach))
 
     def _add_changes(self, known: DataFrame, merged: DataFrame, checked: _Checked) -> None:
         """Store ``merged``. What it changes, and not what was sent, decides the layer and the periods to write."""
@@ -351,7 +355,8 @@ class Table:
         layer, sizes = self._placement(checked)
         if absorbed := [part for part in checked.touched if part.layer >= layer]:
             stored = layers.all_rows(self._spark, self.spec, absorbed)
-            kept = stored if self.spec.insert_only else untouched_rows(stored, checked.rows, self.spec)
+            sent = checked.reach.joinable(checked.rows)
+            kept = stored if self.spec.insert_only else untouched_rows(stored, sent, self.spec)
             rows = rows.unionByName(kept)
         self._write(rows, layer, sizes)
 

@@ -65,6 +65,12 @@ def plan_of(frame: DataFrame) -> str:
 
 def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
     """How many rows all stages of ``job`` read from files, and how many they shuffled."""
+    stages = stages_of(spark, job)
+    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Run ``job``, and give Spark's figures for each of its stages."""
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -75,5 +81,4 @@ def rows_moved(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int
     tracker = context.statusTracker()
     numbers = {stage for number in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(number).stageIds}
     # A long session forgets skipped stages first, however new they are. They moved no rows.
-    stages = list(map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers)))
-    return sum(stage.inputRecords() for stage in stages), sum(stage.shuffleWriteRecords() for stage in stages)
+    return list(map(context._jsc.sc().statusStore().lastStageAttempt, filter(tracker.getStageInfo, numbers)))
