@@ -78,8 +78,7 @@ def _store_counts(batch: Batch) -> None:
     spark, seen, stamp = batch.warehouse.spark, batch.warehouse[COUNTED_USERS], named(batch_id=f"{batch.id}L")
     per_user = batch.rows.groupBy("event_date", "event_name", USER).agg(*named(event_count="count(*)"))
     with staged(spark, with_valid_date(per_user)) as tallies:
-        earlier = seen.lookup(tallies).selectExpr(*COUNTED_USERS.key, "batch_id AS first_batch")
-        with staged(spark, tallies.join(earlier, list(COUNTED_USERS.key), "left")) as probed:
+        with staged(spark, seen.with_stored(tallies, first_batch="batch_id")) as probed:
             unseen = probed.where(f"{USER} IS NOT NULL AND first_batch IS NULL").select(*COUNTED_USERS.key, *stamp)
             is_new = f"{USER} IS NOT NULL AND coalesce(first_batch = {batch.id}, true)"
             sums = {"event_count": "sum(event_count)", "unique_users": f"count_if({is_new})"}

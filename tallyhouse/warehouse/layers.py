@@ -100,6 +100,11 @@ def rows_of_keys(spec: TableSpec, parts: Sequence[Part], keys: DataFrame, reach:
     return _with_defaults(newest.selectExpr(*types_of(spec.stored_fields)), spec)
 
 
+def rows_to_shuffle(spark: SparkSession, spec: TableSpec, parts: Sequence[Part]) -> DataFrame:
+    """:func:`all_rows` for a join with about as many other rows, which a few buckets would confine to as few tasks."""
+    return all_rows(spark, spec, [part._replace(buckets=1) for part in parts])
+
+
 def file_rows(spark: SparkSession, spec: TableSpec, parts: Sequence[Part]) -> DataFrame:
     """What the files of ``parts`` hold, hidden rows included."""
     return _parquet(spark, spec, [part.path for part in parts])

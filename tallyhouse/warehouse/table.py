@@ -204,6 +204,16 @@ class Table:
         reach = self._reach(keys, self._per_period(keys, current, n_rows="count(*)") if current else [], current)
         return layers.rows_of_keys(self.spec, current, keys, reach).drop(*self.spec.hidden_columns)
 
+    def with_stored(self, rows: DataFrame, **values: str) -> DataFrame:
+        """:func:`~tallyhouse.session.staged` ``rows`` with these ``values`` of the stored row of each one's key.
+
+        They are null where there is none. Stored rows are found as for a batch of :meth:`upsert`.
+        """
+        keys, current = rows.select(*self.spec.key).dropna(), self.parts()
+        periods = self._per_period(keys, current, n_rows="count(*)") if current else []
+        sought = _Checked.of(keys, _staged_bytes(rows), periods, self._reach(keys, periods, current), current)
+        return rows.join(self._known(sought).select(*self.spec.key, *named(**values)), list(self.spec.key), "left")
+
     def upsert(
         self,
         batch: DataFrame,
@@ -335,8 +345,16 @@ class Table:
         return Reach(buckets, f"{self.spec.dated_by} BETWEEN {first} AND {last}", is_wide)
 
     def _known(self, checked: _Checked) -> DataFrame:
-        """The stored rows to join a batch with."""
+        """The stored rows to join a batch with.
+
+        Where it is not much smaller than its periods, these are all their rows: narrowing them to its keys would
+        be the same join once more. A merge of rivals keeps all that it is given, so those are always narrowed.
+        """
         keys, reach = checked.rows.select(*self.spec.key), checked.reach
+        may_be_dense = reach.is_wide and not self.spec.rivalry
+        if may_be_dense and self._sizes(checked.touched).total() <= LAYER_RATIO * sum(checked.sizes.values()):
+            stored = layers.rows_to_shuffle(self._spark, self.spec, checked.touched)
+            return reach.joinable(stored.where(reach.condition))
         return reach.joinable(layers.rows_of_keys(self.spec, checked.current, keys, reach))
 
     def _add_changes(self, known: DataFrame, merged: DataFrame, checked: _Checked) -> None:
@@ -354,7 +372,8 @@ class Table:
             return
         layer, sizes = self._placement(checked)
         if absorbed := [part for part in checked.touched if part.layer >= layer]:
-            stored = layers.all_rows(self._spark, self.spec, absorbed)
+            read = layers.rows_to_shuffle if checked.reach.is_wide else layers.all_rows
+            stored = read(self._spark, self.spec, absorbed)
             sent = checked.reach.joinable(checked.rows)
             kept = stored if self.spec.insert_only else untouched_rows(stored, sent, self.spec)
             rows = rows.unionByName(kept)
@@ -392,7 +411,11 @@ class Table:
             rows = rows.select("*", *named(**{PERIOD: self._period_of_row(sizes)}))
 
         if n_buckets > 1:
-            rows = rows.repartition(n_buckets * len(sizes), *folders, F.expr(layers.bucket_of(self.spec, n_buckets)))
+            # Each file gets a task of its own. Dealt out by hash, several would meet in one task's sort.
+            periods = f"array({', '.join(map(literal, sorted(sizes)))})"
+            period_no = f"int(array_position({periods}, {PERIOD}) - 1)" if folders else "0"
+            task = f"{period_no} * {n_buckets} + {layers.bucket_of(self.spec, n_buckets)}"
+            rows = rows.repartitionById(n_buckets * len(sizes), F.expr(task))
         elif total < _ONE_TASK_BYTES and len(sizes) <= 2:
             rows = rows.coalesce(1)
         elif folders:

@@ -1,9 +1,14 @@
 """What a large batch costs: nothing of it is collected in one place, and its rows move few times."""
 
+from dataclasses import replace
+
+import pytest
+
+from tallyhouse.session import staged
 from tallyhouse.warehouse import layers
 from tallyhouse.warehouse.changes import change_log_of, net_changes
-from tests.support import plan_of, rows, stages_of
-from tests.test_warehouse import APRIL, FIRST, SECOND, SPEC, pages
+from tests.support import plan_of, rows, rows_moved, stages_of
+from tests.test_warehouse import APRIL, FIRST, MARCH, SECOND, SPEC, pages
 
 
 def test_a_large_logged_merge_broadcasts_neither_keys_nor_rows(spark, warehouse):
@@ -22,3 +27,15 @@ def test_the_keys_of_a_large_upper_layer_are_not_broadcast(spark, warehouse, mon
     table.upsert(pages(spark, range(1_000), 1), SECOND)
     assert len(table.parts()) == 2 and "Broadcast" not in plan_of(table.read())
     assert rows(table.read(), "count(*)", "sum(hits)") == [(20_000, 1_000)]
+
+
+@pytest.mark.parametrize("warehouse", [{"bucket_bytes": 300_000}], indirect=True)
+def test_a_large_batch_meets_its_stored_rows_in_one_shuffle_however_many_periods(spark, warehouse):
+    table, found = warehouse[replace(SPEC, insert_only=True)], []
+    table.append(pages(spark, range(4_000), 1, MARCH).union(pages(spark, range(12_000), 2)), FIRST)
+    assert len(table.read().inputFiles()) == sum(part.buckets for part in table.parts()) > 2
+    batch = pages(spark, range(3_000, 9_000), 0, MARCH).union(pages(spark, range(10_000, 20_000), 0))
+    with staged(spark, batch.unionByName(pages(spark, range(1), 0).drop("page"), allowMissingColumns=True)) as sent:
+        joined = table.with_stored(sent, earlier="hits").groupBy("earlier").count()
+        _, shuffled = rows_moved(spark, lambda: found.extend(rows(joined)))
+    assert found == [(None, 13_001), (1, 1_000), (2, 2_000)] and shuffled < 16_000 + 16_001 + 100
