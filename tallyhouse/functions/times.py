@@ -1,6 +1,7 @@
 """Strict reading of dates and times. No result depends on the session's time zone."""
 
 from tallyhouse.functions.numbers import whole_number
+from tallyhouse.functions.sql import literal
 from tallyhouse.functions.text import captured
 
 MICROS_PER_SECOND = 1_000_000
@@ -10,6 +11,8 @@ _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR = r"(?:[01][0-9]|2[0-3])"
 _SIXTY = r"[0-5][0-9]"
 _TO_THE_SECOND = rf"{_DAY}T{_HOUR}:{_SIXTY}:{_SIXTY}"
+# What most times look like. Up to their remark these can be cast as they are; Spark knows offsets up to 18 hours.
+_CASTABLE = literal(rf"^{_TO_THE_SECOND}(?:\.[0-9]{{1,6}})?(?:Z|[+-](?:0[0-9]|1[0-7]):{_SIXTY})(?: \(|\z)")
 # Epoch seconds at the start of year 1 and at the end of year 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
@@ -80,7 +83,8 @@ def loose_timestamp(text: str) -> str:
     offset = f"CAST(coalesce({captured(text, full, 2)}, '0:0') AS INTERVAL HOUR TO MINUTE)"
     day = captured(text, rf"(?U)^\s*+({_DAY})")
     midnight = f"concat({day}, 'T00:00:00')"
-    return f"coalesce({_in_utc(with_seconds)} - {offset}, {_in_utc(midnight)})"
+    in_any_form = f"coalesce({_in_utc(with_seconds)} - {offset}, {_in_utc(midnight)})"
+    return f"IF({text} RLIKE {_CASTABLE}, try_cast(substring_index({text}, ' (', 1) AS TIMESTAMP), {in_any_form})"
 
 
 def _in_utc(clock_time: str) -> str:

@@ -38,17 +38,24 @@ class MergeRules:
 
 
 def upserted_rows(
-    known: DataFrame, batch: DataFrame, spec: TableSpec, written_at: datetime, rules: MergeRules = MergeRules()
+    known: DataFrame,
+    batch: DataFrame,
+    spec: TableSpec,
+    written_at: datetime,
+    rules: MergeRules = MergeRules(),
+    changed_only: bool = False,
 ) -> DataFrame:
-    """The new state of every key in ``batch``, given the stored rows of just those keys as ``known``.
+    """The new state of every key in ``batch``, given their stored rows as ``known``; with rivals, no other keys'.
 
     On a known key the columns that the batch has overwrite, nulls included, and the others stay. On a new
-    key the others get their defaults and ``created_at`` is ``written_at``.
+    key the others get their defaults and ``created_at`` is ``written_at``. ``changed_only`` keeps just the
+    :func:`changed_rows`, which the merge's own join tells.
     """
     if spec.rivalry:
         old, by_source = _contenders(known, spec), spec.by_source
         new = upserted_rows(old, batch, by_source, written_at, rules)
-        return settled(new.unionByName(untouched_rows(old, batch, by_source)), spec)
+        rows = settled(new.unionByName(untouched_rows(old, batch, by_source)), spec)
+        return changed_rows(known, rows, spec) if changed_only else rows
     sent, is_known = set(batch.columns), f"old.{CREATED_AT} IS NOT NULL"
 
     def is_newer(order: Sequence[str], relation: str = ">=") -> str:
@@ -74,7 +81,11 @@ def upserted_rows(
 
     columns = {field.name: merged(field) for field in spec.batch_fields}
     columns[CREATED_AT] = f"coalesce(old.{CREATED_AT}, {literal(written_at)})"
-    return _selected(batch.alias("new").join(known.alias("old"), list(spec.key), "left"), columns)
+    both = batch.alias("new").join(known.alias("old"), list(spec.key), "left")
+    if changed_only:
+        same = (f"({value}) <=> old.{name}" for name, value in columns.items() if name not in spec.key)
+        both = both.where(f"NOT array_min(array({', '.join(same)}))")
+    return _selected(both, columns)
 
 
 def untouched_rows(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:

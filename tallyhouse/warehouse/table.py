@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 from collections import Counter
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -20,7 +21,7 @@ from tallyhouse.settings import ALL_DAYS, DateRange
 from tallyhouse.warehouse import layers, pruning, versions
 from tallyhouse.warehouse.changes import change_log_of, differences
 from tallyhouse.warehouse.layers import Reach
-from tallyhouse.warehouse.merge import MergeRules, changed_rows, inserted_rows, untouched_rows, upserted_rows
+from tallyhouse.warehouse.merge import MergeRules, inserted_rows, untouched_rows, upserted_rows
 from tallyhouse.warehouse.spec import CREATED_AT, TableSpec, types_of
 from tallyhouse.warehouse.validation import DUPLICATE_KEY, REJECT_REASON, ROW_FAULTS, conform
 from tallyhouse.warehouse.versions import PERIOD, WHOLE_TABLE, Part, Retention
@@ -244,10 +245,10 @@ class Table:
         with self._checked(batch, unsent_if_null) as checked:
             if checked.touched or log_under:
                 known = self._known(checked)
-                merged = upserted_rows(known, checked.rows, self.spec, written_at, rules)
+                merge = partial(upserted_rows, known, checked.rows, self.spec, written_at, rules)
                 if log_under:
-                    self._log(differences(known, merged, self.spec), checked.current, log_under, written_at)
-                self._add_changes(known, merged, checked)
+                    self._log(differences(known, merge(), self.spec), checked.current, log_under, written_at)
+                self._add_changes(merge, checked)
             else:
                 self._add_layer(inserted_rows(checked.rows, self.spec, written_at), checked)
         log.info("%s: merged %d rows", self.spec.name, checked.written.rows)
@@ -357,12 +358,12 @@ class Table:
             return reach.joinable(stored.where(reach.condition))
         return reach.joinable(layers.rows_of_keys(self.spec, checked.current, keys, reach))
 
-    def _add_changes(self, known: DataFrame, merged: DataFrame, checked: _Checked) -> None:
-        """Store ``merged``. What it changes, and not what was sent, decides the layer and the periods to write."""
+    def _add_changes(self, merge: Callable[..., DataFrame], checked: _Checked) -> None:
+        """Store a merge. What it changes, and not what was sent, decides the layer and the periods to write."""
         if not checked.touched or self._placement(checked)[1].total() < SIFTED_BYTES:
-            self._add_layer(merged, checked)
+            self._add_layer(merge(), checked)
             return
-        with staged(self._spark, changed_rows(known, merged, self.spec)) as rows:
+        with staged(self._spark, merge(changed_only=True)) as rows:
             periods = self._per_period(rows, checked.current, n_rows="count(*)")
             self._add_layer(rows, _Checked.of(rows, _staged_bytes(rows), periods, checked.reach, checked.current))
 

@@ -39,3 +39,14 @@ def test_a_large_batch_meets_its_stored_rows_in_one_shuffle_however_many_periods
         joined = table.with_stored(sent, earlier="hits").groupBy("earlier").count()
         _, shuffled = rows_moved(spark, lambda: found.extend(rows(joined)))
     assert found == [(None, 13_001), (1, 1_000), (2, 2_000)] and shuffled < 16_000 + 16_001 + 100
+
+
+def test_a_restated_window_is_merged_and_compared_in_one_join(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    table, window = replace(warehouse, spark=session)[SPEC], pages(session, range(12_000), 0)
+    table.upsert(window, FIRST)
+    before = table.parts()
+    # The batch's keys for its check, then the batch and the stored rows.
+    assert rows_moved(session, lambda: table.upsert(window, SECOND))[1] < 3.1 * 12_000
+    assert table.parts() == before
