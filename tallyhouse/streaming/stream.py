@@ -98,14 +98,17 @@ class Stream:
         """Build the table in a new warehouse by sending everything that has landed through the stream.
 
         The rows arrive unchanged in ``waves``, in no order of time. The stream stops after each wave and
-        resumes from its saved progress, as it would under a scheduler.
+        resumes from its saved progress, as it would under a scheduler. Each wave is copied by a scan of its own:
+        a single write into several folders would sort all that each task reads, unpacked.
         """
         history = landing.read(self.input)
         wave = F.pmod(F.xxhash64(*(name for name, kind in history.dtypes if kind == "bigint")), waves)
         with Folder(landing.spark, shared_folder(landing.spark)).temporary("replay") as scratch:
             waiting, inbox = scratch / "waiting", scratch / "inbox"
-            history.withColumn("wave", wave).write.partitionBy("wave").parquet(waiting.path)
             inbox.create()
-            for (name,) in waiting.find("wave=*"):
-                (waiting / name).move_to(inbox / name.replace("=", "-"))
-                self.start(landing, warehouse, run, inbox=f"{inbox.path}/*").awaitTermination()
+            for number in range(waves):
+                name = f"wave-{number}"
+                history.where(wave == number).write.parquet((waiting / name).path)
+                if not landing.spark.read.schema(history.schema).parquet((waiting / name).path).isEmpty():
+                    (waiting / name).move_to(inbox / name)
+                    self.start(landing, warehouse, run, inbox=f"{inbox.path}/*").awaitTermination()

@@ -13,7 +13,7 @@ from tallyhouse.streaming import ads, events, journey, store
 from tallyhouse.warehouse import layers, versions
 from tallyhouse.warehouse.catalog import quarantine_of
 from tests.builders import ad_page, day, event, journey_record, keyword, moment, segment
-from tests.support import assert_same_rows, duck, plan_of, rows
+from tests.support import assert_same_rows, duck, plan_of, rows, stages_of
 
 
 @pytest.fixture
@@ -200,3 +200,12 @@ def test_an_overflowing_store_sum_is_reported_and_spares_the_other_figures(deliv
     segments = [segment("Date|Counts", "2025-04-20|5"), too_many]
     assert deliver(store.store_daily, segments, "downloads", "impressions", "page_views") == [(5, 0, 11)]
     assert rows(warehouse[quarantine_of(store.LIVE_STORE_DAILY)].read(), "reason") == [("sum_overflow",)]
+
+
+@pytest.mark.parametrize(("n_events", "n_batches"), [(1, 1), (50, 3)])
+def test_a_replay_deals_out_every_row_once_and_holds_none_in_memory(spark, land, warehouse, n_events, n_batches):
+    landing, batches = land(app_events=[event(f"{n:02}", at=f"04-20 10:{n:02}") for n in range(n_events)]), []
+    stream = replace(events.event_counts, store=lambda batch: batches.append(rows(batch.rows, "user_pseudo_id")))
+    stages = stages_of(spark, lambda: stream.replay(landing, warehouse, Run()))
+    assert {stage.peakExecutionMemory() for stage in stages if stage.outputRecords()} == {0}
+    assert len(batches) == n_batches and sorted(sum(batches, [])) == [(f"{n:02}",) for n in range(n_events)]
